@@ -29,13 +29,12 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per type in the raw feed, after each kind of cleaning, and in the stored facts."""
+    """Events per type in the raw feed and after each kind of cleaning."""
     data = DataFolder(spark, data_dir)
     stages = {
         "raw": data.raw_events,
         "clean": cleaning.clean_events(data.raw_events),
         "enriched": cleaning.enrich(data.raw_events),
-        "fact": data.facts,
     }
     return union_all(
         activity.event_type_counts(events).select(F.lit(stage).alias("stage"), "*")
@@ -124,6 +123,11 @@ def category_value_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_value(data.facts, data.products, data.categories)
 
 
+def event_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored facts of each type."""
+    return activity.event_type_counts(DataFolder(spark, data_dir).facts)
+
+
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the most facts."""
     return activity.top_users(DataFolder(spark, data_dir).facts)

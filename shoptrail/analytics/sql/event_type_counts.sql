@@ -3,6 +3,5 @@ stages AS (
     SELECT 'raw' AS stage, event_type FROM raw_events
     UNION ALL SELECT 'clean', event_type FROM clean
     UNION ALL SELECT 'enriched', event_type FROM ({{star/distinct_events}})
-    UNION ALL SELECT 'fact', event_type FROM wh_fact_events
 )
 SELECT stage, event_type, count(*) AS total_events FROM stages GROUP BY stage, event_type

@@ -41,6 +41,10 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
+def epoch_micros(time: Column) -> Column:
+    return ((time - moment(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
 def bucket_number(time: Column, width: timedelta) -> Column:
     """Which of the back-to-back spans of `width` holds `time`, counting from 1970.
 

@@ -63,7 +63,7 @@ def category_trails(facts: DataFrame, products: DataFrame) -> DataFrame:
         .where(~F.col("category_id").eqNullSafe(F.col("came_from")))
     )
     steps = _telling_steps(changes.sliced, changes.slice_keys)
-    if changes.has_cuts:
+    if changes.is_hot is not None:
         steps = _telling_steps(steps, SESSION_KEY)
     in_order = F.sort_array(F.collect_list(F.struct("step", "category_id")))
     return steps.groupBy(*SESSION_KEY).agg(in_order["category_id"].alias("trail")).select("trail")

@@ -35,7 +35,9 @@ def user_segments(facts: DataFrame, segments: int = 5, seed: int = 0) -> Predict
         return report("user segments", users.withColumn("segment", F.lit(0)), {"variance_left": None})
 
     scaled = scale.transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, predictionCol="segment").fit(scaled)
+    # The block solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=0.01, solver="row")
+    model = k_means.setPredictionCol("segment").fit(scaled)
     variance_left = model.summary.trainingCost / ((count - 1) * scale.std.numNonzeros())
     rows = model.transform(scaled).select(*users.columns, "segment")
     return report("user segments", rows, {"variance_left": float(variance_left)})

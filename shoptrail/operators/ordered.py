@@ -103,12 +103,15 @@ def following(column: str) -> Scan:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by `keys` and sorted by `order`, with the hot groups cut into slices."""
+    """Rows grouped by `keys` and sorted by `order`, with the hot groups cut into slices.
+
+    `is_hot` tells their rows from the rest, and is None when no group is hot.
+    """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    is_hot: Column | None
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -122,13 +125,14 @@ class OrderedGroups:
         points = rows.select(point.alias("point"))
         cuts = _choose_cuts(points)
         if not cuts:
-            return cls(rows.withColumn("_slice", F.lit(0)), keys, order, has_cuts=False)
+            return cls(rows.withColumn("_slice", F.lit(0)), keys, order, is_hot=None)
 
         texts = [text for hot_group in sorted(cuts) for text in cuts[hot_group]]
         point_type = points.schema["point"].dataType.simpleString()
         cut_points = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{point_type}>")
-        number = F.when(group.isin(*cuts), 1 + _count_up_to(cut_points, len(texts), point))
-        return cls(rows.withColumn("_slice", number.otherwise(0)), keys, order, has_cuts=True)
+        is_hot = group.isin(*cuts)
+        sliced = _with_slice(rows, F.when(is_hot, point), cut_points, len(texts))
+        return cls(sliced, keys, order, is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -153,7 +157,7 @@ class OrderedGroups:
             {name: scan.within_slice(window) for name, scan in scans.items()}
         )
         carried = {name: f"_carried_{name}" for name in scans}
-        if self.has_cuts:
+        if self.is_hot is not None:
             carries = F.broadcast(self._carries(scans).withColumnsRenamed(carried))
             rows = null_safe_join(rows, carries, self.slice_keys, "left")
         else:
@@ -168,7 +172,7 @@ class OrderedGroups:
         order = F.struct(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
         return (
-            self.sliced.where(F.col("_slice") > 0)
+            self.sliced.where(self.is_hot)
             .groupBy(*self.slice_keys)
             .agg(*(scan.summarize_slice(order).alias(name) for name, scan in scans.items()))
             .withColumns(
@@ -203,12 +207,13 @@ def _choose_cuts(points: DataFrame) -> dict[int, list[str]]:
     return dict(cuts.where(F.size("cuts") > 0).collect())
 
 
-def _count_up_to(sorted_values: Column, size: int, value: Column) -> Column:
-    """How many of `size` sorted values are at most `value`, by binary search."""
-    strides = [2**power for power in reversed(range(size.bit_length()))]
-
-    def advance(count: Column, stride: Column) -> Column:
-        reached = F.get(sorted_values, count + stride - 1) <= value
-        return F.when(reached, count + stride).otherwise(count)
+def _with_slice(rows: DataFrame, point: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add `_slice`: how many of the sorted `cuts` lie at or before `point`, 0 if that is null.
 
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    Each step of the binary search is a projection of its own, which keeps it in generated code.
+    """
+    rows, passed = rows.withColumns({"_point": point, "_slice": F.lit(0)}), F.col("_slice")
+    for stride in (2**power for power in reversed(range(cut_count.bit_length()))):
+        reached = F.get(cuts, passed + (stride - 1)) <= F.col("_point")
+        rows = rows.withColumn("_slice", F.when(reached, passed + stride).otherwise(passed))
+    return rows.drop("_point")

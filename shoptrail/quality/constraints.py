@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import epoch_micros
 from shoptrail.operators.frames import any_of, union_all
 from shoptrail.schemas import Table, TableRows
 
@@ -34,16 +35,8 @@ def row_violations(tables: TableRows) -> DataFrame:
     """How many rows break each not-null and value rule, from one scan of each table."""
 
     def count(table: Table, rows: DataFrame) -> DataFrame:
-        counts = [
-            F.struct(
-                F.lit(table.name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(rule).alias("rule"),
-                F.count_if(broken).alias("violations"),
-            )
-            for (name, rule), broken in row_rules(table, rows).items()
-        ]
-        return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+        rules = row_rules(table, rows).items()
+        return _as_rows(rows, [_finding(table, *rule, F.count_if(broken)) for rule, broken in rules])
 
     return union_all(count(table, rows) for table, rows in tables.items())
 
@@ -118,35 +111,59 @@ def require_valid(new: TableRows, stored: TableRows | None = None) -> None:
 
     Only new rows are judged: a flaw that is already stored does not block later loads.
     """
-    stored = stored or {}
-    parents = {**stored, **new}
-    parents.update({table: table.conform(new[table]).union(stored[table]) for table in stored})
-    findings = [
-        row_violations(new),
-        key_collisions(new).selectExpr(
-            "table_name", "key_column AS column_name", "'unique' AS rule", "surplus_rows AS violations"
-        ),
-        missing_keys(new, parents)
-        .groupBy("table_name", "column_name", F.lit("foreign_key").alias("rule"))
-        .agg(F.sum("orphan_rows").alias("violations")),
-    ]
-    findings += [
-        new[table]
-        .join(rows.select(name), name, "left_semi")
-        .selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{name}' AS column_name",
-            "'already_stored' AS rule",
-            "count(*) AS violations",
-        )
-        for table, rows in stored.items()
-        for name in table.unique
-    ]
-    broken = union_all(findings).where(F.col("violations") > 0).collect()
-    if broken:
+    findings = row_violations(new).unionByName(_key_violations(new, stored or {}))
+    if broken := findings.where(F.col("violations") > 0).collect():
         raise ConstraintError(
             "; ".join(
                 f"{row.table_name}.{row.column_name}: {row.violations} rows break {row.rule}"
                 for row in sorted(broken)
             )
         )
+
+
+def _key_violations(new: TableRows, stored: TableRows) -> DataFrame:
+    """Breaches of all unique and foreign keys, from a single shuffle.
+
+    It counts how often each key value is added, is already stored, and is referred to.
+    """
+    keys = [(table, name) for table in {**stored, **new} for name in table.unique]
+    users = {(parent, name): table for table in new for name, parent in table.parents.items()}
+
+    def mentions(number: int, name: str, rows: DataFrame, role: str) -> DataFrame:
+        is_time = dict(rows.dtypes)[name] == "timestamp_ntz"
+        value = epoch_micros(F.col(name)) if is_time else F.col(name)
+        return rows.select(F.lit(number).alias("key"), value.alias("value"), F.lit(role).alias("role"))
+
+    def finding(table: Table, name: str, rule: str, number: int, count: Column) -> Column:
+        violations = F.zeroifnull(F.sum(F.when(F.col("key") == number, count)))
+        return _finding(table, name, rule, violations)
+
+    added, held, referring = F.col("added"), F.col("held"), F.col("referring")
+    surplus = F.when(held > 0, added).otherwise(F.greatest(added - 1, F.lit(0)))
+    sources, findings = [], []
+    for number, (table, name) in enumerate(keys):
+        user = users.get((table, name))
+        roles = {"added": new.get(table), "held": stored.get(table), "referring": new.get(user)}
+        sources += [
+            mentions(number, name, rows, role) for role, rows in roles.items() if rows is not None
+        ]
+        findings.append(finding(table, name, "unique", number, surplus))
+        if user:
+            orphans = F.when(added + held == 0, referring)
+            findings.append(finding(user, name, "foreign_key", number, orphans))
+    counts = (F.count_if(F.col("role") == role).alias(role) for role in ("added", "held", "referring"))
+    return _as_rows(union_all(sources).dropna().groupBy("value", "key").agg(*counts), findings)
+
+
+def _finding(table: Table, name: str, rule: str, violations: Column) -> Column:
+    return F.struct(
+        F.lit(table.name).alias("table_name"),
+        F.lit(name).alias("column_name"),
+        F.lit(rule).alias("rule"),
+        violations.alias("violations"),
+    )
+
+
+def _as_rows(rows: DataFrame, findings: list[Column]) -> DataFrame:
+    """Compute the aggregates in `findings` together, and give each its own row."""
+    return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))

@@ -1,20 +1,28 @@
-"""A data folder: the two event feeds and an export of the warehouse, one Parquet table each.
+"""A data folder: a shop's event feeds and its warehouse, in one place.
 
-    raw_events.parquet    typed but unchecked events, in arrival order by `row_seq`
-    csv_lines.parquet     landed CSV files, line by line
-    wh_<table>.parquet    the five warehouse tables
+Each part may be there as a Parquet export or in its working form. An export goes first.
+
+    raw_events.parquet    typed but unchecked events; else they are extracted from the inbox
+    csv_lines.parquet     landed files, line by line; else the files in `inbox/`
+    wh_<table>.parquet    the five warehouse tables; else the warehouse in `warehouse/`
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoptrail import schemas
-from shoptrail.schemas import Table
+from shoptrail.schemas import CSV_LINES, FACT_EVENTS, RAW_EVENTS, WAREHOUSE_TABLES, Table
+from shoptrail.sources.csv_events import extract_events
 from shoptrail.sources.csv_files import CsvFiles
-from shoptrail.storage.scratch import scratch_path
+from shoptrail.storage.filesystem import Location
+from shoptrail.storage.scratch import Scratch, scratch_path
 from shoptrail.storage.warehouse import StarReader, Warehouse
 
+INBOX = "inbox"
+
 
 class DataFolder(StarReader):
     """Reads the folder's tables with their declared schemas, which spares Spark inferring them."""
@@ -23,26 +31,48 @@ class DataFolder(StarReader):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def path_of(self, table: Table) -> str:
-        prefix = "wh_" if table in schemas.WAREHOUSE_TABLES else ""
-        return f"{self.path}/{prefix}{table.name}.parquet"
-
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.ddl).parquet(self.path_of(table))
+        if self._is_exported(table):
+            return self.spark.read.schema(table.ddl).parquet(self._export_path(table))
+        if table is RAW_EVENTS:
+            return extract_events(self.inbox(), Scratch(self.spark)).as_one_batch()
+        if table is CSV_LINES:
+            file_path = F.concat(F.lit(f"{INBOX}/"), "source_file")
+            return table.conform(self.inbox().lines.withColumn("file_path", file_path))
+        if not self.warehouse.version:
+            raise FileNotFoundError(f"{self.path} has no table {table.name}")
+        return self.warehouse.read(table)
 
-    @property
+    @cached_property
     def raw_events(self) -> DataFrame:
-        return self.read(schemas.RAW_EVENTS)
+        return self.read(RAW_EVENTS)
 
-    @property
+    @cached_property
     def csv_lines(self) -> DataFrame:
-        return self.read(schemas.CSV_LINES)
+        return self.read(CSV_LINES)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        """The working warehouse. It is opened once, so that all its tables show the same state."""
+        return Warehouse(self.spark, f"{self.path}/warehouse")
 
     def inbox(self) -> CsvFiles:
-        """The CSV files that have landed directly in `inbox/`."""
-        return CsvFiles.from_table(self.csv_lines, "inbox")
+        """The CSV files that have landed directly in the inbox."""
+        if self._is_exported(CSV_LINES):
+            return CsvFiles.from_table(self.csv_lines, INBOX)
+        return CsvFiles.from_paths(self.spark, [f"{self.path}/{INBOX}"])
 
     def warehouse_copy(self) -> Warehouse:
         """A scratch warehouse that starts as this folder's. Changing it leaves the folder alone."""
-        paths = {table: self.path_of(table) for table in schemas.WAREHOUSE_TABLES}
-        return Warehouse.adopt(self.spark, scratch_path(self.spark), paths)
+        root = scratch_path(self.spark)
+        if not self._is_exported(FACT_EVENTS):
+            return self.warehouse.clone(root)
+        paths = {table: self._export_path(table) for table in WAREHOUSE_TABLES}
+        return Warehouse.adopt(self.spark, root, paths)
+
+    def _export_path(self, table: Table) -> str:
+        prefix = "wh_" if table in WAREHOUSE_TABLES else ""
+        return f"{self.path}/{prefix}{table.name}.parquet"
+
+    def _is_exported(self, table: Table) -> bool:
+        return Location(self.spark, self._export_path(table)).exists()

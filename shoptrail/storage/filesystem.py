@@ -12,8 +12,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop
-        given = self._hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self._text = self._path.toString()

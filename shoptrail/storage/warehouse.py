@@ -57,11 +57,21 @@ class Warehouse(TableStore, StarReader):
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, paths: Mapping[Table, str]) -> Warehouse:
         """Start a new warehouse from existing Parquet tables, without copying or changing them."""
+        parts = [Part(table.name, str(Location(spark, path))) for table, path in paths.items()]
+        return cls._starting_with(spark, root, parts)
+
+    def clone(self, root: str) -> Warehouse:
+        """Start a new warehouse that shares this one's files. Neither sees the other's changes."""
+        parts = [part for table in schemas.WAREHOUSE_TABLES for part in self.parts(table)]
+        return self._starting_with(self.spark, root, parts)
+
+    @classmethod
+    def _starting_with(cls, spark: SparkSession, root: str, parts: Collection[Part]) -> Warehouse:
         warehouse = cls(spark, root)
         if warehouse.version:
             raise FileExistsError(f"{root} already holds tables")
-        parts = (Part(table.name, str(Location(spark, path))) for table, path in paths.items())
-        warehouse.publish(Change(tuple(parts), schemas={table.name: table.ddl for table in paths}))
+        declared = {table.name: table.ddl for table in schemas.WAREHOUSE_TABLES}
+        warehouse.publish(Change(add=tuple(parts), schemas=declared))
         return warehouse
 
     def create_tables(self) -> None:

@@ -1,12 +1,86 @@
-"""Helpers that the tests share: running SQL on a data folder, and comparing rows."""
+"""Helpers that the tests share: building small inputs, running SQL and comparing rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import DataFrame, SparkSession
+
+from shoptrail.operators.frames import local_frame
+from shoptrail.schemas import FACT_EVENTS, RAW_EVENTS, STAR_TABLES
+from shoptrail.storage.warehouse import Warehouse
+
+START = datetime(2019, 10, 1, 9)
+
+
+def at(**offset: float) -> datetime:
+    return START + timedelta(**offset)
+
+
+def event(**changes: object) -> dict:
+    """A valid raw event, with the given columns changed."""
+    return {
+        "source_file": "a.csv",
+        "event_time": START,
+        "event_type": "view",
+        "product_id": 1,
+        "category_id": 10,
+        "category_code": "garden.mower",
+        "brand": "acme",
+        "price": 10.0,
+        "user_id": 100,
+        "user_session": "s1",
+    } | changes
+
+
+def raw_events(spark: SparkSession, events: Iterable[dict], first_seq: int = 1) -> DataFrame:
+    """The events as a raw table, in this order of arrival."""
+    rows = ({"row_seq": seq} | row for seq, row in enumerate(events, first_seq))
+    return local_frame(spark, ([row[name] for name in RAW_EVENTS.columns] for row in rows), RAW_EVENTS.ddl)
+
+
+def fact_table(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
+    """The events as stored facts of run 1, with ids in this order."""
+    rows = (
+        {"event_id": event_id, "date_key": int(f"{row['event_time']:%Y%m%d%H}"), "run_id": 1}
+        | row
+        | {"price": Decimal(f"{row['price']:.2f}")}
+        for event_id, row in enumerate(events, 1)
+    )
+    return local_frame(spark, ([row[name] for name in FACT_EVENTS.columns] for row in rows), FACT_EVENTS.ddl)
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The frame's rows, or the given columns of them, sorted with nulls first."""
+    return sorted(map(tuple, frame.select(*columns or ["*"]).collect()), key=_sort_key)
+
+
+def values_of(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def visible_star(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """What a new reader finds in the four star tables, apart from run ids."""
+    reader = warehouse.reopen()
+    return {table.name: rows_of(reader.read(table).drop("run_id")) for table in STAR_TABLES}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the test session leaves at their defaults, for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
 
 
 def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
