@@ -47,29 +47,39 @@ def ordered_funnel(facts: DataFrame, products: DataFrame) -> DataFrame:
     """
     journey = [*SESSION_KEY, "product_id"]
     time_of = {stage: F.when(is_type(stage), F.col("event_time")) for stage in STAGE_COLUMNS}
+    first_view, last_purchase = F.min(time_of["view"]), F.max(time_of["purchase"])
+    was_carted = F.max(time_of["cart"]) >= first_view
     viewed = materialize(
         facts.groupBy(*journey)
         .agg(
-            F.min(time_of["view"]).alias("first_view"),
-            F.max(time_of["cart"]).alias("last_cart"),
-            F.max(time_of["purchase"]).alias("last_purchase"),
+            first_view.isNotNull().alias("was_viewed"),
+            was_carted.alias("was_carted"),
+            # Only a journey that may be complete needs more than its product to be written.
+            F.when(
+                was_carted & (last_purchase >= first_view),
+                F.struct(
+                    *SESSION_KEY,
+                    F.min("event_id").alias("journey_id"),
+                    first_view.alias("first_view"),
+                    last_purchase.alias("last_purchase"),
+                ),
+            ).alias("promising"),
         )
-        .dropna(subset="first_view")
+        .where("was_viewed")
+        .select("product_id", "was_carted", "promising")
     )
-    first_view, last_purchase = F.col("first_view"), F.col("last_purchase")
-    was_carted = F.col("last_cart") >= first_view
     completed = (
         facts.where(is_type("cart"))
-        .join(viewed.where(was_carted & (last_purchase >= first_view)), journey)
-        .where(F.col("event_time").between(first_view, last_purchase))
-        .select(*journey)
-        .distinct()
+        .join(viewed.select("product_id", "promising.*"), journey)
+        .where("event_time BETWEEN first_view AND last_purchase")
+        .groupBy("product_id")
+        .agg(F.count_distinct("journey_id").alias("purchased"))
     )
     stages = ("viewed", "carted", "purchased")
     return (
         viewed.groupBy("product_id")
-        .agg(F.count("*").alias("viewed"), F.count_if(was_carted).alias("carted"))
-        .join(completed.groupBy("product_id").agg(F.count("*").alias("purchased")), "product_id", "left")
+        .agg(F.count("*").alias("viewed"), F.count_if("was_carted").alias("carted"))
+        .join(completed, "product_id", "left")
         .join(products, "product_id")
         .groupBy("category_id")
         .agg(*(F.zeroifnull(F.sum(stage)).alias(stage) for stage in stages))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.catalog import all_queries
 from shoptrail.plans import rebuild, upkeep
-from shoptrail.plans.incremental import FileLoad, Loader
+from shoptrail.plans.incremental import FileLoad, load_csv_files
 from shoptrail.quality.rules import DEFAULT_RULES, FLAGS, QualityRules
 from shoptrail.schemas import FAILED, SUCCESS
 from shoptrail.session import get_session
@@ -31,8 +31,7 @@ _STREAMS = ("star", "dedup", "quality", "rollup", "category-revenue", "trending"
 
 def load(spark: SparkSession, args: Namespace) -> int:
     """Validate event CSV files and add the new ones to a warehouse."""
-    loader = Loader(Warehouse(spark, args.warehouse), _rules(args), args.force)
-    loads = loader.load_csv(CsvFiles.from_paths(spark, args.paths))
+    loads = load_csv_files(spark, args.paths, args.warehouse, args.force, _rules(args))
     print(*map(_summary, loads), sep="\n")
     return int(any(outcome.status == FAILED for outcome in loads))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import itertools
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
@@ -37,20 +39,27 @@ def product_pagerank(facts: DataFrame, iterations: int = 20, damping: float = 0.
         .groupBy("product_id")
         .agg(F.sum("ins").alias("in_weight"), F.sum("outs").alias("out_weight"))
     )
-    count = products.count()
+    count, dead_ends = products.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
     if not count:
         return products.withColumn("score", F.lit(0.0))
 
-    shares = edges.join(products, source == F.col("product_id")).select(
-        source, target, (F.col("clicks") / F.col("out_weight")).alias("weight")
+    # One extra node holds the mean score of the dead ends, by receiving a share of all that they
+    # receive, and links to every product. So no iteration has to wait for a sum over all nodes.
+    pool = F.lit(_unused_product_id(products))
+    clicked = edges.join(products, source == F.col("product_id")).select(
+        source, target, damping * F.col("clicks") / F.col("out_weight"), F.lit(0.0)
     )
-    links = shares.union(products.select("product_id", "product_id", F.lit(0.0)))
-    links = links.withColumn("constant", F.lit(0.0))
-
-    def update(received: Column, passed_on: Column) -> Column:
-        return damping * received + (1 - damping * passed_on) / count
-
-    scores = propagate(links, 1 / count, update, iterations)
+    even = products.select(
+        pool, "product_id", F.lit(damping * dead_ends / count), F.lit((1 - damping) / count)
+    )
+    links = clicked.union(even).toDF("source", "target", "weight", "constant")
+    pooled = (
+        links.join(products.where("out_weight = 0"), target == F.col("product_id"), "left_semi")
+        .groupBy(source)
+        .agg(pool, *(F.sum(name) / max(dead_ends, 1) for name in ("weight", "constant")))
+    )
+    own_link = facts.sparkSession.range(1).select(pool, pool, F.lit(0.0), F.lit(0.0))
+    scores = propagate(links.union(pooled).union(own_link), 1 / count, iterations)
     return products.join(scores.toDF("product_id", "score"), "product_id")
 
 
@@ -86,7 +95,7 @@ def purchase_path_probability(facts: DataFrame, steps: int = 10) -> DataFrame:
         .selectExpr("source", "node AS target", "taken / moves AS weight", "0D AS constant")
     )
     direct = states.selectExpr("node", "node", "0D", "buys / moves")
-    worth = propagate(onward.union(direct), 0.0, lambda received, _: received, steps)
+    worth = propagate(onward.union(direct), 0.0, steps)
     return states.join(worth, "node").select(
         "state.*", "moves", F.least("value", F.lit(1.0)).alias("purchase_probability")
     )
@@ -116,3 +125,8 @@ def linked_user_groups(events: DataFrame) -> DataFrame:
         .join(sizes, "group_id", "left")
         .select("user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
+
+
+def _unused_product_id(products: DataFrame) -> int:
+    candidates = itertools.count(-(2**63))
+    return next(n for n in candidates if products.where(F.col("product_id") == n).isEmpty())

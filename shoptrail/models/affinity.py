@@ -24,18 +24,18 @@ def browsing_links(facts: DataFrame) -> DataFrame:
     steps = in_session_order(facts).with_columns(
         before=previous("product_id"), after=following("product_id")
     )
-    pairs = (("product_id", "after", 1.0), ("before", "after", 0.5))
-    both_ways = [
-        F.struct(F.col(one).alias("product_id"), F.col(other).alias("other_id"), F.lit(w).alias("w"))
-        for first, second, w in pairs
-        for one, other in ((first, second), (second, first))
-    ]
-    links = materialize(
-        steps.rows.select(F.inline(F.array(*both_ways)))
-        .where(F.col("product_id") != F.col("other_id"))
-        .groupBy("product_id", "other_id")
-        .agg(F.sum("w").alias("weight"))
+
+    def link(start: str, weight: float) -> Column:
+        ends = F.least(start, "after").alias("low"), F.greatest(start, "after").alias("high")
+        return F.struct(*ends, F.lit(weight).alias("weight"))
+
+    one_way = materialize(
+        steps.rows.select(F.inline(F.array(link("product_id", 1.0), link("before", 0.5))))
+        .where("low < high")
+        .groupBy(F.col("low").alias("product_id"), F.col("high").alias("other_id"))
+        .agg(F.sum("weight").alias("weight"))
     )
+    links = one_way.union(one_way.select("other_id", "product_id", "weight"))
     strengths = materialize(links.groupBy("product_id").agg(F.sum("weight").alias("strength")))
     return links.join(strengths, "product_id").join(
         strengths.toDF("other_id", "other_strength"), "other_id"

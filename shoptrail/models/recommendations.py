@@ -42,23 +42,19 @@ def recommend(facts: DataFrame, cut: datetime, k: int = 10) -> Predictions:
     catalogue = _rank_by_popularity(seen)
     popular = materialize(_most_popular_unseen(users, seen, catalogue, k))
 
-    steps = browsing_links(history).select(
-        "product_id", "other_id", (F.col("weight") / (F.col("strength") + _LINK_PRIOR)).alias("chance")
-    )
-    neighbours = top_k_per_group(steps, NEIGHBOURS, ["product_id"], best_first("chance", "other_id"))
     reached = (
         seen.join(users, "user_id")
-        .join(materialize(neighbours), "product_id")
-        .select("user_id", "other_id", F.col("chance") / (F.col("seen") + _HISTORY_PRIOR))
-        .toDF("user_id", "product_id", "affinity")
+        .withColumnRenamed("product_id", "origin")
+        .join(_neighbours(history, catalogue), "origin")
+        .withColumn("affinity", F.col("chance") / (F.col("seen") + _HISTORY_PRIOR))
+        .select("user_id", "product_id", "share", "affinity")
     )
+    score = F.sum("affinity") + POPULARITY_WEIGHT * F.max("share")
     scored = (
         reached.union(popular.withColumn("affinity", F.lit(0.0)))
         .groupBy("user_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"))
+        .agg(score.alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")
-        .join(catalogue, "product_id")
-        .withColumn("score", F.col("affinity") + POPULARITY_WEIGHT * F.col("share"))
     )
     best = top_k_per_group(scored, k, ["user_id"], best_first("score", "product_id"))
     rows = materialize(best.select("user_id", "position", "product_id", "score"))
@@ -83,6 +79,17 @@ def _rank_by_popularity(seen: DataFrame) -> DataFrame:
     return materialize(ranked.select("product_id", "rank", share.alias("share")))
 
 
+def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The model: the likeliest products to step to from each `origin`, with that `chance`."""
+    steps = browsing_links(history).select(
+        F.col("product_id").alias("origin"),
+        F.col("other_id").alias("product_id"),
+        (F.col("weight") / (F.col("strength") + _LINK_PRIOR)).alias("chance"),
+    )
+    ranked = steps.join(catalogue, "product_id")
+    return materialize(top_k_per_group(ranked, NEIGHBOURS, ["origin"], best_first("chance", "rank")))
+
+
 def _most_popular_unseen(users: DataFrame, seen: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     """A user who has seen n products has `k` unseen ones among the n + `k` most popular.
 
@@ -95,7 +102,7 @@ def _most_popular_unseen(users: DataFrame, seen: DataFrame, catalogue: DataFrame
         .join(catalogue, "rank")
         .join(seen, ["user_id", "product_id"], "left_anti")
     )
-    return top_k_per_group(candidates, k, ["user_id"], ["rank"]).select("user_id", "product_id")
+    return top_k_per_group(candidates, k, ["user_id"], ["rank"]).select(*seen.columns, "share")
 
 
 def _hit_rates(discoveries: DataFrame, **suggestions: DataFrame) -> dict[str, float | None]:

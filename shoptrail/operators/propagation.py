@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.storage.scratch import Scratch, materialize
@@ -12,51 +10,56 @@ from shoptrail.storage.scratch import Scratch, materialize
 # A node with more links than this has them spread over several join keys.
 LINKS_PER_LANE = 20_000
 
+# Values are written out this often, which bounds both the plan and the work that a lost executor
+# makes Spark repeat.
+_ITERATIONS_PER_WRITE = 4
+
 
 def propagate(
-    links: DataFrame,
-    start: float,
-    update: Callable[[Column, Column], Column],
-    iterations: int,
-    links_per_lane: int = LINKS_PER_LANE,
+    links: DataFrame, start: float, iterations: int, links_per_lane: int = LINKS_PER_LANE
 ) -> DataFrame:
     """Each `node` with its `value` after the given number of simultaneous updates.
 
     All nodes begin at `start`. In an iteration each link gives its `target` the value of its
-    `source` times `weight`, plus `constant`. `update` makes a node's new value from the sum that it
-    received and the total received by all nodes. Every node must be the source and the target of
-    some link, if only one of weight 0 to itself.
+    `source` times `weight`, plus `constant`, and a node's new value is the sum that it receives.
+    Every node must be the target of some link, if only one of weight 0 from itself.
 
-    The links are partitioned once and cached, so an iteration shuffles only values. Those are
-    written out each time, so a lost executor costs one iteration at most.
+    The links are partitioned, sorted and cached once, so an iteration shuffles only values.
     """
-    lanes = F.ceil(F.count("*") / links_per_lane).cast("int").alias("lanes")
     with Scratch(links.sparkSession) as scratch:
-        nodes = scratch.keep(links.groupBy(F.col("source").alias("node")).agg(lanes))
+        links = scratch.keep(links)
+        hubs = scratch.keep(
+            links.groupBy("source")
+            .agg(F.ceil(F.count("*") / links_per_lane).cast("int").alias("lanes"))
+            .where(F.col("lanes") > 1)
+        )
         spread = (
-            links.join(nodes.withColumnRenamed("node", "source"), "source")
-            .withColumn("lane", F.pmod(F.hash("target"), F.col("lanes")))
+            links.join(hubs, "source", "left")
+            .withColumn("lane", F.zeroifnull(F.pmod(F.hash("target"), F.col("lanes"))))
             .drop("lanes")
-            .join(nodes.withColumnRenamed("node", "target"), "target")
+            .join(hubs.withColumnRenamed("source", "target"), "target", "left")
+            .fillna(1, "lanes")
             .repartition("source", "lane")
+            .sortWithinPartitions("source", "lane")
             .persist()
         )
         try:
-            values = nodes.withColumn("value", F.lit(start))
-            for _ in range(iterations):
-                received = scratch.keep(_received(spread, values))
-                total = received.agg(F.sum("received")).scalar()
-                values = received.withColumn("value", update(F.col("received"), total))
-            return materialize(values.select("node", "value"))
+            values = _received(spread.withColumn("value", F.lit(start)))
+            for done in range(1, iterations):
+                if done % _ITERATIONS_PER_WRITE == 0:
+                    values = scratch.keep(values)
+                values = _received(spread.join(_per_lane(values), ["source", "lane"]))
+            return materialize(values.drop("lanes"))
         finally:
             spread.unpersist()
 
 
-def _received(links: DataFrame, values: DataFrame) -> DataFrame:
+def _per_lane(values: DataFrame) -> DataFrame:
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    sent = values.select(F.col("node").alias("source"), lane.alias("lane"), "value")
-    return (
-        links.join(sent, ["source", "lane"])
-        .groupBy(F.col("target").alias("node"), "lanes")
-        .agg(F.sum(F.col("weight") * F.col("value") + F.col("constant")).alias("received"))
-    )
+    return values.select(F.col("node").alias("source"), lane.alias("lane"), "value")
+
+
+def _received(valued_links: DataFrame) -> DataFrame:
+    given = F.col("weight") * F.col("value") + F.col("constant")
+    targets = valued_links.groupBy(F.col("target").alias("node"), "lanes")
+    return targets.agg(F.sum(given).alias("value"))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import purchase_revenue
-from shoptrail.operators.frames import union_all
+from shoptrail.operators.concurrent import side_by_side
+from shoptrail.operators.frames import local_frame
 from shoptrail.plans.incremental import FileLoad, Loader, LoadListener, files_by_arrival
 from shoptrail.plans.run_log import pending_files
 from shoptrail.plans.upkeep import recover_unfinished_runs
@@ -21,12 +20,12 @@ class RehearsedFailure(RuntimeError):
 
 
 class _Witness(LoadListener):
-    """Opens the warehouse as a reader after every attempt, and breaks one file's first attempt."""
+    """Counts what a new reader sees after every attempt, and breaks one file's first attempt."""
 
-    def __init__(self, warehouse: Warehouse, doomed_file: str):
+    def __init__(self, warehouse: Warehouse, doomed_file: str | None):
         self.warehouse, self.doomed_file = warehouse, doomed_file
         self.broken_run: int | None = None
-        self.views: dict[int, Warehouse] = {}
+        self.sightings: list[tuple[int, int, int]] = []
 
     def before_publish(self, load: FileLoad) -> None:
         if load.source_file == self.doomed_file and self.broken_run is None:
@@ -37,7 +36,9 @@ class _Witness(LoadListener):
         self.look(load.run_id)
 
     def look(self, run_id: int) -> None:
-        self.views[run_id] = self.warehouse.reopen()
+        reader = self.warehouse.reopen()
+        counts = side_by_side(reader.spark, [reader.facts.count, reader.products.count])
+        self.sightings.append((run_id, *counts))
 
 
 def restart_drill(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -45,19 +46,27 @@ def restart_drill(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
     Returns the log entries of both starts, each with the facts and products visible right after it.
     """
-    entry_columns = ("run_id", "source_file", "status")
-    outcome_columns = ("rows_extracted", "rows_dropped", "rows_loaded", "error_message")
     files = files_by_arrival(events)
-    sizes = [_visible_rows(0, warehouse).limit(0)]
-    if pending := pending_files(warehouse.load_log, files):
-        witness = _Witness(warehouse, pending[-1])
-        with suppress(RehearsedFailure):
-            Loader(warehouse, listener=witness).load_events(events, files)
+    pending = pending_files(warehouse.load_log, files)
+    witness = _Witness(warehouse, pending[-1] if pending else None)
+    try:
+        Loader(warehouse, listener=witness).load_events(events, files)
+    except RehearsedFailure:
         witness.look(witness.broken_run)
-        Loader(warehouse.reopen(), listener=witness).load_events(events)
-        sizes = [_visible_rows(run_id, view) for run_id, view in witness.views.items()]
-    entries = warehouse.reopen().load_log.select(*entry_columns, *outcome_columns)
-    return entries.join(union_all(sizes), "run_id")
+    restarted = warehouse.reopen()
+    Loader(restarted, listener=witness).load_events(events)
+
+    ddl = "run_id bigint, visible_facts bigint, visible_products bigint"
+    entries = restarted.load_log.select(
+        "run_id",
+        "source_file",
+        "status",
+        "rows_extracted",
+        "rows_dropped",
+        "rows_loaded",
+        "error_message",
+    )
+    return entries.join(local_frame(warehouse.spark, witness.sightings, ddl), "run_id")
 
 
 def reload_drill(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -65,31 +74,31 @@ def reload_drill(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     files = files_by_arrival(events)
     new_files = set(pending_files(warehouse.load_log, files))
     resent = [name for name in files if name not in new_files]
-    before = warehouse.facts
+    old_facts, old_log, last_old_id = warehouse.facts, warehouse.load_log, warehouse.last_event_id()
     loads = Loader(warehouse, force=True).load_events(events, resent)
+    new_log = warehouse.load_log.where(F.col("run_id").isin([load.run_id for load in loads]))
 
     def per_run(facts: DataFrame, when: str) -> DataFrame:
         totals = F.count("*").alias(f"facts_{when}"), purchase_revenue().alias(f"revenue_{when}")
         return facts.groupBy("run_id").agg(*totals)
 
-    reloaded = F.col("run_id").isin([load.run_id for load in loads])
-    has_facts = F.isnotnull("facts_before") | F.isnotnull("facts_after")
-    totals = {
-        "facts_before": "bigint",
-        "facts_after": "bigint",
-        "revenue_before": "decimal(20,2)",
-        "revenue_after": "decimal(20,2)",
-    }
+    is_new = F.col("event_id") > last_old_id
+    old_runs = (
+        per_run(old_facts, "before")
+        .join(per_run(warehouse.facts.where(~is_new), "after"), "run_id", "left")
+        .join(old_log, "run_id", "left")
+        .withColumn("reloaded", F.lit(False))
+    )
+    new_runs = new_log.join(per_run(warehouse.facts.where(is_new), "after"), "run_id", "left")
+    totals = (
+        F.zeroifnull(F.sum(f"{measure}_{when}")).cast(kind).alias(f"{measure}_{when}")
+        for measure, kind in (("facts", "bigint"), ("revenue", "decimal(20,2)"))
+        for when in ("before", "after")
+    )
     return (
-        per_run(before, "before")
-        .join(per_run(warehouse.facts, "after"), "run_id", "full")
-        .join(warehouse.load_log, "run_id", "full")
-        .where(has_facts | reloaded)
+        old_runs.unionByName(new_runs.withColumn("reloaded", F.lit(True)), allowMissingColumns=True)
         .groupBy("source_file")
-        .agg(
-            F.bool_or(reloaded).alias("reloaded"),
-            *(F.zeroifnull(F.sum(name)).cast(kind).alias(name) for name, kind in totals.items()),
-        )
+        .agg(F.bool_or("reloaded").alias("reloaded"), *totals)
     )
 
 
@@ -114,12 +123,3 @@ def recovery_drill(warehouse: Warehouse) -> DataFrame:
             (successes == 0).alias("needs_load"),
         )
     )
-
-
-def _visible_rows(run_id: int, view: Warehouse) -> DataFrame:
-    rows = view.facts.select(F.lit(True).alias("is_fact")).union(view.products.select(F.lit(False)))
-    return rows.select(
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        F.count_if("is_fact").alias("visible_facts"),
-        F.count_if(~F.col("is_fact")).alias("visible_products"),
-    )

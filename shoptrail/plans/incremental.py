@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.concurrent import side_by_side
@@ -181,6 +181,18 @@ class Loader:
         return dict(earlier.groupBy("source_file").agg(F.collect_list("run_id")).collect())
 
 
+def load_csv_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    warehouse_root: str,
+    force: bool = False,
+    rules: QualityRules = DEFAULT_RULES,
+) -> list[FileLoad]:
+    """Load event CSV files, or folders of them, into the warehouse at `warehouse_root`."""
+    loader = Loader(Warehouse(spark, warehouse_root), rules, force)
+    return loader.load_csv(CsvFiles.from_paths(spark, paths))
+
+
 def files_by_arrival(events: DataFrame) -> list[str]:
     """The source files of raw events, in the order of their first rows."""
     firsts = events.groupBy("source_file").agg(F.min("row_seq").alias("row_seq")).collect()

@@ -76,16 +76,22 @@ def late_arrivals(events: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Dat
 def crawler_accounts(facts: DataFrame, min_events: int = 20, seconds: int = 60) -> DataFrame:
     """Users who had at least `min_events` events within less than `seconds`, with their peak.
 
-    Time is cut into buckets of that length, and a burst lies within two neighbouring buckets.
-    Bucket counts rule out nearly all users. For the rest, each pair of buckets is a window
-    partition of its own, so that a crawler's history is spread over many tasks.
+    Time is cut into buckets of that length. A burst lies within two neighbouring buckets, one of
+    which has at least half of it, so bucket counts rule out nearly all events. For the rest, each
+    pair of buckets is a window partition of its own, which spreads a crawler over many tasks.
     """
     bucket = bucket_number(F.col("event_time"), timedelta(seconds=seconds))
-    busy = facts.groupBy("user_id", bucket).count().where(F.col("count") * 2 >= min_events)
-    moments = materialize(
-        facts.join(materialize(busy.select("user_id").distinct()), "user_id", "left_semi")
+    around_busy = materialize(
+        facts.groupBy("user_id", bucket.alias("busy"))
+        .count()
+        .where(F.col("count") * 2 >= min_events)
+        .selectExpr("user_id", "explode(sequence(busy - 1, busy + 1)) AS bucket")
+    )
+    moments = (
+        facts.withColumn("bucket", bucket)
+        .join(around_busy, ["user_id", "bucket"], "left_semi")
         .groupBy("user_id", "event_time")
-        .agg(F.count("*").alias("events"), F.count_if(is_type("purchase")).alias("purchases"))
+        .agg(F.count("*").alias("events"))
     )
     burst = F.expr(
         "sum(events) OVER (PARTITION BY user_id, pair ORDER BY event_time"
@@ -97,8 +103,8 @@ def crawler_accounts(facts: DataFrame, min_events: int = 20, seconds: int = 60)
         .where((F.col("pair") == bucket) & (F.col("peak_events") >= min_events))
         .select("user_id", "peak_events", F.col("event_time").alias("peak_at"))
     )
-    totals = moments.groupBy("user_id").agg(
-        F.sum("events").alias("total_events"), F.sum("purchases").alias("purchases")
-    )
     peaks = first_per_group(bursts, ["user_id"], [F.desc("peak_events"), "peak_at"])
+    totals = facts.groupBy("user_id").agg(
+        F.count("*").alias("total_events"), F.count_if(is_type("purchase")).alias("purchases")
+    )
     return peaks.join(totals, "user_id")

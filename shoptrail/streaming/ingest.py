@@ -64,17 +64,12 @@ def monitor_quality(
     is_bad = any_of(map(F.col, ROW_FLAGS))
 
     def stage(batch: DataFrame, _: Scratch) -> Change:
-        conditions = (~is_bad, is_bad, *ROW_FLAGS)
-        counts = (
-            store.read(FILE_QUALITY)
-            .union(batch.groupBy("source_file").agg(*map(F.count_if, conditions)))
-            .groupBy("source_file")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
+        counts = batch.groupBy("source_file").agg(*map(F.count_if, (~is_bad, is_bad, *ROW_FLAGS)))
+        counts = counts.toDF(*FILE_QUALITY.columns)
         writes = [
             partial(store.stage, ACCEPTED_EVENTS, batch.where(~is_bad)),
             partial(store.stage, QUARANTINED_EVENTS, batch.where(is_bad)),
-            partial(store.stage_replacement, FILE_QUALITY, counts),
+            partial(store.stage_increments, FILE_QUALITY, counts, ["source_file"]),
         ]
         return sum(side_by_side(store.spark, writes), Change())
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -39,25 +38,37 @@ _PANE_VIEWS = Table(
 
 
 def daily_rollup(feed: DataFrame, store: StreamStore) -> DataStreamWriter:
-    """Keep `DAILY_ROLLUP` equal to the batch rollup of all that has arrived."""
-    totals = revenue.daily_rollup(clean_amounts(feed))
-    return _upserting(totals, store, DAILY_ROLLUP, ["event_date", "event_type"])
+    """Keep `DAILY_ROLLUP` equal to the batch rollup of all that has arrived.
+
+    Spark holds the running totals, which the calendar bounds, and hands on those that changed.
+    """
+
+    def stage(changed: DataFrame, scratch: Scratch) -> Change:
+        return store.stage_upsert(DAILY_ROLLUP, scratch.keep(changed), ["event_date", "event_type"])
+
+    return store.writer(revenue.daily_rollup(clean_amounts(feed)), stage)
 
 
 def category_revenue(
     feed: DataFrame, store: StreamStore, products: DataFrame, categories: DataFrame
 ) -> DataStreamWriter:
-    """Keep `CATEGORY_REVENUE` current. A purchase that the dimensions cannot place is unknown."""
+    """Keep `CATEGORY_REVENUE` current. A purchase that the dimensions cannot place is unknown.
+
+    Each batch is summed per product before the lookup, so that a bestseller does not skew the join.
+    """
     main_categories = products.join(categories, "category_id").select("product_id", "main_category")
-    totals = (
-        clean_amounts(feed)
-        .where(is_type("purchase") & F.isnotnull("event_time"))
-        .join(main_categories, "product_id", "left")
-        .fillna(UNKNOWN, "main_category")
-        .groupBy(hour_start(F.col("event_time")).alias("event_hour"), "main_category")
-        .agg(F.count("*").alias("purchases"), F.sum("price").alias("revenue"))
-    )
-    return _upserting(totals, store, CATEGORY_REVENUE, ["event_hour", "main_category"])
+
+    def stage(purchases: DataFrame, _: Scratch) -> Change:
+        increments = (
+            purchases.groupBy(hour_start(F.col("event_time")).alias("event_hour"), "product_id")
+            .agg(F.count("*").alias("purchases"), F.sum("price").alias("revenue"))
+            .join(main_categories, "product_id", "left")
+            .fillna(UNKNOWN, "main_category")
+        )
+        return store.stage_increments(CATEGORY_REVENUE, increments, ["event_hour", "main_category"])
+
+    purchases = clean_amounts(feed).where(is_type("purchase") & F.isnotnull("event_time"))
+    return store.writer(purchases.select("event_time", "product_id", "price"), stage)
 
 
 def trending_products(
@@ -97,15 +108,6 @@ def trending_products(
     return store.writer(views, stage)
 
 
-def _upserting(
-    totals: DataFrame, store: StreamStore, table: Table, keys: Sequence[str]
-) -> DataStreamWriter:
-    """Spark keeps the running totals, which the calendar bounds, and hands on those that changed."""
-    return store.writer(
-        totals, lambda changed, scratch: store.stage_upsert(table, scratch.keep(changed), keys)
-    )
-
-
 def _window_start(time: Column, length: timedelta, slide: timedelta) -> Column:
     spans = (f"{span.total_seconds():.0f} seconds" for span in (length, slide))
     return F.window(time, *spans)["start"]

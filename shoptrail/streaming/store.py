@@ -77,6 +77,12 @@ class StreamStore(TableStore):
         unchanged = null_safe_join(self.read(table), changed.select(*keys), keys, "left_anti")
         return self.stage_replacement(table, unchanged.unionByName(changed).hint("rebalance"))
 
+    def stage_increments(self, table: Table, increments: DataFrame, keys: Sequence[str]) -> Change:
+        """Stage a summary table anew, with `increments` added to all its columns but the keys."""
+        sums = (F.sum(name).alias(name) for name in table.columns if name not in keys)
+        totals = self.read(table).union(table.conform(increments)).groupBy(*keys).agg(*sums)
+        return self.stage_replacement(table, totals)
+
 
 def checkpointed(stream: DataFrame, store: TableStore) -> DataStreamWriter:
     """A writer whose checkpoint lies with the tables that it fills."""

@@ -155,7 +155,7 @@ def _facts(random: Random) -> list[tuple]:
         time, product = _time(random), random.choice([0, random.randrange(6), random.randrange(26)])
         event_type = random.choices([*schemas.EVENT_TYPES, "View"], [5, 3, 4, 0.2])[0]
         session = random.choice(["s", "S"]) if user else "crawl"
-        price, run_id = _stored_price(random), random.choice([1, 2, 3, 3, 4, 8])
+        price, run_id = _stored_price(random), random.choice([1, 2, 3, 4, 8, 10])
         facts.append((event_id, _date_key(time), time, event_type, product, user, session, price, run_id))
     return facts
 

@@ -13,6 +13,7 @@ from shoptrail.operators.concurrent import side_by_side
 from shoptrail.operators.frames import local_frame
 from shoptrail.operators.itemsets import frequent_itemsets, pair_occurrences
 from shoptrail.operators.medians import median_ratio, upper_medians
+from shoptrail.operators.propagation import propagate
 from shoptrail.operators.repeats import mark_repeats
 from tests.support import assert_same_rows, rows_of
 
@@ -41,6 +42,23 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     assert_same_rows(components.collect(), expected)
 
 
+def test_propagation_is_the_same_when_hubs_are_spread_over_lanes(spark):
+    random = Random(4)
+    links = [
+        (source, target, random.random() / 3, random.random())
+        for target in range(40)
+        for source in (0, 1, random.randrange(40))
+    ]
+    values = dict.fromkeys(range(40), 0.5)
+    for _ in range(6):
+        received = Counter()
+        for source, target, weight, constant in links:
+            received[target] += values[source] * weight + constant
+        values = received
+    frame = local_frame(spark, links, "source int, target int, weight double, constant double")
+    assert_same_rows(propagate(frame, 0.5, 6, links_per_lane=3).collect(), values.items())
+
+
 @pytest.mark.parametrize("min_baskets", [1, 2, 4])
 def test_every_occurrence_of_a_frequent_pair_is_found_once(spark, min_baskets):
     baskets = random_baskets()
