@@ -41,7 +41,7 @@ def cohort_retention(facts: DataFrame, grains: Sequence[str] = GRAINS) -> DataFr
 
 
 def rolling_active_users(facts: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
-    """For each active day, the exact distinct users of the spans of days ending then, and new users.
+    """For each active day, its new users and the distinct users of the spans that end with it.
 
     In a span a user is counted once, for their last active day in it: the one whose next active
     day lies beyond its end. Users are first counted by active day and pause until the next, so
@@ -71,7 +71,7 @@ def rolling_active_users(facts: DataFrame, spans: Sequence[int] = (1, 7, 30)) ->
 
 
 def rfm_scores(facts: DataFrame) -> DataFrame:
-    """Score each buyer from 1 to 5 on recency, frequency and money, by the share that does worse."""
+    """Score each buyer from 1 to 5 on recency, frequency and money, by how many do worse."""
     latest_day = facts.agg(F.to_date(F.max("event_time"))).scalar()
     buyers = materialize(
         facts.where(is_type("purchase"))

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import activity, charts, customers, funnels, prices, revenue, sales, sketches
+from shoptrail.analytics import (
+    activity,
+    charts,
+    customers,
+    funnels,
+    prices,
+    revenue,
+    sales,
+    sketches,
+)
 from shoptrail.operators.frames import union_all
-from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS, WAREHOUSE_TABLES
+from shoptrail.schemas import RAW_EVENTS, WAREHOUSE_TABLES
 from shoptrail.sources.tables import DataFolder
 from shoptrail.star import cleaning
 from shoptrail.storage.scratch import scratch_path
@@ -16,14 +25,14 @@ from shoptrail.storage.table_store import TableStore
 
 def preview_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten earliest clean events."""
-    return activity.earliest_events(_clean_events(spark, data_dir)).select("row_seq", *EVENT_COLUMNS)
+    return activity.earliest_events(_clean_events(spark, data_dir)).drop("source_file")
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in the raw feed and in each warehouse table."""
     data = DataFolder(spark, data_dir)
     return union_all(
-        data.read(table).select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
+        data.read(table).select(F.lit(table.name), F.count("*")).toDF("table_name", "row_count")
         for table in (RAW_EVENTS, *WAREHOUSE_TABLES)
     )
 

@@ -41,7 +41,8 @@ def daily_revenue(events: DataFrame) -> DataFrame:
 
 def category_value(raw_events: DataFrame) -> DataFrame:
     """The summed raw price of all events per category code, views and carts included."""
-    return raw_events.groupBy("category_code").agg(F.sum(amount(F.col("price"))).alias("total_value"))
+    total = F.sum(amount(F.col("price")))
+    return raw_events.groupBy("category_code").agg(total.alias("total_value"))
 
 
 def average_price(raw_events: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def category_value(
 def brand_month_revenue(
     facts: DataFrame, products: DataFrame, dates: DataFrame, k: int = 10
 ) -> DataFrame:
-    """The pairs of brand and month of the year with the highest revenue. No brand is a brand too."""
+    """The pairs of brand and month of the year with the highest revenue. Null is a brand too."""
     pairs = (
         facts.where(is_type("purchase"))
         .join(dates, "date_key")

@@ -1,4 +1,4 @@
-"""Estimates from summaries of fixed size, where the exact answer would shuffle every user or price."""
+"""Estimates from summaries of fixed size, where exact answers would shuffle all users or prices."""
 
 from __future__ import annotations
 
@@ -101,7 +101,7 @@ def heavy_hitters(
             values.join(F.broadcast(candidates), F.col(name) == F.col("value"), "left")
             .groupBy("value")
             .agg(F.count("*").alias("estimated_events"))
-            .select(F.lit(name).alias("column_name"), F.col("value").cast("string"), "estimated_events")
+            .selectExpr(f"'{name}' AS column_name", "string(value) AS value", "estimated_events")
         )
 
     total = F.sum("estimated_events").over(Window.partitionBy("column_name"))

@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -135,13 +136,17 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--once", action="store_true", help="stop after what has landed so far")
 
     for command in (loading, refreshing, streaming):
-        rules = command.add_argument_group("quality rules")
-        rules.add_argument("--earliest", type=datetime.fromisoformat, default=DEFAULT_RULES.earliest)
-        rules.add_argument("--latest", type=datetime.fromisoformat, default=DEFAULT_RULES.latest)
-        rules.add_argument("--max-price", type=float, default=DEFAULT_RULES.max_price)
+        _add_rule_options(command)
     return parser
 
 
+def _add_rule_options(command: ArgumentParser) -> None:
+    add = partial(command.add_argument_group("quality rules").add_argument, help="[%(default)s]")
+    add("--earliest", type=datetime.fromisoformat, default=DEFAULT_RULES.earliest)
+    add("--latest", type=datetime.fromisoformat, default=DEFAULT_RULES.latest)
+    add("--max-price", type=float, default=DEFAULT_RULES.max_price)
+
+
 def _rules(args: Namespace) -> QualityRules:
     return QualityRules(max_price=args.max_price, earliest=args.earliest, latest=args.latest)
 

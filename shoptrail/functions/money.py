@@ -36,7 +36,7 @@ def has_stored_price(price: Column) -> Column:
 
 
 def sum_where(value: Column, condition: Column) -> Column:
-    """Aggregate: the sum of a decimal over the rows that meet `condition`, 0 if there are none."""
+    """Aggregate: the sum of `value` over the rows that meet `condition`, 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
 

@@ -43,7 +43,7 @@ def browsing_links(facts: DataFrame) -> DataFrame:
 
 
 def link_similarity() -> Column:
-    """A link's weight relative to both ends, from 0 to 1, so that bestsellers do not resemble all."""
+    """A link's weight relative to both its ends, so that a bestseller is not like everything."""
     return F.col("weight") / F.sqrt(F.col("strength") * F.col("other_strength"))
 
 
@@ -67,24 +67,28 @@ def similar_products(
         .join(eligible.withColumnRenamed("product_id", "other_id"), "other_id", "left_semi")
         .select("product_id", "other_id", link_similarity().alias("similarity"))
     )
-    most_viewed = [row.product_id for row in top_k(eligible, k + 1, "sessions", "product_id").collect()]
-    fillers = eligible.select(
-        "product_id", F.explode(F.lit(most_viewed).cast("array<bigint>")), F.lit(0.0)
-    )
+    most_viewed = top_k(eligible, k + 1, "sessions", "product_id").collect()
+    filler_ids = F.lit([row.product_id for row in most_viewed]).cast("array<bigint>")
     candidates = (
-        linked.union(fillers)
+        linked.union(eligible.select("product_id", F.explode(filler_ids), F.lit(0.0)))
         .where(F.col("product_id") != F.col("other_id"))
-        .groupBy("product_id", F.col("other_id").alias("similar_product_id"))
+        .groupBy("product_id", "other_id")
         .agg(F.max("similarity").alias("similarity"))
     )
-    best = top_k_per_group(candidates, k, ["product_id"], best_first("similarity", "similar_product_id"))
-    rows = materialize(best.select("product_id", "position", "similar_product_id", "similarity"))
+    best = top_k_per_group(candidates, k, ["product_id"], best_first("similarity", "other_id"))
+    rows = materialize(
+        best.selectExpr("product_id", "position", "other_id AS similar_product_id", "similarity")
+    )
+    return report("similar products", rows, _category_agreement(rows, products))
+
 
+def _category_agreement(pairs: DataFrame, products: DataFrame) -> dict[str, float | None]:
     categories = products.select("product_id", "category_id")
-    same_category = F.coalesce(F.col("category_id") == F.col("other_category"), F.lit(False))
-    quality = (
-        rows.join(categories, "product_id", "left")
+    agrees = F.when(F.col("category_id") == F.col("other_category"), 1).otherwise(0)
+    return (
+        pairs.join(categories, "product_id", "left")
         .join(categories.toDF("similar_product_id", "other_category"), "similar_product_id", "left")
-        .agg(F.count("*").alias("pairs"), F.avg(same_category.cast("int")).alias("same_category_share"))
+        .agg(F.count("*").alias("pairs"), F.avg(agrees).alias("same_category_share"))
+        .first()
+        .asDict()
     )
-    return report("similar products", rows, quality.first().asDict())

@@ -25,12 +25,10 @@ def predict_categories(facts: DataFrame, products: DataFrame, categories: DataFr
         )
     )
     voters = catalogue.dropna(subset="known_category").toDF("other_id", "brand", "category")
-    browsing_votes = (
-        browsing_links(facts).join(voters, "other_id").select("product_id", "category", link_similarity())
-    )
+    neighbours = browsing_links(facts).join(voters, "other_id")
     votes = (
         _brand_votes(catalogue, voters)
-        .union(browsing_votes)
+        .union(neighbours.select("product_id", "category", link_similarity()))
         .groupBy("product_id", "category")
         .agg(F.sum("vote").alias("votes"))
     )
@@ -42,12 +40,12 @@ def predict_categories(facts: DataFrame, products: DataFrame, categories: DataFr
         )
     )
     is_right = (F.col("known_category") == F.col("predicted_category")).cast("int")
-    quality = rows.agg(F.count(is_right).alias("labelled_products"), F.avg(is_right).alias("accuracy"))
+    quality = rows.agg(F.count(is_right).alias("labelled"), F.avg(is_right).alias("accuracy"))
     return report("missing categories", rows, quality.first().asDict())
 
 
 def _brand_votes(catalogue: DataFrame, voters: DataFrame) -> DataFrame:
-    """Each category's share of the other labelled products of a product's brand, slightly shrunk."""
+    """Each category's share of the other labelled products of the same brand, slightly shrunk."""
     tallies = voters.dropna(subset="brand").groupBy("brand", "category").count()
     totals = tallies.groupBy("brand").agg(F.sum("count").alias("total"))
     own = F.col("known_category")
@@ -61,7 +59,7 @@ def _brand_votes(catalogue: DataFrame, voters: DataFrame) -> DataFrame:
 
 
 def _commonest_among_others(voters: DataFrame) -> Column:
-    """The fallback without any vote: the commonest category, again leaving out the product itself."""
+    """The fallback without any vote: the commonest category among all other products."""
     leaders = top_k(voters.groupBy("category").count(), 2, "count", "category").collect()
     if len(leaders) < 2:
         return F.lit(leaders[0].category if leaders else None).cast("string")

@@ -37,6 +37,7 @@ def hourly_traffic(
     span_hours = LEVEL_SPAN / _HOUR
     recent = F.sum(F.when(hour >= moment(start - LEVEL_SPAN), events).otherwise(0))
     level = F.col("recent") / F.least(known_hours, F.lit(span_hours))
+    shifted = history.withColumn("event_hour", hour + _WEEK).toDF(*keys, "week_before")
     week = materialize(
         history.groupBy("main_category")
         .agg(recent.alias("recent"))
@@ -46,7 +47,7 @@ def hourly_traffic(
         .join(_seasonal_factors(history, start, "weekday"), "weekday", "left")
         .fillna(1.0, ["hour_factor", "weekday_factor"])
         .join(hourly, keys, "left")
-        .join(history.select(keys[0], hour + _WEEK, events).toDF(*keys, "week_before"), keys, "left")
+        .join(shifted, keys, "left")
         .select(
             *keys,
             F.zeroifnull(events).alias("actual_events"),
@@ -55,17 +56,18 @@ def hourly_traffic(
             (F.col("recent") / span_hours).alias("flat_mean"),
         )
     )
-    guesses = {
-        "error": "forecast_events",
-        "week_before_error": "week_before",
-        "flat_mean_error": "flat_mean",
-    }
     errors = week.agg(
-        *(F.avg(F.abs(F.col(guess) - F.col("actual_events"))).alias(name) for name, guess in guesses.items())
+        _mean_error("forecast_events").alias("error"),
+        _mean_error("week_before").alias("week_before_error"),
+        _mean_error("flat_mean").alias("flat_mean_error"),
     )
     return report("hourly traffic", week.drop("week_before", "flat_mean"), errors.first().asDict())
 
 
+def _mean_error(guess: str) -> Column:
+    return F.avg(F.abs(F.col(guess) - F.col("actual_events")))
+
+
 def _seasons() -> dict[str, Column]:
     return {"hour": F.hour("event_hour"), "weekday": F.weekday("event_hour")}
 
@@ -76,12 +78,12 @@ def _each_hour(first: Column, end: datetime) -> Column:
 
 def _seasonal_factors(history: DataFrame, end: datetime, season: str) -> DataFrame:
     """The shop's mean hourly events for each value of `season`, over the mean of those means."""
-    silent_hours = (
-        history.agg(F.min("event_hour").alias("first"))
-        .select(_each_hour(F.col("first"), end).alias("event_hour"), F.lit(0).alias("events"))
-    )
+    first = history.agg(F.min("event_hour").alias("first"))
+    # Hours without any event count towards the means too.
+    all_hours = first.select(_each_hour(F.col("first"), end), F.lit(0))
     means = (
-        silent_hours.union(history.select("event_hour", "events"))
+        history.select("event_hour", "events")
+        .union(all_hours)
         .groupBy(_seasons()[season].alias(season))
         .agg((F.sum("events") / F.count_distinct("event_hour")).alias("mean"))
     )

@@ -25,7 +25,7 @@ from shoptrail.storage.scratch import materialize
 def cart_purchases(facts: DataFrame, products: DataFrame, cut: datetime) -> Predictions:
     """Score each cart from `cut` on with the chance that its session goes on to buy the product.
 
-    A cart is described by its price and hour, and by its user's and product's events on earlier days.
+    A cart is described by its price and hour, and by its user's and product's earlier days.
     """
     time, journey = F.col("event_time"), [*SESSION_KEY, "product_id"]
     is_early = time < moment(cut)
@@ -69,7 +69,7 @@ def user_returns(
 
 
 def _history_on_cart_days(facts: DataFrame, key: str, name: str) -> DataFrame:
-    """For each day on which `key` had a cart, its damped counts of each stage on all earlier days."""
+    """For each day on which `key` had a cart, its damped stage counts over all earlier days."""
     earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     counts = F.array(*(damped(F.sum(stage).over(earlier)) for stage in STAGE_COLUMNS.values()))
     daily = facts.groupBy(key, F.to_date("event_time").alias("day")).agg(*stage_counts())
@@ -82,9 +82,9 @@ def _users_as_of(facts: DataFrame, cut: datetime, horizon: timedelta) -> DataFra
     days = (
         facts.where(time < moment(cut + horizon))
         .groupBy("user_id", (time < now).alias("is_past"), F.to_date(time))
-        .agg((seconds_between(F.max(time), now) / 86_400).alias("age"), F.count("*").alias("events"))
+        .agg(F.max(time).alias("last_seen"), F.count("*").alias("events"))
     )
-    age = F.when(is_past, F.col("age"))
+    age = F.when(is_past, seconds_between(F.col("last_seen"), now) / 86_400)
     measures = (
         F.min(age),
         F.max(age),

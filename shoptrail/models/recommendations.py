@@ -73,9 +73,10 @@ def recommend(facts: DataFrame, cut: datetime, k: int = 10) -> Predictions:
 
 def _rank_by_popularity(seen: DataFrame) -> DataFrame:
     """Each product's `rank` by distinct users, and its `share` of all pairs of user and product."""
-    reach = materialize(seen.groupBy("product_id").count().withColumn("descending", -F.col("count")))
+    reach = materialize(seen.groupBy("product_id").count())
     share = F.col("count") / reach.agg(F.sum("count")).scalar()
-    ranked = number_rows(reach, "rank", ["descending", "product_id"])
+    descending = reach.withColumn("descending", -F.col("count"))
+    ranked = number_rows(descending, "rank", ["descending", "product_id"])
     return materialize(ranked.select("product_id", "rank", share.alias("share")))
 
 
@@ -86,19 +87,22 @@ def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.col("other_id").alias("product_id"),
         (F.col("weight") / (F.col("strength") + _LINK_PRIOR)).alias("chance"),
     )
-    ranked = steps.join(catalogue, "product_id")
-    return materialize(top_k_per_group(ranked, NEIGHBOURS, ["origin"], best_first("chance", "rank")))
+    steps, likeliest = steps.join(catalogue, "product_id"), best_first("chance", "rank")
+    return materialize(top_k_per_group(steps, NEIGHBOURS, ["origin"], likeliest))
 
 
-def _most_popular_unseen(users: DataFrame, seen: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+def _most_popular_unseen(
+    users: DataFrame, seen: DataFrame, catalogue: DataFrame, k: int
+) -> DataFrame:
     """A user who has seen n products has `k` unseen ones among the n + `k` most popular.
 
     The ranks are listed in stretches, so that no row grows with a crawler's history.
     """
     depth, first = F.col("seen") + k, F.col("first")
+    last = F.least(first + _RANKS_PER_ROW - 1, depth)
     candidates = (
         users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, depth))))
+        .withColumn("rank", F.explode(F.sequence(first, last)))
         .join(catalogue, "rank")
         .join(seen, ["user_id", "product_id"], "left_anti")
     )
@@ -110,6 +114,7 @@ def _hit_rates(discoveries: DataFrame, **suggestions: DataFrame) -> dict[str, fl
     for name, suggested in suggestions.items():
         marks = suggested.select("user_id", "product_id", F.lit(1).alias(name))
         discoveries = discoveries.join(marks, ["user_id", "product_id"], "left")
-    per_user = discoveries.groupBy("user_id").agg(*(F.max(name).alias(name) for name in suggestions))
+    hits = (F.max(name).alias(name) for name in suggestions)
+    per_user = discoveries.groupBy("user_id").agg(*hits)
     rates = (F.avg(F.zeroifnull(name)).alias(name) for name in suggestions)
     return per_user.agg(F.count("*").alias("test_users"), *rates).first().asDict()

@@ -32,7 +32,8 @@ def user_segments(facts: DataFrame, segments: int = 5, seed: int = 0) -> Predict
     points = users.withColumn("point", array_to_vector(F.array(*map(damped, MEASURES))))
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")
     if count < 2 or not (scale := scaler.fit(points)).std.numNonzeros():
-        return report("user segments", users.withColumn("segment", F.lit(0)), {"variance_left": None})
+        all_alike = users.withColumn("segment", F.lit(0))
+        return report("user segments", all_alike, {"variance_left": None})
 
     scaled = scale.transform(points)
     # The block solver fails when there are fewer distinct points than segments.

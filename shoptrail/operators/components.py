@@ -28,10 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:
     """The nodes that have a lower neighbour and any other edge. Without them, all are stars."""
-    ends = edges.selectExpr("inline(array(struct(high AS node, low), struct(low AS node, NULL AS low)))")
+    lower_neighbour = F.when(F.col("node") == F.col("high"), F.col("low"))
     return (
-        ends.groupBy("node")
-        .agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
+        edges.withColumn("node", F.explode(F.array("high", "low")))
+        .groupBy("node")
+        .agg(F.min(lower_neighbour).alias("lowest"), F.count("*").alias("degree"))
         .where(F.isnotnull("lowest") & (F.col("degree") > 1))
         .drop("degree")
     )

@@ -70,7 +70,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     Sets grow by one item per level, from rare items to common ones. A set's occurrence is extended
     only along frequent pairs of the same basket, so the work follows the size of the result.
     """
-    candidates = pair_occurrences(contents, min_baskets).withColumn("items", F.array("item", "other"))
+    pairs = pair_occurrences(contents, min_baskets)
+    candidates = pairs.withColumn("items", F.array("item", "other"))
     levels, steps = [], None
     with Scratch(contents.sparkSession) as scratch:
         while True:

@@ -32,5 +32,5 @@ def median_ratio(
     """Per key, the upper median of each of two phases, and the first over the second."""
     medians = upper_medians(rows.where(F.col(phase).isin(*phases)), [key, phase], value)
     names = [f"{name}_median" for name in phases]
-    side_by_side = medians.groupBy(key).pivot(phase, list(phases)).agg(F.max(value)).toDF(key, *names)
-    return side_by_side.withColumn("ratio", ratio(*map(F.col, names)))
+    pivoted = medians.groupBy(key).pivot(phase, list(phases)).agg(F.max(value)).toDF(key, *names)
+    return pivoted.withColumn("ratio", ratio(*map(F.col, names)))

@@ -130,8 +130,8 @@ class Loader:
                 self.listener.before_publish(load)
                 last_event_id += load.rows_loaded
                 change = staged.only((load.run_id,))
-                if load.source_file in earlier_runs:
-                    change += warehouse.stage_run_removal(FACT_EVENTS, earlier_runs[load.source_file])
+                if replaced := earlier_runs.get(load.source_file):
+                    change += warehouse.stage_run_removal(FACT_EVENTS, replaced)
                 if load.rows_loaded:
                     change += Change(marks={LAST_EVENT_ID: last_event_id})
                 warehouse.publish(change)

@@ -61,7 +61,7 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forced_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the files that were sent again, with each file's facts and revenue before and after."""
+    """Reload the files that were sent again, with facts and revenue per file before and after."""
     data = DataFolder(spark, data_dir)
     return drills.reload_drill(data.warehouse_copy(), data.raw_events)
 
@@ -114,7 +114,7 @@ def lenient_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try an unfiltered load into an empty star, which is refused if any row breaks a constraint."""
+    """Try an unfiltered load into an empty star. One broken constraint refuses it."""
     warehouse = Warehouse(spark, scratch_path(spark))
     return rebuild.load_draft(warehouse, DataFolder(spark, data_dir).raw_events)
 

@@ -52,7 +52,7 @@ class StrictBuild:
 
 @dataclass(frozen=True)
 class LenientRefresh:
-    """The number of stored facts. Each one's `event_id` is its source's `row_seq` plus `id_offset`."""
+    """The number of stored facts. An `event_id` is its source's `row_seq` plus `id_offset`."""
 
     rows_loaded: int
     id_offset: int

@@ -80,7 +80,8 @@ def pending_files(
     """Those of `source_files` that the log does not show as loaded, or all of them with `force`."""
     if force:
         return list(source_files)
-    successes = load_log.where((F.col("status") == SUCCESS) & F.col("source_file").isin(*source_files))
+    attempts = load_log.where(F.col("source_file").isin(*source_files))
+    successes = attempts.where(F.col("status") == SUCCESS)
     loaded = {row.source_file for row in successes.select("source_file").collect()}
     return [name for name in source_files if name not in loaded]
 

@@ -54,7 +54,7 @@ def revenue_reconciliation(events: DataFrame, rules: QualityRules = DEFAULT_RULE
 def late_arrivals(events: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Per file, how far rows lag behind the latest event time that the file had already shown.
 
-    Times outside the rules' range are ignored, since one wrong clock would make all later rows late.
+    Times outside the rules' range are ignored: one wrong clock would make all later rows late.
     """
     timed = events.where(rules.in_time_range()).select("source_file", "row_seq", "event_time")
     files = OrderedGroups.split(timed, ["source_file"], ["row_seq"])

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import epoch_micros
+from shoptrail.functions.money import sum_where
 from shoptrail.operators.frames import any_of, union_all
 from shoptrail.schemas import Table, TableRows
 
+_ROLES = ("added", "held", "referring")
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be published break a constraint."""
@@ -35,14 +38,17 @@ def row_violations(tables: TableRows) -> DataFrame:
     """How many rows break each not-null and value rule, from one scan of each table."""
 
     def count(table: Table, rows: DataFrame) -> DataFrame:
-        rules = row_rules(table, rows).items()
-        return _as_rows(rows, [_finding(table, *rule, F.count_if(broken)) for rule, broken in rules])
+        findings = [
+            _finding(table, name, rule, F.count_if(broken))
+            for (name, rule), broken in row_rules(table, rows).items()
+        ]
+        return _as_rows(rows, findings)
 
     return union_all(count(table, rows) for table, rows in tables.items())
 
 
 def key_collisions(tables: TableRows) -> DataFrame:
-    """For each unique column: its nulls, the values that repeat, and their copies beyond the first."""
+    """For each unique column: its nulls, the values that repeat, and their surplus copies."""
 
     def count(table: Table, rows: DataFrame, name: str) -> DataFrame:
         copies = F.col("count")
@@ -52,9 +58,9 @@ def key_collisions(tables: TableRows) -> DataFrame:
             F.lit(table.name).alias("table_name"),
             F.lit(name).alias("key_column"),
             F.zeroifnull(F.sum(copies)).alias("total_rows"),
-            F.zeroifnull(F.sum(F.when(F.isnull(name), copies))).alias("null_keys"),
+            sum_where(copies, F.isnull(name)).alias("null_keys"),
             F.count_if(repeated).alias("repeated_keys"),
-            F.zeroifnull(F.sum(F.when(repeated, copies - 1))).alias("surplus_rows"),
+            sum_where(copies - 1, repeated).alias("surplus_rows"),
         )
 
     return union_all(
@@ -106,13 +112,17 @@ def violating_rows(tables: TableRows) -> DataFrame:
     )
 
 
-def require_valid(new: TableRows, stored: TableRows | None = None) -> None:
-    """Raise `ConstraintError` unless the `new` rows can be added to the `stored` ones.
+def all_violations(new: TableRows, stored: TableRows | None = None) -> DataFrame:
+    """For every constraint, how many of the `new` rows break it when added to the `stored` ones.
 
-    Only new rows are judged: a flaw that is already stored does not block later loads.
+    Only new rows are judged, so a flaw that is already stored does not block later loads.
     """
-    findings = row_violations(new).unionByName(_key_violations(new, stored or {}))
-    if broken := findings.where(F.col("violations") > 0).collect():
+    return row_violations(new).unionByName(_key_violations(new, stored or {}))
+
+
+def require_valid(new: TableRows, stored: TableRows | None = None) -> None:
+    """Raise `ConstraintError` if `all_violations` finds any."""
+    if broken := all_violations(new, stored).where(F.col("violations") > 0).collect():
         raise ConstraintError(
             "; ".join(
                 f"{row.table_name}.{row.column_name}: {row.violations} rows break {row.rule}"
@@ -127,32 +137,30 @@ def _key_violations(new: TableRows, stored: TableRows) -> DataFrame:
     It counts how often each key value is added, is already stored, and is referred to.
     """
     keys = [(table, name) for table in {**stored, **new} for name in table.unique]
-    users = {(parent, name): table for table in new for name, parent in table.parents.items()}
-
-    def mentions(number: int, name: str, rows: DataFrame, role: str) -> DataFrame:
-        is_time = dict(rows.dtypes)[name] == "timestamp_ntz"
-        value = epoch_micros(F.col(name)) if is_time else F.col(name)
-        return rows.select(F.lit(number).alias("key"), value.alias("value"), F.lit(role).alias("role"))
-
-    def finding(table: Table, name: str, rule: str, number: int, count: Column) -> Column:
-        violations = F.zeroifnull(F.sum(F.when(F.col("key") == number, count)))
-        return _finding(table, name, rule, violations)
-
-    added, held, referring = F.col("added"), F.col("held"), F.col("referring")
+    children = {(parent, name): table for table in new for name, parent in table.parents.items()}
+    added, held, referring = map(F.col, _ROLES)
     surplus = F.when(held > 0, added).otherwise(F.greatest(added - 1, F.lit(0)))
-    sources, findings = [], []
+    orphans = F.when(added + held == 0, referring)
+
+    mentions, findings = [], []
     for number, (table, name) in enumerate(keys):
-        user = users.get((table, name))
-        roles = {"added": new.get(table), "held": stored.get(table), "referring": new.get(user)}
-        sources += [
-            mentions(number, name, rows, role) for role, rows in roles.items() if rows is not None
-        ]
-        findings.append(finding(table, name, "unique", number, surplus))
-        if user:
-            orphans = F.when(added + held == 0, referring)
-            findings.append(finding(user, name, "foreign_key", number, orphans))
-    counts = (F.count_if(F.col("role") == role).alias(role) for role in ("added", "held", "referring"))
-    return _as_rows(union_all(sources).dropna().groupBy("value", "key").agg(*counts), findings)
+        child, is_this_key = children.get((table, name)), F.col("key") == number
+        for role, rows in zip(_ROLES, (new.get(table), stored.get(table), new.get(child))):
+            if rows is not None:
+                is_time = table.columns[name] == "timestamp_ntz"
+                value = epoch_micros(F.col(name)) if is_time else F.col(name)
+                mentions.append(rows.select(value, F.lit(number), F.lit(role)))
+        findings.append(_finding(table, name, "unique", sum_where(surplus, is_this_key)))
+        if child:
+            findings.append(_finding(child, name, "foreign_key", sum_where(orphans, is_this_key)))
+
+    per_value = (
+        union_all(rows.toDF("value", "key", "role") for rows in mentions)
+        .dropna()
+        .groupBy("value", "key")
+        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in _ROLES))
+    )
+    return _as_rows(per_value, findings)
 
 
 def _finding(table: Table, name: str, rule: str, violations: Column) -> Column:

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.quality import audits, constraints
 from shoptrail.quality.gate import QualityGate
 from shoptrail.quality.rules import FLAGS
-from shoptrail.schemas import DIM_DATE, DIM_PRODUCT, DIMENSIONS, FACT_EVENTS, LOAD_LOG
+from shoptrail.schemas import (
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    FACT_EVENTS,
+    LOAD_LOG,
+    WAREHOUSE_TABLES,
+)
 from shoptrail.sources.tables import DataFolder
 from shoptrail.star import draft, lenient
 from shoptrail.storage.scratch import scratch_path
@@ -37,7 +44,7 @@ def overall_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Breaches of not-null and value rules, in the columns where an unfiltered load can cause them."""
+    """Breaches of not-null and value rules, in the columns that an unfiltered load can spoil."""
     data = DataFolder(spark, data_dir)
     events = data.raw_events
     return constraints.row_violations(
@@ -54,8 +61,8 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key collisions that plainly appending an unfiltered load to the warehouse would cause."""
     data = DataFolder(spark, data_dir)
     appended = {
-        table: rows.select(*table.unique).union(data.read(table).select(*table.unique))
-        for table, rows in draft.build_star(data.raw_events).items()
+        table: keys.union(data.read(table).select(*table.unique))
+        for table, keys in draft.star_keys(data.raw_events).items()
     }
     return constraints.key_collisions({**appended, LOAD_LOG: data.load_log})
 
@@ -64,12 +71,21 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products, hours and categories that incoming rows name but the warehouse lacks."""
     data = DataFolder(spark, data_dir)
     events = data.raw_events
-    incoming = {FACT_EVENTS: lenient.unfiltered_facts(events), DIM_PRODUCT: draft.dim_product(events)}
+    incoming = {
+        FACT_EVENTS: lenient.unfiltered_facts(events),
+        DIM_PRODUCT: draft.dim_product(events),
+    }
     return constraints.missing_keys(incoming, {table: data.read(table) for table in DIMENSIONS})
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every constraint of the five stored tables, with the number of rows that break it."""
+    data = DataFolder(spark, data_dir)
+    return constraints.all_violations({table: data.read(table) for table in WAREHOUSE_TABLES})
+
+
 def strict_lenient_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, the revenue that the quality gate keeps, drops as repeated and drops as invalid."""
+    """Day by day, the revenue that the quality gate keeps, and drops as repeated or invalid."""
     return audits.revenue_reconciliation(DataFolder(spark, data_dir).raw_events)
 
 

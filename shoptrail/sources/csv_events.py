@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +15,7 @@ from shoptrail.operators.frames import any_of
 from shoptrail.operators.ordered import number_rows
 from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS
 from shoptrail.sources.csv_files import CsvFiles
-from shoptrail.storage.scratch import Scratch
+from shoptrail.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,9 @@ def parse_events(files: CsvFiles) -> DataFrame:
     Short lines are padded with nulls. `is_skipped` marks a line with more fields than the header,
     and `has_bad_value` a field that is neither a null marker nor readable as its type.
     """
-    places = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in EVENT_COLUMNS}
+    places = {
+        f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in EVENT_COLUMNS
+    }
     fields = files.records(**places).select(
         "source_file",
         F.col("line_seq").alias("row_seq"),
@@ -121,12 +124,26 @@ def check_files(files: CsvFiles, parsed: DataFrame, lines: Column | None = None)
     )
 
 
+def aggregate_in_place(files: CsvFiles, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group each accepted file's events by `keys`, with the `aggregates` and a count of `events`.
+
+    One pass over the text gives both the groups and the verdicts. No event is stored.
+    """
+    groups = materialize(
+        parse_events(files)
+        .groupBy("source_file", "is_skipped", "has_bad_value", *keys)
+        .agg(F.count("*").alias("events"), *aggregates)
+    )
+    accepted = check_files(files, groups, F.col("events")).where(F.col("verdict") == ACCEPTED)
+    return _kept_rows(groups, [row.source_file for row in accepted.collect()])
+
+
 def extract_events(files: CsvFiles, scratch: Scratch) -> Extraction:
     """Parse the files once, into `scratch`, and log what became of each.
 
     A rejected file gives no events and does not stop the others.
     """
-    if not files.headers:
+    if not files.names:
         raise FileNotFoundError("there is no CSV file to extract")
     parsed = scratch.keep(parse_events(files))
     checks = sorted(FileCheck(*row) for row in check_files(files, parsed).collect())
@@ -137,5 +154,9 @@ def extract_events(files: CsvFiles, scratch: Scratch) -> Extraction:
         else:
             log.warning("%s: rejected (%s)", check.source_file, check.reason)
     accepted = [check.source_file for check in checks if check.verdict == ACCEPTED]
-    events = parsed.where(F.col("source_file").isin(accepted) & ~F.col("is_skipped"))
-    return Extraction(events.select(*RAW_EVENTS.columns), checks)
+    return Extraction(_kept_rows(parsed, accepted), checks)
+
+
+def _kept_rows(parsed: DataFrame, accepted: list[str]) -> DataFrame:
+    is_kept = F.col("source_file").isin(accepted) & ~F.col("is_skipped")
+    return parsed.where(is_kept).drop("is_skipped", "has_bad_value")

@@ -8,8 +8,8 @@ event is the first. So they are read as text, in parallel splits, and cut into f
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,54 +35,55 @@ class Header(NamedTuple):
     names: list[str]
 
 
-@dataclass(frozen=True)
 class CsvFiles:
-    """A set of CSV files with distinct base names.
+    """A set of CSV files with distinct base `names`, which are kept in code point order.
 
-    `lines` has the columns `source_file`, `line_seq` and `line_text`. Only the headers are
-    collected: one entry per file, as in any file listing.
+    No file is read until its lines are needed, so those that `only` leaves out cost nothing.
+    Only names and headers are collected: one entry per file, as in any file listing.
     """
 
-    lines: DataFrame
-    headers: Sequence[Header]
+    def __init__(self, names: Iterable[str], read_lines: Callable[[list[str]], DataFrame]):
+        self.names = sorted(names)
+        self._read_lines = read_lines
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
         """The given files, and the CSV files directly in the given folders."""
         files = [file for path in paths for file in _list_files(Location(spark, path))]
-        names = [file.rsplit("/", 1)[-1] for file in files]
-        if len(set(names)) < len(names):
+        by_name = {file.rsplit("/", 1)[-1]: file for file in files}
+        if len(by_name) < len(files):
             raise ValueError("files are told apart by base name, but some of these share one")
-        lines = _read_lines(spark, files)
-        found = {header.source_file: header for header in _read_headers(lines)}
-        return cls(lines, [found.get(name, Header(name, None, [])) for name in sorted(names)])
+        return cls(by_name, lambda names: _read_text(spark, [by_name[name] for name in names]))
 
     @classmethod
     def from_table(cls, csv_lines: DataFrame, folder: str) -> CsvFiles:
-        """The CSV files directly in `folder`, out of a table that holds landed files line by line."""
-        path, name = F.col("file_path"), base_name(F.col("file_path"))
-        inside = path == F.concat(F.lit(f"{folder}/"), name)
-        chosen = csv_lines.where(path.startswith(f"{folder}/") & path.endswith(SUFFIX) & inside)
-        lines = chosen.select(name.alias("source_file"), "line_seq", "line_text")
-        return cls(lines, _read_headers(lines))
-
-    def only(self, names: Collection[str]) -> CsvFiles:
-        wanted = set(names)
-        headers = [header for header in self.headers if header.source_file in wanted]
-        return CsvFiles(self.lines.where(F.col("source_file").isin(*wanted)), headers)
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.lines.sparkSession
-
-    @property
-    def names(self) -> list[str]:
-        """The base names, in code point order."""
-        return [header.source_file for header in self.headers]
+        """The CSV files directly in `folder`, from a table that holds files line by line."""
+        path = F.col("file_path")
+
+        def read_lines(names: list[str]) -> DataFrame:
+            chosen = csv_lines.where(path.isin([f"{folder}/{name}" for name in names]))
+            return chosen.select(base_name(path).alias("source_file"), "line_seq", "line_text")
+
+        listing = csv_lines.select(path).where(path.endswith(SUFFIX)).distinct().collect()
+        places = (row.file_path.rpartition("/") for row in listing)
+        return cls([name for parent, _, name in places if parent == folder], read_lines)
+
+    def only(self, names: Iterable[str]) -> CsvFiles:
+        return CsvFiles(names, self._read_lines)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every line as `source_file`, `line_seq` and `line_text`."""
+        return self._read_lines(self.names)
+
+    @cached_property
+    def headers(self) -> list[Header]:
+        found = {header.source_file: header for header in _read_headers(self.lines)}
+        return [found.get(name, Header(name, None, [])) for name in self.names]
 
     def header_table(self) -> DataFrame:
         ddl = "source_file string, header_seq bigint, names array<string>"
-        return local_frame(self.spark, self.headers, ddl)
+        return local_frame(self.lines.sparkSession, self.headers, ddl)
 
     def describe(self, lines: DataFrame, **from_header: Column) -> DataFrame:
         """Add to each line its quoted `fields`, the header's `width`, and whether it `is_record`.
@@ -110,13 +111,15 @@ def _list_files(location: Location) -> list[str]:
         raise FileNotFoundError(f"{location} does not exist")
     if not location.is_folder():
         return [str(location)]
-    files = [f"{location}/{name}" for name in location.file_names() if name.endswith(SUFFIX)]
+    # Spark takes names that start with a dot or an underscore for hidden files, and reads none.
+    visible = (name for name in location.file_names() if not name.startswith((".", "_")))
+    files = [f"{location}/{name}" for name in visible if name.endswith(SUFFIX)]
     if not files:
         raise FileNotFoundError(f"{location} holds no {SUFFIX} file")
     return files
 
 
-def _read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def _read_text(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """The files' lines, with a `line_seq` that rises within each file: by split, then by row.
 
     The numbers depend on how Spark splits the files, which can change as executors come and go.
@@ -146,4 +149,4 @@ def _read_headers(lines: DataFrame) -> list[Header]:
         .groupBy("source_file")
         .agg(F.min("line_seq"), F.transform(split_fields(text), unquote))
     )
-    return sorted(Header(*row) for row in headers.collect())
+    return [Header(*row) for row in headers.collect()]

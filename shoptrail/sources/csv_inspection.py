@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.csv_fields import read_as, unquote, without_null_marker
+from shoptrail.functions.money import amount
 from shoptrail.operators.frames import union_all
 from shoptrail.operators.ordered import OrderedGroups, running_count
 from shoptrail.operators.ranking import best_first, top_k_per_group
-from shoptrail.sources.csv_events import ACCEPTED, check_files, parse_events
+from shoptrail.sources.csv_events import aggregate_in_place
 from shoptrail.sources.csv_files import CsvFiles
-from shoptrail.storage.scratch import materialize
 
 
 def read_inferred(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
@@ -103,29 +103,28 @@ def profile(files: CsvFiles, top_brands: int = 10) -> DataFrame:
 
     The text is parsed once, into counts by type and brand that give all four measures.
     """
-    tallies = materialize(
-        parse_events(files)
-        .groupBy("source_file", "is_skipped", "has_bad_value", "event_type", "brand")
-        .agg(
-            F.count("*").alias("lines"),
-            F.count("price").alias("prices"),
-            F.sum("price").alias("price_sum"),
-        )
-    )
-    kept = tallies.where(~F.col("is_skipped"))
+    prices = F.count("price").alias("prices"), F.sum("price").alias("price_sum")
+    tallies = aggregate_in_place(files, ["event_type", "brand"], *prices)
 
     def measure(name: str, label: Column, value: Column) -> DataFrame:
         keys = ("source_file", F.lit(name).alias("measure"), label.cast("string").alias("label"))
-        return kept.groupBy(*keys).agg(value.cast("double").alias("value"))
-
-    brands = measure("top_brand", F.col("brand"), F.sum("lines")).dropna(subset="label")
-    measures = [
-        measure("rows", F.lit(None), F.sum("lines")),
-        measure("average_price", F.lit(None), F.try_divide(F.sum("price_sum"), F.sum("prices"))),
-        measure("event_type", F.col("event_type"), F.sum("lines")),
-        top_k_per_group(brands, top_brands, ["source_file"], best_first("value", "label")).drop(
-            "position"
-        ),
-    ]
-    accepted = check_files(files, tallies, F.col("lines")).where(F.col("verdict") == ACCEPTED)
-    return union_all(measures).join(accepted.select("source_file"), "source_file")
+        return tallies.groupBy(*keys).agg(value.cast("double").alias("value"))
+
+    brands = measure("top_brand", F.col("brand"), F.sum("events")).dropna(subset="label")
+    brands = top_k_per_group(brands, top_brands, ["source_file"], best_first("value", "label"))
+    mean_price = F.try_divide(F.sum("price_sum"), F.sum("prices"))
+    return union_all(
+        [
+            measure("rows", F.lit(None), F.sum("events")),
+            measure("average_price", F.lit(None), mean_price),
+            measure("event_type", F.col("event_type"), F.sum("events")),
+            brands.drop("position"),
+        ]
+    )
+
+
+def category_value(files: CsvFiles) -> DataFrame:
+    """The summed price of all events per category code, over the acceptable files."""
+    value = F.sum(amount(F.col("price"))).alias("value")
+    total = F.sum("value").cast("decimal(28,2)").alias("total_value")
+    return aggregate_in_place(files, ["category_code"], value).groupBy("category_code").agg(total)

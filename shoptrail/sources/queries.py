@@ -33,3 +33,8 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, events per type, top brands and mean price of each usable file."""
     return csv_inspection.profile(DataFolder(spark, data_dir).inbox())
+
+
+def category_value_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summed price of all events per category code, straight from the CSV text."""
+    return csv_inspection.category_value(DataFolder(spark, data_dir).inbox())

@@ -13,12 +13,14 @@ from shoptrail.star.dates import date_columns
 
 
 def build_star(events: DataFrame) -> TableRows:
-    return {
-        DIM_CATEGORY: lenient.dim_category(events),
-        DIM_PRODUCT: dim_product(events),
-        DIM_DATE: dim_date(events),
-        FACT_EVENTS: fact_events(events),
-    }
+    return {**_dimensions(events), FACT_EVENTS: fact_events(events)}
+
+
+def star_keys(events: DataFrame) -> TableRows:
+    """Only the unique columns of `build_star`. The event ids then take a count, not a sort."""
+    ids = events.sparkSession.range(1, lenient.priced_events(events).count() + 1).toDF("event_id")
+    tables = {**_dimensions(events), FACT_EVENTS: ids}
+    return {table: rows.select(*table.unique) for table, rows in tables.items()}
 
 
 def dim_product(events: DataFrame) -> DataFrame:
@@ -38,3 +40,11 @@ def fact_events(events: DataFrame) -> DataFrame:
     facts = lenient.unfiltered_facts(events)
     numbered = number_rows(facts, "event_id", ["row_seq"])
     return numbered.select("event_id", *facts.drop("row_seq").columns)
+
+
+def _dimensions(events: DataFrame) -> TableRows:
+    return {
+        DIM_CATEGORY: lenient.dim_category(events),
+        DIM_PRODUCT: dim_product(events),
+        DIM_DATE: dim_date(events),
+    }

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on HDFS, an object store or a local disk, resolved by the session's Hadoop settings."""
+    """A path on HDFS, an object store or a local disk, as the session resolves it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark

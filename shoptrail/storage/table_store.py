@@ -27,7 +27,7 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A Parquet folder of a table. Its label says which rows it has, such as a run's or a month's."""
+    """A Parquet folder of a table. Its label says which rows it has, such as one month's."""
 
     table: str
     path: str

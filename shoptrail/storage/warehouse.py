@@ -83,7 +83,7 @@ class Warehouse(TableStore, StarReader):
         return Warehouse(self.spark, str(self.root))
 
     def last_event_id(self) -> int:
-        """The highest stored event id, 0 if there is none. Loads note it to spare the next a scan."""
+        """The highest stored event id, or 0. Each load notes it, to spare the next a scan."""
         noted = self.marks.get(LAST_EVENT_ID)
         return noted if noted is not None else self.facts.agg(F.max("event_id")).first()[0] or 0
 
@@ -98,7 +98,7 @@ class Warehouse(TableStore, StarReader):
         return self.stage(table, rows, by={"run": F.col("run_id")}, sort=sort)
 
     def read_by_run(self, table: Table, parts: Collection[Part]) -> DataFrame:
-        """The table's rows in `parts`, each with the `run_id` that wrote it, where that is known."""
+        """The table's rows in `parts`, each with the `run_id` that wrote it, if known."""
         rows = self.read_parts(table, parts)
         if "run_id" in table.columns:
             return rows

@@ -69,9 +69,12 @@ def track_open_carts(
         ]
         return sum(side_by_side(store.spark, writes), Change())
 
-    relevant = feed.where(is_type("cart") | is_type("purchase")).dropna(subset=[*_PAIR, "event_time"])
-    columns = (*_PAIR, "event_time", "event_type", "user_session", "price", "row_seq")
-    return store.writer(relevant.select(*columns), stage)
+    relevant = (
+        feed.where(is_type("cart") | is_type("purchase"))
+        .dropna(subset=[*_PAIR, "event_time"])
+        .select(*_PAIR, "event_time", "event_type", "user_session", "price", "row_seq")
+    )
+    return store.writer(relevant, stage)
 
 
 def _unsettled(carts: DataFrame, spans: DataFrame, patience: timedelta) -> DataFrame:

@@ -19,7 +19,7 @@ DELIVERIES = 3
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed as a stream. A batch takes all that has landed, so deliveries are never split."""
-    return spark.readStream.schema(RAW_EVENTS.ddl).option("recursiveFileLookup", True).parquet(folder)
+    return spark.readStream.schema(RAW_EVENTS.ddl).parquet(folder, recursiveFileLookup=True)
 
 
 def catch_up(job: DataStreamWriter) -> None:

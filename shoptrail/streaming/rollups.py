@@ -90,7 +90,8 @@ def trending_products(
 
     def stage(batch: DataFrame, scratch: Scratch) -> Change:
         pane_of_view = _window_start(F.col("event_time"), slide, slide).alias("pane_start")
-        new = scratch.keep(batch.groupBy(pane_of_view, "product_id").agg(F.count("*").alias("views")))
+        counts = batch.groupBy(pane_of_view, "product_id").agg(F.count("*").alias("views"))
+        new = scratch.keep(counts)
         nearby = store.read(_PANE_VIEWS, store.periods_between(new, pane - reach, pane + reach))
         views = (
             nearby.union(new)

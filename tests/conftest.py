@@ -61,7 +61,8 @@ def large_sample(spark: SparkSession, sample_root: Path) -> DataFolder:
 @pytest.fixture(scope="session")
 def rough(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> DataFolder:
     """A small data folder that is full of edge cases."""
-    return DataFolder(spark, rough_shop.write(tmp_path_factory.mktemp("rough"), rough_shop.tables()))
+    folder = rough_shop.write(tmp_path_factory.mktemp("rough"), rough_shop.tables())
+    return DataFolder(spark, folder)
 
 
 @pytest.fixture(scope="session")

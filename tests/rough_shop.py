@@ -24,7 +24,12 @@ from shoptrail.schemas import EVENT_COLUMNS, Table
 # Neighbouring ids this large are equal as doubles.
 CATEGORY_BASE = 2**60
 CODES = ["a.b.c", "a.b", "a", "a.", ".b", "", "A.b", "unknown", "ü.x..y", "m.n", "m.o", None]
-BRANDS = ["acme", "Acme", "acme ", 'say "hi", ok', "unknown", "é", "é", "￥", "😀", "b", "c", "d", None]
+BRANDS = [
+    *("acme", "Acme", "acme ", 'say "hi", ok', "unknown"),
+    # One letter in two Unicode forms, and two characters that UTF-16 would sort the other way.
+    *("é", "é", "￥", "\U0001f600"),
+    *("b", "c", "d", None),
+]
 ODD_PRICES = [
     *(None, float("nan"), float("inf"), 0.0, -1.5, -0.004, 0.004, 0.005, 1.005, 2.675),
     *(50_000.0, 50_000.001, 99_999_999.994, 99_999_999.995, 1e17),
@@ -66,7 +71,7 @@ def tables(seed: int = 7) -> dict[Table, list[tuple]]:
         ]
         + [(900, CATEGORY_BASE, None, None)],
         schemas.DIM_CATEGORY: [
-            (CATEGORY_BASE + number, code, *(*("unknown" if code is None else code).split(".", 1), None)[:2])
+            (CATEGORY_BASE + number, code, *_main_and_sub(code))
             for number, code in enumerate(CODES)
         ],
         schemas.DIM_DATE: [
@@ -100,6 +105,11 @@ def write(folder: Path, contents: Mapping[Table, Sequence[tuple]]) -> Path:
     return folder
 
 
+def _main_and_sub(code: str | None) -> tuple[str, str | None]:
+    main, dot, sub = ("unknown" if code is None else code).partition(".")
+    return main, sub if dot else None
+
+
 def _time(random: Random) -> datetime:
     return random.choice(ANCHORS) + timedelta(seconds=random.choice(OFFSET_SECONDS))
 
@@ -117,6 +127,7 @@ def _event(random: Random) -> tuple:
         return value if random.random() < 0.88 else random.choice(odd)
 
     product, user = random.choice([0, 1, random.randrange(30)]), random.randrange(25)
+    housemate = user - 1 if user % 6 else user
     category = usually(product % 16, [None, None, 3, 15])
     return (
         usually(_time(random), ODD_TIMES),
@@ -127,7 +138,7 @@ def _event(random: Random) -> tuple:
         random.choice(BRANDS),
         usually(usually(random.choice([9.99, 20.0, 107.35]), ODD_PRICES), ODD_PRICES),
         usually(user, [None, user]),
-        usually(f"s{user}", [None, PLACEHOLDER_TOKEN, f"s{user - 1 if user % 6 else user}", f"S{user}"]),
+        usually(f"s{user}", [None, PLACEHOLDER_TOKEN, f"s{housemate}", f"S{user}"]),
     )
 
 
@@ -156,7 +167,8 @@ def _facts(random: Random) -> list[tuple]:
         event_type = random.choices([*schemas.EVENT_TYPES, "View"], [5, 3, 4, 0.2])[0]
         session = random.choice(["s", "S"]) if user else "crawl"
         price, run_id = _stored_price(random), random.choice([1, 2, 3, 4, 8, 10])
-        facts.append((event_id, _date_key(time), time, event_type, product, user, session, price, run_id))
+        values = (time, event_type, product, user, session, price)
+        facts.append((event_id, _date_key(time), *values, run_id))
     return facts
 
 
@@ -173,7 +185,8 @@ def _csv_file(random: Random, header: Sequence[str], count: int) -> list[str]:
     lines = [",".join(_csv_field(random, name) for name in header)]
     for event in _events(random, count):
         values = dict(zip(EVENT_COLUMNS, event, strict=True))
-        fields = [_csv_field(random, values.get(name, random.choice([1, 2**64]))) for name in header]
+        cells = (values.get(name, random.choice([1, 2**64])) for name in header)
+        fields = [_csv_field(random, cell) for cell in cells]
         shapes = [fields, fields[:-3], [*fields, ""], fields * 2, []]
         lines.append(",".join(random.choices(shapes, [20, 1, 1, 1, 1])[0]))
     return lines

@@ -13,7 +13,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.frames import local_frame
-from shoptrail.schemas import FACT_EVENTS, RAW_EVENTS, STAR_TABLES
+from shoptrail.schemas import FACT_EVENTS, RAW_EVENTS, STAR_TABLES, Table
 from shoptrail.storage.warehouse import Warehouse
 
 START = datetime(2019, 10, 1, 9)
@@ -42,7 +42,7 @@ def event(**changes: object) -> dict:
 def raw_events(spark: SparkSession, events: Iterable[dict], first_seq: int = 1) -> DataFrame:
     """The events as a raw table, in this order of arrival."""
     rows = ({"row_seq": seq} | row for seq, row in enumerate(events, first_seq))
-    return local_frame(spark, ([row[name] for name in RAW_EVENTS.columns] for row in rows), RAW_EVENTS.ddl)
+    return _frame(spark, RAW_EVENTS, rows)
 
 
 def fact_table(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
@@ -53,7 +53,7 @@ def fact_table(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
         | {"price": Decimal(f"{row['price']:.2f}")}
         for event_id, row in enumerate(events, 1)
     )
-    return local_frame(spark, ([row[name] for name in FACT_EVENTS.columns] for row in rows), FACT_EVENTS.ddl)
+    return _frame(spark, FACT_EVENTS, rows)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -105,6 +105,10 @@ def assert_same_rows(
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def _frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
+    return local_frame(spark, ([row[name] for name in table.columns] for row in rows), table.ddl)
+
+
 def _is_nan(value: object) -> bool:
     return isinstance(value, float) and math.isnan(value)
 

@@ -57,7 +57,8 @@ def test_refresh_replaces_the_star_unless_a_file_is_unreadable(run, shop):
 def test_a_stream_runs_once(spark, run, tmp_path):
     raw_events(spark, [event(), event()]).write.parquet(str(tmp_path / "feed" / "first"))
     run("stream", "rollup", tmp_path / "feed", tmp_path / "rollup", "--once")
-    assert values_of(TableStore(spark, tmp_path / "rollup").read(DAILY_ROLLUP), "total_events") == [2]
+    rollup = TableStore(spark, tmp_path / "rollup").read(DAILY_ROLLUP)
+    assert values_of(rollup, "total_events") == [2]
 
 
 def test_queries_are_listed_with_their_purpose(run):

@@ -28,7 +28,10 @@ def extract(spark, *paths):
 def test_line_order_survives_reading_in_many_splits(spark, tmp_path, max_tasks):
     for name, count in (("long.csv", 1_500), ("short.csv", 3), ("middling.csv", 200)):
         (tmp_path / name).write_text("\n".join([HEADER, *map(line, range(1, count + 1))]))
-    splits = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.maxPartitionNum": max_tasks}
+    splits = {
+        "spark.sql.files.maxPartitionBytes": "9000",
+        "spark.sql.files.maxPartitionNum": max_tasks,
+    }
     with session_settings(spark, splits):
         files = CsvFiles.from_paths(spark, [tmp_path])
     extraction = extract_events(files, Scratch(spark))
@@ -38,7 +41,7 @@ def test_line_order_survives_reading_in_many_splits(spark, tmp_path, max_tasks):
 
 
 def test_each_file_is_bound_to_its_own_header(spark, tmp_path):
-    (tmp_path / "plain.csv").write_text(f"﻿{HEADER}\r\n{line()}\r\n", encoding="utf-8")
+    (tmp_path / "plain.csv").write_text(f"\ufeff{HEADER}\r\n{line()}\r\n", encoding="utf-8")
     names, fields = ["note", *reversed(EVENT_COLUMNS)], ['"a, ""b"""', *reversed(line().split(","))]
     (tmp_path / "turned [1] 5%+é.csv").write_text(f"{','.join(names)}\n{','.join(fields)}")
     event = (START, "view", 1, 10, "garden.mower", "acme", 9.5, 100, "s1")
@@ -53,7 +56,8 @@ def test_long_lines_are_skipped_and_short_ones_padded(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, line(1, "NaN"), "", short, trailing_comma]))
     extraction = extract(spark, tmp_path)
     assert extraction.checks == [("a.csv", "accepted", "", 2, 1)]
-    assert rows_of(extraction.events, "product_id", "price", "user_session") == [(1, None, "s1"), (2, 9.5, None)]
+    kept = rows_of(extraction.events, "product_id", "price", "user_session")
+    assert kept == [(1, None, "s1"), (2, 9.5, None)]
     assert rows_of(malformed_lines(CsvFiles.from_paths(spark, [tmp_path]))) == [
         ("a.csv", 4, 9, 8, "padded", short),
         ("a.csv", 5, 9, 10, "skipped", trailing_comma),
@@ -83,6 +87,14 @@ def test_bad_files_are_rejected_without_stopping_the_good_one(spark, tmp_path):
     }
 
 
+def test_files_that_are_left_out_are_never_opened(spark, tmp_path):
+    (tmp_path / "new.csv").write_text(f"{HEADER}\n{line()}")
+    (tmp_path / "loaded.csv.gz").write_text("not gzip, so reading it would fail")
+    files = CsvFiles.from_paths(spark, [tmp_path, tmp_path / "loaded.csv.gz"])
+    assert files.names == ["loaded.csv.gz", "new.csv"]
+    assert files.only(["new.csv"]).lines.count() == 2
+
+
 def test_a_compressed_file_can_be_named_directly(spark, tmp_path):
     path = tmp_path / "a.csv.gz"
     path.write_bytes(gzip.compress(f"{HEADER}\n{line(1)}\n{line(2)}".encode()))

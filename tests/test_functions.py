@@ -6,6 +6,7 @@ import math
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from hypothesis import example, given
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions import clock, csv_fields, money
 from shoptrail.operators.frames import local_frame
 
+LARGE_NUMBERS = st.integers(-(10**15), 10**15)
+
 
 def evaluate(spark, expression, values, kind):
     frame = local_frame(spark, [(value,) for value in values], f"value {kind}")
@@ -30,7 +33,8 @@ def test_prices_go_half_up_from_their_shortest_form(spark, prices):
 
 
 @pytest.mark.parametrize(
-    "convert, fits", [(money.amount, money.has_amount), (money.stored_price, money.has_stored_price)]
+    "convert, fits",
+    [(money.amount, money.has_amount), (money.stored_price, money.has_stored_price)],
 )
 def test_price_ranges_agree_with_the_conversions(spark, convert, fits):
     limits = [sign * limit for sign in (1, -1) for limit in (99_999_999.995, 1e16)]
@@ -40,7 +44,7 @@ def test_price_ranges_agree_with_the_conversions(spark, convert, fits):
     assert evaluate(spark, fits, prices, "double") == [price is not None for price in converted]
 
 
-@given(st.lists(st.tuples(st.integers(-(10**15), 10**15), st.integers(-(10**15), 10**15)), min_size=30))
+@given(st.lists(st.tuples(LARGE_NUMBERS, LARGE_NUMBERS), min_size=30))
 @example([(10_700, 4_000), (-10_700, 4_000), (1, 0), (0, -3), (5 * 10**12 - 1, 10**15)])
 def test_ratio_is_the_exact_quotient_half_up(spark, pairs):
     def exact(top, bottom):
@@ -61,14 +65,15 @@ def test_an_hour_that_the_session_zone_skips_keeps_its_clock_value(spark):
 def test_buckets_have_equal_width_on_both_sides_of_1970(spark):
     times = [datetime(1970, 1, 1) + timedelta(seconds=s) for s in (-60.5, -60, -0.5, 0, 59.9, 60)]
     minute = timedelta(minutes=1)
-    buckets = evaluate(spark, lambda time: clock.bucket_number(time, minute), times, "timestamp_ntz")
+    buckets = evaluate(spark, partial(clock.bucket_number, width=minute), times, "timestamp_ntz")
     assert buckets == [-2, -1, -1, 0, 0, 1]
 
 
 @pytest.mark.parametrize("grain, expected", [("day", 3), ("week", 1), ("month", 1)])
 def test_periods_are_counted_across_the_turn_of_the_year(spark, grain, expected):
     sunday = F.lit(date(2019, 12, 29))
-    periods = evaluate(spark, lambda day: clock.periods_between(sunday, day, grain), [date(2020, 1, 1)], "date")
+    since_sunday = partial(clock.periods_between, sunday, grain=grain)
+    periods = evaluate(spark, since_sunday, [date(2020, 1, 1)], "date")
     assert periods == [expected]
 
 

@@ -12,7 +12,7 @@ from shoptrail.schemas import STAR_TABLES
 from shoptrail.storage.warehouse import Warehouse
 from tests.support import at, event, raw_events, rows_of, values_of, visible_star
 
-FIRST = [event(), event(event_type="purchase"), event(event_type="purchase"), event(price=0.0, user_id=7)]
+FIRST = [event(), *[event(event_type="purchase")] * 2, event(price=0.0, user_id=7)]
 SECOND = [
     event(source_file="b.csv", price=99.0, brand="other", category_code="renamed"),
     event(source_file="b.csv", product_id=2, category_id=20, event_time=at(hours=1)),
@@ -41,10 +41,12 @@ def log_of(warehouse):
 def test_a_second_file_continues_the_ids_and_changes_no_stored_row(spark, loaded):
     skipped, second = Loader(loaded).load_events(raw_events(spark, FIRST + SECOND))
     assert skipped.status == "skipped"
-    assert (second.rows_orphaned, second.new_categories, second.new_products, second.new_hours) == (1, 1, 1, 1)
+    assert (second.new_categories, second.new_products, second.new_hours) == (1, 1, 1)
+    assert second.rows_orphaned == 1
     assert second.quality["pass_rate_pct"] == 100
     assert log_of(loaded) == [(1, "a.csv", "success", 4, 2, 2), (2, "b.csv", "success", 3, 0, 2)]
-    assert rows_of(loaded.facts, "event_id", "run_id", "price") == [(1, 1, 10), (2, 1, 10), (3, 2, 99), (4, 2, 10)]
+    facts = rows_of(loaded.facts, "event_id", "run_id", "price")
+    assert facts == [(1, 1, 10), (2, 1, 10), (3, 2, 99), (4, 2, 10)]
     assert rows_of(loaded.products) == [(1, 10, "acme", 10), (2, 20, "acme", 10)]
     assert values_of(loaded.categories, "category_code") == ["garden.mower"] * 2
     star = {table: loaded.read(table) for table in STAR_TABLES}
@@ -53,7 +55,8 @@ def test_a_second_file_continues_the_ids_and_changes_no_stored_row(spark, loaded
 
 def test_loading_again_writes_nothing(spark, loaded):
     version = loaded.version
-    assert [load.status for load in Loader(loaded).load_events(raw_events(spark, FIRST))] == ["skipped"]
+    [load] = Loader(loaded).load_events(raw_events(spark, FIRST))
+    assert load.status == "skipped"
     assert loaded.reopen().version == version
 
 
@@ -121,7 +124,7 @@ def test_a_restarted_load_ends_with_the_star_of_an_undisturbed_one(rough):
 
 def test_rows_that_the_rules_allow_but_the_schema_forbids_fail_the_load(spark, loaded):
     wishes = raw_events(spark, [event(source_file="b.csv", event_type="wish")])
-    with pytest.raises(ConstraintError, match="fact_events.event_type: 1 rows break allowed_values"):
+    with pytest.raises(ConstraintError, match="event_type: 1 rows break allowed_values"):
         Loader(loaded, QualityRules(event_types=("wish",))).load_events(wishes)
     assert log_of(loaded)[-1] == (2, "b.csv", "failed", 0, 0, 0)
 

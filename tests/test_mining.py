@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import groupby, pairwise, product
 from random import Random
+from statistics import fmean
 
 import pytest
 
@@ -30,7 +31,8 @@ def sessions_of(facts, *event_types):
 def test_pagerank_equals_a_plain_power_iteration(facts):
     sessions = [[item for item, _ in session] for session in sessions_of(facts, "view")]
     nodes = {item for session in sessions for item in session}
-    clicks = [(one, other) for session in sessions for one, other in pairwise(session) if one != other]
+    steps = (step for session in sessions for step in pairwise(session))
+    clicks = [(one, other) for one, other in steps if one != other]
     outs, ins = Counter(one for one, _ in clicks), Counter(other for _, other in clicks)
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(20):
@@ -54,7 +56,7 @@ def test_purchase_probability_equals_a_plain_value_iteration(facts):
     worth = {}
     for _ in range(10):
         worth = {
-            state: sum(worth.get(target, target[1] == "purchase") for target in targets) / len(targets)
+            state: fmean(worth.get(target, target[1] == "purchase") for target in targets)
             for state, targets in moves.items()
         }
     expected = [(*state, len(targets), worth[state]) for state, targets in moves.items()]
@@ -74,5 +76,6 @@ def test_a_huge_session_is_thinned_without_losing_a_path(spark):
 
     candidates = (path for length in (2, 3, 4) for path in product(range(7), repeat=length))
     expected = [(">".join(map(str, path)), len(path), 1) for path in candidates if occurs(path)]
-    assert_same_rows(paths.frequent_category_paths(facts, products, 1, Fraction(0)).collect(), expected)
+    found = paths.frequent_category_paths(facts, products, min_sessions=1, min_share=Fraction(0))
+    assert_same_rows(found.collect(), expected)
     assert len(paths.category_trails(facts, products).first().trail) < 50

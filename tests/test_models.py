@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import moment
 from shoptrail.models import affinity, categories, forecast, propensity, recommendations, segments
 from shoptrail.models.queries import FORECAST_START, TRAINING_CUT
+from shoptrail.schemas import SESSION_KEY
 from tests.support import assert_same_rows, event, fact_table, rows_of, values_of
 
 
@@ -30,12 +32,13 @@ def before(facts, cut):
 
 def ranked_lists(frame):
     """Each owner's items in order, after checking that positions count up and scores never rise."""
-    entries = defaultdict(list)
+    items, last_score = defaultdict(list), None
     for owner, position, item, score in rows_of(frame):
-        assert position == len(entries[owner]) + 1 and math.isfinite(score)
-        assert position == 1 or score <= entries[owner][-1][1]
-        entries[owner].append((item, score))
-    return defaultdict(list, {owner: [item for item, _ in items] for owner, items in entries.items()})
+        assert position == len(items[owner]) + 1 and math.isfinite(score)
+        assert position == 1 or score <= last_score
+        items[owner].append(item)
+        last_score = score
+    return items
 
 
 def test_cart_scores_tell_later_carts_apart(large_sample):
@@ -46,16 +49,16 @@ def test_cart_scores_tell_later_carts_apart(large_sample):
 
 
 def test_a_cart_is_labelled_by_later_facts_but_scored_without_them(rough):
-    facts = rough.facts.collect()
+    facts, journey = rough.facts.collect(), attrgetter(*SESSION_KEY, "product_id")
     bought_until = {
-        (row.user_id, row.user_session, row.product_id): row.event_time
+        journey(row): row.event_time
         for row in sorted(facts, key=lambda row: row.event_time)
         if row.event_type == "purchase"
     }
     carts = [row for row in facts if row.event_type == "cart" and row.event_time >= TRAINING_CUT]
     never = TRAINING_CUT - timedelta(days=1)
     labels = [
-        (cart.event_id, bought_until.get((cart.user_id, cart.user_session, cart.product_id), never) >= cart.event_time)
+        (cart.event_id, bought_until.get(journey(cart), never) >= cart.event_time)
         for cart in carts
     ]
     scored = propensity.cart_purchases(rough.facts, rough.products, TRAINING_CUT).rows
@@ -64,11 +67,13 @@ def test_a_cart_is_labelled_by_later_facts_but_scored_without_them(rough):
     is_chosen = F.col("event_id") == carts[0].event_id
     known_then = before(rough.facts, carts[0].event_time).union(rough.facts.where(is_chosen))
     scored_then = propensity.cart_purchases(known_then, rough.products, TRAINING_CUT).rows
-    assert scored_then.where(is_chosen).first().score == pytest.approx(scored.where(is_chosen).first().score)
+    score_then, score = (rows.where(is_chosen).first().score for rows in (scored_then, scored))
+    assert score_then == pytest.approx(score)
 
 
 def test_return_scores_tell_users_apart(large_sample):
-    assert area_under_roc(propensity.user_returns(large_sample.facts, TRAINING_CUT).rows.collect()) >= 0.75
+    scored = propensity.user_returns(large_sample.facts, TRAINING_CUT)
+    assert area_under_roc(scored.rows.collect()) >= 0.75
 
 
 def test_facts_after_the_cut_change_only_whether_a_user_returned(rough):
@@ -87,7 +92,8 @@ def test_facts_after_the_cut_change_only_whether_a_user_returned(rough):
 
 
 def test_without_history_the_score_is_even(rough):
-    facts = fact_table(rough.spark, [event(event_type="cart", event_time=TRAINING_CUT, product_id=777)])
+    unknown_product = event(event_type="cart", event_time=TRAINING_CUT, product_id=777)
+    facts = fact_table(rough.spark, [unknown_product])
     scored = propensity.cart_purchases(facts, rough.products, TRAINING_CUT)
     assert scored.rows.collect() == [(1, False, 0.5)]
     assert scored.quality["area_under_roc"] is None
@@ -120,21 +126,24 @@ def test_everyone_is_recommended_unseen_products(folder, request):
 @pytest.mark.parametrize("folder", ["rough", "large_sample"])
 def test_every_eligible_product_gets_five_alternatives(folder, request):
     data = request.getfixturevalue(folder)
-    views = set(rows_of(data.facts.where("event_type = 'view'"), "product_id", "user_id", "user_session"))
-    eligible = {item for item, sessions in Counter(view[0] for view in views).items() if sessions >= 5}
+    views = rows_of(data.facts.where("event_type = 'view'"), "product_id", *SESSION_KEY)
+    sessions = Counter(item for item, *_ in set(views))
+    eligible = {item for item, count in sessions.items() if count >= 5}
     predictions = affinity.similar_products(data.facts, data.products)
     lists = ranked_lists(predictions.rows)
     assert set(lists) == eligible
-    assert all(len(others) == len(eligible.intersection(others) - {item}) == 5 for item, others in lists.items())
+    for item, others in lists.items():
+        assert len(others) == len(eligible.intersection(others) - {item}) == 5
 
     category = dict(rows_of(data.products, "product_id", "category_id"))
-    share = np.mean([category.get(item, "none") == category.get(other) for item in lists for other in lists[item]])
+    pairs = [(item, other) for item, others in lists.items() for other in others]
+    share = np.mean([category.get(item, "none") == category.get(other) for item, other in pairs])
     assert predictions.quality["same_category_share"] == pytest.approx(share)
     assert len(eligible) < 1_000 or share > 0.5
 
 
 def test_products_without_links_are_given_each_other(rough):
-    lone_views = [event(product_id=item, user_id=10 * item + user) for item in (1, 2, 3) for user in range(5)]
+    lone_views = [event(product_id=1 + user // 5, user_id=user) for user in range(15)]
     similar = affinity.similar_products(fact_table(rough.spark, lone_views), rough.products)
     assert ranked_lists(similar.rows) == {1: [2, 3], 2: [1, 3], 3: [1, 2]}
 
@@ -158,7 +167,8 @@ def test_segments_are_tight_and_users_lie_nearest_their_own(large_sample):
 def test_users_who_act_alike_share_a_segment(spark, views, distinct):
     events = [event(user_id=user) for user, count in enumerate(views) for _ in range(count)]
     users = segments.user_segments(fact_table(spark, events)).rows
-    assert len(set(rows_of(users, "views", "segment"))) == len(set(values_of(users, "segment"))) == distinct
+    assert len(set(rows_of(users, "views", "segment"))) == distinct
+    assert len(set(values_of(users, "segment"))) == distinct
 
 
 def test_the_forecast_beats_last_week_and_the_flat_mean(large_sample):
@@ -169,13 +179,15 @@ def test_the_forecast_beats_last_week_and_the_flat_mean(large_sample):
         for name, time in categorized.select("main_category", "event_time").collect()
     )
     month = [FORECAST_START - timedelta(hours=back) for back in range(1, 28 * 24 + 1)]
-    flat = {name: np.mean([counts[name, hour] for hour in month]) for name in {name for name, _ in counts}}
+    names = {name for name, _ in counts}
+    flat = {name: np.mean([counts[name, hour] for hour in month]) for name in names}
 
     predictions = forecast.hourly_traffic(*star, FORECAST_START)
     errors = []
     for name, hour, actual, predicted in predictions.rows.collect():
         assert actual == counts[name, hour]
-        errors.append([abs(guess - actual) for guess in (predicted, counts[name, hour - timedelta(days=7)], flat[name])])
+        guesses = (predicted, counts[name, hour - timedelta(days=7)], flat[name])
+        errors.append([abs(guess - actual) for guess in guesses])
     ours, *baselines = np.mean(errors, axis=0)
     assert len(errors) == 168 * len(flat)
     assert ours < 0.9 * min(baselines)
@@ -183,16 +195,18 @@ def test_the_forecast_beats_last_week_and_the_flat_mean(large_sample):
 
 
 def test_the_forecast_ignores_its_own_week(rough):
-    full, blind = (
-        rows_of(forecast.hourly_traffic(facts, rough.products, rough.categories, FORECAST_START).rows.drop("actual_events"))
-        for facts in (rough.facts, before(rough.facts, FORECAST_START))
-    )
-    assert_same_rows(full, blind)
+    def forecasts(facts):
+        week = forecast.hourly_traffic(facts, rough.products, rough.categories, FORECAST_START)
+        return rows_of(week.rows.drop("actual_events"))
+
+    full = forecasts(rough.facts)
+    assert_same_rows(full, forecasts(before(rough.facts, FORECAST_START)))
     assert full and all(0 <= predicted < math.inf for _, _, predicted in full)
 
 
 def test_held_out_categories_are_mostly_right(sample):
-    rows = categories.predict_categories(sample.facts, sample.products, sample.categories).rows.collect()
+    predictions = categories.predict_categories(sample.facts, sample.products, sample.categories)
+    rows = predictions.rows.collect()
     assert np.mean([known == predicted for _, known, predicted in rows if known is not None]) > 0.75
 
 
@@ -203,7 +217,8 @@ def test_a_products_own_category_has_no_say_in_its_prediction(rough):
 
     original = predict(rough.products)
     assert sorted(original) == values_of(rough.products, "product_id")
-    assert {predicted for _, predicted in original.values()} <= {known for known, _ in original.values()} - {None}
+    labels, guesses = map(set, zip(*original.values(), strict=True))
+    assert guesses <= labels - {None}
     for item in (0, 900):
         moved = F.col("category_id") + F.when(F.col("product_id") == item, 9).otherwise(0)
         known, predicted = predict(rough.products.withColumn("category_id", moved))[item]

@@ -85,7 +85,10 @@ def test_a_basket_with_the_whole_catalogue_adds_no_pairs_of_its_own(spark):
 def test_itemsets_equal_counting_every_subset(spark):
     baskets = random_baskets()
     counts = Counter(
-        subset for items in baskets for size in range(2, 8) for subset in combinations(sorted(items), size)
+        subset
+        for items in baskets
+        for size in range(2, 8)
+        for subset in combinations(sorted(items), size)
     )
     found = frequent_itemsets(contents_of(spark, baskets), 3).collect()
     assert_same_rows(found, [(list(items), count) for items, count in counts.items() if count >= 3])

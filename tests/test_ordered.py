@@ -24,7 +24,10 @@ ROWS = st.lists(
 
 def timeline(spark, rows):
     """Rows of (key, microsecond, value), whose many equal times only the id tells apart."""
-    table = [(key, at(microseconds=time), row_id, value) for row_id, (key, time, value) in enumerate(rows)]
+    table = [
+        (key, at(microseconds=time), row_id, value)
+        for row_id, (key, time, value) in enumerate(rows)
+    ]
     frame = local_frame(spark, table, "key string, time timestamp_ntz, id bigint, value bigint")
     in_order = sorted(table, key=lambda row: (str(row[0]), row[1], row[2]))
     groups = [list(group) for _, group in groupby(in_order, key=lambda row: row[0])]
@@ -72,7 +75,9 @@ def test_scans_reach_across_slices_that_a_filter_emptied(spark, rows):
 
 def test_a_third_of_all_rows_at_one_instant_is_spread_over_slices(spark):
     rows = spark.range(90_000).selectExpr(
-        "if(id < 30000, -1, id DIV 5) AS key", "TIMESTAMP_NTZ '2019-10-01 09:00:00.000001' AS time", "id"
+        "if(id < 30000, -1, id DIV 5) AS key",
+        "TIMESTAMP_NTZ '2019-10-01 09:00:00.000001' AS time",
+        "id",
     )
     groups = OrderedGroups.split(rows, ["key"], ["time", "id"])
     sizes = groups.sliced.groupBy(*groups.slice_keys).count()
@@ -81,5 +86,5 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_over_slices(spark):
 
 
 def test_numbering_has_no_gaps_however_the_keys_are_spaced_or_partitioned(spark):
-    rows = spark.range(5_000).selectExpr("id", "id * id * id * id * id - 1000 AS seq").repartition(7)
+    rows = spark.range(5_000).repartition(7).selectExpr("id", "id * id * id * id * id - 99 AS seq")
     assert ordered.number_rows(rows, "place", ["seq"]).where("place = id + 1").count() == 5_000

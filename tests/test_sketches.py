@@ -7,8 +7,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from shoptrail.analytics import queries, sketches
+from shoptrail.functions.clock import moment
 from shoptrail.storage.table_store import TableStore
-from tests.support import run_sql
+from tests.support import START, run_sql, values_of
 
 
 @pytest.fixture(params=["rough", "large_sample"])
@@ -54,17 +55,20 @@ def test_active_user_estimates(data):
 
 
 def test_a_daily_sketch_stays_small_and_close_with_a_million_users(spark, tmp_path):
-    facts = spark.range(1_000_000).selectExpr("id AS user_id", "TIMESTAMP_NTZ '2019-10-01' AS event_time")
+    facts = spark.range(1_000_000).toDF("user_id").withColumn("event_time", moment(START))
     daily = sketches.store_daily_sketches(TableStore(spark, tmp_path), facts)
     assert len(daily.first().users) < 17_000
-    assert all(is_close(row.active_users, 1_000_000) for row in sketches.active_users(daily).collect())
+    estimates = values_of(sketches.active_users(daily), "active_users")
+    assert [is_close(estimate, 1_000_000) for estimate in estimates] == [True] * 3
 
 
 def test_price_quantiles_are_prices_near_their_rank(data):
     _, exact = run_sql(
         """
         SELECT main_category, event_type, list(price ORDER BY price)
-        FROM wh_fact_events JOIN wh_dim_product USING (product_id) JOIN wh_dim_category USING (category_id)
+        FROM wh_fact_events
+            JOIN wh_dim_product USING (product_id)
+            JOIN wh_dim_category USING (category_id)
         GROUP BY ALL
         """,
         data.path,
@@ -82,9 +86,9 @@ def test_price_quantiles_are_prices_near_their_rank(data):
 def test_heavy_hitters_are_exactly_the_values_above_the_share(data):
     _, exact = run_sql(
         """
-        SELECT name, value, count(*) AS events, (sum(events) OVER (PARTITION BY name))::BIGINT AS total
+        SELECT name, value, count(*) AS events, sum(events) OVER (PARTITION BY name) AS total
         FROM (
-            UNPIVOT (SELECT product_id::VARCHAR AS product_id, user_id::VARCHAR AS user_id, brand FROM raw_events)
+            UNPIVOT (SELECT COLUMNS(['product_id', 'user_id', 'brand'])::VARCHAR FROM raw_events)
             ON product_id, user_id, brand
         )
         GROUP BY name, value

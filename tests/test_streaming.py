@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import count
 
 import pytest
@@ -20,7 +21,7 @@ class Feed:
 
     def __init__(self, spark, folder, job, open_store=None):
         self.spark, self.folder, self.job = spark, folder, job
-        self.open_store = open_store or (lambda spark, root: StreamStore(spark, root, period_days=1))
+        self.open_store = open_store or partial(StreamStore, period_days=1)
         self.first_seqs = count(0, 1_000)
 
     @property
@@ -63,7 +64,9 @@ class Feed:
     ],
     ids=["rollup", "quality", "visits"],
 )
-def test_a_crash_neither_loses_nor_doubles_a_batch(spark, tmp_path, job, table, column, after_publishing):
+def test_a_crash_neither_loses_nor_doubles_a_batch(
+    spark, tmp_path, job, table, column, after_publishing
+):
     feed = Feed(spark, tmp_path, job)
     feed.land(event(), event())
     feed.crash(after_publishing)
@@ -92,7 +95,8 @@ def test_each_row_goes_to_exactly_one_output(spark, tmp_path):
     feed.deliver(event(), event(), event(price=-1.0), event(price=float("nan")))
     assert values_of(feed.store.read(ingest.ACCEPTED_EVENTS), "row_seq") == [0, 1]
     quarantined = feed.store.read(ingest.QUARANTINED_EVENTS)
-    assert rows_of(quarantined, "row_seq", "bad_price", "null_critical_fields") == [(2, True, False), (3, False, True)]
+    flags = rows_of(quarantined, "row_seq", "bad_price", "null_critical_fields")
+    assert flags == [(2, True, False), (3, False, True)]
 
 
 def test_a_late_row_joins_two_visits_and_leaves_other_days_alone(spark, tmp_path):
@@ -124,13 +128,15 @@ def test_a_purchase_settles_carts_whichever_arrives_first(spark, tmp_path):
     feed = Feed(spark, tmp_path, carts.track_open_carts)
     feed.deliver(cart(1), cart(1, hours=2), purchase(2, hours=24), cart(3), cart(4))
     assert values_of(feed.store.read(carts.OPEN_CARTS), "product_id") == [1, 1, 3, 4]
-    feed.deliver(purchase(1, hours=24), cart(2), purchase(3, hours=24, microseconds=1), purchase(4, seconds=-1))
+    too_late, too_early = purchase(3, hours=24, microseconds=1), purchase(4, seconds=-1)
+    feed.deliver(purchase(1, hours=24), cart(2), too_late, too_early)
     feed.deliver(cart(1), cart(3) | {"price": 1.0})
-    assert rows_of(feed.store.read(carts.OPEN_CARTS), "product_id", "price") == [(3, 10.0), (4, 10.0)]
+    still_open = rows_of(feed.store.read(carts.OPEN_CARTS), "product_id", "price")
+    assert still_open == [(3, 10.0), (4, 10.0)]
 
 
 def test_late_views_lift_a_product_that_was_not_ranked(spark, tmp_path):
-    feed = Feed(spark, tmp_path, lambda stream, store: rollups.trending_products(stream, store, k=1))
+    feed = Feed(spark, tmp_path, partial(rollups.trending_products, k=1))
     feed.deliver(event(), event(), event(product_id=2))
     feed.deliver(event(event_time=at(days=30)))
     feed.deliver(event(product_id=2), event(product_id=2))

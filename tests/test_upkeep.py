@@ -19,9 +19,11 @@ def test_recovery_closes_running_runs_and_removes_only_their_facts(rough):
     assert [run.run_id for run in upkeep.recover_unfinished_runs(warehouse)] == [2]
     reader = warehouse.reopen()
     assert rows_of(reader.facts) == rows_of(rough.facts.where("run_id <> 2"))
-    assert rows_of(reader.load_log.where("run_id <> 2")) == rows_of(rough.load_log.where("run_id <> 2"))
+    other_runs = [rows_of(log.where("run_id <> 2")) for log in (reader.load_log, rough.load_log)]
+    assert other_runs[0] == other_runs[1]
     [closed] = reader.load_log.where("run_id = 2").collect()
-    assert (closed.status, closed.rows_extracted, closed.rows_dropped, closed.rows_loaded) == ("failed", 0, 0, 0)
+    assert closed.status == "failed"
+    assert (closed.rows_extracted, closed.rows_dropped, closed.rows_loaded) == (0, 0, 0)
     assert closed.run_ended_at and closed.error_message
     assert upkeep.recover_unfinished_runs(reader) == []
 

@@ -67,7 +67,8 @@ def test_the_gate_splits_the_input_and_drops_nothing_the_second_time(events):
 
 
 def test_other_rules_let_other_rows_pass(events):
-    rules = QualityRules(("view", "remove_from_cart"), 100, datetime(2019, 8, 1), datetime(2019, 11, 1))
+    span = datetime(2019, 8, 1), datetime(2019, 11, 1)
+    rules = QualityRules(("view", "remove_from_cart"), 100, *span)
     assert values_of(QualityGate(events, rules).passed(), "row_seq") == [5, 10, 16]
 
 
@@ -124,7 +125,8 @@ def test_reports_on_lightly_cleaned_events(events):
     assert (clean.count(), distinct.count()) == (15, 15)
     counts = dict(activity.event_type_counts(clean).collect())
     assert counts == {"view": 9, "purchase": 3, "cart": 1, "remove_from_cart": 1, None: 1}
-    assert rows_of(revenue.daily_sales(distinct)) == [(first, 1, 100), (sixth, 1, Decimal("200.25"))]
+    daily_sales = rows_of(revenue.daily_sales(distinct))
+    assert daily_sales == [(first, 1, 100), (sixth, 1, Decimal("200.25"))]
     assert revenue.daily_revenue(clean).collect() == [(first, 200), (sixth, Decimal("200.25"))]
     phones = ("electronics.smartphone", 200)
     assert revenue.top_categories(clean).collect() == [(None, Decimal("200.25")), phones]
