@@ -14,10 +14,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.operators.frames import null_safe_join
+from shoptrail.operators.frames import local_frame, null_safe_join
 
 # Bounds the sample, the list of cuts and the broadcast table of slice summaries.
 MAX_SLICES = 20_000
@@ -120,18 +120,18 @@ class OrderedGroups:
         The `order` columns sort ascending and must tell a group's rows apart. `rows` is read
         several times, so write it to scratch first if it is costly to compute.
         """
-        group = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+        group = _group_hash(keys)
         point = F.struct(group.alias("_group"), *order)
         points = rows.select(point.alias("point"))
         cuts = _choose_cuts(points)
         if not cuts:
             return cls(rows.withColumn("_slice", F.lit(0)), keys, order, is_hot=None)
 
-        texts = [text for hot_group in sorted(cuts) for text in cuts[hot_group]]
-        point_type = points.schema["point"].dataType.simpleString()
-        cut_points = F.from_json(F.lit(f"[{','.join(texts)}]"), f"array<{point_type}>")
-        is_hot = group.isin(*cuts)
-        sliced = _with_slice(rows, F.when(is_hot, point), cut_points, len(texts))
+        # As a subquery the cuts stay out of the plan's text and reach each task as one block.
+        ddl = f"cuts array<{points.schema['point'].dataType.simpleString()}>"
+        cut_points = local_frame(rows.sparkSession, [[cuts]], ddl).scalar()
+        is_hot = group.isin(*{cut["_group"] for cut in cuts})
+        sliced = _with_slice(rows, F.when(is_hot, point), cut_points, len(cuts))
         return cls(sliced, keys, order, is_hot)
 
     @property
@@ -170,13 +170,17 @@ class OrderedGroups:
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a hot group takes over from the others: two rows per cut at most."""
         order = F.struct(*self.order)
-        slices = Window.partitionBy(*self.keys).orderBy("_slice")
+        summaries = (scan.summarize_slice(order).alias(name) for name, scan in scans.items())
+        # `_group` keeps Spark from warning of a window over all rows when there are no keys. This
+        # window sees only one row per slice.
+        slices = Window.partitionBy("_group", *self.keys).orderBy("_slice")
         return (
             self.sliced.where(self.is_hot)
             .groupBy(*self.slice_keys)
-            .agg(*(scan.summarize_slice(order).alias(name) for name, scan in scans.items()))
-            .withColumns(
-                {name: scan.across_slices(F.col(name), slices) for name, scan in scans.items()}
+            .agg(F.max(_group_hash(self.keys)).alias("_group"), *summaries)
+            .select(
+                *self.slice_keys,
+                *(scan.across_slices(F.col(n), slices).alias(n) for n, scan in scans.items()),
             )
         )
 
@@ -188,23 +192,24 @@ def number_rows(
     return OrderedGroups.split(rows, per, order).with_columns(**{name: running_count()}).rows
 
 
+def _group_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+
+
 def _slice_count(spark: SparkSession) -> int:
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
     return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
 
 
-def _choose_cuts(points: DataFrame) -> dict[int, list[str]]:
-    """For each group that would fill more than a slice, its cut points in order, as JSON."""
+def _choose_cuts(points: DataFrame) -> list[Row]:
+    """The points at which to cut the groups that would fill more than a slice, in order."""
     sample_size = _slice_count(points.sparkSession) * _SAMPLES_PER_SLICE
     sample = points.sample(min(1.0, sample_size / max(points.count(), 1)), seed=0)
     in_order = F.sort_array(F.collect_list("point"))
     chosen = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    cuts = sample.groupBy("point._group").agg(
-        F.transform(chosen, lambda cut: F.to_json(cut, exact_times)).alias("cuts")
-    )
-    return dict(cuts.where(F.size("cuts") > 0).collect())
+    cuts = sample.groupBy("point._group").agg(chosen.alias("cuts")).where(F.size("cuts") > 0)
+    return [cut for _, group_cuts in sorted(cuts.collect()) for cut in group_cuts]
 
 
 def _with_slice(rows: DataFrame, point: Column, cuts: Column, cut_count: int) -> DataFrame:
@@ -215,5 +220,7 @@ def _with_slice(rows: DataFrame, point: Column, cuts: Column, cut_count: int) ->
     rows, passed = rows.withColumns({"_point": point, "_slice": F.lit(0)}), F.col("_slice")
     for stride in (2**power for power in reversed(range(cut_count.bit_length()))):
         reached = F.get(cuts, passed + (stride - 1)) <= F.col("_point")
-        rows = rows.withColumn("_slice", F.when(reached, passed + stride).otherwise(passed))
-    return rows.drop("_point")
+        rows = rows.withColumn("_slice", passed + F.when(reached, stride).otherwise(0))
+    # Spark traces a join key back through projections, and the traced expression would double with
+    # every step. It does not look behind a generator.
+    return rows.withColumn("_slice", F.explode(F.array(passed))).drop("_point")

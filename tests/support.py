@@ -73,14 +73,18 @@ def visible_star(warehouse: Warehouse) -> dict[str, list[tuple]]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the test session leaves at their defaults, for the length of a block."""
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:

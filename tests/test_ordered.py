@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import ordered
 from shoptrail.operators.frames import local_frame
 from shoptrail.operators.ordered import OrderedGroups
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, session_settings
 
 ROWS = st.lists(
     st.tuples(
@@ -88,3 +88,11 @@ def test_a_third_of_all_rows_at_one_instant_is_spread_over_slices(spark):
 def test_numbering_has_no_gaps_however_the_keys_are_spaced_or_partitioned(spark):
     rows = spark.range(5_000).repartition(7).selectExpr("id", "id * id * id * id * id - 99 AS seq")
     assert ordered.number_rows(rows, "place", ["seq"]).where("place = id + 1").count() == 5_000
+
+
+def test_numbering_with_as_many_slices_as_a_large_cluster_takes(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        groups = OrderedGroups.split(spark.range(1_000_000), [], ["id"])
+    assert groups.sliced.select(*groups.slice_keys).distinct().count() > 0.9 * ordered.MAX_SLICES
+    numbered = groups.with_columns(place=ordered.running_count()).rows
+    assert numbered.where("place = id + 1").count() == 1_000_000
