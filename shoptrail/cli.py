@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.catalog import all_queries
-from shoptrail.plans import rebuild, upkeep
+from shoptrail.plans import compaction, rebuild, upkeep
 from shoptrail.plans.incremental import FileLoad, load_csv_files
 from shoptrail.quality.rules import DEFAULT_RULES, FLAGS, QualityRules
 from shoptrail.schemas import FAILED, SUCCESS
@@ -21,6 +21,7 @@ from shoptrail.sources.csv_events import extract_events
 from shoptrail.sources.csv_files import CsvFiles
 from shoptrail.sources.tables import DataFolder
 from shoptrail.storage.scratch import Scratch
+from shoptrail.storage.table_store import TableStore
 from shoptrail.storage.warehouse import Warehouse
 from shoptrail.streaming import carts, feed, ingest, rollups, visits
 from shoptrail.streaming.store import StreamStore
@@ -65,6 +66,13 @@ def dedup(spark: SparkSession, args: Namespace) -> None:
     print(f"removed {upkeep.remove_repeated_facts(Warehouse(spark, args.warehouse)).count()} facts")
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small folders of a warehouse or a streaming job, and list those no longer used."""
+    store = TableStore(spark, args.store)
+    print(f"{compaction.compact(store)} folders fewer are in use; these are not:")
+    print(*compaction.unused_folders(store), sep="\n")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a data folder, which it never changes."""
     _deliver(all_queries()[args.name](spark, args.data_dir), args)
@@ -120,6 +128,7 @@ def _parser() -> ArgumentParser:
     refreshing.add_argument("--lenient", action="store_true", help="skip the quality gate")
     add(recover, "warehouse")
     add(dedup, "warehouse")
+    add(compact, "store")
 
     querying = add(query)
     querying.add_argument("name", choices=all_queries(), metavar="name")

@@ -52,19 +52,15 @@ def frequent_category_paths(
 def category_trails(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Each session's `trail` of category ids, without the steps that no short path depends on.
 
-    A trail's length is thus bounded by the number of categories, however long the session. Thinning
-    a stretch of a trail keeps the paths of the whole, so a hot session is thinned slice by slice
-    before its steps meet in one task.
+    A trail's length is thus bounded by the number of categories, however long the session.
     """
-    changes = (
+    steps = (
         in_session_order(facts)
         .transform(lambda rows: rows.join(products, "product_id"))
         .with_columns(step=running_count(), came_from=previous("category_id"))
         .where(~F.col("category_id").eqNullSafe(F.col("came_from")))
+        .condense(_telling_steps)
     )
-    steps = _telling_steps(changes.sliced, changes.slice_keys)
-    if changes.is_hot is not None:
-        steps = _telling_steps(steps, SESSION_KEY)
     in_order = F.sort_array(F.collect_list(F.struct("step", "category_id")))
     return steps.groupBy(*SESSION_KEY).agg(in_order["category_id"].alias("trail")).select("trail")
 
@@ -74,7 +70,8 @@ def _telling_steps(steps: DataFrame, trail: Sequence[str]) -> DataFrame:
 
     A path a>b>c>d that occurs at all also occurs as: the first a, the next b, the last c before
     the last d. So cut the trail at every category's first and last visit. Between two cuts, only
-    a category's first and last step can matter.
+    a category's first and last step can matter. Thinning a part of a trail in this way also keeps
+    the paths of the whole.
     """
     in_order = Window.partitionBy(*trail).orderBy("step")
     same_category = Window.partitionBy(*trail, "category_id").orderBy("step")

@@ -21,8 +21,8 @@ from shoptrail.operators.ordered import number_rows
 from shoptrail.operators.ranking import best_first, top_k_per_group
 from shoptrail.storage.scratch import materialize
 
-# The model's size: how many links it keeps for each product.
-NEIGHBOURS = 10
+# A less likely step is taken for noise. Chances add up to 1, so this also keeps the model sparse.
+MIN_CHANCE = 0.04
 POPULARITY_WEIGHT = 2.0
 
 # Added to a product's link weight and a user's product count, so that thin evidence counts less.
@@ -81,14 +81,13 @@ def _rank_by_popularity(seen: DataFrame) -> DataFrame:
 
 
 def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The model: the likeliest products to step to from each `origin`, with that `chance`."""
+    """The model: the products that users step to from each `origin`, with that `chance`."""
     steps = browsing_links(history).select(
         F.col("product_id").alias("origin"),
         F.col("other_id").alias("product_id"),
         (F.col("weight") / (F.col("strength") + _LINK_PRIOR)).alias("chance"),
     )
-    steps, likeliest = steps.join(catalogue, "product_id"), best_first("chance", "rank")
-    return materialize(top_k_per_group(steps, NEIGHBOURS, ["origin"], likeliest))
+    return materialize(steps.where(F.col("chance") >= MIN_CHANCE).join(catalogue, "product_id"))
 
 
 def _most_popular_unseen(

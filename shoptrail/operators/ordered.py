@@ -21,9 +21,14 @@ from shoptrail.operators.frames import local_frame, null_safe_join
 
 # Bounds the sample, the list of cuts and the broadcast table of slice summaries.
 MAX_SLICES = 20_000
-_SLICES_PER_TASK = 4
+
+# Slices are hashed to tasks, and several to each even out the load.
+_SLICES_PER_TASK = 8
 _SAMPLES_PER_SLICE = 40
 
+# `condense` merges two to the power of this many slices at a time.
+_MERGE_BITS = 3
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -105,13 +110,14 @@ def following(column: str) -> Scan:
 class OrderedGroups:
     """Rows grouped by `keys` and sorted by `order`, with the hot groups cut into slices.
 
-    `is_hot` tells their rows from the rest, and is None when no group is hot.
+    `is_hot` tells their rows from the rest. Slices are numbered from 0 to `cut_count`.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_hot: Column | None
+    is_hot: Column
+    cut_count: int
 
     @classmethod
     def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -125,14 +131,14 @@ class OrderedGroups:
         points = rows.select(point.alias("point"))
         cuts = _choose_cuts(points)
         if not cuts:
-            return cls(rows.withColumn("_slice", F.lit(0)), keys, order, is_hot=None)
+            return cls(rows.withColumn("_slice", F.lit(0)), keys, order, F.lit(False), 0)
 
         # As a subquery the cuts stay out of the plan's text and reach each task as one block.
         ddl = f"cuts array<{points.schema['point'].dataType.simpleString()}>"
         cut_points = local_frame(rows.sparkSession, [[cuts]], ddl).scalar()
         is_hot = group.isin(*{cut["_group"] for cut in cuts})
         sliced = _with_slice(rows, F.when(is_hot, point), cut_points, len(cuts))
-        return cls(sliced, keys, order, is_hot)
+        return cls(sliced, keys, order, is_hot, len(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -157,7 +163,7 @@ class OrderedGroups:
             {name: scan.within_slice(window) for name, scan in scans.items()}
         )
         carried = {name: f"_carried_{name}" for name in scans}
-        if self.is_hot is not None:
+        if self.cut_count:
             carries = F.broadcast(self._carries(scans).withColumnsRenamed(carried))
             rows = null_safe_join(rows, carries, self.slice_keys, "left")
         else:
@@ -167,6 +173,20 @@ class OrderedGroups:
         }
         return replace(self, sliced=rows.withColumns(combined).drop(*carried.values()))
 
+    def condense(self, shrink: Callable[[DataFrame, Sequence[str]], DataFrame]) -> DataFrame:
+        """Apply `shrink(rows, keys)` to each whole group, without a hot one meeting in one task.
+
+        A hot group is shrunk slice by slice, then in ever longer runs of neighbouring slices. So
+        `shrink` must be safe to apply to any stretch of a group, and keep the columns.
+        """
+        if not self.cut_count:
+            return shrink(self.sliced, self.slice_keys).drop("_slice")
+        hot = shrink(self.sliced.where(self.is_hot), self.slice_keys)
+        for _ in range(0, self.cut_count.bit_length(), _MERGE_BITS):
+            merged = hot.withColumn("_slice", F.shiftright("_slice", _MERGE_BITS))
+            hot = shrink(merged, self.slice_keys)
+        return hot.union(shrink(self.sliced.where(~self.is_hot), self.slice_keys)).drop("_slice")
+
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """What each slice of a hot group takes over from the others: two rows per cut at most."""
         order = F.struct(*self.order)

@@ -1,18 +1,19 @@
 """The incremental load: new files go into the stored star, each whole or not at all.
 
-All pending files are gated and modelled in one pass, each as if it were alone, so the number of
-Spark jobs does not grow with the number of files. Their rows are staged by run and checked. Then
-each run is published, in order, in the same step as its log entry. Stored dimension rows never
-change: where several files bring the same key, the earliest wins.
+Many files are gated and modelled in one pass, each as if it were alone, so they share their Spark
+jobs and fill the cluster together. Their rows are staged by run and checked, and then published in
+the same step as their log entries. Stored dimension rows never change: where several files bring
+the same key, the earliest wins.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,8 @@ log = logging.getLogger(__name__)
 
 SKIPPED = "skipped"
 
+_RUN_IDS = "source_file string, run_id bigint"
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -81,21 +84,23 @@ class LoadListener:
 class Loader:
     """Loads files into a warehouse. Files that it has already are skipped.
 
-    With `force` they are loaded again, and their new facts replace the stored ones.
+    With `force` they are loaded again, and their new facts replace the stored ones. A stopped load
+    loses one pass at most. With a `listener`, the files of a pass are published one by one.
     """
 
     warehouse: Warehouse
     rules: QualityRules = DEFAULT_RULES
     force: bool = False
-    listener: LoadListener = field(default_factory=LoadListener)
+    listener: LoadListener | None = None
+    files_per_pass: int = 500
 
     def load_csv(self, files: CsvFiles) -> list[FileLoad]:
         """Load CSV files in name order. One that cannot be read fails without stopping the rest."""
-        loads = []
-        if pending := self._prepare(files.names):
-            with Scratch(self.warehouse.spark) as scratch:
-                extraction = extract_events(files.only(pending), scratch)
-                loads = self._load(extraction.events, pending, extraction.rejected)
+        warehouse, loads = self.warehouse, []
+        for names in self._passes(files.names):
+            with logged_runs(warehouse, names) as runs, Scratch(warehouse.spark) as scratch:
+                extraction = extract_events(files.only(names, scratch), scratch)
+                loads += self._load(runs, extraction.events, extraction.rejected)
         return _with_skipped(files.names, loads)
 
     def load_events(
@@ -103,57 +108,61 @@ class Loader:
     ) -> list[FileLoad]:
         """Load raw events: those of the given files in that order, or all by order of arrival."""
         source_files = files_by_arrival(events) if source_files is None else source_files
-        pending = self._prepare(source_files)
-        return _with_skipped(source_files, self._load(events, pending, {}) if pending else [])
+        loads = []
+        for names in self._passes(source_files):
+            with logged_runs(self.warehouse, names) as runs:
+                loads += self._load(runs, events, rejected={})
+        return _with_skipped(source_files, loads)
 
-    def _prepare(self, source_files: Sequence[str]) -> list[str]:
+    def _passes(self, source_files: Sequence[str]) -> Iterator[Sequence[str]]:
         self.warehouse.create_tables()
-        return pending_files(self.warehouse.load_log, source_files, self.force)
+        pending = pending_files(self.warehouse.load_log, source_files, self.force)
+        return batched(pending, self.files_per_pass)
 
     def _load(
-        self, events: DataFrame, source_files: Sequence[str], rejected: Mapping[str, str]
+        self, runs: Sequence[Run], events: DataFrame, rejected: Mapping[str, str]
     ) -> list[FileLoad]:
-        warehouse = self.warehouse
-        with logged_runs(warehouse, source_files) as runs:
-            last_event_id = warehouse.last_event_id()
-            readable = [run for run in runs if run.source_file not in rejected]
-            staged, succeeded = self._stage(events, readable, last_event_id)
-            loads = [
-                succeeded.get(run.run_id)
-                or FileLoad(run.source_file, FAILED, run.run_id, error=rejected[run.source_file])
-                for run in runs
-            ]
-            staged += stage_entries(warehouse, list(map(_close, runs, loads)))
-            earlier_runs = self._earlier_runs(readable) if self.force else {}
-
+        """Take open runs to their end. `rejected` has the reason for each unreadable file."""
+        readable = [run for run in runs if run.source_file not in rejected]
+        staged, succeeded = self._stage(events, readable)
+        loads = [
+            succeeded.get(run.run_id)
+            or FileLoad(run.source_file, FAILED, run.run_id, error=rejected[run.source_file])
+            for run in runs
+        ]
+        staged += stage_entries(self.warehouse, list(map(_close, runs, loads)))
+        if self.listener is None:
+            self._publish(staged, loads)
+        else:
             for load in loads:
                 self.listener.before_publish(load)
-                last_event_id += load.rows_loaded
-                change = staged.only((load.run_id,))
-                if replaced := earlier_runs.get(load.source_file):
-                    change += warehouse.stage_run_removal(FACT_EVENTS, replaced)
-                if load.rows_loaded:
-                    change += Change(marks={LAST_EVENT_ID: last_event_id})
-                warehouse.publish(change)
-                log.info("%s", load)
+                self._publish(staged.only((load.run_id,)), [load])
                 self.listener.after_publish(load)
         return loads
 
-    def _stage(
-        self, events: DataFrame, runs: Sequence[Run], last_event_id: int
-    ) -> tuple[Change, dict[int, FileLoad]]:
+    def _publish(self, staged: Change, loads: Sequence[FileLoad]) -> None:
+        if new_facts := sum(load.rows_loaded for load in loads):
+            staged += Change(marks={LAST_EVENT_ID: self.warehouse.last_event_id() + new_facts})
+        if self.force:
+            staged += self.warehouse.stage_run_removal(FACT_EVENTS, self._replaced_runs(loads))
+        self.warehouse.publish(staged)
+        for load in loads:
+            log.info("%s", load)
+
+    def _stage(self, events: DataFrame, runs: Sequence[Run]) -> tuple[Change, dict[int, FileLoad]]:
         """Write and check the new rows of all `runs`, and work out what each of them brings."""
         if not runs:
             return Change(), {}
         warehouse, spark = self.warehouse, self.warehouse.spark
         run_ids = {run.source_file: run.run_id for run in runs}
-        tagged = events.where(F.col("source_file").isin(*run_ids)).join(
-            local_frame(spark, run_ids.items(), "source_file string, run_id bigint"), "source_file"
+        tagged = (
+            events.where(F.col("source_file").isin(*run_ids))
+            .join(local_frame(spark, run_ids.items(), _RUN_IDS), "source_file")
+            .drop("source_file")
         )
         with Scratch(spark) as scratch:
-            star = strict.build_star(
-                tagged.drop("source_file"), scratch, self.rules, ["run_id"], last_event_id
-            )
+            last_event_id = warehouse.last_event_id()
+            star = strict.build_star(tagged, scratch, self.rules, ["run_id"], last_event_id)
             writes = [partial(self._stage_table, *item) for item in star.tables.items()]
             reports, *changes = side_by_side(spark, [star.quality.collect, *writes])
         staged = sum(changes, Change())
@@ -173,12 +182,12 @@ class Loader:
             rows = absent_rows(table, earliest, self.warehouse.read(table))
         return self.warehouse.stage_by_run(table, rows)
 
-    def _earlier_runs(self, runs: Sequence[Run]) -> dict[str, list[int]]:
-        """The ids under which the files of `runs` were logged before, whatever became of them."""
-        same_file = F.col("source_file").isin([run.source_file for run in runs])
-        current = F.col("run_id").isin([run.run_id for run in runs])
-        earlier = self.warehouse.load_log.where(same_file & ~current)
-        return dict(earlier.groupBy("source_file").agg(F.collect_list("run_id")).collect())
+    def _replaced_runs(self, loads: Sequence[FileLoad]) -> list[int]:
+        """The earlier runs of the files that succeeded now, whatever became of those runs."""
+        reloaded = [load.source_file for load in loads if load.status == SUCCESS]
+        is_earlier = F.col("run_id") < loads[0].run_id
+        earlier = self.warehouse.load_log.where(F.col("source_file").isin(reloaded) & is_earlier)
+        return [row.run_id for row in earlier.select("run_id").collect()]
 
 
 def load_csv_files(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.csv_fields import split_fields, unquote
 from shoptrail.operators.frames import local_frame
 from shoptrail.storage.filesystem import Location
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import Scratch
 
 SUFFIX = ".csv"
 
@@ -42,9 +42,14 @@ class CsvFiles:
     Only names and headers are collected: one entry per file, as in any file listing.
     """
 
-    def __init__(self, names: Iterable[str], read_lines: Callable[[list[str]], DataFrame]):
+    def __init__(
+        self,
+        names: Iterable[str],
+        read_lines: Callable[[list[str], Scratch | None], DataFrame],
+        scratch: Scratch | None = None,
+    ):
         self.names = sorted(names)
-        self._read_lines = read_lines
+        self._read_lines, self._scratch = read_lines, scratch
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
@@ -53,14 +58,18 @@ class CsvFiles:
         by_name = {file.rsplit("/", 1)[-1]: file for file in files}
         if len(by_name) < len(files):
             raise ValueError("files are told apart by base name, but some of these share one")
-        return cls(by_name, lambda names: _read_text(spark, [by_name[name] for name in names]))
+
+        def read_lines(names: list[str], scratch: Scratch | None) -> DataFrame:
+            return _read_text([by_name[name] for name in names], scratch or Scratch(spark))
+
+        return cls(by_name, read_lines)
 
     @classmethod
     def from_table(cls, csv_lines: DataFrame, folder: str) -> CsvFiles:
         """The CSV files directly in `folder`, from a table that holds files line by line."""
         path = F.col("file_path")
 
-        def read_lines(names: list[str]) -> DataFrame:
+        def read_lines(names: list[str], _: Scratch | None) -> DataFrame:
             chosen = csv_lines.where(path.isin([f"{folder}/{name}" for name in names]))
             return chosen.select(base_name(path).alias("source_file"), "line_seq", "line_text")
 
@@ -68,13 +77,14 @@ class CsvFiles:
         places = (row.file_path.rpartition("/") for row in listing)
         return cls([name for parent, _, name in places if parent == folder], read_lines)
 
-    def only(self, names: Iterable[str]) -> CsvFiles:
-        return CsvFiles(names, self._read_lines)
+    def only(self, names: Iterable[str], scratch: Scratch | None = None) -> CsvFiles:
+        """Some of these files. Any copy that reading them takes goes to `scratch`."""
+        return CsvFiles(names, self._read_lines, scratch)
 
     @cached_property
     def lines(self) -> DataFrame:
         """Every line as `source_file`, `line_seq` and `line_text`."""
-        return self._read_lines(self.names)
+        return self._read_lines(self.names, self._scratch)
 
     @cached_property
     def headers(self) -> list[Header]:
@@ -119,7 +129,7 @@ def _list_files(location: Location) -> list[str]:
     return files
 
 
-def _read_text(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+def _read_text(files: Sequence[str], scratch: Scratch) -> DataFrame:
     """The files' lines, with a `line_seq` that rises within each file: by split, then by row.
 
     The numbers depend on how Spark splits the files, which can change as executors come and go.
@@ -131,8 +141,8 @@ def _read_text(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
-    return materialize(
-        spark.read.text(without_wildcards).select(
+    return scratch.keep(
+        scratch.spark.read.text(without_wildcards).select(
             name.alias("source_file"),
             (F.shiftleft(split, _ROW_BITS) + row).alias("line_seq"),
             F.col("value").alias("line_text"),

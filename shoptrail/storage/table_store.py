@@ -40,7 +40,7 @@ class Change:
 
     add: tuple[Part, ...] = ()
     drop: tuple[Part, ...] = ()
-    schemas: Mapping[str, str] = field(default_factory=dict)
+    schemas: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
     marks: Mapping[str, int | None] = field(default_factory=dict)
 
     def __add__(self, other: Change) -> Change:
@@ -66,7 +66,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
-        self.schemas: dict[str, str] = {}
+        self.schemas: dict[str, Mapping[str, str]] = {}
         self.marks: dict[str, int | None] = {}
         self._parts: list[Part] = []
         self._unpublished: list[OwnFolder] = []
@@ -82,9 +82,14 @@ class TableStore:
                 for table, path, label in manifest["parts"]
             ]
 
+    @property
+    def tables(self) -> list[Table]:
+        """The stored tables, by name and columns."""
+        return [Table(name, columns) for name, columns in self.schemas.items()]
+
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create those of `tables` that the store lacks, empty. The others stay as they are."""
-        missing = {table.name: table.ddl for table in tables if table.name not in self.schemas}
+        missing = {t.name: t.columns for t in tables if t.name not in self.schemas}
         if missing:
             self.publish(Change(schemas=missing))
 
@@ -133,7 +138,7 @@ class TableStore:
                 for part in parts
                 for name in Location(self.spark, part.path).folder_names()
             ]
-        return Change(add=tuple(parts), schemas={table.name: table.ddl})
+        return Change(add=tuple(parts), schemas={table.name: table.columns})
 
     def stage_replacement(
         self, table: Table, rows: DataFrame, by: Mapping[str, Column] | None = None

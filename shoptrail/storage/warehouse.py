@@ -70,7 +70,7 @@ class Warehouse(TableStore, StarReader):
         warehouse = cls(spark, root)
         if warehouse.version:
             raise FileExistsError(f"{root} already holds tables")
-        declared = {table.name: table.ddl for table in schemas.WAREHOUSE_TABLES}
+        declared = {table.name: table.columns for table in schemas.WAREHOUSE_TABLES}
         warehouse.publish(Change(add=tuple(parts), schemas=declared))
         return warehouse
 
@@ -84,8 +84,9 @@ class Warehouse(TableStore, StarReader):
 
     def last_event_id(self) -> int:
         """The highest stored event id, or 0. Each load notes it, to spare the next a scan."""
-        noted = self.marks.get(LAST_EVENT_ID)
-        return noted if noted is not None else self.facts.agg(F.max("event_id")).first()[0] or 0
+        if self.marks.get(LAST_EVENT_ID) is None:
+            self.marks[LAST_EVENT_ID] = self.facts.agg(F.max("event_id")).first()[0] or 0
+        return self.marks[LAST_EVENT_ID]
 
     def publish(self, change: Change) -> None:
         if any(part.table == FACT_EVENTS.name for part in change.add + change.drop):

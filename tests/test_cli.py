@@ -40,6 +40,7 @@ def test_load_repair_and_report(spark, run, shop):
     assert "|   14|" in run("sql", shop, "SELECT count(*) AS facts FROM fact_events")
     assert "removed 7 facts" in run("dedup", warehouse)
     assert run("recover", warehouse) == ""
+    assert "/load_log/" in run("compact", warehouse)
 
     run("query", "top_users", shop, "--output", shop / "users")
     assert rows_of(spark.read.parquet(str(shop / "users"))) == [(100, 4), (200, 2), (400, 1)]

@@ -122,6 +122,13 @@ def test_a_restarted_load_ends_with_the_star_of_an_undisturbed_one(rough):
     assert visible_star(disturbed) == visible_star(undisturbed)
 
 
+def test_the_star_is_the_same_however_many_files_share_a_pass(rough):
+    together, apart = rough.warehouse_copy(), rough.warehouse_copy()
+    loads = Loader(together, force=True).load_events(rough.raw_events)
+    assert Loader(apart, force=True, files_per_pass=2).load_events(rough.raw_events) == loads
+    assert visible_star(apart) == visible_star(together)
+
+
 def test_rows_that_the_rules_allow_but_the_schema_forbids_fail_the_load(spark, loaded):
     wishes = raw_events(spark, [event(source_file="b.csv", event_type="wish")])
     with pytest.raises(ConstraintError, match="event_type: 1 rows break allowed_values"):
