@@ -25,6 +25,7 @@ from shoptrail.storage.table_store import TableStore
 from shoptrail.storage.warehouse import Warehouse
 from shoptrail.streaming import carts, feed, ingest, rollups, visits
 from shoptrail.streaming.store import StreamStore
+from shoptrail.views import run_statement
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -79,9 +80,8 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL statement on the five warehouse tables of a data folder."""
-    DataFolder(spark, args.data_dir).register_views()
-    _deliver(spark.sql(args.statement), args)
+    """Run a Spark SQL statement on the warehouse tables and event views of a data folder."""
+    _deliver(run_statement(DataFolder(spark, args.data_dir), args.statement), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

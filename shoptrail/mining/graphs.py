@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from shoptrail.functions.events import is_type
 from shoptrail.mining.sessions import in_session_order
 from shoptrail.operators.components import connected_components
 from shoptrail.operators.ordered import following
+from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.propagation import propagate
 from shoptrail.schemas import EVENT_TYPES
 from shoptrail.storage.scratch import materialize
@@ -20,47 +19,22 @@ PLACEHOLDER_TOKEN = "00000000-0000-0000-0000-000000000000"
 
 
 def product_pagerank(facts: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Rank viewed products by weighted PageRank over consecutive views within sessions.
-
-    A product without outgoing clicks passes its score evenly to all, so scores add up to 1.
-    """
+    """Rank viewed products by PageRank. Two consecutive views in a session add 1 to their edge."""
     views = in_session_order(facts.where(is_type("view")))
-    source, target = F.col("source"), F.col("target")
     clicks = materialize(
         views.with_columns(target=following("product_id"))
-        .rows.groupBy(F.col("product_id").alias("source"), target)
-        .agg(F.count("*").alias("clicks"))
+        .rows.groupBy(F.col("product_id").alias("source"), "target")
+        .agg(F.count("*").alias("weight"))
     )
-    edges = clicks.where(source != target)
-    outgoing = F.when(source != target, F.col("clicks")).otherwise(0)
+    # Every view is the source of a click, even if it leads nowhere or back to the same product.
+    edges = clicks.where("source <> target")
     products = materialize(
-        clicks.select(source.alias("product_id"), F.lit(0).alias("ins"), outgoing.alias("outs"))
-        .union(edges.select(target, "clicks", F.lit(0)))
-        .groupBy("product_id")
+        clicks.selectExpr("source AS node", "0 AS ins", "if(source <> target, weight, 0) AS outs")
+        .union(edges.selectExpr("target", "weight", "0"))
+        .groupBy("node")
         .agg(F.sum("ins").alias("in_weight"), F.sum("outs").alias("out_weight"))
     )
-    count, dead_ends = products.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
-    if not count:
-        return products.withColumn("score", F.lit(0.0))
-
-    # One extra node holds the mean score of the dead ends, by receiving a share of all that they
-    # receive, and links to every product. So no iteration has to wait for a sum over all nodes.
-    pool = F.lit(_unused_product_id(products))
-    clicked = edges.join(products, source == F.col("product_id")).select(
-        source, target, damping * F.col("clicks") / F.col("out_weight"), F.lit(0.0)
-    )
-    even = products.select(
-        pool, "product_id", F.lit(damping * dead_ends / count), F.lit((1 - damping) / count)
-    )
-    links = clicked.union(even).toDF("source", "target", "weight", "constant")
-    pooled = (
-        links.join(products.where("out_weight = 0"), target == F.col("product_id"), "left_semi")
-        .groupBy(source)
-        .agg(pool, *(F.sum(name) / max(dead_ends, 1) for name in ("weight", "constant")))
-    )
-    own_link = facts.sparkSession.range(1).select(pool, pool, F.lit(0.0), F.lit(0.0))
-    scores = propagate(links.union(pooled).union(own_link), 1 / count, iterations)
-    return products.join(scores.toDF("product_id", "score"), "product_id")
+    return pagerank(products, edges, iterations, damping).withColumnRenamed("node", "product_id")
 
 
 def purchase_path_probability(facts: DataFrame, steps: int = 10) -> DataFrame:
@@ -125,8 +99,3 @@ def linked_user_groups(events: DataFrame) -> DataFrame:
         .join(sizes, "group_id", "left")
         .select("user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
     )
-
-
-def _unused_product_id(products: DataFrame) -> int:
-    candidates = itertools.count(-(2**63))
-    return next(n for n in candidates if products.where(F.col("product_id") == n).isEmpty())

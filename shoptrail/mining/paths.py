@@ -18,6 +18,9 @@ from shoptrail.storage.scratch import materialize
 # `_telling_steps` preserves paths up to this length, and no longer ones.
 MAX_PATH_LENGTH = 4
 
+# PrefixSpan finishes a path in one task only once its sessions have no more steps left than this.
+_STEPS_PER_TASK = 2_000_000
+
 
 def frequent_category_paths(
     facts: DataFrame,
@@ -32,7 +35,9 @@ def frequent_category_paths(
     needed = max(min_sessions, math.ceil(sessions * min_share))
     # PrefixSpan takes a share and rounds the count up. Aiming half a session low makes it exact.
     miner = PrefixSpan(
-        minSupport=min(1.0, (needed - 0.5) / max(long_enough, 1)), maxPatternLength=MAX_PATH_LENGTH
+        minSupport=min(1.0, (needed - 0.5) / max(long_enough, 1)),
+        maxPatternLength=MAX_PATH_LENGTH,
+        maxLocalProjDBSize=_STEPS_PER_TASK,
     )
     sequences = trails.where(is_long_enough).select(
         F.transform("trail", lambda category: F.array(category)).alias("sequence")

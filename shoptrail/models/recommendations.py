@@ -109,7 +109,7 @@ def _most_popular_unseen(
 
 
 def _hit_rates(discoveries: DataFrame, **suggestions: DataFrame) -> dict[str, float | None]:
-    """For each list of suggestions, the share of the users with a discovery whom it foresaw one."""
+    """For each set of suggestions, the share of users with a discovery that it had named."""
     for name, suggested in suggestions.items():
         marks = suggested.select("user_id", "product_id", F.lit(1).alias(name))
         discoveries = discoveries.join(marks, ["user_id", "product_id"], "left")

@@ -1,3 +1,4 @@
+-- Shared step. What loading the `incoming` events adds, with each of the `runs` judged alone.
 judged AS (
     SELECT *, {{quality/row_flags}},
         row_number() OVER (

@@ -1,3 +1,4 @@
+-- Shared step. The raw event files that are not loaded yet, with the run ids that they get.
 incoming AS (SELECT * FROM raw_events),
 runs AS (
     SELECT source_file,

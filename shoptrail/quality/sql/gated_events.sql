@@ -1,3 +1,4 @@
+-- Shared step. All raw events as `flagged`, and those that `passed` as one batch.
 flagged AS (
     SELECT *, {{quality/row_flags}},
         row_number() OVER (PARTITION BY user_id, product_id, event_time, event_type ORDER BY row_seq) > 1

@@ -1,3 +1,4 @@
+-- Shared step. Columns: the quality report of a group of flagged events.
 count(*) AS total_rows_processed,
 count(*) FILTER (duplicate_events OR NOT is_valid) AS rows_dropped,
 total_rows_processed - rows_dropped AS rows_passed,

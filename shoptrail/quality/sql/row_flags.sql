@@ -1,3 +1,4 @@
+-- Shared step. Columns: the four flags of a single raw event, and `is_valid`.
 (
     event_time IS NULL OR event_type IS NULL OR product_id IS NULL OR user_id IS NULL
     OR user_session IS NULL OR price IS NULL OR isnan(price)

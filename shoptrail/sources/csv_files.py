@@ -7,7 +7,6 @@ event is the first. So they are read as text, in parallel splits, and cut into f
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.csv_fields import split_fields, unquote
 from shoptrail.operators.frames import local_frame
-from shoptrail.storage.filesystem import Location
+from shoptrail.storage.filesystem import Location, without_wildcards
 from shoptrail.storage.scratch import Scratch
 
 SUFFIX = ".csv"
@@ -140,9 +139,8 @@ def _read_text(files: Sequence[str], scratch: Scratch) -> DataFrame:
     split = F.when(is_last, _LAST_SPLIT).otherwise(F.call_function("div", start, length))
     row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    without_wildcards = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
     return scratch.keep(
-        scratch.spark.read.text(without_wildcards).select(
+        scratch.spark.read.text(list(map(without_wildcards, files))).select(
             name.alias("source_file"),
             (F.shiftleft(split, _ROW_BITS) + row).alias("line_seq"),
             F.col("value").alias("line_text"),

@@ -1,3 +1,4 @@
+-- Shared step. Each file's verdict, and the `extracted` events of the accepted ones.
 {{sources/inbox_records}},
 checks AS (
     SELECT source_file,

@@ -1,3 +1,4 @@
+-- Shared step. The inbox's lines as `headers`, `records` and their classified `cells`.
 inbox AS (
     SELECT substr(file_path, 7) AS source_file, line_seq, line_text,
         row_number() OVER (PARTITION BY file_path ORDER BY line_seq) AS line_no,

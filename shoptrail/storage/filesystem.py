@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """A path that Spark's readers take literally, even if it has brackets or stars."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A path on HDFS, an object store or a local disk, as the session resolves it."""
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.operators.frames import local_frame
 from shoptrail.schemas import Table
-from shoptrail.storage.filesystem import Location, OwnFolder
+from shoptrail.storage.filesystem import Location, OwnFolder, without_wildcards
 
 Label = tuple[int, ...]
 
@@ -106,7 +106,7 @@ class TableStore:
 
     def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
         """The table's rows in `parts`, published or not."""
-        paths = [part.path for part in parts if part.table == table.name]
+        paths = [without_wildcards(part.path) for part in parts if part.table == table.name]
         if not paths:
             return local_frame(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*paths)
@@ -155,6 +155,7 @@ class TableStore:
 
     def publish(self, change: Change) -> None:
         """Show `change` to everyone who opens the store from now on."""
+        # A failed write of the manifest may still have taken effect, so its folders must stay.
         self._unpublished = [
             folder
             for folder in self._unpublished

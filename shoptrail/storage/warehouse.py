@@ -45,18 +45,13 @@ class StarReader(ABC):
     def load_log(self) -> DataFrame:
         return self.read(schemas.LOAD_LOG)
 
-    def register_views(self) -> None:
-        """Make the five tables available to `spark.sql` under their own names."""
-        for table in schemas.WAREHOUSE_TABLES:
-            self.read(table).createOrReplaceTempView(table.name)
-
 
 class Warehouse(TableStore, StarReader):
     """A table store in which each load run writes its own parts, labelled with its run id."""
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, paths: Mapping[Table, str]) -> Warehouse:
-        """Start a new warehouse from existing Parquet tables, without copying or changing them."""
+        """Start a new warehouse from unpartitioned Parquet tables, which stay where they are."""
         parts = [Part(table.name, str(Location(spark, path))) for table, path in paths.items()]
         return cls._starting_with(spark, root, parts)
 
@@ -89,6 +84,7 @@ class Warehouse(TableStore, StarReader):
         return self.marks[LAST_EVENT_ID]
 
     def publish(self, change: Change) -> None:
+        """A change of facts voids the noted event id, unless it notes a new one."""
         if any(part.table == FACT_EVENTS.name for part in change.add + change.drop):
             change = Change(marks={LAST_EVENT_ID: None}) + change
         super().publish(change)

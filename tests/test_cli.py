@@ -55,6 +55,13 @@ def test_refresh_replaces_the_star_unless_a_file_is_unreadable(run, shop):
     assert "nothing was replaced" in run("refresh", warehouse, inbox, status=1)
 
 
+@pytest.mark.parametrize(
+    "view, rows", [("clean_events", 15), ("Enriched_Events", 15), ("daily_sales", 2)]
+)
+def test_sql_on_events_needs_no_warehouse(run, shop, view, rows):
+    assert "true" in run("sql", shop, f"SELECT count(*) = {rows} FROM {view}")
+
+
 def test_a_stream_runs_once(spark, run, tmp_path):
     raw_events(spark, [event(), event()]).write.parquet(str(tmp_path / "feed" / "first"))
     run("stream", "rollup", tmp_path / "feed", tmp_path / "rollup", "--once")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from operator import attrgetter
 
 import numpy as np
@@ -204,6 +204,13 @@ def test_the_forecast_ignores_its_own_week(rough):
     assert full and all(0 <= predicted < math.inf for _, _, predicted in full)
 
 
+def test_a_week_has_168_hours_also_when_clocks_change(rough):
+    start = datetime(2019, 10, 3)
+    week = forecast.hourly_traffic(rough.facts, rough.products, rough.categories, start).rows
+    hours = values_of(week.where("main_category = 'a'"), "event_hour")
+    assert hours == [start + timedelta(hours=hour) for hour in range(168)]
+
+
 def test_held_out_categories_are_mostly_right(sample):
     predictions = categories.predict_categories(sample.facts, sample.products, sample.categories)
     rows = predictions.rows.collect()

@@ -13,6 +13,7 @@ from shoptrail.operators.concurrent import side_by_side
 from shoptrail.operators.frames import local_frame
 from shoptrail.operators.itemsets import frequent_itemsets, pair_occurrences
 from shoptrail.operators.medians import median_ratio, upper_medians
+from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.propagation import propagate
 from shoptrail.operators.repeats import mark_repeats
 from tests.support import assert_same_rows, rows_of
@@ -59,6 +60,14 @@ def test_propagation_is_the_same_when_hubs_are_spread_over_lanes(spark):
     assert_same_rows(propagate(frame, 0.5, 6, links_per_lane=3).collect(), values.items())
 
 
+def test_pagerank_without_dead_ends_and_with_the_lowest_possible_id(spark):
+    lowest = -(2**63)
+    nodes = local_frame(spark, [(lowest, 1), (5, 3)], "node bigint, out_weight bigint")
+    ddl = "source bigint, target bigint, weight bigint"
+    edges = local_frame(spark, [(lowest, 5, 1), (5, lowest, 3)], ddl)
+    assert_same_rows(pagerank(nodes, edges, 3, 0.85).collect(), [(lowest, 1, 0.5), (5, 3, 0.5)])
+
+
 @pytest.mark.parametrize("min_baskets", [1, 2, 4])
 def test_every_occurrence_of_a_frequent_pair_is_found_once(spark, min_baskets):
     baskets = random_baskets()

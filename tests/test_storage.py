@@ -63,8 +63,8 @@ def test_discarding_removes_only_what_was_never_published(spark, tmp_path):
 
 def test_a_copied_store_reads_its_own_files(spark, tmp_path):
     TableStore(spark, tmp_path / "first").replace(NUMBERS, spark.range(2))
-    shutil.copytree(tmp_path / "first", tmp_path / "the copy")
-    copied = TableStore(spark, tmp_path / "the copy").read(NUMBERS)
+    shutil.copytree(tmp_path / "first", tmp_path / "the copy [2]")
+    copied = TableStore(spark, tmp_path / "the copy [2]").read(NUMBERS)
     assert copied.count() == 2
     assert not any("/first/" in file for file in copied.inputFiles())
 
