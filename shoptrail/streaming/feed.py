@@ -16,6 +16,9 @@ from shoptrail.storage.scratch import Scratch
 
 DELIVERIES = 3
 
+# Only a share of the tasks writes each delivery. Small row groups let all of them read it.
+_ROW_GROUP_BYTES = 8 * 2**20
+
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The feed as a stream. A batch takes all that has landed, so deliveries are never split."""
@@ -51,7 +54,8 @@ def replay(deliveries: DataFrame, job: Callable[[DataFrame], DataStreamWriter])
     spark = deliveries.sparkSession
     with Scratch(spark) as scratch:
         waiting, feed = Location(spark, scratch.new_path()), Location(spark, scratch.new_path())
-        deliveries.write.partitionBy("delivery").parquet(str(waiting))
+        writer = deliveries.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(str(waiting))
         feed.make_folder()
         for name in sorted(waiting.folder_names(), key=lambda name: int(name.split("=")[1])):
             (waiting / name).move_to(feed / name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.concurrent import side_by_side
-from shoptrail.operators.frames import any_of
+from shoptrail.operators.frames import any_of, null_safe_join
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.plans.incremental import Loader
 from shoptrail.quality.rules import DEFAULT_RULES, ROW_FLAGS, QualityRules
@@ -41,11 +41,17 @@ def load_star(
 
 
 def drop_repeats(feed: DataFrame, store: StreamStore) -> DataStreamWriter:
-    """Append the first copy of each event to `FIRST_COPIES`, however late its repeats come."""
+    """Append the first copy of each event to `FIRST_COPIES`, however late its repeats come.
+
+    Deliveries must land in `row_seq` order. A batch is compared only with the stored events that
+    have one of its times.
+    """
     time = F.col("event_time")
 
-    def stage(batch: DataFrame, _: Scratch) -> Change:
-        seen = store.read(FIRST_COPIES, store.periods_between(batch, time, time)).select(*EVENT_KEY)
+    def stage(batch: DataFrame, scratch: Scratch) -> Change:
+        times = scratch.keep(batch.select(time).distinct())
+        stored = store.read(FIRST_COPIES, store.periods_between(times, time, time))
+        seen = null_safe_join(stored.select(*EVENT_KEY), times, ["event_time"], "left_semi")
         # A stored key has no `row_seq` here, which puts it ahead of its copies in the batch.
         rivals = seen.unionByName(batch, allowMissingColumns=True)
         new = first_per_group(rivals, EVENT_KEY, ["row_seq"]).dropna(subset="row_seq")

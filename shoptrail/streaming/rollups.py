@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.analytics import revenue
 from shoptrail.functions.clock import hour_start
 from shoptrail.functions.events import is_type
+from shoptrail.operators.concurrent import side_by_side
 from shoptrail.operators.ranking import best_first, top_k_per_group
 from shoptrail.plans.working_tables import DAILY_ROLLUP
 from shoptrail.schemas import UNKNOWN, Table
@@ -44,7 +46,8 @@ def daily_rollup(feed: DataFrame, store: StreamStore) -> DataStreamWriter:
     """
 
     def stage(changed: DataFrame, scratch: Scratch) -> Change:
-        return store.stage_upsert(DAILY_ROLLUP, scratch.keep(changed), ["event_date", "event_type"])
+        totals = scratch.keep(changed)
+        return store.stage_upsert(DAILY_ROLLUP, totals, totals.select("event_date", "event_type"))
 
     return store.writer(revenue.daily_rollup(clean_amounts(feed)), stage)
 
@@ -85,25 +88,28 @@ def trending_products(
     """
     if length % slide:
         raise ValueError("a window's length must be a multiple of its slide")
-    pane, reach = F.col("pane_start"), length - slide
-    window = _window_start(pane, length, slide).alias("window_start")
+    start = F.col("window_start")
+    window = _window_start(F.col("pane_start"), length, slide).alias("window_start")
 
     def stage(batch: DataFrame, scratch: Scratch) -> Change:
         pane_of_view = _window_start(F.col("event_time"), slide, slide).alias("pane_start")
         counts = batch.groupBy(pane_of_view, "product_id").agg(F.count("*").alias("views"))
         new = scratch.keep(counts)
-        nearby = store.read(_PANE_VIEWS, store.periods_between(new, pane - reach, pane + reach))
+        touched = scratch.keep(new.select(window).distinct())
         views = (
-            nearby.union(new)
+            store.read(_PANE_VIEWS, store.periods_between(touched, start, start + length - slide))
+            .union(new)
             .select(window, "product_id", "views")
+            .join(touched, "window_start", "left_semi")
             .groupBy("window_start", "product_id")
             .agg(F.sum("views").alias("views"))
         )
         ranked = top_k_per_group(views, k, ["window_start"], best_first("views", "product_id"))
-        changed = scratch.keep(ranked.join(new.select(window).distinct(), "window_start"))
-        return store.stage_periods(_PANE_VIEWS, new, "pane_start") + store.stage_upsert(
-            TRENDING_PRODUCTS, changed, ["window_start"]
-        )
+        writes = [
+            partial(store.stage_periods, _PANE_VIEWS, new, "pane_start"),
+            partial(store.stage_upsert, TRENDING_PRODUCTS, ranked, touched),
+        ]
+        return sum(side_by_side(store.spark, writes), Change())
 
     views = feed.where(is_type("view")).select("event_time", "product_id").dropna()
     return store.writer(views, stage)

@@ -72,9 +72,9 @@ class StreamStore(TableStore):
         staged = self.stage(table, gathered, by={"period": F.col("period")})
         return staged + Change(drop=self.parts(table, replacing))
 
-    def stage_upsert(self, table: Table, changed: DataFrame, keys: Sequence[str]) -> Change:
-        """Stage a summary table anew, with `changed` in place of the rows that have its keys."""
-        unchanged = null_safe_join(self.read(table), changed.select(*keys), keys, "left_anti")
+    def stage_upsert(self, table: Table, changed: DataFrame, keys: DataFrame) -> Change:
+        """Stage a summary table anew, with `changed` in place of the rows that match `keys`."""
+        unchanged = null_safe_join(self.read(table), keys, keys.columns, "left_anti")
         return self.stage_replacement(table, unchanged.unionByName(changed).hint("rebalance"))
 
     def stage_increments(self, table: Table, increments: DataFrame, keys: Sequence[str]) -> Change:
