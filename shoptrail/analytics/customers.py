@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import GRAINS, period_start, periods_between
 from shoptrail.functions.events import is_type
 from shoptrail.functions.money import percent
-from shoptrail.operators.ordered import OrderedGroups, running_sum
+from shoptrail.operators.ordered import OrderedGroups, group_sum, running_sum
 from shoptrail.storage.scratch import materialize
 
 
@@ -48,9 +48,7 @@ def rolling_active_users(facts: DataFrame, spans: Sequence[int] = (1, 7, 30)) ->
     only that small table is spread over the following days.
     """
     longest, day, age = max(spans), F.col("day"), F.col("age")
-    pauses = F.transform(
-        "days", lambda active, index: F.datediff(F.get("days", index + 1), active)
-    )
+    pauses = F.transform("days", lambda active, index: F.datediff(F.get("days", index + 1), active))
     by_pause = (
         _active_days(facts)
         .select(F.posexplode(F.arrays_zip("days", pauses.alias("pause"))).alias("index", "stay"))
@@ -84,31 +82,29 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
         .withColumn("recency_days", F.datediff(latest_day, "recency_days"))
     )
     merits = {
-        "r_score": -F.col("recency_days").cast("decimal(22,2)"),
-        "f_score": F.col("frequency").cast("decimal(22,2)"),
-        "m_score": F.col("monetary").cast("decimal(22,2)"),
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
+        "m_score": F.col("monetary"),
     }
-    scores = _quintiles(buyers, merits)
-    scored = buyers
-    for name, merit in merits.items():
-        lookup = scores.where(F.col("measure") == name).select("merit", F.col("score").alias(name))
-        scored = scored.withColumn("merit", merit).join(lookup, "merit")
-    return scored.select(*buyers.columns, *merits)
+    scores = dict.fromkeys(merits, F.lit(1))
+    for name, score, lowest in sorted(_score_thresholds(buyers, merits).collect()):
+        scores[name] = F.when(merits[name] >= lowest, score).otherwise(scores[name])
+    return buyers.withColumns(scores)
 
 
-def _quintiles(rows: DataFrame, merits: dict[str, Column]) -> DataFrame:
-    """The score from 1 to 5 of each distinct value of each measure, higher values being better."""
+def _score_thresholds(rows: DataFrame, merits: dict[str, Column]) -> DataFrame:
+    """The lowest value that earns each score, higher being better: up to five per measure."""
     values = materialize(
         rows.select(*(merit.alias(name) for name, merit in merits.items()))
         .unpivot([], list(merits), "measure", "merit")
         .groupBy("measure", "merit")
         .count()
     )
-    ranked = OrderedGroups.split(values, ["measure"], ["merit"])
-    worse = F.col("up_to") - F.col("count")
-    score = 1 + F.call_function("div", 5 * worse, rows.agg(F.count("*")).scalar())
-    scores = ranked.with_columns(up_to=running_sum("count")).rows
-    return materialize(scores.select("measure", "merit", score.cast("int").alias("score")))
+    ranked = OrderedGroups.split(values, ["measure"], ["merit"]).with_columns(
+        up_to=running_sum("count"), everyone=group_sum("count")
+    )
+    score = F.expr("1 + 5 * (up_to - count) DIV everyone")
+    return ranked.rows.groupBy("measure", score).agg(F.min("merit"))
 
 
 def _active_days(facts: DataFrame) -> DataFrame:

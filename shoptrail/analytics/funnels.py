@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.analytics.activity import session_summary
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.events import STAGE_COLUMNS, is_type
-from shoptrail.functions.money import percent
+from shoptrail.functions.money import percent, ratio
 from shoptrail.operators.ordered import OrderedGroups, running_max, running_min, running_sum
 from shoptrail.operators.ranking import top_k
 from shoptrail.schemas import SESSION_KEY
@@ -22,6 +23,26 @@ def conversion_rate(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_session_funnel(facts: DataFrame) -> DataFrame:
+    """Per day, the sessions that began then, how far they got and what a buying one spent.
+
+    A bounce is a session of a single event.
+    """
+    sessions, buying, revenue = F.count("*"), F.count_if(F.col("purchases") > 0), F.sum("revenue")
+    return (
+        session_summary(facts)
+        .groupBy(F.to_date("started_at").alias("event_date"))
+        .agg(
+            sessions.alias("sessions"),
+            F.count_if(F.col("events") == 1).alias("bounces"),
+            F.count_if(F.col("carts") > 0).alias("carting_sessions"),
+            buying.alias("buying_sessions"),
+            percent(buying, sessions).alias("conversion_pct"),
+            ratio(revenue, buying).alias("basket_value"),
+        )
+    )
+
+
 def category_funnel(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     """Distinct users who viewed, carted and bought, in the categories with the most viewers.
 

@@ -165,6 +165,11 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.session_summary(DataFolder(spark, data_dir).facts)
 
 
+def daily_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's sessions, bounces, conversion and mean basket value."""
+    return funnels.daily_session_funnel(DataFolder(spark, data_dir).facts)
+
+
 def category_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct viewers, carters and buyers in the ten most viewed categories."""
     data = DataFolder(spark, data_dir)

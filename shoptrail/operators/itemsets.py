@@ -23,8 +23,8 @@ def pair_occurrences(
 
     Pairing up whole baskets would be quadratic in the largest. Instead each item sets aside its
     `min_baskets - 1` largest baskets. Two items that share `min_baskets` still meet in the smallest
-    of those, so candidates come from the remainder alone (the prefix filter of Chaudhuri et al.,
-    2006). The baskets set aside are then only looked up, once per candidate.
+    basket that they share, so candidates come from the remainder alone (the prefix filter of
+    Chaudhuri et al., 2006). The baskets set aside are then only looked up, once per candidate.
     """
     largest = top_k_per_group(contents, min_baskets - 1, ["item"], [F.desc("size"), "basket"])
     items = materialize(

@@ -40,7 +40,7 @@ from shoptrail.sources.csv_files import CsvFiles
 from shoptrail.star import strict
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import Change
-from shoptrail.storage.warehouse import LAST_EVENT_ID, Warehouse
+from shoptrail.storage.warehouse import LAST_EVENT_ID, REBUILT_BY_RUN, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +115,8 @@ class Loader:
         return _with_skipped(source_files, loads)
 
     def _passes(self, source_files: Sequence[str]) -> Iterator[Sequence[str]]:
+        if REBUILT_BY_RUN in self.warehouse.marks:
+            raise ValueError("this star was rebuilt as a whole, so adding files could double facts")
         self.warehouse.create_tables()
         pending = pending_files(self.warehouse.load_log, source_files, self.force)
         return batched(pending, self.files_per_pass)

@@ -1,6 +1,7 @@
 """Jobs that replace the whole star from one batch of raw events.
 
-Each is logged as one run, and its four tables are published together or not at all.
+Each is logged as one run, and its four tables are published together or not at all. The log
+then no longer says which files the star holds, so it takes no incremental loads afterwards.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from shoptrail.schemas import (
 from shoptrail.star import draft, lenient, strict
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import Change
-from shoptrail.storage.warehouse import Warehouse
+from shoptrail.storage.warehouse import REBUILT_BY_RUN, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -144,5 +145,5 @@ def _stage_replacements(
         return staged + Change(drop=warehouse.parts(table))
 
     writes = [partial(stage, table, rows) for table, rows in tables.items()]
-    change = sum(side_by_side(warehouse.spark, writes), Change())
+    change = sum(side_by_side(warehouse.spark, writes), Change(marks={REBUILT_BY_RUN: run.run_id}))
     return change, {table: warehouse.read_parts(table, change.add) for table in STAR_TABLES}

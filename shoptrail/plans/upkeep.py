@@ -35,7 +35,10 @@ def recover_unfinished_runs(warehouse: Warehouse) -> list[Run]:
 
 
 def insert_absent(warehouse: Warehouse, dimension: Table, incoming: DataFrame) -> None:
-    """Add the incoming rows whose key is not stored yet. Stored rows never change."""
+    """Add the incoming rows whose key is not stored yet. Stored rows never change.
+
+    Unlike a load this checks no foreign key, so insert new categories before their products.
+    """
     new_rows = absent_rows(dimension, incoming, warehouse.read(dimension))
     warehouse.publish(warehouse.stage(dimension, new_rows))
 

@@ -1,7 +1,8 @@
-"""Audits that explain surprising figures: lost revenue, late rows and crawlers."""
+"""Audits that explain surprising figures: lost revenue, repeats, drift, late rows, crawlers."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from shoptrail.functions.events import is_type
 from shoptrail.functions.money import amount, sum_where
 from shoptrail.operators.ordered import OrderedGroups, running_max
 from shoptrail.operators.ranking import first_per_group
+from shoptrail.operators.repeats import mark_repeats
 from shoptrail.quality.rules import DEFAULT_RULES, QualityRules
-from shoptrail.schemas import EVENT_KEY
+from shoptrail.schemas import EVENT_KEY, Table
 from shoptrail.storage.scratch import materialize
 
 
@@ -51,6 +53,40 @@ def revenue_reconciliation(events: DataFrame, rules: QualityRules = DEFAULT_RULE
     )
 
 
+def file_overlaps(events: DataFrame) -> DataFrame:
+    """How many rows of each file repeat an event that another file brought first.
+
+    A load judges each file alone, so it does not catch these.
+    """
+    repeats = mark_repeats(events, EVENT_KEY, "row_seq", recall=["source_file"])
+    return (
+        repeats.where("source_file <> first_source_file")
+        .groupBy("source_file", "first_source_file")
+        .agg(F.count("*").alias("repeats"), F.count_if(is_type("purchase")).alias("purchases"))
+    )
+
+
+def dimension_drift(
+    dimension: Table, incoming: DataFrame, stored: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Each of `columns` in which an incoming row differs from the stored row with its key.
+
+    Loads never update a dimension, so these are the values that reports will go on missing.
+    """
+
+    def values(rows: DataFrame, side: str) -> DataFrame:
+        texts = F.array(*(F.col(name).cast("string") for name in columns))
+        return rows.select(F.col(dimension.key).alias("key"), texts.alias(side))
+
+    compared = F.arrays_zip(F.lit(list(columns)).alias("column_name"), "stored", "incoming")
+    return (
+        values(stored, "stored")
+        .join(values(incoming, "incoming"), "key")
+        .select(F.lit(dimension.name).alias("table_name"), "key", F.inline(compared))
+        .where("stored IS DISTINCT FROM incoming")
+    )
+
+
 def late_arrivals(events: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """Per file, how far rows lag behind the latest event time that the file had already shown.
 

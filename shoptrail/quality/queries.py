@@ -8,6 +8,7 @@ from shoptrail.quality import audits, constraints
 from shoptrail.quality.gate import QualityGate
 from shoptrail.quality.rules import FLAGS
 from shoptrail.schemas import (
+    DIM_CATEGORY,
     DIM_DATE,
     DIM_PRODUCT,
     DIMENSIONS,
@@ -16,8 +17,8 @@ from shoptrail.schemas import (
     WAREHOUSE_TABLES,
 )
 from shoptrail.sources.tables import DataFolder
-from shoptrail.star import draft, lenient
-from shoptrail.storage.scratch import scratch_path
+from shoptrail.star import draft, lenient, strict
+from shoptrail.storage.scratch import Scratch, scratch_path
 from shoptrail.storage.table_store import TableStore
 
 
@@ -89,6 +90,24 @@ def strict_lenient_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return audits.revenue_reconciliation(DataFolder(spark, data_dir).raw_events)
 
 
+def file_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of files that share events, which loading both would count twice."""
+    return audits.file_overlaps(DataFolder(spark, data_dir).raw_events)
+
+
+def dimension_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored categories, brands and codes that the validated feed now states differently."""
+    data = DataFolder(spark, data_dir)
+    passed = QualityGate(data.raw_events, scratch=Scratch(spark)).passed()
+    products = audits.dimension_drift(
+        DIM_PRODUCT, strict.dim_product(passed), data.products, ["category_id", "brand"]
+    )
+    categories = audits.dimension_drift(
+        DIM_CATEGORY, strict.dim_category(passed), data.categories, ["category_code"]
+    )
+    return products.union(categories)
+
+
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of time order each file's events arrive."""
     return audits.late_arrivals(DataFolder(spark, data_dir).raw_events)

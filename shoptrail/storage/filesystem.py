@@ -83,6 +83,13 @@ class OwnFolder(Location):
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
+    def delete_within(self, path: str) -> None:
+        """Delete `path`, which must be this folder or lie inside it."""
+        target = Location(self._spark, path)
+        if not f"{target}/".startswith(f"{self}/"):
+            raise ValueError(f"{target} is not within {self}")
+        self._fs.delete(target._path, True)
+
     def delete_on_exit(self) -> None:
         self.make_folder()
         self._fs.deleteOnExit(self._path)

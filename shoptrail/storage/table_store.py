@@ -2,8 +2,8 @@
 
 Spark commits one folder at a time, while a load changes five tables. So jobs write, check, then
 publish: rows go to new folders that no reader knows, and one small manifest file then names the
-folders that make up each table. Published folders are never changed or removed, so a running
-query keeps the state that it started with. A store takes one writer at a time.
+folders that make up each table. Published folders never change and outlast their replacement, so a
+running query keeps the state that it started with. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -70,6 +70,7 @@ class TableStore:
         self.marks: dict[str, int | None] = {}
         self._parts: list[Part] = []
         self._unpublished: list[OwnFolder] = []
+        self._written: dict[Part, OwnFolder] = {}
         self._manifests = self.root / "_manifests"
         names = self._manifests.file_names() if self._manifests.exists() else []
         stems = (name.removesuffix(".json") for name in names)
@@ -138,6 +139,7 @@ class TableStore:
                 for part in parts
                 for name in Location(self.spark, part.path).folder_names()
             ]
+        self._written.update(dict.fromkeys(parts, folder))
         return Change(add=tuple(parts), schemas={table.name: table.columns})
 
     def stage_replacement(
@@ -179,6 +181,11 @@ class TableStore:
         while self._unpublished:
             self._unpublished.pop().delete()
 
+    def discard_replaced(self, parts: Iterable[Part]) -> None:
+        """Remove those of `parts` that this object wrote and that no table has any more."""
+        for part in self._written.keys() & set(parts).difference(self._parts):
+            self._written.pop(part).delete_within(part.path)
+
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
 

@@ -13,7 +13,9 @@ from shoptrail.schemas import FACT_EVENTS, Table
 from shoptrail.storage.filesystem import Location
 from shoptrail.storage.table_store import Change, Part, TableStore
 
+# Marks: the highest stored event id, and the run that last replaced the whole star.
 LAST_EVENT_ID = "last_event_id"
+REBUILT_BY_RUN = "rebuilt_by_run"
 
 # Most reports filter facts on these columns, so each file is sorted on them.
 _FACT_ORDER = ("event_type", "date_key")

@@ -7,7 +7,10 @@ event time, so that a batch reads and rewrites only the periods that its rows ca
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from datetime import timedelta
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.operators.frames import null_safe_join
 from shoptrail.schemas import Table
 from shoptrail.storage.scratch import Scratch
-from shoptrail.storage.table_store import Change, Label, TableStore
+from shoptrail.storage.table_store import Change, Label, Part, TableStore
 
 _UNDATED = -(2**31)
 
@@ -24,12 +27,21 @@ _UNDATED = -(2**31)
 class StreamStore(TableStore):
     """A table store that takes each batch of a stream exactly once.
 
-    `period_days` is fixed by the first batch. A busier feed wants shorter periods.
+    `period_days` is fixed by the first batch. A busier feed wants shorter periods. When a running
+    job replaces a folder of its own, readers have `retention` to finish before it is removed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, period_days: int = 7):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        period_days: int = 7,
+        retention: timedelta = timedelta(hours=1),
+    ):
         super().__init__(spark, root)
         self.period_days = self.marks.get("period_days", period_days)
+        self._retention = retention
+        self._expiring: deque[tuple[float, Collection[Part]]] = deque()
 
     def writer(
         self, stream: DataFrame, stage_batch: Callable[[DataFrame, Scratch], Change]
@@ -48,9 +60,11 @@ class StreamStore(TableStore):
             progress = Change(marks={"batch_id": batch_id, "period_days": self.period_days})
             try:
                 with Scratch(self.spark) as scratch:
-                    self.publish(stage_batch(batch, scratch) + progress)
+                    change = stage_batch(batch, scratch)
+                self.publish(change + progress)
             finally:
                 self.discard_unpublished()
+            self._expire(change.drop)
 
         return checkpointed(stream, self).outputMode("update").foreachBatch(take)
 
@@ -83,6 +97,11 @@ class StreamStore(TableStore):
         totals = self.read(table).union(table.conform(increments)).groupBy(*keys).agg(*sums)
         return self.stage_replacement(table, totals)
 
+    def _expire(self, replaced: Collection[Part]) -> None:
+        self._expiring.append((monotonic() + self._retention.total_seconds(), replaced))
+        while self._expiring and self._expiring[0][0] <= monotonic():
+            self.discard_replaced(self._expiring.popleft()[1])
+
 
 def checkpointed(stream: DataFrame, store: TableStore) -> DataStreamWriter:
     """A writer whose checkpoint lies with the tables that it fills."""

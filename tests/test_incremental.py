@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from shoptrail.plans import drills, run_log, upkeep
+from shoptrail.plans import drills, rebuild, run_log, upkeep
 from shoptrail.plans.incremental import Loader, LoadListener
 from shoptrail.quality.constraints import ConstraintError, violating_rows
 from shoptrail.quality.rules import QualityRules
@@ -136,6 +136,13 @@ def test_rows_that_the_rules_allow_but_the_schema_forbids_fail_the_load(spark, l
     assert log_of(loaded)[-1] == (2, "b.csv", "failed", 0, 0, 0)
 
 
+def test_a_rebuilt_star_takes_no_incremental_load(spark, warehouse):
+    events = raw_events(spark, FIRST)
+    rebuild.refresh_lenient(warehouse, events)
+    with pytest.raises(ValueError, match="rebuilt"):
+        Loader(warehouse.reopen()).load_events(events)
+
+
 def test_the_log_and_the_stored_rows_agree(loaded):
     assert rows_of(run_log.run_contents(loaded)) == [("a.csv", 4, 2, 1, 2, 1, Decimal("10.00"))]
 

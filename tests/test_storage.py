@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.schemas import WAREHOUSE_TABLES, Table
+from shoptrail.storage.filesystem import OwnFolder
 from shoptrail.storage.scratch import Scratch, shared_folder
 from shoptrail.storage.table_store import ConcurrentWriteError, TableStore
 from tests.support import rows_of, values_of
@@ -61,6 +62,13 @@ def test_discarding_removes_only_what_was_never_published(spark, tmp_path):
     assert store.read(NUMBERS).count() == 2
 
 
+def test_nothing_outside_a_jobs_own_folder_can_be_deleted(spark, tmp_path):
+    folder = OwnFolder(spark, tmp_path)
+    for outside in (tmp_path, f"{folder}/..", f"{folder}-neighbour"):
+        with pytest.raises(ValueError, match="not within"):
+            folder.delete_within(outside)
+
+
 def test_a_copied_store_reads_its_own_files(spark, tmp_path):
     TableStore(spark, tmp_path / "first").replace(NUMBERS, spark.range(2))
     shutil.copytree(tmp_path / "first", tmp_path / "the copy [2]")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 from itertools import count
 
@@ -111,6 +112,20 @@ def test_a_late_row_joins_two_visits_and_leaves_other_days_alone(spark, tmp_path
     assert len(before & set(feed.store.parts(visits.VISITS))) == 1
 
 
+@pytest.mark.parametrize("retention, folders", [(timedelta(), 2), (timedelta(hours=1), 3)])
+def test_a_job_removes_only_its_own_replaced_folders_and_only_in_time(
+    spark, tmp_path, retention, folders
+):
+    feed = Feed(spark, tmp_path, visits.track_visits)
+    feed.deliver(event())
+    store = StreamStore(spark, tmp_path / "store", retention=retention)
+    for _ in range(2):
+        feed.land(event())
+        feed.run(store)
+    assert len(list(tmp_path.glob("store/visits/*/period=*"))) == folders
+    assert values_of(feed.store.read(visits.VISITS), "events") == [3]
+
+
 def test_a_visit_that_began_days_ago_is_still_extended(spark, tmp_path):
     feed = Feed(spark, tmp_path, visits.track_visits)
     feed.deliver(*(event(event_time=at(minutes=30 * step)) for step in range(200)))
