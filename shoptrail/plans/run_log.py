@@ -32,16 +32,15 @@ class Run(NamedTuple):
     error_message: str | None = None
 
     def succeeded(self, extracted: int, dropped: int, loaded: int) -> Run:
-        return self._replace(
-            run_ended_at=_now(),
-            rows_extracted=extracted,
-            rows_dropped=dropped,
-            rows_loaded=loaded,
-            status=SUCCESS,
-        )
+        return self._ended(extracted, dropped, loaded)._replace(status=SUCCESS)
 
     def failed(self, message: str) -> Run:
-        return self.succeeded(0, 0, 0)._replace(status=FAILED, error_message=message)
+        return self._ended(0, 0, 0)._replace(status=FAILED, error_message=message)
+
+    def _ended(self, extracted: int, dropped: int, loaded: int) -> Run:
+        return self._replace(
+            run_ended_at=_now(), rows_extracted=extracted, rows_dropped=dropped, rows_loaded=loaded
+        )
 
 
 @contextmanager

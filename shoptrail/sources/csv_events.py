@@ -66,7 +66,8 @@ def parse_events(files: CsvFiles) -> DataFrame:
     """Every record with its nine event columns, bound by header name and typed.
 
     Short lines are padded with nulls. `is_skipped` marks a line with more fields than the header,
-    and `has_bad_value` a field that is neither a null marker nor readable as its type.
+    and `has_bad_value` one that is not UTF-8 or has a field that is neither a null marker nor
+    readable as its type.
     """
     places = {
         f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in EVENT_COLUMNS
@@ -75,6 +76,7 @@ def parse_events(files: CsvFiles) -> DataFrame:
         "source_file",
         F.col("line_seq").alias("row_seq"),
         (F.size("fields") > F.col("width")).alias("is_skipped"),
+        F.is_valid_utf8("line_text").alias("is_utf8"),
         *(F.get("fields", F.col(f"{name}_at")).alias(name) for name in EVENT_COLUMNS),
     )
     texts = fields.withColumns({name: unquote(F.col(name)) for name in EVENT_COLUMNS}).withColumns(
@@ -88,7 +90,8 @@ def parse_events(files: CsvFiles) -> DataFrame:
         for name, kind in EVENT_COLUMNS.items()
         if kind != "string"
     )
-    return typed.select(*RAW_EVENTS.columns, "is_skipped", unreadable.alias("has_bad_value"))
+    has_bad_value = unreadable | ~F.col("is_utf8")
+    return typed.select(*RAW_EVENTS.columns, "is_skipped", has_bad_value.alias("has_bad_value"))
 
 
 def check_files(files: CsvFiles, parsed: DataFrame, lines: Column | None = None) -> DataFrame:

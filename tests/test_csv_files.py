@@ -77,10 +77,12 @@ def test_bad_files_are_rejected_without_stopping_the_good_one(spark, tmp_path):
     }
     for name, text in contents.items():
         (tmp_path / name).write_text(text)
+    (tmp_path / "latin.csv").write_text(f"{HEADER}\n{line()}é", encoding="latin-1")
     extraction = extract(spark, tmp_path)
     assert values_of(extraction.events, "source_file") == ["good.csv"]
     assert extraction.rejected == {
         "price.csv": "bad_value",
+        "latin.csv": "bad_value",
         "brandless.csv": "missing_columns: brand",
         "header.csv": "no_data",
         "void.csv": f"missing_columns: {','.join(sorted(EVENT_COLUMNS))}",

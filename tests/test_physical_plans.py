@@ -7,6 +7,7 @@ import re
 import pytest
 
 from shoptrail.catalog import all_queries
+from shoptrail.sources.csv_events import parse_events
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import TableStore
 from tests.support import session_settings
@@ -75,6 +76,13 @@ def test_the_gate_shuffles_once_and_drops_copies_before_it(plan_of):
     assert "row_number(), 1, Partial" in plan
 
 
+def test_the_code_generated_for_parsing_is_small_enough_for_the_jvm_to_compile(rough, capsys):
+    with session_settings(rough.spark, {"spark.sql.adaptive.enabled": "false"}):
+        parse_events(rough.inbox()).explain("codegen")
+    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_bytes)) < 8_000
+
+
 @pytest.mark.parametrize(
     "name",
     [
