@@ -18,20 +18,23 @@ def earliest_events(raw_events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
+    """Events per type, odd and null types included."""
     return _count_by(events, "event_type", "total_events")
 
 
 def top_users(events: DataFrame, k: int = 10) -> DataFrame:
+    """The users with the most events of any type. Crawlers are not left out."""
     return top_k(_count_by(events, "user_id", "total_events"), k, "total_events", "user_id")
 
 
 def top_brands(events: DataFrame, k: int = 10) -> DataFrame:
-    """Events without a brand are left out."""
+    """The brands with the most events. Events without a brand are left out."""
     brands = _count_by(events.dropna(subset="brand"), "brand", "total_events")
     return top_k(brands, k, "total_events", "brand")
 
 
 def top_viewed_products(events: DataFrame, k: int = 10) -> DataFrame:
+    """The products with the most views. Views without a product compete as one."""
     products = _count_by(events.where(is_type("view")), "product_id", "views")
     return top_k(products, k, "views", "product_id")
 

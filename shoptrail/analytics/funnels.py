@@ -14,6 +14,8 @@ from shoptrail.operators.ranking import top_k
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.storage.scratch import materialize
 
+_JOURNEY = [*SESSION_KEY, "product_id"]
+
 
 def conversion_rate(events: DataFrame) -> DataFrame:
     """Purchase events as a percentage of view events. A type without events gives null, not 0."""
@@ -66,32 +68,10 @@ def ordered_funnel(facts: DataFrame, products: DataFrame) -> DataFrame:
     A journey is one product within one session, and equal times count as in order. It is settled
     by aggregates alone, so no journey's events are ever sorted or gathered.
     """
-    journey = [*SESSION_KEY, "product_id"]
-    time_of = {stage: F.when(is_type(stage), F.col("event_time")) for stage in STAGE_COLUMNS}
-    first_view, last_purchase = F.min(time_of["view"]), F.max(time_of["purchase"])
-    was_carted = F.max(time_of["cart"]) >= first_view
-    viewed = materialize(
-        facts.groupBy(*journey)
-        .agg(
-            first_view.isNotNull().alias("was_viewed"),
-            was_carted.alias("was_carted"),
-            # Only a journey that may be complete needs more than its product to be written.
-            F.when(
-                was_carted & (last_purchase >= first_view),
-                F.struct(
-                    *SESSION_KEY,
-                    F.min("event_id").alias("journey_id"),
-                    first_view.alias("first_view"),
-                    last_purchase.alias("last_purchase"),
-                ),
-            ).alias("promising"),
-        )
-        .where("was_viewed")
-        .select("product_id", "was_carted", "promising")
-    )
+    viewed = materialize(_viewed_journeys(facts))
     completed = (
         facts.where(is_type("cart"))
-        .join(viewed.select("product_id", "promising.*"), journey)
+        .join(viewed.select("product_id", "promising.*"), _JOURNEY)
         .where("event_time BETWEEN first_view AND last_purchase")
         .groupBy("product_id")
         .agg(F.count_distinct("journey_id").alias("purchased"))
@@ -133,3 +113,26 @@ def time_to_purchase(facts: DataFrame) -> DataFrame:
         seconds_between(F.col("first_view"), time).alias("seconds_since_first_view"),
         seconds_between(F.col("last_view.event_time"), time).alias("seconds_since_last_view"),
     )
+
+
+def _viewed_journeys(facts: DataFrame) -> DataFrame:
+    """Each viewed journey's product, and whether it `was_carted` after its first view.
+
+    It is `promising` if it was also bought after that view. Only then do the times of its carts
+    matter, so only then are its key and bounds given.
+    """
+    time_of = {stage: F.when(is_type(stage), F.col("event_time")) for stage in STAGE_COLUMNS}
+    journeys = facts.groupBy(*_JOURNEY).agg(
+        F.min("event_id").alias("journey_id"),
+        F.min(time_of["view"]).alias("first_view"),
+        F.max(time_of["cart"]).alias("last_cart"),
+        F.max(time_of["purchase"]).alias("last_purchase"),
+    )
+    was_carted = F.col("last_cart") >= F.col("first_view")
+    is_promising = was_carted & (F.col("last_purchase") >= F.col("first_view"))
+    details = F.struct(*SESSION_KEY, "journey_id", "first_view", "last_purchase")
+    return journeys.dropna(subset="first_view").select(
+        "product_id",
+        was_carted.alias("was_carted"),
+        F.when(is_promising, details).alias("promising"),
+    )

@@ -31,6 +31,7 @@ def daily_sales(raw_events: DataFrame) -> DataFrame:
 
 
 def revenue_per_day(events: DataFrame) -> DataFrame:
+    """Purchase revenue of each day that has purchases."""
     return _revenue_by(events, _event_date(), "daily_revenue")
 
 
@@ -51,17 +52,18 @@ def average_price(raw_events: DataFrame) -> DataFrame:
 
 
 def top_products(events: DataFrame, k: int = 10) -> DataFrame:
+    """The products with the highest revenue. Purchases without a product compete as one."""
     return top_k(_revenue_by(events, F.col("product_id"), "revenue"), k, "revenue", "product_id")
 
 
 def top_brands(events: DataFrame, k: int = 10) -> DataFrame:
-    """Unbranded purchases are left out before the ranking."""
+    """The brands with the highest revenue. Unbranded purchases are left out before the ranking."""
     brands = _revenue_by(events.dropna(subset="brand"), F.col("brand"), "revenue")
     return top_k(brands, k, "revenue", "brand")
 
 
 def top_categories(events: DataFrame, k: int = 10) -> DataFrame:
-    """Uncoded purchases compete as one category."""
+    """The category codes with the highest revenue. Uncoded purchases compete as one."""
     codes = _revenue_by(events, F.col("category_code"), "total_revenue")
     return top_k(codes, k, "total_revenue", "category_code")
 

@@ -23,6 +23,7 @@ def moment(value: datetime) -> Column:
 
 
 def hour_start(time: Column) -> Column:
+    """`time` cut back to the full hour."""
     return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
@@ -33,6 +34,7 @@ def date_key(time: Column) -> Column:
 
 
 def day_name(time: Column) -> Column:
+    """The weekday's full English name."""
     return F.get(F.lit(list(DAY_NAMES)), F.weekday(time))
 
 
@@ -42,6 +44,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
+    """Microseconds since the start of 1970."""
     return ((time - moment(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
 
 

@@ -49,6 +49,7 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field without its outer quotes, and with doubled inner ones made single."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)
 

@@ -11,10 +11,10 @@ from shoptrail.models.outcome import Predictions, report
 from shoptrail.operators.ordered import following, previous
 from shoptrail.operators.ranking import best_first, top_k, top_k_per_group
 from shoptrail.schemas import SESSION_KEY
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import Scratch, materialize
 
 
-def browsing_links(facts: DataFrame) -> DataFrame:
+def browsing_links(facts: DataFrame, scratch: Scratch) -> DataFrame:
     """Both directions of each pair (`product_id`, `other_id`) met within two steps of a session.
 
     A direct step adds 1 to `weight` and a step over one event adds a half. Looking only that far
@@ -29,14 +29,14 @@ def browsing_links(facts: DataFrame) -> DataFrame:
         ends = F.least(start, "after").alias("low"), F.greatest(start, "after").alias("high")
         return F.struct(*ends, F.lit(weight).alias("weight"))
 
-    one_way = materialize(
+    one_way = scratch.keep(
         steps.rows.select(F.inline(F.array(link("product_id", 1.0), link("before", 0.5))))
         .where("low < high")
         .groupBy(F.col("low").alias("product_id"), F.col("high").alias("other_id"))
         .agg(F.sum("weight").alias("weight"))
     )
     links = one_way.union(one_way.select("other_id", "product_id", "weight"))
-    strengths = materialize(links.groupBy("product_id").agg(F.sum("weight").alias("strength")))
+    strengths = scratch.keep(links.groupBy("product_id").agg(F.sum("weight").alias("strength")))
     return links.join(strengths, "product_id").join(
         strengths.toDF("other_id", "other_strength"), "other_id"
     )
@@ -55,14 +55,19 @@ def similar_products(
     Only views are learned from; `products` serves to judge the result. Where a product has too few
     links, the most viewed products fill its list with similarity 0.
     """
-    views = facts.where(is_type("view"))
-    eligible = materialize(
+    with Scratch(facts.sparkSession) as scratch:
+        rows = materialize(_most_similar(facts.where(is_type("view")), k, min_sessions, scratch))
+    return report("similar products", rows, _category_agreement(rows, products))
+
+
+def _most_similar(views: DataFrame, k: int, min_sessions: int, scratch: Scratch) -> DataFrame:
+    eligible = scratch.keep(
         views.groupBy("product_id")
         .agg(F.count_distinct(*SESSION_KEY).alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
     )
     linked = (
-        browsing_links(views)
+        browsing_links(views, scratch)
         .join(eligible, "product_id", "left_semi")
         .join(eligible.withColumnRenamed("product_id", "other_id"), "other_id", "left_semi")
         .select("product_id", "other_id", link_similarity().alias("similarity"))
@@ -76,10 +81,7 @@ def similar_products(
         .agg(F.max("similarity").alias("similarity"))
     )
     best = top_k_per_group(candidates, k, ["product_id"], best_first("similarity", "other_id"))
-    rows = materialize(
-        best.selectExpr("product_id", "position", "other_id AS similar_product_id", "similarity")
-    )
-    return report("similar products", rows, _category_agreement(rows, products))
+    return best.selectExpr("product_id", "position", "other_id AS similar_product_id", "similarity")
 
 
 def _category_agreement(pairs: DataFrame, products: DataFrame) -> dict[str, float | None]:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.models.affinity import browsing_links, link_similarity
+from shoptrail.models.features import stable_sum
 from shoptrail.models.outcome import Predictions, report
 from shoptrail.operators.ranking import best_first, first_per_group, top_k
 from shoptrail.schemas import UNKNOWN
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import Scratch, materialize
 
 
 def predict_categories(facts: DataFrame, products: DataFrame, categories: DataFrame) -> Predictions:
@@ -19,32 +20,33 @@ def predict_categories(facts: DataFrame, products: DataFrame, categories: DataFr
     always left out, so the accuracy on labelled products is that on held-out ones.
     """
     known = F.nullif("main_category", F.lit(UNKNOWN)).alias("known_category")
-    catalogue = materialize(
-        products.join(categories, "category_id", "left").select(
-            "product_id", F.nullif(F.lower(F.trim("brand")), F.lit(UNKNOWN)).alias("brand"), known
-        )
+    catalogue = products.join(categories, "category_id", "left").select(
+        "product_id", F.nullif(F.lower(F.trim("brand")), F.lit(UNKNOWN)).alias("brand"), known
     )
+    with Scratch(facts.sparkSession) as scratch:
+        rows = materialize(_elect(scratch.keep(catalogue), facts, scratch))
+    is_right = (F.col("known_category") == F.col("predicted_category")).cast("int")
+    quality = rows.agg(F.count(is_right).alias("labelled"), F.avg(is_right).alias("accuracy"))
+    return report("missing categories", rows, quality.first().asDict())
+
+
+def _elect(catalogue: DataFrame, facts: DataFrame, scratch: Scratch) -> DataFrame:
     voters = catalogue.dropna(subset="known_category").toDF("other_id", "brand", "category")
-    neighbours = browsing_links(facts).join(voters, "other_id")
+    neighbours = browsing_links(facts, scratch).join(voters, "other_id")
     votes = (
-        _brand_votes(catalogue, voters)
+        _brand_votes(catalogue, voters, scratch)
         .union(neighbours.select("product_id", "category", link_similarity()))
         .groupBy("product_id", "category")
-        .agg(F.sum("vote").alias("votes"))
+        .agg(stable_sum("vote").alias("votes"))
     )
     winners = first_per_group(votes, ["product_id"], best_first("votes", "category"))
     predicted = F.coalesce("category", _commonest_among_others(voters))
-    rows = materialize(
-        catalogue.join(winners, "product_id", "left").select(
-            "product_id", "known_category", predicted.alias("predicted_category")
-        )
+    return catalogue.join(winners, "product_id", "left").select(
+        "product_id", "known_category", predicted.alias("predicted_category")
     )
-    is_right = (F.col("known_category") == F.col("predicted_category")).cast("int")
-    quality = rows.agg(F.count(is_right).alias("labelled"), F.avg(is_right).alias("accuracy"))
-    return report("missing categories", rows, quality.first().asDict())
 
 
-def _brand_votes(catalogue: DataFrame, voters: DataFrame) -> DataFrame:
+def _brand_votes(catalogue: DataFrame, voters: DataFrame, scratch: Scratch) -> DataFrame:
     """Each category's share of the other labelled products of the same brand, slightly shrunk."""
     tallies = voters.dropna(subset="brand").groupBy("brand", "category").count()
     totals = tallies.groupBy("brand").agg(F.sum("count").alias("total"))
@@ -52,7 +54,7 @@ def _brand_votes(catalogue: DataFrame, voters: DataFrame) -> DataFrame:
     others = F.col("count") - own.eqNullSafe(F.col("category")).cast("int")
     all_others = F.col("total") - own.isNotNull().cast("int")
     return (
-        catalogue.join(materialize(tallies.join(totals, "brand")), "brand")
+        catalogue.join(scratch.keep(tallies.join(totals, "brand")), "brand")
         .where(others > 0)
         .select("product_id", "category", (others / (all_others + 1)).alias("vote"))
     )

@@ -1,11 +1,18 @@
-"""Feature expressions that several models use."""
+"""Expressions that several models use."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_FIXED_POINT = 2**36
+
 
 def damped(value: Column | str) -> Column:
     """ln(1 + value), taking null and negative values as 0. It keeps crawlers from dominating."""
     return F.log1p(F.greatest(value, F.lit(0)))
+
+
+def stable_sum(name: str) -> Column:
+    """Aggregate: a sum of fractions in fixed point, so that ties fall the same way in every run."""
+    return F.sum((F.col(name) * _FIXED_POINT).cast("bigint")) / _FIXED_POINT

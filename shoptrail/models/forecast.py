@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import hour_start, moment, seconds_between
+from shoptrail.functions.money import sum_where
 from shoptrail.models.outcome import Predictions, report
 from shoptrail.storage.scratch import materialize
 
-_HOUR, _WEEK = timedelta(hours=1), timedelta(days=7)
 LEVEL_SPAN = timedelta(days=28)
 
+_HOUR, _WEEK = timedelta(hours=1), timedelta(days=7)
+_KEYS = ["main_category", "event_hour"]
+
 
 def hourly_traffic(
     facts: DataFrame, products: DataFrame, categories: DataFrame, start: datetime
@@ -25,43 +28,47 @@ def hourly_traffic(
     hours are too noisy. The quality is the mean absolute error, beside that of repeating the week
     before and that of the flat mean.
     """
-    hour, events, keys = F.col("event_hour"), F.col("events"), ["main_category", "event_hour"]
     hourly = materialize(
         facts.join(products, "product_id")
         .join(categories, "category_id")
         .groupBy("main_category", hour_start(F.col("event_time")).alias("event_hour"))
         .agg(F.count("*").alias("events"))
     )
-    history = hourly.where(hour < moment(start))
+    week = materialize(
+        _forecasts(hourly.where(F.col("event_hour") < moment(start)), start)
+        .join(hourly, _KEYS, "left")
+        .withColumn("actual_events", F.zeroifnull("events"))
+    )
+    errors = week.agg(
+        _mean_error("forecast_events").alias("error"),
+        _mean_error("week_before").alias("week_before_error"),
+        _mean_error("flat_mean").alias("flat_mean_error"),
+    )
+    rows = week.select(*_KEYS, "actual_events", "forecast_events")
+    return report("hourly traffic", rows, errors.first().asDict())
+
+
+def _forecasts(history: DataFrame, start: datetime) -> DataFrame:
+    """The model's forecast and the two simple ones, for each category and hour of the week."""
+    hour, span_hours = F.col("event_hour"), LEVEL_SPAN / _HOUR
     known_hours = history.agg(seconds_between(F.min(hour), moment(start)) / 3_600).scalar()
-    span_hours = LEVEL_SPAN / _HOUR
-    recent = F.sum(F.when(hour >= moment(start - LEVEL_SPAN), events).otherwise(0))
     level = F.col("recent") / F.least(known_hours, F.lit(span_hours))
-    shifted = history.withColumn("event_hour", hour + _WEEK).toDF(*keys, "week_before")
-    week = materialize(
+    return (
         history.groupBy("main_category")
-        .agg(recent.alias("recent"))
+        .agg(sum_where(F.col("events"), hour >= moment(start - LEVEL_SPAN)).alias("recent"))
         .withColumn("event_hour", _each_hour(moment(start), start + _WEEK))
         .withColumns(_seasons())
         .join(_seasonal_factors(history, start, "hour"), "hour", "left")
         .join(_seasonal_factors(history, start, "weekday"), "weekday", "left")
         .fillna(1.0, ["hour_factor", "weekday_factor"])
-        .join(hourly, keys, "left")
-        .join(shifted, keys, "left")
+        .join(history.withColumn("event_hour", hour + _WEEK), _KEYS, "left")
         .select(
-            *keys,
-            F.zeroifnull(events).alias("actual_events"),
+            *_KEYS,
             (level * F.col("hour_factor") * F.col("weekday_factor")).alias("forecast_events"),
-            F.zeroifnull("week_before").alias("week_before"),
+            F.zeroifnull("events").alias("week_before"),
             (F.col("recent") / span_hours).alias("flat_mean"),
         )
     )
-    errors = week.agg(
-        _mean_error("forecast_events").alias("error"),
-        _mean_error("week_before").alias("week_before_error"),
-        _mean_error("flat_mean").alias("flat_mean_error"),
-    )
-    return report("hourly traffic", week.drop("week_before", "flat_mean"), errors.first().asDict())
 
 
 def _mean_error(guess: str) -> Column:

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import moment
 from shoptrail.models.affinity import browsing_links
+from shoptrail.models.features import stable_sum
 from shoptrail.models.outcome import Predictions, report
 from shoptrail.operators.ordered import number_rows
 from shoptrail.operators.ranking import best_first, top_k_per_group
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import Scratch, materialize
 
 # A less likely step is taken for noise. Chances add up to 1, so this also keeps the model sparse.
 MIN_CHANCE = 0.04
@@ -27,6 +28,8 @@ POPULARITY_WEIGHT = 2.0
 
 # Added to a product's link weight and a user's product count, so that thin evidence counts less.
 _LINK_PRIOR, _HISTORY_PRIOR = 5, 2
+
+_PAIR = ["user_id", "product_id"]
 _RANKS_PER_ROW = 10_000
 
 
@@ -36,58 +39,65 @@ def recommend(facts: DataFrame, cut: datetime, k: int = 10) -> Predictions:
     The quality is the share of users who later met one of them, beside that for popularity alone.
     """
     is_history = F.col("event_time") < moment(cut)
-    history = facts.where(is_history)
-    seen = materialize(history.select("user_id", "product_id").distinct())
-    users = materialize(seen.groupBy("user_id").agg(F.count("*").alias("seen")))
-    catalogue = _rank_by_popularity(seen)
-    popular = materialize(_most_popular_unseen(users, seen, catalogue, k))
+    history, later = facts.where(is_history), facts.where(~is_history)
+    with Scratch(facts.sparkSession) as scratch:
+        seen = scratch.keep(history.select(*_PAIR).distinct())
+        users = scratch.keep(seen.groupBy("user_id").agg(F.count("*").alias("seen")))
+        catalogue = _rank_by_popularity(seen, scratch)
+        popular = scratch.keep(_most_popular_unseen(users, seen, catalogue, k))
+        neighbours = scratch.keep(_neighbours(browsing_links(history, scratch), catalogue))
+
+        scored = _score_candidates(users, seen, neighbours, popular)
+        best = top_k_per_group(scored, k, ["user_id"], best_first("score", "product_id"))
+        rows = materialize(best.select("user_id", "position", "product_id", "score"))
+
+        discoveries = (
+            later.select(*_PAIR)
+            .join(users, "user_id", "left_semi")
+            .join(catalogue, "product_id", "left_semi")
+            .distinct()
+            .join(seen, _PAIR, "left_anti")
+        )
+        quality = _hit_rates(discoveries, hit_rate=rows, popularity_hit_rate=popular)
+    return report("recommendations", rows, quality)
+
 
+def _score_candidates(
+    users: DataFrame, seen: DataFrame, neighbours: DataFrame, popular: DataFrame
+) -> DataFrame:
+    """The `score` of each user's popular products, and of the unseen neighbours of seen ones."""
     reached = (
         seen.join(users, "user_id")
         .withColumnRenamed("product_id", "origin")
-        .join(_neighbours(history, catalogue), "origin")
+        .join(neighbours, "origin")
         .withColumn("affinity", F.col("chance") / (F.col("seen") + _HISTORY_PRIOR))
-        .select("user_id", "product_id", "share", "affinity")
+        .select(*_PAIR, "share", "affinity")
     )
-    score = F.sum("affinity") + POPULARITY_WEIGHT * F.max("share")
-    scored = (
+    return (
         reached.union(popular.withColumn("affinity", F.lit(0.0)))
-        .groupBy("user_id", "product_id")
-        .agg(score.alias("score"))
-        .join(seen, ["user_id", "product_id"], "left_anti")
-    )
-    best = top_k_per_group(scored, k, ["user_id"], best_first("score", "product_id"))
-    rows = materialize(best.select("user_id", "position", "product_id", "score"))
-
-    discoveries = (
-        facts.where(~is_history)
-        .select("user_id", "product_id")
-        .join(users, "user_id", "left_semi")
-        .join(catalogue, "product_id", "left_semi")
-        .distinct()
-        .join(seen, ["user_id", "product_id"], "left_anti")
+        .groupBy(*_PAIR)
+        .agg((stable_sum("affinity") + POPULARITY_WEIGHT * F.max("share")).alias("score"))
+        .join(seen, _PAIR, "left_anti")
     )
-    quality = _hit_rates(discoveries, hit_rate=rows, popularity_hit_rate=popular)
-    return report("recommendations", rows, quality)
 
 
-def _rank_by_popularity(seen: DataFrame) -> DataFrame:
+def _rank_by_popularity(seen: DataFrame, scratch: Scratch) -> DataFrame:
     """Each product's `rank` by distinct users, and its `share` of all pairs of user and product."""
-    reach = materialize(seen.groupBy("product_id").count())
+    reach = scratch.keep(seen.groupBy("product_id").count())
     share = F.col("count") / reach.agg(F.sum("count")).scalar()
     descending = reach.withColumn("descending", -F.col("count"))
     ranked = number_rows(descending, "rank", ["descending", "product_id"])
-    return materialize(ranked.select("product_id", "rank", share.alias("share")))
+    return scratch.keep(ranked.select("product_id", "rank", share.alias("share")))
 
 
-def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
+def _neighbours(links: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The model: the products that users step to from each `origin`, with that `chance`."""
-    steps = browsing_links(history).select(
+    steps = links.select(
         F.col("product_id").alias("origin"),
         F.col("other_id").alias("product_id"),
         (F.col("weight") / (F.col("strength") + _LINK_PRIOR)).alias("chance"),
     )
-    return materialize(steps.where(F.col("chance") >= MIN_CHANCE).join(catalogue, "product_id"))
+    return steps.where(F.col("chance") >= MIN_CHANCE).join(catalogue, "product_id")
 
 
 def _most_popular_unseen(
@@ -103,16 +113,16 @@ def _most_popular_unseen(
         users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .withColumn("rank", F.explode(F.sequence(first, last)))
         .join(catalogue, "rank")
-        .join(seen, ["user_id", "product_id"], "left_anti")
+        .join(seen, _PAIR, "left_anti")
     )
-    return top_k_per_group(candidates, k, ["user_id"], ["rank"]).select(*seen.columns, "share")
+    return top_k_per_group(candidates, k, ["user_id"], ["rank"]).select(*_PAIR, "share")
 
 
 def _hit_rates(discoveries: DataFrame, **suggestions: DataFrame) -> dict[str, float | None]:
     """For each set of suggestions, the share of users with a discovery that it had named."""
     for name, suggested in suggestions.items():
-        marks = suggested.select("user_id", "product_id", F.lit(1).alias(name))
-        discoveries = discoveries.join(marks, ["user_id", "product_id"], "left")
+        marks = suggested.select(*_PAIR, F.lit(1).alias(name))
+        discoveries = discoveries.join(marks, _PAIR, "left")
     hits = (F.max(name).alias(name) for name in suggestions)
     per_user = discoveries.groupBy("user_id").agg(*hits)
     rates = (F.avg(F.zeroifnull(name)).alias(name) for name in suggestions)

@@ -26,14 +26,7 @@ def pair_occurrences(
     basket that they share, so candidates come from the remainder alone (the prefix filter of
     Chaudhuri et al., 2006). The baskets set aside are then only looked up, once per candidate.
     """
-    largest = top_k_per_group(contents, min_baskets - 1, ["item"], [F.desc("size"), "basket"])
-    items = materialize(
-        contents.groupBy("item")
-        .agg(F.count("*").alias("support"))
-        .where(F.col("support") >= min_baskets)
-        .join(largest.groupBy("item").agg(F.collect_list("basket").alias("aside")), "item", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
-    )
+    items = materialize(_frequent_items(contents, min_baskets))
     remainder = contents.join(items, "item").where(~F.array_contains("aside", F.col("basket")))
     tiles = F.ceil(F.col("size") / items_per_tile).cast("int")
     left = remainder.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
@@ -89,6 +82,17 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
             )
 
 
+def _frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
+    """Each frequent `item` with its `support`, and the baskets that it sets `aside`."""
+    largest = top_k_per_group(contents, min_baskets - 1, ["item"], [F.desc("size"), "basket"])
+    return (
+        _frequent(contents, ["item"], min_baskets)
+        .withColumnRenamed("baskets", "support")
+        .join(largest.groupBy("item").agg(F.collect_list("basket").alias("aside")), "item", "left")
+        .withColumn("aside", F.coalesce("aside", F.array()))
+    )
+
+
 def _frequent(occurrences: DataFrame, keys: list[str], min_baskets: int) -> DataFrame:
     counts = occurrences.groupBy(*keys).agg(F.count("*").alias("baskets"))
     return counts.where(F.col("baskets") >= min_baskets)

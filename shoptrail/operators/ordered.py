@@ -65,10 +65,12 @@ def running_count() -> Scan:
 
 
 def running_max(value: Column | str) -> Scan:
+    """The highest non-null value up to and including each row."""
     return _running(F.max, value, F.greatest)
 
 
 def running_min(value: Column | str) -> Scan:
+    """The lowest non-null value up to and including each row."""
     return _running(F.min, value, F.least)
 
 

@@ -22,10 +22,12 @@ DAILY_ROLLUP = Table("daily_rollup", {"event_date": "date", "event_type": "strin
 
 
 def build_enriched_events(store: TableStore, events: DataFrame) -> DataFrame:
+    """Store the enriched form of raw events, and return it as read back."""
     return store.replace(ENRICHED_EVENTS, cleaning.enrich(events))
 
 
 def build_daily_sales(store: TableStore, events: DataFrame) -> DataFrame:
+    """Store the daily sales of raw events without exact repeats, and return them as read back."""
     return store.replace(DAILY_SALES, revenue.daily_sales(cleaning.drop_exact_repeats(events)))
 
 

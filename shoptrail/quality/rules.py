@@ -46,6 +46,7 @@ class QualityRules:
         return dict(zip(ROW_FLAGS, flags, strict=True))
 
     def is_valid(self) -> Column:
+        """Whether the row has none of the `row_flags`."""
         return ~any_of(self.row_flags().values())
 
 

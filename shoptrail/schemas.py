@@ -7,7 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+# The types that a stored event may have, in funnel order.
 EVENT_TYPES = ("view", "cart", "purchase")
+
+# The states of a run in the load log.
 RUNNING, SUCCESS, FAILED = RUN_STATUSES = ("running", "success", "failed")
 
 # Stands in for a missing brand, category code or main category.

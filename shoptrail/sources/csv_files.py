@@ -91,6 +91,7 @@ class CsvFiles:
         return [found.get(name, Header(name, None, [])) for name in self.names]
 
     def header_table(self) -> DataFrame:
+        """The headers as a DataFrame, one row per file."""
         ddl = "source_file string, header_seq bigint, names array<string>"
         return local_frame(self.lines.sparkSession, self.headers, ddl)
 

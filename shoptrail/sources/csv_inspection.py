@@ -50,28 +50,6 @@ def malformed_lines(files: CsvFiles) -> DataFrame:
 
 def infer_schema(files: CsvFiles) -> DataFrame:
     """The narrowest type and the number of nulls of each column of each file, from all its rows."""
-    text = F.col("text")
-    kind = (
-        F.when(F.isnull(text), None)
-        .when(F.isnotnull(read_as(text, "bigint")), "bigint")
-        .when(F.isnotnull(read_as(text, "double")), "double")
-        .when(F.isnotnull(read_as(text, "timestamp_ntz")), "timestamp")
-        .otherwise("string")
-    )
-    unless_skipped = F.when(F.size("fields") <= F.col("width"), F.col("fields"))
-    seen = (
-        files.records()
-        .select("source_file", F.posexplode(unless_skipped).alias("index", "field"))
-        .withColumn("field", unquote(F.col("field")))
-        .withColumn("text", without_null_marker(F.col("field")))
-        .withColumn("kind", kind)
-        .groupBy("source_file", "index")
-        .agg(
-            F.count("*").alias("fields"),
-            F.count("kind").alias("values"),
-            *(F.count_if(F.col("kind") == k).alias(k) for k in ("bigint", "double", "timestamp")),
-        )
-    )
     columns = files.header_table().select(
         "source_file", F.posexplode("names").alias("index", "column_name")
     )
@@ -86,7 +64,7 @@ def infer_schema(files: CsvFiles) -> DataFrame:
     # Even the shortest row has a first field, so the largest count is the number of rows.
     rows = F.max("fields").over(Window.partitionBy("source_file"))
     return (
-        columns.join(seen, ["source_file", "index"], "left")
+        columns.join(_kinds_of_value(files), ["source_file", "index"], "left")
         .fillna(0)
         .select(
             "source_file",
@@ -128,3 +106,29 @@ def category_value(files: CsvFiles) -> DataFrame:
     value = F.sum(amount(F.col("price"))).alias("value")
     total = F.sum("value").cast("decimal(28,2)").alias("total_value")
     return aggregate_in_place(files, ["category_code"], value).groupBy("category_code").agg(total)
+
+
+def _kinds_of_value(files: CsvFiles) -> DataFrame:
+    """Per file and column `index`, its fields, its non-null values, and those of each kind."""
+    text = F.col("text")
+    kind = (
+        F.when(F.isnull(text), None)
+        .when(F.isnotnull(read_as(text, "bigint")), "bigint")
+        .when(F.isnotnull(read_as(text, "double")), "double")
+        .when(F.isnotnull(read_as(text, "timestamp_ntz")), "timestamp")
+        .otherwise("string")
+    )
+    unless_skipped = F.when(F.size("fields") <= F.col("width"), F.col("fields"))
+    return (
+        files.records()
+        .select("source_file", F.posexplode(unless_skipped).alias("index", "field"))
+        .withColumn("field", unquote(F.col("field")))
+        .withColumn("text", without_null_marker(F.col("field")))
+        .withColumn("kind", kind)
+        .groupBy("source_file", "index")
+        .agg(
+            F.count("*").alias("fields"),
+            F.count("kind").alias("values"),
+            *(F.count_if(F.col("kind") == k).alias(k) for k in ("bigint", "double", "timestamp")),
+        )
+    )

@@ -32,6 +32,7 @@ class DataFolder(StarReader):
         self.path = str(path).rstrip("/")
 
     def read(self, table: Table) -> DataFrame:
+        """The table from its export if there is one, else from its working form."""
         if self._is_exported(table):
             return self.spark.read.schema(table.ddl).parquet(self._export_path(table))
         if table is RAW_EVENTS:

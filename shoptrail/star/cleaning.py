@@ -27,6 +27,7 @@ def drop_exact_repeats(events: DataFrame) -> DataFrame:
 
 
 def fill_unknown(events: DataFrame) -> DataFrame:
+    """Call a missing brand or category code unknown."""
     return events.fillna(UNKNOWN, ["brand", "category_code"])
 
 

@@ -13,6 +13,7 @@ from shoptrail.star.dates import date_columns
 
 
 def build_star(events: DataFrame) -> TableRows:
+    """The four draft tables. They may well break the schema's constraints."""
     return {**_dimensions(events), FACT_EVENTS: fact_events(events)}
 
 

@@ -69,6 +69,7 @@ class Location:
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
+        """Rename this file or folder. An existing target is never replaced."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot create {target}")
 
@@ -91,5 +92,6 @@ class OwnFolder(Location):
         self._fs.delete(target._path, True)
 
     def delete_on_exit(self) -> None:
+        """Create the folder, and have it deleted when the application ends."""
         self.make_folder()
         self._fs.deleteOnExit(self._path)

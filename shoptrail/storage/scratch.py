@@ -47,6 +47,7 @@ class Scratch:
         self._folder.delete()
 
     def new_path(self) -> str:
+        """An unused path inside this folder."""
         return str(OwnFolder(self.spark, str(self._folder)))
 
     def keep(self, rows: DataFrame) -> DataFrame:

@@ -95,6 +95,7 @@ class TableStore:
             self.publish(Change(schemas=missing))
 
     def parts(self, table: Table, labels: Collection[Label] | None = None) -> tuple[Part, ...]:
+        """The table's published parts, or only those with the given labels."""
         return tuple(
             part
             for part in self._parts

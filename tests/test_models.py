@@ -123,6 +123,12 @@ def test_everyone_is_recommended_unseen_products(folder, request):
     assert len(hits) < 1_000 or ours > 1.2 * baseline
 
 
+def test_recommendations_depend_neither_on_later_facts_nor_on_partitioning(sample):
+    history = before(sample.facts, TRAINING_CUT).repartition(5)
+    blind = recommendations.recommend(history, TRAINING_CUT).rows
+    assert rows_of(recommendations.recommend(sample.facts, TRAINING_CUT).rows) == rows_of(blind)
+
+
 @pytest.mark.parametrize("folder", ["rough", "large_sample"])
 def test_every_eligible_product_gets_five_alternatives(folder, request):
     data = request.getfixturevalue(folder)
