@@ -58,18 +58,19 @@ def refresh(spark: SparkSession, args: Namespace) -> int:
 
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Close the runs that a crash left running, and remove their facts."""
-    for run in upkeep.recover_unfinished_runs(Warehouse(spark, args.warehouse)):
+    for run in upkeep.recover_unfinished_runs(Warehouse.existing(spark, args.warehouse)):
         print(f"closed run {run.run_id} of {run.source_file}")
 
 
 def dedup(spark: SparkSession, args: Namespace) -> None:
     """Remove the facts that reached a warehouse in more than one file."""
-    print(f"removed {upkeep.remove_repeated_facts(Warehouse(spark, args.warehouse)).count()} facts")
+    removed = upkeep.remove_repeated_facts(Warehouse.existing(spark, args.warehouse))
+    print(f"removed {removed.count()} facts")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small folders of a warehouse or a streaming job, and list those no longer used."""
-    store = TableStore(spark, args.store)
+    store = TableStore.existing(spark, args.store)
     print(f"{compaction.compact(store)} folders fewer are in use; these are not:")
     print(*compaction.unused_folders(store), sep="\n")
 
@@ -168,7 +169,7 @@ def _stream_job(events: DataFrame, args: Namespace) -> DataStreamWriter:
     if args.job == "quality":
         return ingest.monitor_quality(events, store, _rules(args))
     if args.job == "category-revenue":
-        warehouse = Warehouse(spark, args.warehouse)
+        warehouse = Warehouse.existing(spark, args.warehouse)
         return rollups.category_revenue(events, store, warehouse.products, warehouse.categories)
     plain_jobs = {
         "dedup": ingest.drop_repeats,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -83,6 +83,14 @@ class TableStore:
                 for table, path, label in manifest["parts"]
             ]
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Self:
+        """Open a store that must be there already, so that a wrong path cannot pass for empty."""
+        store = cls(spark, root)
+        if not store.version:
+            raise FileNotFoundError(f"{root} holds no tables")
+        return store
+
     @property
     def tables(self) -> list[Table]:
         """The stored tables, by name and columns."""

@@ -6,8 +6,11 @@ import pytest
 
 from shoptrail.cli import main
 from shoptrail.plans.working_tables import DAILY_ROLLUP
+from shoptrail.schemas import FACT_EVENTS
 from shoptrail.storage.table_store import TableStore
-from tests.support import event, raw_events, rows_of, values_of
+from shoptrail.streaming.ingest import FILE_QUALITY
+from shoptrail.streaming.rollups import CATEGORY_REVENUE
+from tests.support import event, raw_events, rows_of
 from tests.test_worked_example import EVENTS_CSV
 
 
@@ -62,11 +65,26 @@ def test_sql_on_events_needs_no_warehouse(run, shop, view, rows):
     assert "true" in run("sql", shop, f"SELECT count(*) = {rows} FROM {view}")
 
 
-def test_a_stream_runs_once(spark, run, tmp_path):
-    raw_events(spark, [event(), event()]).write.parquet(str(tmp_path / "feed" / "first"))
-    run("stream", "rollup", tmp_path / "feed", tmp_path / "rollup", "--once")
-    rollup = TableStore(spark, tmp_path / "rollup").read(DAILY_ROLLUP)
-    assert values_of(rollup, "total_events") == [2]
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        ("star", FACT_EVENTS),
+        ("quality", FILE_QUALITY),
+        ("rollup", DAILY_ROLLUP),
+        ("category-revenue", CATEGORY_REVENUE),
+    ],
+)
+def test_a_stream_runs_once(spark, run, tmp_path, warehouse, job, table):
+    warehouse.create_tables()
+    raw_events(spark, [event(event_type="purchase")]).write.parquet(f"{tmp_path}/feed/first")
+    run("stream", job, tmp_path / "feed", tmp_path / "out", "--warehouse", warehouse.root, "--once")
+    assert TableStore(spark, tmp_path / "out").read(table).count() == 1
+
+
+@pytest.mark.parametrize("command", ["recover", "dedup", "compact"])
+def test_upkeep_refuses_a_mistyped_path(run, tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="holds no tables"):
+        run(command, tmp_path / "wharehouse")
 
 
 def test_queries_are_listed_with_their_purpose(run):

@@ -8,13 +8,15 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shoptrail.plans.working_tables import DAILY_ROLLUP
+from shoptrail.sql_definitions import sql_definition
 from shoptrail.storage.warehouse import Warehouse
-from shoptrail.streaming import carts, ingest, rollups, visits
-from shoptrail.streaming.feed import catch_up, read_feed
+from shoptrail.streaming import carts, ingest, queries, rollups, visits
+from shoptrail.streaming.feed import catch_up, read_feed, replay
 from shoptrail.streaming.store import StreamStore
-from tests.support import at, event, raw_events, rows_of, values_of
+from tests.support import assert_same_rows, at, event, raw_events, rows_of, run_sql, values_of
 
 
 class Feed:
@@ -75,6 +77,23 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
     assert values_of(feed.store.read(table), column) == [3]
 
 
+@pytest.mark.parametrize(
+    "job, table, query",
+    [
+        (visits.track_visits, visits.VISITS, queries.stream_user_visits),
+        (carts.track_open_carts, carts.OPEN_CARTS, queries.stream_abandoned_carts),
+        (rollups.trending_products, rollups.TRENDING_PRODUCTS, queries.stream_trending_products),
+    ],
+    ids=["visits", "carts", "trending"],
+)
+def test_the_order_of_arrival_does_not_change_the_result(rough, tmp_path, job, table, query):
+    store = StreamStore(rough.spark, tmp_path, period_days=1)
+    scattered = rough.raw_events.withColumn("delivery", F.pmod(F.hash("row_seq"), 4))
+    replay(scattered, lambda stream: job(stream, store))
+    columns, expected = run_sql(sql_definition(query), rough.path)
+    assert_same_rows(rows_of(store.read(table), *columns), expected)
+
+
 def test_a_file_that_lands_twice_is_loaded_once(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.load_star, Warehouse)
     feed.deliver(event())
