@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.ui.enabled": "false",
-    # Joins on a popular product or user count on Spark to split oversized partitions.
+# Joins on a popular product or user count on Spark to split oversized partitions.
+_SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Once a table is written, nothing reads the shuffle files that led to it.
+_WRITE_SETTINGS = {
+    **_SKEW_SETTINGS,
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    **_SKEW_SETTINGS,
     # One load generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression costs more than planning a short report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_writes_lock = Lock()
+_writes: Counter[SparkSession] = Counter()
+_lent_settings: dict[SparkSession, list[str]] = {}
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +42,27 @@ def get_session(
     """The application's session. Leave `master` out where `spark-submit` names the cluster."""
     builder = SparkSession.builder.appName("shoptrail").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def writing(spark: SparkSession) -> Iterator[None]:
+    """Lend any session the settings that this library's writes need, while one of them runs.
+
+    What the session's owner has set stays as it is.
+    """
+    with _writes_lock:
+        if not _writes[spark]:
+            unset = [key for key in _WRITE_SETTINGS if spark.conf.get(key, None) is None]
+            for key in unset:
+                spark.conf.set(key, _WRITE_SETTINGS[key])
+            _lent_settings[spark] = unset
+        _writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            _writes[spark] -= 1
+            if not _writes[spark]:
+                del _writes[spark]
+                for key in _lent_settings.pop(spark):
+                    spark.conf.unset(key)

@@ -17,8 +17,10 @@ _SHARED_STEP = re.compile(r"\{\{(\w+)/(\w+)\}\}")
 
 def sql_definition(query: Callable) -> str | None:
     """The statement for one of the functions in a `queries` module, if it has one."""
-    file = _sql_file(query.__module__.split(".")[1], query.__name__)
-    return _expanded(file) if file.is_file() else None
+    match query.__module__.split("."):
+        case ["shoptrail", package, _] if (file := _sql_file(package, query.__name__)).is_file():
+            return _expanded(file)
+    return None
 
 
 def _sql_file(package: str, name: str) -> Traversable:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,15 +59,21 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def create(self) -> Iterator[Callable[[bytes], None]]:
+        """Create this file, which must not exist, and give the function that appends to it."""
+        stream = self._fs.create(self._path, False)
+        try:
+            yield stream.write
+        finally:
+            stream.close()
+
     def create_text(self, text: str) -> None:
         """Make this file appear with all of `text` at once. An existing file is never replaced."""
         folder, name = self._text.rsplit("/", 1)
         draft = Location(self._spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with draft.create() as write:
+            write(text.encode())
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:

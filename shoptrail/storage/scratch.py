@@ -10,6 +10,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import writing
 from shoptrail.storage.filesystem import OwnFolder
 
 
@@ -53,7 +54,8 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute `rows` now, and return them as read back from disk."""
         path = self.new_path()
-        rows.write.parquet(path)
+        with writing(self.spark):
+            rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
