@@ -107,7 +107,7 @@ SOCIAL_SECURITY_NUMBER = Recognizer(
 )
 NATIONAL_PHONE = Recognizer(
     "national_phone",
-    r"[(0-9](?<![\w+(].)(?<![0-9)][ .-].)[ ().0-9-]{5,}[0-9]",
+    r"[(0-9](?<![\w+(].)(?<![0-9)][ .-].)[ ().0-9-]{7,18}[0-9](?![ .-]?[0-9])",
     0.3,
     _PHONE_WORDS,
     lambda value: checksums.has_digits(value, 9, 12) & ~checksums.is_ipv4(value),
