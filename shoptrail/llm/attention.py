@@ -51,7 +51,7 @@ class GatedAttention:
             "attend": (GATE,),
             "score": (EMBEDDING,),
         }
-        weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
+        weights = {name: random.normal(0, size[0] ** -0.5, size) for name, size in shapes.items()}
         biases = {"embed_bias": np.zeros(EMBEDDING), "score_bias": np.zeros(1)}
         spread = np.array([column.std(dtype=float) for column in features.T]) + _LEAST_SPREAD
         return cls(features.mean(axis=0, dtype=float), spread, weights | biases)

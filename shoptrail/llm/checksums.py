@@ -1,4 +1,4 @@
-"""Checks that tell real identifiers from numbers that only look like them, as column expressions."""
+"""Column expressions that tell real identifiers from numbers that only look like them."""
 
 from __future__ import annotations
 

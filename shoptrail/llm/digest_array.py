@@ -69,8 +69,8 @@ class DigestArray:
         digests = self._mapped("digests")
         stored = arrays.binary_array(self._mapped("strings"), self._mapped("offsets"))
         keys = keys.cast(pa.large_binary())
-        probes = [xxh64_intdigest(key, _SEED) for key in keys.to_pylist()]
-        places, entries = find_keys(digests, stored, np.array(probes, np.uint64).view(np.int64), keys)
+        probes = np.array([xxh64_intdigest(key, _SEED) for key in keys.to_pylist()], np.uint64)
+        places, entries = find_keys(digests, stored, probes.view(np.int64), keys)
         return places, self._mapped("flags")[entries]
 
     def _mapped(self, kind: str) -> np.ndarray:

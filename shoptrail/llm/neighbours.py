@@ -125,7 +125,7 @@ class NeighbourIndex:
             needed = []
             for query_id, probed in zip(sample["vec_id"], self.hash.probes(vectors, tried)):
                 is_reached = (homes[query_ids == query_id.as_py()] == probed).any(axis=1)
-                needed += np.where(is_reached.any(axis=1), is_reached.argmax(axis=1), tried).tolist()
+                needed.extend(np.where(is_reached.any(axis=1), is_reached.argmax(axis=1), tried))
             if (probes := int(np.quantile(needed, recall, method="higher")) + 1) <= tried:
                 return probes
 

@@ -54,8 +54,8 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(words):
         return np.empty((0, FEATURES), np.float16), offsets
 
-    text = arrays.row_numbers(offsets)
-    first_words = words.offsets[text] + arrays.ranges(0, counts) * words.counts[text] // counts[text]
+    text, place = arrays.row_numbers(offsets), arrays.ranges(0, counts)
+    first_words = words.offsets[text] + place * words.counts[text] // counts[text]
     sizes = np.diff(first_words, append=len(words))
     passage = np.arange(len(sizes)).repeat(sizes)
 

@@ -121,7 +121,7 @@ def _passages(texts: DataFrame, runs: DataFrame, window: int, scratch: Scratch)
             F.max("is_probe").alias("is_probe"),
         ).alias("stretch")
     )
-    by_text = scratch.keep(stretches.groupBy(*TEXT_KEY).agg(F.collect_list("stretch").alias("cuts")))
+    by_text = stretches.groupBy(*TEXT_KEY).agg(F.collect_list("stretch").alias("cuts"))
 
     def cut_out(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batch["text"]):
@@ -140,7 +140,7 @@ def _passages(texts: DataFrame, runs: DataFrame, window: int, scratch: Scratch)
             yield pa.record_batch(passages | roles)
 
     return map_batches(
-        texts.join(by_text, list(TEXT_KEY)).dropDuplicates(list(TEXT_KEY)),
+        texts.join(scratch.keep(by_text), list(TEXT_KEY)).dropDuplicates(list(TEXT_KEY)),
         cut_out,
         f"{_KEY_SCHEMA}, n_words bigint, text string, home bigint, "
         "is_reference boolean, is_probe boolean",

@@ -137,11 +137,11 @@ def _is_wordwise(definition: dict) -> bool:
 def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
     """How the space and the Latin, Greek and Cyrillic letters reach the tokenizer's model."""
     spelling = {}
-    for code in range(0x530):
-        normal = tokenizer.normalizer.normalize_str(chr(code)) if tokenizer.normalizer else chr(code)
-        if chr(code) == " " or (chr(code).isalpha() and normal.isalpha()):
+    for letter in map(chr, range(0x530)):
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        if letter == " " or (letter.isalpha() and normal.isalpha()):
             parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal)
-            spelling[code] = "".join(part for part, _ in parts)
+            spelling[ord(letter)] = "".join(part for part, _ in parts)
     return spelling
 
 

@@ -29,7 +29,8 @@ def text_with_junk(seed, place):
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    features, offsets, targets = random.normal(size=(9, 4)), np.array([0, 1, 4, 9]), np.array([1, 0, 1])
+    features = random.normal(size=(9, 4))
+    offsets, targets = np.array([0, 1, 4, 9]), np.array([1, 0, 1])
     model = GatedAttention.untrained(features, random)
 
     def loss():
@@ -44,7 +45,8 @@ def test_gradients_match_finite_differences():
 
 def test_attention_finds_the_bad_passage_from_document_labels(spark):
     rows = [(seed, text_with_junk(seed, None if seed % 2 else seed // 2 % 8)) for seed in range(80)]
-    classifier = QualityClassifier.fit(corpus(spark, rows), labels(spark, [(i, i % 2) for i, _ in rows]))
+    known = labels(spark, [(seed, seed % 2) for seed, _ in rows])
+    classifier = QualityClassifier.fit(corpus(spark, rows), known)
     unseen = corpus(spark, [(1, text_with_junk(101, None)), (2, text_with_junk(102, 5))])
     clean, spoiled = classifier.score(unseen).collect()
     assert spoiled.score < 0.3 and clean.score > 0.7
@@ -76,8 +78,8 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample, tmp_path
 def test_odd_rows_and_missing_labels(spark):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "some words")]
     documents = with_clashes(corpus(spark, rows), "score", "label", "quality", "features")
-    odd_labels = labels(spark, [(0, 1), (1, 0), (3, 1), (3, 1), (4, 0), (4, 1), (5, None), (None, 0)])
-    for given in (odd_labels, odd_labels.limit(0)):
+    odd = labels(spark, [(0, 1), (1, 0), (3, 1), (3, 1), (4, 0), (4, 1), (5, None), (None, 0)])
+    for given in (odd, odd.limit(0)):
         classifier = QualityClassifier.fit(documents, given)
         scores = [row.score for row in classifier.score(documents).collect()]
         assert scores[:3] == [0, 0, 0] and scores[3] > 0.7 and scores[:6] == scores[6:12]

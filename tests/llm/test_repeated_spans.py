@@ -29,7 +29,8 @@ def brute_force(rows, width):
         for window in windows(text) if doc_id is not None else ():
             first[window] = min(doc_id, first.get(window, doc_id))
     for doc_id, text in rows:
-        repeats = (i for i, w in enumerate(windows(text)) if doc_id is not None and first[w] < doc_id)
+        own = windows(text) if doc_id is not None else ()
+        repeats = (start for start, window in enumerate(own) if first[window] < doc_id)
         removed = {place for start in repeats for place in range(start, start + width)}
         kept = [word for place, word in enumerate(split_words(text)) if place not in removed]
         result[doc_id, len(kept) + len(removed), len(removed), " ".join(kept)] += 1
@@ -54,7 +55,9 @@ def test_matching_statistics_see_only_earlier_documents(references, probes):
 
     found = SuffixAutomaton(*as_arrays(references)).matching_statistics(*as_arrays(probes))
     assert found.tolist() == [
-        longest_suffix(doc_id, text[: end + 1]) for doc_id, text in probes for end in range(len(text))
+        longest_suffix(doc_id, text[: end + 1])
+        for doc_id, text in probes
+        for end in range(len(text))
     ]
 
 
@@ -80,7 +83,7 @@ def test_any_split_between_broadcast_and_shuffle_is_exact(
 
 
 def test_a_passage_in_every_document_is_a_reference_only_once(spark):
-    rows = [(i, " ".join(prose(i + 1, 30) + prose(0, 60) + prose(1000 + i, 30))) for i in range(400)]
+    rows = [(i, " ".join(prose(i + 1, 30) + prose(0, 60) + prose(500 + i, 30))) for i in range(400)]
     texts = corpus(spark, rows).selectExpr("*", "xxhash64(text) AS text_hash", "0L AS offset")
     with Scratch(spark) as scratch:
         references = sharded_passages(texts, 50, 1000, scratch).where("is_reference")
@@ -98,7 +101,8 @@ def test_odd_rows_and_the_length_threshold(spark):
         (4, " ".join(words).upper()),
         *enumerate(ODD_TEXTS * 2, 5),
     ]
-    cleaned = remove_repeated_spans(with_clashes(corpus(spark, rows), "n_words", "spans", "text_hash"))
+    documents = with_clashes(corpus(spark, rows), "n_words", "spans", "text_hash")
+    cleaned = remove_repeated_spans(documents)
     assert outcome(cleaned) == brute_force(rows, 50)
     by_id = {row.doc_id: row for row in cleaned.collect()}
     assert (by_id[3].text, by_id[3].removed_spans) == ("Né  \tend", [(1, 51)])

@@ -53,7 +53,8 @@ def test_candidates_and_their_places(spark):
 
 def test_held_out_findings_are_told_apart(spark, scanner):
     scored = scanner.score(findings(spark, 1))
-    assert scored.agg(F.avg((F.col("is_secret") == (F.col("doc_id") == 1)).cast("int"))).first()[0] > 0.98
+    is_right = F.col("is_secret") == (F.col("doc_id") == 1)
+    assert scored.agg(F.avg(is_right.cast("int"))).first()[0] > 0.98
 
 
 def test_the_expression_scores_like_the_trained_forest(spark):

@@ -54,7 +54,7 @@ def test_many_rules_agree_with_brute_force(spark):
 
     def expected(host, path):
         domains = [host.split(".", labels)[-1] for labels in range(host.count(".") + 1)]
-        fits = [(d, path[:n]) for d in domains for n in range(len(path) + 1) if (d, path[:n]) in rules]
+        fits = rules.keys() & {(d, path[:n]) for d in domains for n in range(len(path) + 1)}
         best = max(fits, key=lambda rule: (len("".join(rule)), len(rule[0])))
         return host, path, "".join(best), rules[best]
 
@@ -64,7 +64,8 @@ def test_many_rules_agree_with_brute_force(spark):
 
 
 def test_odd_rules_and_empty_tables(spark):
-    rules = [("A.org", None, "allow"), ("a.org", "", "block"), (None, "/", "block"), ("b", "/", None)]
+    rules = [("A.org", None, "allow"), ("a.org", "", "block")]
+    rules += [(None, "/", "block"), ("b", "/", None)]
     assert judged(spark, rules, ["x://a.org", "x://b/"]) == [
         ("a.org", "", "a.org", "block"),
         ("b", "/", None, "allow"),
