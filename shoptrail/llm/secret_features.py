@@ -43,6 +43,8 @@ def secret_features(value: Column, before: Column, after: Column, path: Column)
     line_before = F.substring_index(F.ifnull(before, F.lit("")), "\n", -1)
     line_after = F.substring_index(F.ifnull(after, F.lit("")), "\n", 1)
     name = F.regexp_extract(line_before, r"(\w+)\W*$", 1)
+    # A word within a host name, as in `api.example.com`, says nothing about the value beside it.
+    neighbours = F.regexp_replace(F.concat_ws(" ", line_before, line_after), r"\w+(\.\w+)+", " ")
     path = F.ifnull(path, F.lit(""))
 
     def rate(text: Column, pattern: str) -> Column:
@@ -65,7 +67,7 @@ def secret_features(value: Column, before: Column, after: Column, path: Column)
         _mentions(name, _CREDENTIAL_WORDS),
         _mentions(name, _IDENTIFIER_WORDS),
         _mentions(line_before, _CREDENTIAL_WORDS),
-        _mentions(F.concat_ws(" ", line_before, value, line_after), _PLACEHOLDER_WORDS),
+        _mentions(F.concat_ws(" ", neighbours, value), _PLACEHOLDER_WORDS),
         line_before.rlike(r"""[=:]\s*["']?$"""),
         line_before.rlike(r"://\S*:$") & line_after.startswith("@"),
         _mentions(path, _HARMLESS_PATHS),
