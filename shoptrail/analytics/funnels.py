@@ -9,6 +9,7 @@ from shoptrail.analytics.activity import session_summary
 from shoptrail.functions.clock import seconds_between
 from shoptrail.functions.events import STAGE_COLUMNS, is_type
 from shoptrail.functions.money import percent, ratio
+from shoptrail.operators.lookups import look_up
 from shoptrail.operators.ordered import OrderedGroups, running_max, running_min, running_sum
 from shoptrail.operators.ranking import top_k
 from shoptrail.schemas import SESSION_KEY
@@ -53,7 +54,7 @@ def category_funnel(facts: DataFrame, products: DataFrame, k: int = 10) -> DataF
     """
     reached = (F.bool_or(is_type(stage)).alias(name) for stage, name in STAGE_COLUMNS.items())
     funnels = (
-        facts.join(products, "product_id")
+        look_up(facts, products.select("product_id", "category_id"), "product_id", "user_id")
         .groupBy("category_id", "user_id")
         .agg(*reached)
         .groupBy("category_id")

@@ -17,8 +17,9 @@ from shoptrail.operators.ordered import (
 
 def median_price_ratio(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, the median price viewed over the median price paid."""
-    categorized = facts.join(products, "product_id")
-    return median_ratio(categorized, "category_id", "event_type", "price", ("view", "purchase"))
+    offers = facts.groupBy("product_id", "event_type", "price").count().join(products, "product_id")
+    phases = ("view", "purchase")
+    return median_ratio(offers, "category_id", "event_type", "price", phases, F.col("count"))
 
 
 def price_history(facts: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_type
 from shoptrail.mining.sessions import in_session_order
 from shoptrail.operators.components import connected_components
+from shoptrail.operators.lookups import look_up
 from shoptrail.operators.ordered import following
 from shoptrail.operators.pagerank import pagerank
 from shoptrail.operators.propagation import propagate
@@ -91,11 +92,12 @@ def linked_user_groups(events: DataFrame) -> DataFrame:
     followers = connected_components(uses.join(shared, "user_session").select("user_id", "lowest"))
     followers = followers.toDF("user_id", "group_id")
     sizes = materialize(followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size")))
-    return (
+    users = (
         known.select("user_id")
         .distinct()
         .join(followers, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
-        .join(sizes, "group_id", "left")
-        .select("user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    )
+    return look_up(users, sizes, "group_id", "user_id", "left").select(
+        "user_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

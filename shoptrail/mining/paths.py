@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.mining.sessions import in_session_order
+from shoptrail.operators.lookups import look_up
 from shoptrail.operators.ordered import previous, running_count
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.storage.scratch import materialize
@@ -61,7 +62,7 @@ def category_trails(facts: DataFrame, products: DataFrame) -> DataFrame:
     """
     steps = (
         in_session_order(facts)
-        .transform(lambda rows: rows.join(products, "product_id"))
+        .transform(lambda rows: look_up(rows, products, "product_id", spread="event_id"))
         .with_columns(step=running_count(), came_from=previous("category_id"))
         .where(~F.col("category_id").eqNullSafe(F.col("came_from")))
         .condense(_telling_steps)

@@ -29,10 +29,11 @@ def hourly_traffic(
     before and that of the flat mean.
     """
     hourly = materialize(
-        facts.join(products, "product_id")
-        .join(categories, "category_id")
-        .groupBy("main_category", hour_start(F.col("event_time")).alias("event_hour"))
-        .agg(F.count("*").alias("events"))
+        facts.groupBy("product_id", hour_start(F.col("event_time")).alias("event_hour"))
+        .count()
+        .join(products.join(categories, "category_id"), "product_id")
+        .groupBy("main_category", "event_hour")
+        .agg(F.sum("count").alias("events"))
     )
     week = materialize(
         _forecasts(hourly.where(F.col("event_hour") < moment(start)), start)

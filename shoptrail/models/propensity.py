@@ -18,6 +18,7 @@ from shoptrail.functions.clock import moment, seconds_between
 from shoptrail.functions.events import STAGE_COLUMNS, is_type, stage_counts
 from shoptrail.models.features import damped
 from shoptrail.models.outcome import Predictions, report
+from shoptrail.operators.lookups import look_up
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.storage.scratch import materialize
 
@@ -39,14 +40,16 @@ def cart_purchases(facts: DataFrame, products: DataFrame, cut: datetime) -> Pred
     own_features = F.array(
         price, price - damped(F.coalesce("base_price", "price")), F.sin(day_angle), F.cos(day_angle)
     )
+    carts = facts.where(is_type("cart")).withColumn("day", F.to_date(time))
+    for table, keys in (
+        (purchases, journey),
+        (products, ["product_id"]),
+        (_history_on_cart_days(facts, "user_id", "of_user"), ["user_id", "day"]),
+        (_history_on_cart_days(facts, "product_id", "of_product"), ["product_id", "day"]),
+    ):
+        carts = look_up(carts, table, keys, "event_id", "left")
     carts = materialize(
-        facts.where(is_type("cart"))
-        .withColumn("day", F.to_date(time))
-        .join(purchases, journey, "left")
-        .join(products, "product_id", "left")
-        .join(_history_on_cart_days(facts, "user_id", "of_user"), ["user_id", "day"])
-        .join(_history_on_cart_days(facts, "product_id", "of_product"), ["product_id", "day"])
-        .select(
+        carts.select(
             "event_id",
             is_early.alias("is_early"),
             F.coalesce(known_purchase >= time, F.lit(False)).alias("purchased"),

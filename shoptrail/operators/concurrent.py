@@ -9,12 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MOST_AT_ONCE = 8
+
 
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run the actions at once, so that a small one fills the cores that a large one leaves idle.
 
     Returns their results in order. A failure is raised only after all of them have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

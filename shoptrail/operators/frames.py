@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
 import pyarrow as pa
@@ -24,8 +24,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """The rows of all frames, by column name. With `pad`, a column that one lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=pad), frames)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

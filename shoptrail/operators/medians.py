@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.money import ratio
@@ -12,13 +12,16 @@ from shoptrail.operators.ordered import OrderedGroups, group_sum, running_sum
 from shoptrail.storage.scratch import materialize
 
 
-def upper_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def upper_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None
+) -> DataFrame:
     """Each group's middle value, the higher one where there are two. Nulls are ignored.
 
     Spark's exact percentiles hold a group's values in one task. This counts each distinct value
-    instead, and finds the one at which the running count passes half.
+    instead, and finds the one at which the running count passes half. A row counts `weight` times.
     """
-    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).count())
+    count = F.sum(F.lit(1) if weight is None else weight).alias("count")
+    counts = materialize(rows.dropna(subset=value).groupBy(*keys, value).agg(count))
     ranked = OrderedGroups.split(counts, keys, [value]).with_columns(
         _up_to=running_sum("count"), _all=group_sum("count")
     )
@@ -27,10 +30,15 @@ def upper_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def median_ratio(
-    rows: DataFrame, key: str, phase: str, value: str, phases: tuple[str, str]
+    rows: DataFrame,
+    key: str,
+    phase: str,
+    value: str,
+    phases: tuple[str, str],
+    weight: Column | None = None,
 ) -> DataFrame:
     """Per key, the upper median of each of two phases, and the first over the second."""
-    medians = upper_medians(rows.where(F.col(phase).isin(*phases)), [key, phase], value)
+    medians = upper_medians(rows.where(F.col(phase).isin(*phases)), [key, phase], value, weight)
     names = [f"{name}_median" for name in phases]
     pivoted = medians.groupBy(key).pivot(phase, list(phases)).agg(F.max(value)).toDF(key, *names)
     return pivoted.withColumn("ratio", ratio(*map(F.col, names)))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import date_key, hour_start
 from shoptrail.functions.money import has_stored_price, stored_price
+from shoptrail.operators.lookups import look_up
 from shoptrail.star.cleaning import clean_events
 from shoptrail.star.dates import date_columns
 
@@ -80,4 +81,5 @@ def unfiltered_facts(events: DataFrame) -> DataFrame:
 def fact_events(events: DataFrame, products: DataFrame) -> DataFrame:
     """The priced events of `products` that have a time, a user and a session."""
     complete = unfiltered_facts(events).dropna(subset=["event_time", "user_id", "user_session"])
-    return complete.join(products, "product_id", "left_semi").select(*complete.columns)
+    known = look_up(complete, products.select("product_id"), "product_id", "row_seq", "left_semi")
+    return known.select(*complete.columns)
