@@ -41,13 +41,12 @@ def top_viewed_products(events: DataFrame, k: int = 10) -> DataFrame:
 
 def hourly_activity(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Events per hour of the day, in hour order."""
-    return _count_by(facts.join(dates, "date_key"), "hour", "total_events").orderBy("hour")
+    return _count_by_hour(facts, dates, "total_events").orderBy("hour")
 
 
 def hourly_purchases(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """Purchases per hour of the day, busiest first."""
-    purchases = facts.where(is_type("purchase")).join(dates, "date_key")
-    hours = _count_by(purchases, "hour", "purchase_count")
+    hours = _count_by_hour(facts.where(is_type("purchase")), dates, "purchase_count")
     return hours.orderBy(*best_first("purchase_count", "hour"))
 
 
@@ -80,3 +79,9 @@ def session_summary(facts: DataFrame) -> DataFrame:
 
 def _count_by(events: DataFrame, key: str, name: str) -> DataFrame:
     return events.groupBy(key).agg(F.count("*").alias(name))
+
+
+def _count_by_hour(facts: DataFrame, dates: DataFrame, name: str) -> DataFrame:
+    """Only one row per key meets the calendar. In one partition, 24 rows sort without a shuffle."""
+    hours = _count_by(facts, "date_key", name).join(dates, "date_key").groupBy("hour")
+    return hours.agg(F.sum(name).alias(name)).coalesce(1)

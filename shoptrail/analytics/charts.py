@@ -2,33 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.analytics import activity, revenue
-from shoptrail.operators.frames import union_all
+from shoptrail.functions.events import is_type
+from shoptrail.operators.ranking import best_first, top_k_per_group
+from shoptrail.storage.scratch import materialize
 
 
 def chart_datasets(events: DataFrame, k: int = 10) -> DataFrame:
     """The labelled values of each chart, numbered in drawing order.
 
     Bars run from the largest down, and the daily line by date. `events` are those of
-    `cleaning.clean_amounts`.
+    `cleaning.clean_amounts`. They are scanned once, each counting towards all its charts.
     """
-    charts = {
-        "category_revenue": revenue.top_named_categories(events, k),
-        "brand_revenue": revenue.top_brands(events, k),
-        "event_types": activity.event_type_counts(events),
-        "daily_revenue": revenue.revenue_per_day(events),
-    }
-    points = union_all(
-        pairs.toDF("label", "value").select(
+
+    def point(chart: str, label: Column, value: Column = F.col("price")) -> Column:
+        return F.struct(
             F.lit(chart).alias("chart"),
-            F.col("label").cast("string"),
-            F.col("value").cast("decimal(28,2)"),
+            label.cast("string").alias("label"),
+            value.cast("decimal(18,2)").alias("value"),
         )
-        for chart, pairs in charts.items()
+
+    counted = point("event_types", F.col("event_type"), F.lit(1))
+    sold = (
+        point("category_revenue", F.col("category_code")),
+        point("brand_revenue", F.col("brand")),
+        point("daily_revenue", F.to_date("event_time")),
+    )
+    of_event = F.when(is_type("purchase"), F.array(counted, *sold)).otherwise(F.array(counted))
+    totals = materialize(
+        events.select(F.inline(of_event))
+        .where("label IS NOT NULL OR chart <> 'brand_revenue'")
+        .groupBy("chart", "label")
+        .agg(F.sum("value").alias("value"))
     )
+    # Uncoded purchases compete for a place among the categories, but are not drawn.
+    is_ranking = F.col("chart").isin("category_revenue", "brand_revenue")
+    best = top_k_per_group(totals.where(is_ranking), k, ["chart"], best_first("value", "label"))
+    points = totals.where(~is_ranking).union(best.drop("position").dropna(subset="label"))
     bar_height = F.when(F.col("chart") != "daily_revenue", F.col("value"))
     order = Window.partitionBy("chart").orderBy(bar_height.desc(), F.asc_nulls_last("label"))
     return points.select("chart", F.row_number().over(order).alias("position"), "label", "value")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import GRAINS, period_start
 from shoptrail.functions.events import STAGE_COLUMNS, is_type
-from shoptrail.operators.frames import union_all
+from shoptrail.operators.lookups import look_up
 from shoptrail.schemas import Table
+from shoptrail.storage.scratch import materialize
 from shoptrail.storage.table_store import TableStore
 
 # HyperLogLog with 2^14 registers: at most 16 KiB, with a standard error of 0.8%.
@@ -27,7 +28,7 @@ DAILY_USER_SKETCHES = Table(
 def category_funnel(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, its exact number of events and the estimated distinct users at each stage."""
     per_stage = (
-        facts.join(products, "product_id")
+        look_up(facts, products, "product_id", spread="event_id")
         .groupBy("category_id", "event_type")
         .agg(F.count("*").alias("events"), F.hll_sketch_estimate(_user_sketch()).alias("users"))
     )
@@ -69,10 +70,10 @@ def price_quantiles(
     percentiles: Sequence[int] = (50, 90, 99),
 ) -> DataFrame:
     """Estimated price percentiles per main category and event type. Each is a price that occurs."""
+    mains = products.join(categories, "category_id").select("product_id", "main_category")
     estimates = F.percentile_approx("price", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     return (
-        facts.join(products, "product_id")
-        .join(categories, "category_id")
+        look_up(facts, materialize(mains), "product_id", spread="event_id")
         .groupBy("main_category", "event_type")
         .agg(F.count("*").alias("events"), estimates.alias("prices"))
         .withColumns({f"p{p}": F.col("prices")[index] for index, p in enumerate(percentiles)})
@@ -91,23 +92,24 @@ def heavy_hitters(
     second counts just those candidates, so the shuffle does not grow with the number of users.
     """
     tasks = events.sparkSession.sparkContext.defaultParallelism
+    candidates = (
+        events.select(*columns).coalesce(tasks).freqItems(list(columns), 0.5 / one_in).first()
+    )
 
-    def count_candidates(name: str) -> DataFrame:
-        values = events.select(name).dropna()
-        summary = values.coalesce(tasks).freqItems([name], support=0.5 / one_in)
-        candidates = summary.select(F.explode(summary.columns[0]).alias("value"))
-        # At most twice `one_in` candidates. All other values are counted together, under null.
-        return (
-            values.join(F.broadcast(candidates), F.col(name) == F.col("value"), "left")
-            .groupBy("value")
-            .agg(F.count("*").alias("estimated_events"))
-            .selectExpr(f"'{name}' AS column_name", "string(value) AS value", "estimated_events")
-        )
+    def counted_as(name: str) -> Column:
+        """At most twice `one_in` candidates. All other values are counted together, under null."""
+        is_candidate = F.col(name).isin(candidates[f"{name}_freqItems"])
+        value = F.when(is_candidate, F.col(name).cast("string")).alias("value")
+        return F.when(F.isnotnull(name), F.struct(F.lit(name).alias("column_name"), value))
 
     total = F.sum("estimated_events").over(Window.partitionBy("column_name"))
-    is_heavy = F.col("estimated_events") * one_in >= F.col("total_events")
-    counts = union_all(map(count_candidates, columns)).withColumn("total_events", total)
-    return counts.where(F.isnotnull("value") & is_heavy)
+    return (
+        events.select(F.inline(F.array(*map(counted_as, columns))))
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("estimated_events"))
+        .withColumn("total_events", total)
+        .where(F.isnotnull("value") & (F.col("estimated_events") * one_in >= F.col("total_events")))
+    )
 
 
 def _user_sketch() -> Column:

@@ -107,3 +107,16 @@ def test_jobs_need_only_equi_joins_and_no_python_when_tables_are_too_large_to_br
         plan = plan_of(name)
     assert "Exchange" in plan
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", plan)
+
+
+@pytest.mark.parametrize("name", ["hourly_activity", "hourly_purchases"])
+def test_hours_are_counted_before_the_join_and_sorted_without_a_shuffle(plan_of, name):
+    plan = plan_of(name)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("BroadcastHashJoin")
+    assert "rangepartitioning" not in plan
+
+
+@pytest.mark.parametrize("name", ["chart_datasets", "approx_heavy_hitters"])
+def test_several_measures_are_counted_in_one_scan(plan_of, name):
+    assert len(re.findall(r"ReadSchema: .*brand", plan_of(name))) == 1
