@@ -14,12 +14,11 @@ from shoptrail.schemas import SESSION_KEY
 from shoptrail.storage.scratch import Scratch, materialize
 
 
-def browsing_links(facts: DataFrame, scratch: Scratch) -> DataFrame:
+def weighted_links(facts: DataFrame, scratch: Scratch) -> DataFrame:
     """Both directions of each pair (`product_id`, `other_id`) met within two steps of a session.
 
     A direct step adds 1 to `weight` and a step over one event adds a half. Looking only that far
-    keeps the links linear in the events, however long a session is. `strength` and `other_strength`
-    are the total weights of the two ends.
+    keeps the links linear in the events, however long a session is.
     """
     steps = in_session_order(facts).with_columns(
         before=previous("product_id"), after=following("product_id")
@@ -35,7 +34,12 @@ def browsing_links(facts: DataFrame, scratch: Scratch) -> DataFrame:
         .groupBy(F.col("low").alias("product_id"), F.col("high").alias("other_id"))
         .agg(F.sum("weight").alias("weight"))
     )
-    links = one_way.union(one_way.select("other_id", "product_id", "weight"))
+    return one_way.union(one_way.select("other_id", "product_id", "weight"))
+
+
+def browsing_links(facts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `weighted_links`, with each end's total weight as `strength` and `other_strength`."""
+    links = weighted_links(facts, scratch)
     strengths = scratch.keep(links.groupBy("product_id").agg(F.sum("weight").alias("strength")))
     return links.join(strengths, "product_id").join(
         strengths.toDF("other_id", "other_strength"), "other_id"

@@ -1,33 +1,33 @@
-"""New products for each user, from an item-based neighbourhood model.
+"""New products for each user, from groups of products that are browsed together.
 
-A product's score for a user is its popularity plus the chance of stepping to it from something in
-the user's history (Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms", 2004).
-Products that no such step reaches differ only in popularity. So scoring the reached ones and the
-`k` most popular of the rest gives the exact top `k` of the whole catalogue, without pairing every
-user with every product.
+The groups are learned from all browsing links. A product's score for a user is the user's affinity
+to its group times its popularity within the group, plus a term for its popularity overall. The
+model thus has one row per product. Within a group the score only rises with popularity, so the
+heads of a user's groups and of the whole catalogue hold the exact top `k`, and no user is paired
+with every product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import moment
-from shoptrail.models.affinity import browsing_links
-from shoptrail.models.features import stable_sum
+from shoptrail.models.affinity import weighted_links
 from shoptrail.models.outcome import Predictions, report
+from shoptrail.operators.communities import find_communities
+from shoptrail.operators.lookups import look_up
 from shoptrail.operators.ordered import number_rows
 from shoptrail.operators.ranking import best_first, top_k_per_group
 from shoptrail.storage.scratch import Scratch, materialize
 
-# A less likely step is taken for noise. Chances add up to 1, so this also keeps the model sparse.
-MIN_CHANCE = 0.04
 POPULARITY_WEIGHT = 2.0
 
-# Added to a product's link weight and a user's product count, so that thin evidence counts less.
-_LINK_PRIOR, _HISTORY_PRIOR = 5, 2
+# Added to a user's product count, so that thin evidence counts less.
+HISTORY_PRIOR = 2
 
 _PAIR = ["user_id", "product_id"]
 _RANKS_PER_ROW = 10_000
@@ -41,81 +41,79 @@ def recommend(facts: DataFrame, cut: datetime, k: int = 10) -> Predictions:
     is_history = F.col("event_time") < moment(cut)
     history, later = facts.where(is_history), facts.where(~is_history)
     with Scratch(facts.sparkSession) as scratch:
-        seen = scratch.keep(history.select(*_PAIR).distinct())
-        users = scratch.keep(seen.groupBy("user_id").agg(F.count("*").alias("seen")))
-        catalogue = _rank_by_popularity(seen, scratch)
-        popular = scratch.keep(_most_popular_unseen(users, seen, catalogue, k))
-        neighbours = scratch.keep(_neighbours(browsing_links(history, scratch), catalogue))
-
-        scored = _score_candidates(users, seen, neighbours, popular)
+        pairs = scratch.keep(history.select(*_PAIR).distinct())
+        catalogue = product_groups(history, pairs, scratch)
+        groups = catalogue.select("product_id", "group")
+        seen = scratch.keep(look_up(pairs, groups, "product_id", spread="user_id"))
+
+        popular = scratch.keep(_most_popular_unseen(seen, catalogue, [], k, scratch))
+        related = _most_popular_unseen(seen, catalogue, ["group"], k, scratch)
+        users = scratch.keep(seen.groupBy("user_id").agg(F.count("*").alias("history")))
+        affinity = F.col("seen") / (F.col("history") + HISTORY_PRIOR)
+        overall = POPULARITY_WEIGHT * F.col("share")
+        scored = (
+            related.join(users, "user_id")
+            .select(*_PAIR, (affinity * F.col("share_of_group") + overall).alias("score"))
+            .union(popular.select(*_PAIR, overall))
+            .groupBy(*_PAIR)
+            .agg(F.max("score").alias("score"))
+        )
         best = top_k_per_group(scored, k, ["user_id"], best_first("score", "product_id"))
         rows = materialize(best.select("user_id", "position", "product_id", "score"))
 
+        discoveries = look_up(later.select(*_PAIR), groups, "product_id", "user_id", "left_semi")
         discoveries = (
-            later.select(*_PAIR)
+            discoveries.distinct()
+            .join(pairs, _PAIR, "left_anti")
             .join(users, "user_id", "left_semi")
-            .join(catalogue, "product_id", "left_semi")
-            .distinct()
-            .join(seen, _PAIR, "left_anti")
         )
         quality = _hit_rates(discoveries, hit_rate=rows, popularity_hit_rate=popular)
     return report("recommendations", rows, quality)
 
 
-def _score_candidates(
-    users: DataFrame, seen: DataFrame, neighbours: DataFrame, popular: DataFrame
-) -> DataFrame:
-    """The `score` of each user's popular products, and of the unseen neighbours of seen ones."""
-    reached = (
-        seen.join(users, "user_id")
-        .withColumnRenamed("product_id", "origin")
-        .join(neighbours, "origin")
-        .withColumn("affinity", F.col("chance") / (F.col("seen") + _HISTORY_PRIOR))
-        .select(*_PAIR, "share", "affinity")
-    )
-    return (
-        reached.union(popular.withColumn("affinity", F.lit(0.0)))
-        .groupBy(*_PAIR)
-        .agg((stable_sum("affinity") + POPULARITY_WEIGHT * F.max("share")).alias("score"))
-        .join(seen, _PAIR, "left_anti")
-    )
-
+def product_groups(history: DataFrame, pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The model: each product's `group`, and its `share` and `share_of_group` of the `pairs`.
 
-def _rank_by_popularity(seen: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each product's `rank` by distinct users, and its `share` of all pairs of user and product."""
-    reach = scratch.keep(seen.groupBy("product_id").count())
-    share = F.col("count") / reach.agg(F.sum("count")).scalar()
-    descending = reach.withColumn("descending", -F.col("count"))
-    ranked = number_rows(descending, "rank", ["descending", "product_id"])
-    return scratch.keep(ranked.select("product_id", "rank", share.alias("share")))
-
-
-def _neighbours(links: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The model: the products that users step to from each `origin`, with that `chance`."""
-    steps = links.select(
-        F.col("product_id").alias("origin"),
-        F.col("other_id").alias("product_id"),
-        (F.col("weight") / (F.col("strength") + _LINK_PRIOR)).alias("chance"),
+    Those are the distinct users and products of `history`. A product without links stays alone.
+    """
+    links = weighted_links(history, scratch).toDF("node", "other", "weight")
+    communities = find_communities(links, scratch).toDF("product_id", "group")
+    reach = scratch.keep(
+        pairs.groupBy("product_id")
+        .count()
+        .join(communities, "product_id", "left")
+        .withColumn("group", F.coalesce("group", "product_id"))
+    )
+    totals = reach.groupBy("group").agg(F.sum("count").alias("of_group"))
+    return scratch.keep(
+        look_up(reach, totals, "group", spread="product_id").select(
+            "product_id",
+            "group",
+            (F.col("count") / reach.agg(F.sum("count")).scalar()).alias("share"),
+            (F.col("count") / F.col("of_group")).alias("share_of_group"),
+        )
     )
-    return steps.where(F.col("chance") >= MIN_CHANCE).join(catalogue, "product_id")
 
 
 def _most_popular_unseen(
-    users: DataFrame, seen: DataFrame, catalogue: DataFrame, k: int
+    seen: DataFrame, catalogue: DataFrame, per: Sequence[str], k: int, scratch: Scratch
 ) -> DataFrame:
-    """A user who has seen n products has `k` unseen ones among the n + `k` most popular.
+    """A user who has `seen` n products of a list has `k` unseen ones among its first n + `k`.
 
     The ranks are listed in stretches, so that no row grows with a crawler's history.
     """
+    descending = catalogue.withColumn("descending", -F.col("share"))
+    ranked = scratch.keep(number_rows(descending, "rank", ["descending", "product_id"], per))
     depth, first = F.col("seen") + k, F.col("first")
     last = F.least(first + _RANKS_PER_ROW - 1, depth)
-    candidates = (
-        users.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
+    wanted = (
+        seen.groupBy("user_id", *per)
+        .agg(F.count("*").alias("seen"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
         .withColumn("rank", F.explode(F.sequence(first, last)))
-        .join(catalogue, "rank")
-        .join(seen, _PAIR, "left_anti")
     )
-    return top_k_per_group(candidates, k, ["user_id"], ["rank"]).select(*_PAIR, "share")
+    heads = look_up(wanted, ranked, [*per, "rank"], spread="user_id")
+    return top_k_per_group(heads.join(seen, _PAIR, "left_anti"), k, ["user_id", *per], ["rank"])
 
 
 def _hit_rates(discoveries: DataFrame, **suggestions: DataFrame) -> dict[str, float | None]:

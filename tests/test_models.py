@@ -16,6 +16,7 @@ from shoptrail.functions.clock import moment
 from shoptrail.models import affinity, categories, forecast, propensity, recommendations, segments
 from shoptrail.models.queries import FORECAST_START, TRAINING_CUT
 from shoptrail.schemas import SESSION_KEY
+from shoptrail.storage.scratch import Scratch
 from tests.support import assert_same_rows, event, fact_table, rows_of, values_of
 
 
@@ -123,6 +124,26 @@ def test_everyone_is_recommended_unseen_products(folder, request):
     assert len(hits) < 1_000 or ours > 1.2 * baseline
 
 
+def test_the_heads_of_the_lists_hold_the_best_of_the_whole_catalogue(sample):
+    history = before(sample.facts, TRAINING_CUT)
+    pairs = history.select("user_id", "product_id").distinct()
+    model = recommendations.product_groups(history, pairs, Scratch(sample.spark)).collect()
+    group, seen = {row.product_id: row.group for row in model}, defaultdict(set)
+    for user, item in pairs.collect():
+        seen[user].add(item)
+    assert 1 < max(Counter(group.values()).values()) < len(group) / 3
+
+    lists = ranked_lists(recommendations.recommend(sample.facts, TRAINING_CUT).rows)
+    for user, known in seen.items():
+        in_group, size = Counter(map(group.get, known)), len(known) + recommendations.HISTORY_PRIOR
+        ranking = sorted(
+            (-in_group[g] / size * of_group - recommendations.POPULARITY_WEIGHT * share, item)
+            for item, g, share, of_group in model
+            if item not in known
+        )
+        assert lists[user] == [item for _, item in ranking[:10]]
+
+
 def test_recommendations_depend_neither_on_later_facts_nor_on_partitioning(sample):
     history = before(sample.facts, TRAINING_CUT).repartition(5)
     blind = recommendations.recommend(history, TRAINING_CUT).rows
