@@ -6,6 +6,8 @@ quotes, with inner quotes doubled.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,9 +56,15 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
+def header_names(line: str) -> list[str]:
+    """The unquoted fields of a file's first line."""
+    fields = re.findall(_FIELD_AND_COMMA, f"{line},")
+    return [f[1:-1].replace('""', '"') if re.fullmatch('".*"', f) else f for f in fields]
+
+
 def without_null_marker(text: Column) -> Column:
     """An unquoted field, or null if it is a null marker."""
-    return F.when(~text.isin(*NULL_MARKERS), text)
+    return F.when(~F.array_contains(F.expr(f"array{NULL_MARKERS}"), text), text)
 
 
 def read_as(text: Column, kind: str) -> Column:

@@ -122,16 +122,19 @@ class OrderedGroups:
     cut_count: int
 
     @classmethod
-    def split(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def split(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+    ) -> OrderedGroups:
         """Find the hot groups and cut them. Without keys, all rows are one group.
 
         The `order` columns sort ascending and must tell a group's rows apart. `rows` is read
-        several times, so write it to scratch first if it is costly to compute.
+        several times, so write it to scratch first if it is costly to compute. A rough `size`
+        spares counting it.
         """
         group = _group_hash(keys)
         point = F.struct(group.alias("_group"), *order)
         points = rows.select(point.alias("point"))
-        cuts = _choose_cuts(points)
+        cuts = _choose_cuts(points, points.count() if size is None else size)
         if not cuts:
             return cls(rows.withColumn("_slice", F.lit(0)), keys, order, F.lit(False), 0)
 
@@ -224,10 +227,10 @@ def _slice_count(spark: SparkSession) -> int:
     return min(tasks * _SLICES_PER_TASK, MAX_SLICES)
 
 
-def _choose_cuts(points: DataFrame) -> list[Row]:
+def _choose_cuts(points: DataFrame, size: int) -> list[Row]:
     """The points at which to cut the groups that would fill more than a slice, in order."""
     sample_size = _slice_count(points.sparkSession) * _SAMPLES_PER_SLICE
-    sample = points.sample(min(1.0, sample_size / max(points.count(), 1)), seed=0)
+    sample = points.sample(min(1.0, sample_size / max(size, 1)), seed=0)
     in_order = F.sort_array(F.collect_list("point"))
     chosen = F.filter(in_order, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     cuts = sample.groupBy("point._group").agg(chosen.alias("cuts")).where(F.size("cuts") > 0)

@@ -1,16 +1,15 @@
 """The incremental load: new files go into the stored star, each whole or not at all.
 
 Many files are gated and modelled in one pass, each as if it were alone, so they share their Spark
-jobs and fill the cluster together. Their rows are staged by run and checked, and then published in
-the same step as their log entries. Stored dimension rows never change: where several files bring
-the same key, the earliest wins.
+jobs and fill the cluster together. Their rows are staged by run and checked. Then each file is
+published in turn, in the same step as its log entry. Stored dimension rows never change: where
+several files bring the same key, the earliest wins.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
@@ -19,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.concurrent import side_by_side
-from shoptrail.operators.frames import local_frame, union_all
+from shoptrail.operators.frames import local_frame
 from shoptrail.operators.ranking import first_per_group
-from shoptrail.plans.run_log import Run, logged_runs, pending_files, stage_entries
-from shoptrail.quality.constraints import require_valid
+from shoptrail.plans.run_log import History, Run, logged_runs, stage_entries
+from shoptrail.quality.constraints import Audit, audit_runs
 from shoptrail.quality.rules import DEFAULT_RULES, QualityRules
 from shoptrail.schemas import (
     DIM_CATEGORY,
@@ -48,6 +47,9 @@ SKIPPED = "skipped"
 
 _RUN_IDS = "source_file string, run_id bigint"
 
+# Gives the raw events of some runs with their `run_id`, and why any of their files is unusable.
+_Reader = Callable[[Sequence[Run], Scratch], tuple[DataFrame, Mapping[str, str]]]
+
 
 @dataclass(frozen=True)
 class FileLoad:
@@ -84,112 +86,122 @@ class LoadListener:
 class Loader:
     """Loads files into a warehouse. Files that it has already are skipped.
 
-    With `force` they are loaded again, and their new facts replace the stored ones. A stopped load
-    loses one pass at most. With a `listener`, the files of a pass are published one by one.
+    With `force` they are loaded again, and their new facts replace the stored ones. A file that
+    cannot be read, or whose rows break a constraint, fails alone. `files_per_pass` only bounds
+    the work that a stopped load loses; the outcome is the same for any value.
     """
 
     warehouse: Warehouse
     rules: QualityRules = DEFAULT_RULES
     force: bool = False
-    listener: LoadListener | None = None
+    listener: LoadListener = LoadListener()
     files_per_pass: int = 500
 
     def load_csv(self, files: CsvFiles) -> list[FileLoad]:
-        """Load CSV files in name order. One that cannot be read fails without stopping the rest."""
-        warehouse, loads = self.warehouse, []
-        for names in self._passes(files.names):
-            with logged_runs(warehouse, names) as runs, Scratch(warehouse.spark) as scratch:
-                extraction = extract_events(files.only(names, scratch), scratch)
-                loads += self._load(runs, extraction.events, extraction.rejected)
-        return _with_skipped(files.names, loads)
+        """Load CSV files in name order."""
+
+        def read(runs: Sequence[Run], scratch: Scratch) -> tuple[DataFrame, Mapping[str, str]]:
+            extraction = extract_events(files.only(run.source_file for run in runs), scratch)
+            run_id = F.col("file_no").cast("bigint") + runs[0].run_id
+            events = extraction.readable_rows.withColumn("run_id", run_id).drop("file_no")
+            return events, extraction.rejected
+
+        return self._load(files.names, read)
 
     def load_events(
         self, events: DataFrame, source_files: Sequence[str] | None = None
     ) -> list[FileLoad]:
         """Load raw events: those of the given files in that order, or all by order of arrival."""
-        source_files = files_by_arrival(events) if source_files is None else source_files
-        loads = []
-        for names in self._passes(source_files):
-            with logged_runs(self.warehouse, names) as runs:
-                loads += self._load(runs, events, rejected={})
-        return _with_skipped(source_files, loads)
-
-    def _passes(self, source_files: Sequence[str]) -> Iterator[Sequence[str]]:
-        if REBUILT_BY_RUN in self.warehouse.marks:
-            raise ValueError("this star was rebuilt as a whole, so adding files could double facts")
-        self.warehouse.create_tables()
-        pending = pending_files(self.warehouse.load_log, source_files, self.force)
-        return batched(pending, self.files_per_pass)
 
-    def _load(
+        def read(runs: Sequence[Run], _: Scratch) -> tuple[DataFrame, Mapping[str, str]]:
+            ids = {run.source_file: run.run_id for run in runs}
+            named = events.where(F.col("source_file").between(min(ids), max(ids)))
+            run_ids = local_frame(self.warehouse.spark, ids.items(), _RUN_IDS)
+            return named.join(run_ids, "source_file"), {}
+
+        return self._load(files_by_arrival(events) if source_files is None else source_files, read)
+
+    def _load(self, source_files: Sequence[str], read: _Reader) -> list[FileLoad]:
+        warehouse, spark = self.warehouse, self.warehouse.spark
+        if REBUILT_BY_RUN in warehouse.marks:
+            raise ValueError("this star was rebuilt as a whole, so adding files could double facts")
+        warehouse.create_tables()
+        history, last_run_id, _ = side_by_side(
+            spark,
+            [
+                partial(History.of, warehouse.load_log, source_files),
+                warehouse.last_run_id,
+                warehouse.last_event_id,
+            ],
+        )
+        outcomes = {name: FileLoad(name, SKIPPED) for name in source_files}
+        pending = source_files if self.force else history.pending
+        for names in batched(pending, self.files_per_pass):
+            with logged_runs(warehouse, names, last_run_id) as runs, Scratch(spark) as scratch:
+                staged, loads = self._stage_pass(runs, *read(runs, scratch))
+                for load in loads:
+                    self._publish(staged.only(load.run_id), load, history)
+                    outcomes[load.source_file] = load
+            last_run_id += len(names)
+        return list(outcomes.values())
+
+    def _stage_pass(
         self, runs: Sequence[Run], events: DataFrame, rejected: Mapping[str, str]
-    ) -> list[FileLoad]:
-        """Take open runs to their end. `rejected` has the reason for each unreadable file."""
-        readable = [run for run in runs if run.source_file not in rejected]
-        staged, succeeded = self._stage(events, readable)
+    ) -> tuple[Change, list[FileLoad]]:
+        """Stage the rows of all sound files, and the closed log entries of all.
+
+        Ids and first claims on a dimension key depend on the files before. So when one turns out
+        to break a constraint, the others are staged again without it.
+        """
+        errors = {run_id: rejected[name] for run_id, name, *_ in runs if name in rejected}
+        staged, quality, audits = Change(), {}, {}
+        while len(errors) < len(runs):
+            staged, quality, audits = self._stage(events.where(~F.col("run_id").isin(*errors)))
+            broken = {run_id: audit.error for run_id, audit in audits.items() if audit.error}
+            if not broken:
+                break
+            staged, errors = Change(), errors | broken
+            self.warehouse.discard_unpublished()
         loads = [
-            succeeded.get(run.run_id)
-            or FileLoad(run.source_file, FAILED, run.run_id, error=rejected[run.source_file])
+            FileLoad(run.source_file, FAILED, run.run_id, error=errors[run.run_id])
+            if run.run_id in errors
+            else _describe(run, quality.get(run.run_id, {}), audits.get(run.run_id, Audit()))
             for run in runs
         ]
-        staged += stage_entries(self.warehouse, list(map(_close, runs, loads)))
-        if self.listener is None:
-            self._publish(staged, loads)
-        else:
-            for load in loads:
-                self.listener.before_publish(load)
-                self._publish(staged.only((load.run_id,)), [load])
-                self.listener.after_publish(load)
-        return loads
-
-    def _publish(self, staged: Change, loads: Sequence[FileLoad]) -> None:
-        if new_facts := sum(load.rows_loaded for load in loads):
-            staged += Change(marks={LAST_EVENT_ID: self.warehouse.last_event_id() + new_facts})
-        if self.force:
-            staged += self.warehouse.stage_run_removal(FACT_EVENTS, self._replaced_runs(loads))
-        self.warehouse.publish(staged)
-        for load in loads:
-            log.info("%s", load)
-
-    def _stage(self, events: DataFrame, runs: Sequence[Run]) -> tuple[Change, dict[int, FileLoad]]:
-        """Write and check the new rows of all `runs`, and work out what each of them brings."""
-        if not runs:
-            return Change(), {}
+        return staged + stage_entries(self.warehouse, list(map(_close, runs, loads))), loads
+
+    def _stage(self, events: DataFrame) -> tuple[Change, dict[int, dict], dict[int, Audit]]:
+        """Write the new rows of all runs. Returns them with each run's report and audit."""
         warehouse, spark = self.warehouse, self.warehouse.spark
-        run_ids = {run.source_file: run.run_id for run in runs}
-        tagged = (
-            events.where(F.col("source_file").isin(*run_ids))
-            .join(local_frame(spark, run_ids.items(), _RUN_IDS), "source_file")
-            .drop("source_file")
-        )
+        tagged = events.drop("source_file")
+        stored = {table: warehouse.read(table) for table in DIMENSIONS}
         with Scratch(spark) as scratch:
             last_event_id = warehouse.last_event_id()
-            star = strict.build_star(tagged, scratch, self.rules, ["run_id"], last_event_id)
-            writes = [partial(self._stage_table, *item) for item in star.tables.items()]
-            reports, *changes = side_by_side(spark, [star.quality.collect, *writes])
-        staged = sum(changes, Change())
+            star = strict.StrictStar(tagged, scratch, self.rules, ["run_id"], last_event_id)
+
+            def stage_table(table: Table) -> Change:
+                rows = star.rows(table)
+                if table in stored:
+                    rows = _first_claims(table, rows, stored[table])
+                return warehouse.stage_by_run(table, rows)
 
+            writes = [partial(stage_table, table) for table in STAR_TABLES]
+            reports, *changes = side_by_side(spark, [lambda: star.quality().collect(), *writes])
+        staged = sum(changes, Change())
         new = {table: warehouse.read_by_run(table, staged.add) for table in STAR_TABLES}
-        stored = {table: warehouse.read(table) for table in DIMENSIONS}
-        checks = [partial(_count_by_run, new), partial(require_valid, new, stored)]
-        counts, _ = side_by_side(spark, checks)
-        quality = {report.run_id: report.asDict() for report in reports}
-        return staged, {
-            run.run_id: _describe(run, quality.get(run.run_id, {}), counts) for run in runs
-        }
-
-    def _stage_table(self, table: Table, rows: DataFrame) -> Change:
-        if table in DIMENSIONS:
-            earliest = first_per_group(rows, [table.key], ["run_id"])
-            rows = absent_rows(table, earliest, self.warehouse.read(table))
-        return self.warehouse.stage_by_run(table, rows)
-
-    def _replaced_runs(self, loads: Sequence[FileLoad]) -> list[int]:
-        """The earlier runs of the files that succeeded now, whatever became of those runs."""
-        reloaded = [load.source_file for load in loads if load.status == SUCCESS]
-        is_earlier = F.col("run_id") < loads[0].run_id
-        earlier = self.warehouse.load_log.where(F.col("source_file").isin(reloaded) & is_earlier)
-        return [row.run_id for row in earlier.select("run_id").collect()]
+        return staged, {row.run_id: row.asDict() for row in reports}, audit_runs(new, stored)
+
+    def _publish(self, staged: Change, load: FileLoad, history: History) -> None:
+        warehouse = self.warehouse
+        if load.rows_loaded:
+            staged += Change(marks={LAST_EVENT_ID: warehouse.last_event_id() + load.rows_loaded})
+        if self.force and load.status == SUCCESS:
+            staged = Change(marks={LAST_EVENT_ID: warehouse.last_event_id()}) + staged
+            staged += warehouse.stage_run_removal(FACT_EVENTS, history.run_ids[load.source_file])
+        self.listener.before_publish(load)
+        warehouse.publish(staged)
+        log.info("%s", load)
+        self.listener.after_publish(load)
 
 
 def load_csv_files(
@@ -210,22 +222,14 @@ def files_by_arrival(events: DataFrame) -> list[str]:
     return [row.source_file for row in sorted(firsts, key=lambda row: row.row_seq)]
 
 
-def absent_rows(dimension: Table, incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows whose key the stored dimension lacks."""
-    return incoming.join(stored.select(dimension.key), dimension.key, "left_anti")
+def _first_claims(dimension: Table, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each absent key, the row of the earliest run. A stored key has no run, and goes first."""
+    claims = incoming.unionByName(stored.select(dimension.key), allowMissingColumns=True)
+    return first_per_group(claims, [dimension.key], ["run_id"]).dropna(subset="run_id")
 
 
-def _count_by_run(tables: Mapping[Table, DataFrame]) -> Counter[tuple[str, int]]:
-    rows = union_all(
-        rows.select(F.lit(table.name).alias("table_name"), "run_id")
-        for table, rows in tables.items()
-    )
-    counts = rows.groupBy("table_name", "run_id").count().collect()
-    return Counter({(table_name, run_id): count for table_name, run_id, count in counts})
-
-
-def _describe(run: Run, quality: dict, counts: Counter[tuple[str, int]]) -> FileLoad:
-    loaded = counts[FACT_EVENTS.name, run.run_id]
+def _describe(run: Run, quality: dict, audit: Audit) -> FileLoad:
+    loaded = audit.rows[FACT_EVENTS.name]
     return FileLoad(
         run.source_file,
         SUCCESS,
@@ -234,9 +238,9 @@ def _describe(run: Run, quality: dict, counts: Counter[tuple[str, int]]) -> File
         rows_dropped=quality.get("rows_dropped", 0),
         rows_orphaned=quality.get("rows_passed", 0) - loaded,
         rows_loaded=loaded,
-        new_categories=counts[DIM_CATEGORY.name, run.run_id],
-        new_products=counts[DIM_PRODUCT.name, run.run_id],
-        new_hours=counts[DIM_DATE.name, run.run_id],
+        new_categories=audit.rows[DIM_CATEGORY.name],
+        new_products=audit.rows[DIM_PRODUCT.name],
+        new_hours=audit.rows[DIM_DATE.name],
         quality={name: value for name, value in quality.items() if name != "run_id"},
     )
 
@@ -245,8 +249,3 @@ def _close(run: Run, load: FileLoad) -> Run:
     if load.status == FAILED:
         return run.failed(load.error)
     return run.succeeded(load.rows_extracted, load.rows_dropped, load.rows_loaded)
-
-
-def _with_skipped(source_files: Sequence[str], loads: Sequence[FileLoad]) -> list[FileLoad]:
-    by_name = {load.source_file: load for load in loads}
-    return [by_name.get(name, FileLoad(name, SKIPPED)) for name in source_files]

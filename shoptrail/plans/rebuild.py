@@ -65,9 +65,10 @@ def build_strict(
     """Replace the star with one built from the events that pass the quality gate."""
     warehouse.create_tables()
     with logged_runs(warehouse, ["strict rebuild"]) as [run], Scratch(warehouse.spark) as scratch:
-        star = strict.build_star(events, scratch, rules)
-        change, staged = _stage_replacements(warehouse, run, star.tables)
-        checks = [star.quality.first, staged[FACT_EVENTS].count, partial(require_valid, staged)]
+        star = strict.StrictStar(events, scratch, rules)
+        tables = {table: star.rows(table) for table in STAR_TABLES}
+        change, staged = _stage_replacements(warehouse, run, tables)
+        checks = [star.quality().first, staged[FACT_EVENTS].count, partial(require_valid, staged)]
         quality, loaded, _ = side_by_side(warehouse.spark, checks)
         entry = run.succeeded(quality.total_rows_processed, quality.rows_dropped, loaded)
         warehouse.publish(change + stage_entries(warehouse, [entry]))

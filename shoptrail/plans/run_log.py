@@ -43,14 +43,34 @@ class Run(NamedTuple):
         )
 
 
+class History(NamedTuple):
+    """What the log says of some files: those without a success, and the runs of each."""
+
+    pending: list[str]
+    run_ids: dict[str, list[int]]
+
+    @classmethod
+    def of(cls, load_log: DataFrame, source_files: Sequence[str]) -> History:
+        names = local_frame(load_log.sparkSession, zip(source_files), "source_file string")
+        attempts = load_log.join(names, "source_file", "left_semi")
+        run_ids, loaded = {name: [] for name in source_files}, set()
+        for name, run_id, status in attempts.select("source_file", "run_id", "status").collect():
+            run_ids[name].append(run_id)
+            if status == SUCCESS:
+                loaded.add(name)
+        return cls([name for name in source_files if name not in loaded], run_ids)
+
+
 @contextmanager
-def logged_runs(warehouse: Warehouse, source_files: Sequence[str]) -> Iterator[list[Run]]:
+def logged_runs(
+    warehouse: Warehouse, source_files: Sequence[str], last_id: int | None = None
+) -> Iterator[list[Run]]:
     """Log a running attempt for each file, in order, before the block writes anything.
 
     The block publishes each run's rows together with its closed log entry. If it raises, the runs
     that are still open are logged as failed, and the error is passed on.
     """
-    last_id = warehouse.load_log.agg(F.max("run_id")).first()[0] or 0
+    last_id = warehouse.last_run_id() if last_id is None else last_id
     runs = [Run(run_id, name, _now()) for run_id, name in enumerate(source_files, last_id + 1)]
     opened = stage_entries(warehouse, runs)
     warehouse.publish(opened)
@@ -73,18 +93,6 @@ def stage_entries(warehouse: Warehouse, runs: Sequence[Run]) -> Change:
     return warehouse.stage_by_run(LOAD_LOG, rows) + Change(drop=earlier)
 
 
-def pending_files(
-    load_log: DataFrame, source_files: Sequence[str], force: bool = False
-) -> list[str]:
-    """Those of `source_files` that the log does not show as loaded, or all of them with `force`."""
-    if force:
-        return list(source_files)
-    attempts = load_log.where(F.col("source_file").isin(*source_files))
-    successes = attempts.where(F.col("status") == SUCCESS)
-    loaded = {row.source_file for row in successes.select("source_file").collect()}
-    return [name for name in source_files if name not in loaded]
-
-
 def pending_sources(csv_lines: DataFrame, load_log: DataFrame, force: bool = False) -> DataFrame:
     """Each landed CSV file with its load history, and whether a load would take it.
 

@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.money import stored_price
 from shoptrail.operators.repeats import mark_repeats
-from shoptrail.plans.incremental import absent_rows
 from shoptrail.plans.run_log import Run, stage_entries
-from shoptrail.schemas import DIM_PRODUCT, EVENT_KEY, FACT_EVENTS, LOAD_LOG, RUNNING, Table
+from shoptrail.schemas import (
+    DIM_PRODUCT,
+    EVENT_KEY,
+    FACT_EVENTS,
+    LOAD_LOG,
+    RUNNING,
+    Table,
+    TableRows,
+)
 from shoptrail.storage.scratch import materialize
-from shoptrail.storage.table_store import TableStore
+from shoptrail.storage.table_store import Change, TableStore
 from shoptrail.storage.warehouse import Warehouse
 
 FACTS_BY_MONTH = Table("fact_events_by_month", FACT_EVENTS.columns)
@@ -34,13 +41,18 @@ def recover_unfinished_runs(warehouse: Warehouse) -> list[Run]:
     return closed
 
 
-def insert_absent(warehouse: Warehouse, dimension: Table, incoming: DataFrame) -> None:
-    """Add the incoming rows whose key is not stored yet. Stored rows never change.
+def absent_rows(dimension: Table, incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows whose key the stored dimension lacks."""
+    return incoming.join(stored.select(dimension.key), dimension.key, "left_anti")
 
-    Unlike a load this checks no foreign key, so insert new categories before their products.
+
+def insert_absent(warehouse: Warehouse, incoming: TableRows) -> None:
+    """Add the incoming dimension rows whose key is not stored yet. Stored rows never change.
+
+    All dimensions change in one step, so no reader finds a new product without its new category.
     """
-    new_rows = absent_rows(dimension, incoming, warehouse.read(dimension))
-    warehouse.publish(warehouse.stage(dimension, new_rows))
+    new_rows = {t: absent_rows(t, rows, warehouse.read(t)) for t, rows in incoming.items()}
+    warehouse.publish(sum((warehouse.stage(*item) for item in new_rows.items()), Change()))
 
 
 def merge_latest_prices(warehouse: Warehouse, passed: DataFrame) -> None:

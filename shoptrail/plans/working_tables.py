@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from shoptrail.analytics import revenue
 from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS, Table
 from shoptrail.star import cleaning
+from shoptrail.storage.filesystem import Location, OwnFolder
 from shoptrail.storage.table_store import TableStore
 
+_EXPORT_MARK = "_EXPORT"
+
 _TOTALS = {"total_events": "bigint", "total_revenue": "decimal(28,2)"}
 
 STAGING_EVENTS = Table("staging_events", RAW_EVENTS.columns)
@@ -33,16 +38,33 @@ def build_daily_sales(store: TableStore, events: DataFrame) -> DataFrame:
 
 def build_daily_rollup(store: TableStore, events: DataFrame) -> DataFrame:
     """Store the raw events, then the clean ones among them, then their rollup by day and type."""
-    staged = store.replace(STAGING_EVENTS, events)
+    return clean_and_roll_up(store, store.replace(STAGING_EVENTS, events))
+
+
+def clean_and_roll_up(store: TableStore, staged: DataFrame) -> DataFrame:
+    """Store the clean ones of the staged events, then their rollup by day and type."""
     clean = store.replace(CLEAN_EVENTS, cleaning.clean_amounts(staged))
     return store.replace(DAILY_ROLLUP, revenue.daily_rollup(clean))
 
 
-def export_parquet(store: TableStore, table: Table, export_root: str) -> str:
-    """Export a stored table for other tools, and return the plain Parquet folder that holds it.
+def export_parquet(store: TableStore, table: Table, path: str) -> None:
+    """Export a stored table as a plain Parquet folder, which other tools find at `path`.
 
-    A later export to the same root takes this one's place, without disturbing those who read it.
+    The export is written beside it and renamed when it is whole. An earlier one is not deleted,
+    but kept under a name that starts with `_replaced`. Any other content of `path` is refused.
     """
-    exports = TableStore(store.spark, export_root)
-    exports.replace(table, store.read(table))
-    return exports.parts(table)[0].path
+    target = Location(store.spark, path)
+    parent, _, name = str(target).rpartition("/")
+    is_taken = target.exists() and (target.file_names() or target.folder_names())
+    if is_taken and not (target / _EXPORT_MARK).exists():
+        raise FileExistsError(f"{target} holds something other than an export")
+
+    draft = OwnFolder(store.spark, parent, f"_draft-{name}-")
+    try:
+        store.read(table).write.parquet(str(draft))
+        (draft / _EXPORT_MARK).create_text(table.name)
+        if target.exists():
+            target.move_to(Location(store.spark, f"{parent}/_replaced-{name}-{uuid.uuid4().hex}"))
+        draft.move_to(target)
+    finally:
+        draft.delete()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections import Counter, defaultdict
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import epoch_micros
 from shoptrail.functions.money import sum_where
 from shoptrail.operators.frames import any_of, union_all
+from shoptrail.operators.lookups import look_up
 from shoptrail.schemas import Table, TableRows
 
 _ROLES = ("added", "held", "referring")
@@ -17,6 +21,18 @@ class ConstraintError(ValueError):
     """Rows that were about to be published break a constraint."""
 
 
+@dataclass
+class Audit:
+    """The new rows of one run by table name, and the rules that they break."""
+
+    rows: Counter[str] = field(default_factory=Counter)
+    complaints: list[str] = field(default_factory=list)
+
+    @property
+    def error(self) -> str:
+        return "; ".join(self.complaints)
+
+
 def row_rules(table: Table, rows: DataFrame) -> dict[tuple[str, str], Column]:
     """By (column, rule), whether a row breaks it. A null breaks only `not_null`.
 
@@ -94,7 +110,7 @@ def violating_rows(tables: TableRows) -> DataFrame:
     def count(table: Table, rows: DataFrame) -> DataFrame:
         sound = rows.where(~breaks_row_rule(table, rows))
         for name, parent in table.parents.items():
-            sound = sound.join(tables[parent].select(name), name, "left_semi")
+            sound = look_up(sound, tables[parent].select(name), name, table.key, "left_semi")
         for name in table.unique:
             repeated = rows.groupBy(name).count().where(F.col("count") > 1)
             sound = sound.join(repeated, name, "left_anti")
@@ -123,12 +139,42 @@ def all_violations(new: TableRows, stored: TableRows | None = None) -> DataFrame
 def require_valid(new: TableRows, stored: TableRows | None = None) -> None:
     """Raise `ConstraintError` if `all_violations` finds any."""
     if broken := all_violations(new, stored).where(F.col("violations") > 0).collect():
-        raise ConstraintError(
-            "; ".join(
-                f"{row.table_name}.{row.column_name}: {row.violations} rows break {row.rule}"
-                for row in sorted(broken)
-            )
-        )
+        raise ConstraintError("; ".join(map(_complaint, sorted(broken))))
+
+
+def audit_runs(new: TableRows, stored: TableRows) -> dict[int, Audit]:
+    """Count and check the `new` rows of each `run_id`, in one query.
+
+    A broken row rule comes from a file's values and is held against its run. Keys are given out
+    by the load itself, so a broken one is nobody's file and raises `ConstraintError`.
+    """
+
+    def marks(table: Table, rows: DataFrame) -> DataFrame:
+        rules = row_rules(table, rows).values()
+        mask = sum(F.when(broken, 1 << bit).otherwise(0) for bit, broken in enumerate(rules))
+        return rows.select(F.lit(table.name).alias("table_name"), "run_id", mask.alias("mask"))
+
+    by_run = union_all(marks(*item) for item in new.items()).groupBy("table_name", "run_id", "mask")
+    keys = _key_violations(new, stored).where(F.col("violations") > 0)
+    found = union_all([keys, by_run.count()], pad=True).collect()
+    if broken := [row for row in found if row.violations]:
+        raise ConstraintError("; ".join(sorted(map(_complaint, broken))))
+
+    audits, breaches = defaultdict(Audit), Counter()
+    tables = {table.name: table for table in new}
+    for row in found:
+        audits[row.run_id].rows[row.table_name] += row["count"]
+        rules = row_rules(table := tables[row.table_name], new[table]) if row.mask else ()
+        for bit, (name, rule) in enumerate(rules):
+            breaches[row.run_id, table.name, name, rule] += row["count"] * (row.mask >> bit & 1)
+    for (run_id, *rule), count in sorted((+breaches).items()):
+        audits[run_id].complaints.append(_complaint((*rule, count)))
+    return dict(audits)
+
+
+def _complaint(finding: Row | tuple) -> str:
+    table_name, column_name, rule, violations, *_ = finding
+    return f"{table_name}.{column_name}: {violations} rows break {rule}"
 
 
 def _key_violations(new: TableRows, stored: TableRows) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.money import percent
-from shoptrail.operators.frames import any_of
+from shoptrail.operators.frames import any_of, union_all
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.operators.repeats import mark_repeats
 from shoptrail.quality.rules import DEFAULT_RULES, FLAGS, ROW_FLAGS, QualityRules
@@ -29,7 +29,8 @@ class QualityGate:
     """Judges raw events, which `row_seq` puts in arrival order.
 
     `per` names columns, such as `source_file`, whose values form batches that are judged alone.
-    With a `scratch` the search for first copies runs once, however often the results are used.
+    With a `scratch` the search for first copies runs once, however often the results are used,
+    and `distinct_events` says about how many there are.
     """
 
     def __init__(
@@ -42,7 +43,8 @@ class QualityGate:
         self._events, self._rules, self._per = events, rules, tuple(per)
         judged = events.withColumn("_valid", rules.is_valid())
         firsts = first_per_group(judged, [*EVENT_KEY, *per], ["row_seq"])
-        self._first_copies = scratch.keep(firsts) if scratch else firsts
+        kept = scratch.keep_and_count(firsts) if scratch else (firsts, None)
+        self._first_copies, self.distinct_events = kept
 
     def passed(self) -> DataFrame:
         """The rows that break no rule, unchanged."""
@@ -63,15 +65,13 @@ class QualityGate:
 
         A row can break several rules, so the hits may add up to more than the dropped rows.
         """
-        hits = (F.count_if(flag).alias(name) for name, flag in self._rules.row_flags().items())
-        of_all_rows = self._events.groupBy(*self._per).agg(F.count("*").alias("total"), *hits)
-        of_first_copies = self._first_copies.groupBy(*self._per).agg(
-            F.count("*").alias("firsts"), F.count_if("_valid").alias("passed")
-        )
+        flags = (flag.alias(name) for name, flag in self._rules.row_flags().items())
+        all_rows = self._events.select(*self._per, F.lit(True).alias("total"), *flags)
+        firsts = self._first_copies.selectExpr(*self._per, "true AS firsts", "_valid AS passed")
         counts = (
-            of_all_rows.unionByName(of_first_copies, allowMissingColumns=True)
+            union_all([all_rows, firsts], pad=True)
             .groupBy(*self._per)
-            .agg(*(F.sum(name).alias(name) for name in ("total", "firsts", "passed", *ROW_FLAGS)))
+            .agg(*(F.count_if(n).alias(n) for n in ("total", "firsts", "passed", *ROW_FLAGS)))
         )
         total, passed = F.col("total"), F.col("passed")
         return counts.select(

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote as url_decoded
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.csv_fields import read_as, unquote, without_null_marker
-from shoptrail.operators.frames import any_of
+from shoptrail.operators.frames import any_of, local_frame, union_all
 from shoptrail.operators.ordered import number_rows
-from shoptrail.schemas import EVENT_COLUMNS, RAW_EVENTS
+from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.sources.csv_files import CsvFiles
 from shoptrail.storage.scratch import Scratch, materialize
 
@@ -21,6 +23,12 @@ log = logging.getLogger(__name__)
 
 ACCEPTED = "accepted"
 
+# What `parse_events` gives besides the values of a line.
+LINE_COLUMNS = ("row_seq", "source_file", "file_no", "is_skipped", "has_bad_value")
+
+# Columns to read beside the event columns: for each, its name in the header and its type.
+ExtraColumns = Mapping[str, tuple[str, str]]
+
 
 class FileCheck(NamedTuple):
     """One row of `check_files`."""
@@ -31,25 +39,33 @@ class FileCheck(NamedTuple):
     rows_extracted: int
     lines_skipped: int
 
-    @property
-    def reason(self) -> str:
-        return f"{self.verdict}: {self.missing_columns}" if self.missing_columns else self.verdict
-
 
 @dataclass(frozen=True)
 class Extraction:
     """The events of the accepted files, and the check of every file.
 
-    In `events`, `row_seq` orders the rows within each file, which is all that a load needs.
+    `readable_rows` also has those of rejected files. Its `row_seq` orders the rows within each
+    file, and `file_no` is the file's place in `checks`, which is all that a load needs.
     """
 
-    events: DataFrame
+    readable_rows: DataFrame
     checks: list[FileCheck]
+    read_errors: Mapping[str, str | None]
 
     @property
     def rejected(self) -> dict[str, str]:
         """The reason for each file that was not accepted."""
-        return {c.source_file: c.reason for c in self.checks if c.verdict != ACCEPTED}
+        return {
+            name: ": ".join(filter(None, [verdict, self.read_errors[name] or missing]))
+            for name, verdict, missing, *_ in self.checks
+            if verdict != ACCEPTED
+        }
+
+    @property
+    def events(self) -> DataFrame:
+        rows = self.readable_rows.drop("file_no")
+        names = local_frame(rows.sparkSession, zip(self.rejected), "source_file string")
+        return _of_other_files(rows, names)
 
     def numbered(self) -> DataFrame:
         """The events with `row_no`, which counts each file's rows from 1."""
@@ -58,71 +74,92 @@ class Extraction:
 
     def as_one_batch(self) -> DataFrame:
         """The events with a `row_seq` that runs through all files, in name order."""
-        numbered = number_rows(self.events, "place", ["source_file", "row_seq"])
-        return RAW_EVENTS.conform(numbered.withColumn("row_seq", F.col("place")))
+        keyed = self.events.select("source_file", "row_seq", F.struct("*").alias("event"))
+        numbered = number_rows(keyed, "place", ["source_file", "row_seq"])
+        event = F.col("event").withField("row_seq", F.col("place"))
+        return numbered.select(event.alias("event")).select("event.*")
 
 
-def parse_events(files: CsvFiles) -> DataFrame:
-    """Every record with its nine event columns, bound by header name and typed.
+def parse_events(files: CsvFiles, extra: ExtraColumns | None = None) -> DataFrame:
+    """Every non-empty line with its nine event columns, bound by header name and typed.
 
     Short lines are padded with nulls. `is_skipped` marks a line with more fields than the header,
     and `has_bad_value` one that is not UTF-8 or has a field that is neither a null marker nor
-    readable as its type.
+    readable as its type. The header is parsed like any line, and is a sound file's only such one.
     """
+    columns = {name: (name, kind) for name, kind in EVENT_COLUMNS.items()} | dict(extra or {})
+    kinds = {str(number): kind for number, (_, kind) in enumerate(columns.values())}
     places = {
-        f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in EVENT_COLUMNS
+        f"at{number}": F.array_position("names", name).cast("int") - 1
+        for number, (name, _) in enumerate(columns.values())
     }
-    fields = files.records(**places).select(
-        "source_file",
-        F.col("line_seq").alias("row_seq"),
-        (F.size("fields") > F.col("width")).alias("is_skipped"),
-        F.is_valid_utf8("line_text").alias("is_utf8"),
-        *(F.get("fields", F.col(f"{name}_at")).alias(name) for name in EVENT_COLUMNS),
-    )
-    texts = fields.withColumns({name: unquote(F.col(name)) for name in EVENT_COLUMNS}).withColumns(
-        {f"{name}_text": without_null_marker(F.col(name)) for name in EVENT_COLUMNS}
+    fields = (
+        files.split_lines(**places)
+        .where(F.col("line_text") != "")
+        .selectExpr(
+            "line_seq AS row_seq",
+            "source_file",
+            "file_no",
+            "size(fields) > width AS is_skipped",
+            "is_valid_utf8(line_text) AS is_utf8",
+            *(f"get(fields, at{n}) AS field{n}" for n in kinds),
+        )
     )
-    typed = texts.withColumns(
-        {name: read_as(F.col(f"{name}_text"), kind) for name, kind in EVENT_COLUMNS.items()}
+    typed = (
+        fields.withColumns({f"field{n}": unquote(F.col(f"field{n}")) for n in kinds})
+        .withColumns({f"text{n}": without_null_marker(F.col(f"field{n}")) for n in kinds})
+        .withColumns({f"value{n}": read_as(F.col(f"text{n}"), kinds[n]) for n in kinds})
     )
     unreadable = any_of(
-        F.isnotnull(f"{name}_text") & F.isnull(name)
-        for name, kind in EVENT_COLUMNS.items()
-        if kind != "string"
+        F.isnotnull(f"text{n}") & F.isnull(f"value{n}") for n in kinds if kinds[n] != "string"
+    )
+    return typed.withColumn("has_bad_value", unreadable | ~F.col("is_utf8")).selectExpr(
+        *LINE_COLUMNS, *(f"value{n} AS `{name}`" for n, name in enumerate(columns))
     )
-    has_bad_value = unreadable | ~F.col("is_utf8")
-    return typed.select(*RAW_EVENTS.columns, "is_skipped", has_bad_value.alias("has_bad_value"))
 
 
 def check_files(files: CsvFiles, parsed: DataFrame, lines: Column | None = None) -> DataFrame:
     """Each file's verdict and counts, from the output of `parse_events`.
 
-    The verdict is the first that applies of `missing_columns`, `no_data`, `bad_value` and
-    `accepted`. Where `parsed` has been aggregated, `lines` says how many lines a row stands for.
+    The verdict is the first that applies of `unreadable`, `missing_columns`, `no_data`,
+    `bad_value` and `accepted`. Where `parsed` has been aggregated, `lines` says how many lines a
+    row stands for.
     """
-    weight = F.lit(1) if lines is None else lines
-    skipped = F.col("is_skipped")
-    counts = parsed.groupBy("source_file").agg(
-        F.sum(F.when(~skipped, weight)).alias("rows_extracted"),
-        F.sum(F.when(skipped, weight)).alias("lines_skipped"),
-        F.bool_or(~skipped & F.col("has_bad_value")).alias("has_bad_value"),
+    weight, skipped = F.lit(1) if lines is None else lines, F.col("is_skipped")
+    of_lines = parsed.select(
+        "source_file",
+        F.when(~skipped, weight).alias("extracted"),
+        F.when(skipped, weight).alias("skipped"),
+        F.when(~skipped & F.col("has_bad_value"), weight).alias("bad"),
     )
-    missing = F.array_except(F.lit(sorted(EVENT_COLUMNS)), "names")
+    # The missing columns are bits, because a text would keep Spark from aggregating by hash.
+    required = sorted(EVENT_COLUMNS)
+    bits = (f"IF(array_contains(names, '{name}'), 0, {1 << n})" for n, name in enumerate(required))
+    of_headers = files.header_table().selectExpr(
+        "source_file",
+        "IF(is_blank, 0, -1) AS extracted",
+        f"{' + '.join(bits)} AS missing",
+        "error IS NOT NULL AS unreadable",
+    )
+    missing = F.filter(F.lit(required), lambda _, bit: F.getbit("missing", bit) == 1)
     verdict = (
-        F.when(F.size(missing) > 0, "missing_columns")
-        .when(F.isnull("rows_extracted"), "no_data")
-        .when(F.col("has_bad_value"), "bad_value")
+        F.when(F.col("unreadable"), "unreadable")
+        .when(F.col("missing") > 0, "missing_columns")
+        .when(F.col("extracted") == 0, "no_data")
+        .when(F.col("bad") > 1, "bad_value")
         .otherwise(ACCEPTED)
     )
+    sums = (F.sum(name).alias(name) for name in ("extracted", "skipped", "bad", "missing"))
     return (
-        files.header_table()
-        .join(counts, "source_file", "left")
+        union_all([of_lines, of_headers], pad=True)
+        .groupBy("source_file")
+        .agg(*sums, F.bool_or("unreadable").alias("unreadable"))
         .select(
             "source_file",
             verdict.alias("verdict"),
             F.array_join(missing, ",").alias("missing_columns"),
-            F.zeroifnull("rows_extracted").alias("rows_extracted"),
-            F.zeroifnull("lines_skipped").alias("lines_skipped"),
+            F.col("extracted").alias("rows_extracted"),
+            F.zeroifnull("skipped").alias("lines_skipped"),
         )
     )
 
@@ -130,36 +167,63 @@ def check_files(files: CsvFiles, parsed: DataFrame, lines: Column | None = None)
 def aggregate_in_place(files: CsvFiles, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Group each accepted file's events by `keys`, with the `aggregates` and a count of `events`.
 
-    One pass over the text gives both the groups and the verdicts. No event is stored.
+    One pass over the text gives both the groups and the verdicts. No line or event is stored.
     """
     groups = materialize(
         parse_events(files)
         .groupBy("source_file", "is_skipped", "has_bad_value", *keys)
         .agg(F.count("*").alias("events"), *aggregates)
     )
-    accepted = check_files(files, groups, F.col("events")).where(F.col("verdict") == ACCEPTED)
-    return _kept_rows(groups, [row.source_file for row in accepted.collect()])
+    checks = check_files(files, groups, F.col("events"))
+    return _of_other_files(_readable(groups), checks.where(F.col("verdict") != ACCEPTED))
 
 
-def extract_events(files: CsvFiles, scratch: Scratch) -> Extraction:
+def extract_events(
+    files: CsvFiles, scratch: Scratch, extra: ExtraColumns | None = None
+) -> Extraction:
     """Parse the files once, into `scratch`, and log what became of each.
 
-    A rejected file gives no events and does not stop the others.
+    A rejected file gives no events and does not stop the others. If one breaks off while it is
+    read, as a damaged archive does, the rest are parsed again without it.
     """
     if not files.names:
         raise FileNotFoundError("there is no CSV file to extract")
-    parsed = scratch.keep(parse_events(files))
+    while True:
+        try:
+            parsed = scratch.keep(parse_events(files, extra))
+            break
+        except Py4JJavaError as error:
+            if not (culprit := _unreadable_file(error, files)):
+                raise
+            files = files.with_unreadable(culprit)
+
     checks = sorted(FileCheck(*row) for row in check_files(files, parsed).collect())
-    for check in checks:
-        if check.verdict == ACCEPTED:
-            message = "%s: extracted %d rows, skipped %d lines"
-            log.info(message, check.source_file, check.rows_extracted, check.lines_skipped)
-        else:
-            log.warning("%s: rejected (%s)", check.source_file, check.reason)
-    accepted = [check.source_file for check in checks if check.verdict == ACCEPTED]
-    return Extraction(_kept_rows(parsed, accepted), checks)
-
-
-def _kept_rows(parsed: DataFrame, accepted: list[str]) -> DataFrame:
-    is_kept = F.col("source_file").isin(accepted) & ~F.col("is_skipped")
-    return parsed.where(is_kept).drop("is_skipped", "has_bad_value")
+    errors = {file.source_file: file.error for file in files.headers}
+    extraction = Extraction(_readable(parsed), checks, errors)
+    for name, reason in extraction.rejected.items():
+        log.warning("%s: rejected (%s)", name, reason)
+    for name, verdict, _, extracted, skipped in checks:
+        if verdict == ACCEPTED:
+            log.info("%s: extracted %d rows, skipped %d lines", name, extracted, skipped)
+    return extraction
+
+
+def _unreadable_file(error: Py4JJavaError, files: CsvFiles) -> dict[str, str]:
+    """The file that Spark blames for a failed job, with the innermost cause; empty if none."""
+    cause, path = error.java_exception, None
+    while inner := cause.getCause():
+        if (cause.getMessage() or "").startswith("[FAILED_READ_FILE"):
+            path = url_decoded(cause.getMessageParameters()["path"])
+        cause = inner
+    opened = (file.source_file for file in files.headers if not file.error)
+    blamed = sorted((name for name in opened if path and path.endswith(name)), key=len)
+    return dict.fromkeys(blamed[-1:], cause.toString())
+
+
+def _readable(parsed: DataFrame) -> DataFrame:
+    return parsed.where("NOT is_skipped AND NOT has_bad_value").drop("is_skipped", "has_bad_value")
+
+
+def _of_other_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    names = files.select(F.col("source_file").alias("name"))
+    return rows.join(names, rows["source_file"] == names["name"], "left_anti")

@@ -2,22 +2,24 @@
 
 Spark's CSV source applies one header to all files, binds a declared schema by position, and gives
 no line order. Landed files differ in their columns, and their order decides which copy of an
-event is the first. So they are read as text, in parallel splits, and cut into fields afterwards.
+event is the first. So they are read as text, in parallel splits, and cut into fields in the scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.csv_fields import split_fields, unquote
-from shoptrail.operators.frames import local_frame
-from shoptrail.storage.filesystem import Location, without_wildcards
-from shoptrail.storage.scratch import Scratch
+from shoptrail.functions.csv_fields import header_names, split_fields
+from shoptrail.operators.frames import local_frame, union_all
+from shoptrail.schemas import CSV_LINES
+from shoptrail.storage.filesystem import Location, path_of_row, without_scheme, without_wildcards
+from shoptrail.storage.scratch import scratch_path
 
 SUFFIX = ".csv"
 
@@ -25,30 +27,37 @@ SUFFIX = ".csv"
 _ROW_BITS = 33
 _LAST_SPLIT = 2 ** (63 - _ROW_BITS) - 1
 
+_HEADERS_AT_ONCE = 16
+
 
 class Header(NamedTuple):
-    """A file's first line. An empty file has no names and no line."""
+    """The names in a file's first line, or why the file cannot be read. An empty file has none."""
 
     source_file: str
-    header_seq: int | None
-    names: list[str]
+    names: Sequence[str] = ()
+    is_blank: bool = True
+    error: str | None = None
+
+    @classmethod
+    def of(cls, source_file: str, line: str | None) -> Header:
+        return cls(source_file) if line is None else cls(source_file, header_names(line), not line)
 
 
 class CsvFiles:
     """A set of CSV files with distinct base `names`, which are kept in code point order.
 
-    No file is read until its lines are needed, so those that `only` leaves out cost nothing.
-    Only names and headers are collected: one entry per file, as in any file listing.
+    No file is opened until it is needed, so those that `only` leaves out cost nothing. Only names
+    and headers are collected: one entry per file, as in any file listing.
     """
 
     def __init__(
         self,
         names: Iterable[str],
-        read_lines: Callable[[list[str], Scratch | None], DataFrame],
-        scratch: Scratch | None = None,
+        read_header: Callable[[str], Header],
+        read_lines: Callable[[list[str]], DataFrame],
     ):
         self.names = sorted(names)
-        self._read_lines, self._scratch = read_lines, scratch
+        self._read_header, self._read_lines = read_header, read_lines
 
     @classmethod
     def from_paths(cls, spark: SparkSession, paths: Sequence[str]) -> CsvFiles:
@@ -58,104 +67,117 @@ class CsvFiles:
         if len(by_name) < len(files):
             raise ValueError("files are told apart by base name, but some of these share one")
 
-        def read_lines(names: list[str], scratch: Scratch | None) -> DataFrame:
-            return _read_text([by_name[name] for name in names], scratch or Scratch(spark))
+        @cache
+        def read_header(name: str) -> Header:
+            try:
+                return Header.of(name, Location(spark, by_name[name]).first_line())
+            except OSError as error:
+                return Header(name, error=str(error))
 
-        return cls(by_name, read_lines)
+        return cls(by_name, read_header, lambda names: read_lines(spark, map(by_name.get, names)))
 
     @classmethod
     def from_table(cls, csv_lines: DataFrame, folder: str) -> CsvFiles:
         """The CSV files directly in `folder`, from a table that holds files line by line."""
         path = F.col("file_path")
+        landed = csv_lines.where(path.startswith(f"{folder}/") & path.endswith(SUFFIX))
 
-        def read_lines(names: list[str], _: Scratch | None) -> DataFrame:
-            chosen = csv_lines.where(path.isin([f"{folder}/{name}" for name in names]))
-            return chosen.select(base_name(path).alias("source_file"), "line_seq", "line_text")
+        # Finding each file's lowest line number first spares reading the text of the rest.
+        lowest = [row[1] for row in landed.groupBy(path).agg(F.min("line_seq")).collect()]
+        first_lines = landed.where(F.col("line_seq").isin(lowest)).select(path, "line_text")
+        headers = {
+            name: Header.of(name, text)
+            for file_path, text in first_lines.collect()
+            if "/" not in (name := file_path.removeprefix(f"{folder}/"))
+        }
 
-        listing = csv_lines.select(path).where(path.endswith(SUFFIX)).distinct().collect()
-        places = (row.file_path.rpartition("/") for row in listing)
-        return cls([name for parent, _, name in places if parent == folder], read_lines)
+        def chosen_lines(names: list[str]) -> DataFrame:
+            return csv_lines.where(path.isin([f"{folder}/{name}" for name in names]))
 
-    def only(self, names: Iterable[str], scratch: Scratch | None = None) -> CsvFiles:
-        """Some of these files. Any copy that reading them takes goes to `scratch`."""
-        return CsvFiles(names, self._read_lines, scratch)
+        return cls(headers, headers.__getitem__, chosen_lines)
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Every line as `source_file`, `line_seq` and `line_text`."""
-        return self._read_lines(self.names, self._scratch)
+    def only(self, names: Iterable[str]) -> CsvFiles:
+        return CsvFiles(names, self._read_header, self._read_lines)
+
+    def with_unreadable(self, errors: Mapping[str, str]) -> CsvFiles:
+        """The same files, of which those in `errors` are no longer opened."""
+
+        def read_header(name: str) -> Header:
+            return Header(name, error=errors[name]) if name in errors else self._read_header(name)
+
+        return CsvFiles(self.names, read_header, self._read_lines)
 
     @cached_property
     def headers(self) -> list[Header]:
-        found = {header.source_file: header for header in _read_headers(self.lines)}
-        return [found.get(name, Header(name, None, [])) for name in self.names]
+        with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+            return list(pool.map(self._read_header, self.names))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Every line as `source_file`, `line_seq` and `line_text`. See `read_lines`."""
+        lines = self._read_lines([file.source_file for file in self.headers if not file.error])
+        name = base_name(F.col("file_path")).alias("source_file")
+        return lines.select(name, "line_seq", "line_text")
 
     def header_table(self) -> DataFrame:
         """The headers as a DataFrame, one row per file."""
-        ddl = "source_file string, header_seq bigint, names array<string>"
-        return local_frame(self.lines.sparkSession, self.headers, ddl)
+        ddl = "file_no int, source_file string, names array<string>, is_blank boolean, error string"
+        rows = ((number, *header) for number, header in enumerate(self.headers))
+        return local_frame(self.lines.sparkSession, rows, ddl)
 
-    def describe(self, lines: DataFrame, **from_header: Column) -> DataFrame:
-        """Add to each line its quoted `fields`, the header's `width`, and whether it `is_record`.
+    def split_lines(self, **from_header: Column) -> DataFrame:
+        """Every line with its quoted `fields` and the header's `width`.
 
-        Headers and empty lines are no records. `from_header` gives further columns, which are
-        worked out once per file from the header's `names`.
+        The header is among them, because a task cannot tell which of its lines began a file.
+        `from_header` gives further columns, worked out once per file from the header's `names`.
         """
-        layouts = self.header_table().withColumns({"width": F.size("names"), **from_header})
-        is_record = (F.col("line_seq") > F.col("header_seq")) & (F.col("line_text") != "")
-        return lines.join(layouts.drop("names"), "source_file").withColumns(
-            {"is_record": is_record, "fields": split_fields(F.col("line_text"))}
-        )
-
-    def records(self, **from_header: Column) -> DataFrame:
-        """The described lines that are records."""
-        return self.describe(self.lines, **from_header).where("is_record")
+        layouts = self.header_table().drop("is_blank", "error").withColumn("width", F.size("names"))
+        described = self.lines.join(layouts.withColumns(from_header).drop("names"), "source_file")
+        return described.withColumn("fields", split_fields(F.col("line_text")))
 
 
 def base_name(path: Column) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def read_lines(spark: SparkSession, files: Iterable[str]) -> DataFrame:
+    """The files' lines in place, with a `line_seq` that rises within each: by split, then by row.
+
+    The numbers depend on how Spark splits the files, which can change as executors come and go.
+    A job that needs them in more than one pass must write its rows out first.
+
+    Spark skips any file whose name starts with a dot or an underscore, even one that it is given
+    directly. Only such a file is copied, to be read under another name.
+    """
+    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
+    is_last = start + length >= F.col("_metadata.file_size")
+    split = F.when(is_last, _LAST_SPLIT).otherwise(F.call_function("div", start, length))
+    row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
+
+    def scan(paths: Sequence[str], file_path: Column) -> DataFrame:
+        text = spark.read.text(list(map(without_wildcards, paths)))
+        numbered = text.select(F.shiftleft(split, _ROW_BITS) + row, file_path, "value")
+        return numbered.toDF(*CSV_LINES.columns)
+
+    scans, visible = [], []
+    for file in files:
+        if (name := file.rsplit("/", 1)[-1]).startswith((".", "_")):
+            copy = Location(spark, f"{scratch_path(spark)}-{name}")
+            Location(spark, file).copy_to(copy)
+            scans.append(scan([str(copy)], F.lit(without_scheme(file))))
+        else:
+            visible.append(file)
+    if visible:
+        scans.append(scan(visible, path_of_row()))
+    return union_all(scans) if scans else local_frame(spark, [], CSV_LINES.ddl)
+
+
 def _list_files(location: Location) -> list[str]:
     if not location.exists():
         raise FileNotFoundError(f"{location} does not exist")
     if not location.is_folder():
         return [str(location)]
-    # Spark takes names that start with a dot or an underscore for hidden files, and reads none.
-    visible = (name for name in location.file_names() if not name.startswith((".", "_")))
-    files = [f"{location}/{name}" for name in visible if name.endswith(SUFFIX)]
+    files = [f"{location}/{name}" for name in location.file_names() if name.endswith(SUFFIX)]
     if not files:
         raise FileNotFoundError(f"{location} holds no {SUFFIX} file")
     return files
-
-
-def _read_text(files: Sequence[str], scratch: Scratch) -> DataFrame:
-    """The files' lines, with a `line_seq` that rises within each file: by split, then by row.
-
-    The numbers depend on how Spark splits the files, which can change as executors come and go.
-    Writing the lines to scratch fixes them for all later passes.
-    """
-    start, length = F.col("_metadata.file_block_start"), F.col("_metadata.file_block_length")
-    is_last = start + length >= F.col("_metadata.file_size")
-    split = F.when(is_last, _LAST_SPLIT).otherwise(F.call_function("div", start, length))
-    row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return scratch.keep(
-        scratch.spark.read.text(list(map(without_wildcards, files))).select(
-            name.alias("source_file"),
-            (F.shiftleft(split, _ROW_BITS) + row).alias("line_seq"),
-            F.col("value").alias("line_text"),
-        )
-    )
-
-
-def _read_headers(lines: DataFrame) -> list[Header]:
-    """Find each file's lowest line number first, so that the text of the rest need not be read."""
-    lowest = lines.groupBy("source_file").agg(F.min("line_seq")).collect()
-    text = F.min_by("line_text", "line_seq")
-    headers = (
-        lines.where(F.col("line_seq").isin(*{line_seq for _, line_seq in lowest}))
-        .groupBy("source_file")
-        .agg(F.min("line_seq"), F.transform(split_fields(text), unquote))
-    )
-    return [Header(*row) for row in headers.collect()]

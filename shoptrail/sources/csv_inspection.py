@@ -4,41 +4,48 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from shoptrail.functions.csv_fields import read_as, unquote, without_null_marker
-from shoptrail.functions.money import amount
+from shoptrail.functions.money import amount, sum_where
 from shoptrail.operators.frames import union_all
-from shoptrail.operators.ordered import OrderedGroups, running_count
+from shoptrail.operators.ordered import number_rows
 from shoptrail.operators.ranking import best_first, top_k_per_group
 from shoptrail.sources.csv_events import aggregate_in_place
 from shoptrail.sources.csv_files import CsvFiles
+from shoptrail.storage.scratch import materialize
+
+_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][' UTC']"
 
 
 def read_inferred(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
-    """Query well-formed CSV files with one common header in place, with inferred types."""
-    return (
-        spark.read.options(header=True, inferSchema=True, sep=delimiter, escape='"')
-        .option("enforceSchema", False)
-        .csv(path)
-    )
+    """Query well-formed CSV files with one common header in place, with inferred types.
+
+    Times keep their written clock value and have no zone, whatever the session's is.
+    """
+    options = {"header": True, "sep": delimiter, "escape": '"', "enforceSchema": False}
+    schema = spark.read.csv(path, inferSchema=True, timestampFormat=_TIME_FORMAT, **options).schema
+    for field in schema:
+        if isinstance(field.dataType, TimestampType):
+            field.dataType = TimestampNTZType()
+    return spark.read.option("timestampNTZFormat", _TIME_FORMAT).csv(path, schema, **options)
 
 
 def malformed_lines(files: CsvFiles) -> DataFrame:
     """The lines that a read skips for too many fields or pads for too few, with their numbers."""
     found, expected = F.col("found_fields"), F.col("width")
 
-    def keep_text_if_malformed(lines: DataFrame) -> DataFrame:
-        counted = files.describe(lines).withColumn("found_fields", F.size("fields"))
-        is_malformed = F.col("is_record") & (found != expected)
-        return counted.withColumn("line_text", F.when(is_malformed, F.col("line_text")))
-
-    # Numbering shuffles every line, so the sound ones shed their text first.
-    numbered = (
-        OrderedGroups.split(files.lines, ["source_file"], ["line_seq"])
-        .transform(keep_text_if_malformed)
-        .with_columns(line_no=running_count())
+    # Numbering reads every line several times, so the sound ones shed their text first.
+    is_malformed = (F.col("line_text") != "") & (F.size("fields") != expected)
+    lines = files.split_lines().select(
+        "source_file",
+        "line_seq",
+        "width",
+        F.size("fields").alias("found_fields"),
+        F.when(is_malformed, F.col("line_text")).alias("line_text"),
     )
-    return numbered.rows.where(F.isnotnull("line_text")).select(
+    numbered = number_rows(materialize(lines), "line_no", ["line_seq"], per=["source_file"])
+    return numbered.where(F.isnotnull("line_text")).select(
         "source_file",
         "line_no",
         expected.alias("expected_fields"),
@@ -49,7 +56,10 @@ def malformed_lines(files: CsvFiles) -> DataFrame:
 
 
 def infer_schema(files: CsvFiles) -> DataFrame:
-    """The narrowest type and the number of nulls of each column of each file, from all its rows."""
+    """The narrowest type of each column of each file, from all its rows, with counts.
+
+    `values` counts the rows in which the column is not null, and `null_values` the others.
+    """
     columns = files.header_table().select(
         "source_file", F.posexplode("names").alias("index", "column_name")
     )
@@ -72,6 +82,7 @@ def infer_schema(files: CsvFiles) -> DataFrame:
             "column_name",
             inferred.alias("inferred_type"),
             (rows - values).alias("null_values"),
+            values,
         )
     )
 
@@ -118,17 +129,25 @@ def _kinds_of_value(files: CsvFiles) -> DataFrame:
         .when(F.isnotnull(read_as(text, "timestamp_ntz")), "timestamp")
         .otherwise("string")
     )
-    unless_skipped = F.when(F.size("fields") <= F.col("width"), F.col("fields"))
+    is_row = (F.col("line_text") != "") & (F.size("fields") <= F.col("width"))
+    fields = F.posexplode(F.when(is_row, F.col("fields"))).alias("index", "field")
+    of_lines = (
+        files.split_lines()
+        .select("source_file", fields)
+        .withColumns({"field": unquote(F.col("field")), "weight": F.lit(1)})
+    )
+    # Each header is among the lines, so its names are taken off again.
+    headers = files.header_table().where("NOT is_blank")
+    of_headers = headers.select("source_file", F.posexplode("names"), F.lit(-1))
+    weight, kinds = F.col("weight"), ("bigint", "double", "timestamp")
     return (
-        files.records()
-        .select("source_file", F.posexplode(unless_skipped).alias("index", "field"))
-        .withColumn("field", unquote(F.col("field")))
+        of_lines.union(of_headers)
         .withColumn("text", without_null_marker(F.col("field")))
         .withColumn("kind", kind)
         .groupBy("source_file", "index")
         .agg(
-            F.count("*").alias("fields"),
-            F.count("kind").alias("values"),
-            *(F.count_if(F.col("kind") == k).alias(k) for k in ("bigint", "double", "timestamp")),
+            F.sum(weight).alias("fields"),
+            sum_where(weight, F.isnotnull("kind")).alias("values"),
+            *(sum_where(weight, F.col("kind") == name).alias(name) for name in kinds),
         )
     )

@@ -27,7 +27,7 @@ def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each file, which shows drift between files."""
-    return csv_inspection.infer_schema(DataFolder(spark, data_dir).inbox())
+    return csv_inspection.infer_schema(DataFolder(spark, data_dir).inbox()).drop("values")
 
 
 def csv_folder_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.schemas import CSV_LINES, FACT_EVENTS, RAW_EVENTS, WAREHOUSE_TABLES, Table
 from shoptrail.sources.csv_events import extract_events
-from shoptrail.sources.csv_files import CsvFiles
-from shoptrail.storage.filesystem import Location
+from shoptrail.sources.csv_files import SUFFIX, CsvFiles, read_lines
+from shoptrail.storage.filesystem import Location, without_scheme
 from shoptrail.storage.scratch import Scratch, scratch_path
 from shoptrail.storage.warehouse import StarReader, Warehouse
 
@@ -38,8 +38,7 @@ class DataFolder(StarReader):
         if table is RAW_EVENTS:
             return extract_events(self.inbox(), Scratch(self.spark)).as_one_batch()
         if table is CSV_LINES:
-            file_path = F.concat(F.lit(f"{INBOX}/"), "source_file")
-            return table.conform(self.inbox().lines.withColumn("file_path", file_path))
+            return self._landed_lines()
         if not self.warehouse.version:
             raise FileNotFoundError(f"{self.path} has no table {table.name}")
         return self.warehouse.read(table)
@@ -71,6 +70,15 @@ class DataFolder(StarReader):
         paths = {table: self._export_path(table) for table in WAREHOUSE_TABLES}
         return Warehouse.adopt(self.spark, root, paths)
 
+    def _landed_lines(self) -> DataFrame:
+        """The lines of the CSV files in the inbox and all its subfolders."""
+        inbox = Location(self.spark, f"{self.path}/{INBOX}")
+        if not inbox.exists():
+            raise FileNotFoundError(f"{inbox} does not exist")
+        lines = read_lines(self.spark, (f for f in inbox.files_below() if f.endswith(SUFFIX)))
+        start = len(without_scheme(str(inbox)).removesuffix(INBOX)) + 1
+        return lines.withColumn("file_path", F.substr("file_path", F.lit(start)))
+
     def _export_path(self, table: Table) -> str:
         prefix = "wh_" if table in WAREHOUSE_TABLES else ""
         return f"{self.path}/{prefix}{table.name}.parquet"

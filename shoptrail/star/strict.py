@@ -7,51 +7,86 @@ modelled in one pass, each as if it were alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import date_key, hour_start
 from shoptrail.functions.money import stored_price
+from shoptrail.operators.lookups import look_up
 from shoptrail.operators.ordered import OrderedGroups, running_count
 from shoptrail.quality.gate import QualityGate
 from shoptrail.quality.rules import DEFAULT_RULES, QualityRules
-from shoptrail.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, FACT_EVENTS, UNKNOWN, TableRows
+from shoptrail.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, FACT_EVENTS, UNKNOWN, Table
 from shoptrail.star.dates import date_columns
 from shoptrail.storage.scratch import Scratch
 
 
-@dataclass(frozen=True)
 class StrictStar:
-    """The four tables, the quality report, and the products lost for want of a category."""
-
-    tables: TableRows
-    quality: DataFrame
-    orphaned_products: DataFrame
-
-
-def build_star(
-    events: DataFrame,
-    scratch: Scratch,
-    rules: QualityRules = DEFAULT_RULES,
-    per: Sequence[str] = (),
-    last_event_id: int = 0,
-) -> StrictStar:
-    """Gate raw events and model those that pass. The results read from `scratch`."""
-    gate = QualityGate(events, rules, per, scratch)
-    passed = gate.passed()
-    products = scratch.keep(_dearest_offers(passed, per))
-    orphans = scratch.keep(
-        products.where(F.isnull("category_id")).select(*per, "product_id", "events")
-    )
-    tables = {
-        DIM_CATEGORY: dim_category(passed, per),
-        DIM_PRODUCT: _categorized(products),
-        DIM_DATE: dim_date(passed, per),
-        FACT_EVENTS: fact_events(passed, orphans, per, last_event_id),
-    }
-    return StrictStar(tables, gate.report(), orphans)
+    """Gates raw events into `scratch`, and models those that pass.
+
+    Tables are built when they are asked for, so that several threads can build them side by side.
+    """
+
+    def __init__(
+        self,
+        events: DataFrame,
+        scratch: Scratch,
+        rules: QualityRules = DEFAULT_RULES,
+        per: Sequence[str] = (),
+        last_event_id: int = 0,
+    ):
+        self._gate = QualityGate(events, rules, per, scratch)
+        self._passed = self._gate.passed()
+        self._scratch, self._per, self._last_event_id = scratch, per, last_event_id
+        self._kept_offers: DataFrame | None = None
+        self._offers_lock = Lock()
+
+    def quality(self) -> DataFrame:
+        """The gate's report."""
+        return self._gate.report()
+
+    def rows(self, table: Table) -> DataFrame:
+        """The rows for one of the four star tables."""
+        builders = {
+            DIM_CATEGORY: lambda: dim_category(self._passed, self._per),
+            DIM_PRODUCT: lambda: _categorized(self._offers()),
+            DIM_DATE: lambda: dim_date(self._passed, self._per),
+            FACT_EVENTS: self._facts,
+        }
+        return builders[table]()
+
+    def orphaned_products(self) -> DataFrame:
+        """The products lost for want of a category, with their number of `events`."""
+        orphans = self._offers().where(F.isnull("category_id"))
+        return orphans.select(*self._per, "product_id", "events")
+
+    def _offers(self) -> DataFrame:
+        with self._offers_lock:
+            if self._kept_offers is None:
+                self._kept_offers = self._scratch.keep(_dearest_offers(self._passed, self._per))
+            return self._kept_offers
+
+    def _facts(self) -> DataFrame:
+        """The events of all other products, with gapless ids by batch, then by arrival."""
+        per, size = self._per, self._gate.distinct_events
+        in_order = OrderedGroups.split(self._passed, [], [*per, "row_seq"], size)
+        orphans = self._scratch.keep(self.orphaned_products())
+        numbered = in_order.transform(
+            lambda rows: look_up(rows, orphans, [*per, "product_id"], "row_seq", "left_anti")
+        ).with_columns(place=running_count())
+        return numbered.rows.select(
+            *per,
+            (F.col("place") + self._last_event_id).alias("event_id"),
+            date_key(F.col("event_time")).alias("date_key"),
+            "event_time",
+            "event_type",
+            "product_id",
+            "user_id",
+            "user_session",
+            stored_price(F.col("price")).alias("price"),
+        )
 
 
 def dim_category(passed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -79,31 +114,6 @@ def dim_date(passed: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return hours.select(*per, *date_columns(sunday_first=False))
 
 
-def fact_events(
-    passed: DataFrame, orphaned_products: DataFrame, per: Sequence[str] = (), last_event_id: int = 0
-) -> DataFrame:
-    """The events of all other products, with ids that follow `last_event_id` without gaps.
-
-    Ids rise by batch, then by arrival.
-    """
-    numbered = (
-        OrderedGroups.split(passed, [], [*per, "row_seq"])
-        .transform(lambda rows: rows.join(orphaned_products, [*per, "product_id"], "left_anti"))
-        .with_columns(place=running_count())
-    )
-    return numbered.rows.select(
-        *per,
-        (F.col("place") + last_event_id).alias("event_id"),
-        date_key(F.col("event_time")).alias("date_key"),
-        "event_time",
-        "event_type",
-        "product_id",
-        "user_id",
-        "user_session",
-        stored_price(F.col("price")).alias("price"),
-    )
-
-
 def _dearest_offers(passed: DataFrame, per: Sequence[str]) -> DataFrame:
     """Each product's highest-priced row, the later one on a tie, and its number of events."""
     offers = passed.groupBy("product_id", *per, "price", "category_id", "brand").agg(

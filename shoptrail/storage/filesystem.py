@@ -5,9 +5,19 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cache
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_SCHEME = "^[^:/]+:(//[^/]*)?"
+
+# The longest first line that is read. A longer one is no header.
+_FIRST_LINE_BYTES = 1 << 24
 
 
 def without_wildcards(path: str) -> str:
@@ -15,12 +25,26 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def without_scheme(path: str) -> str:
+    """A path without the scheme and host of its file system, which have several spellings."""
+    return re.sub(_SCHEME, "", path)
+
+
+def path_of_row() -> Column:
+    """The file that a row is being read from, without its scheme."""
+    uri = F.col("_metadata.file_path")
+    escaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), escaped).otherwise(uri)
+    lead = F.when(uri.contains("://"), F.substring_index(uri, "/", 3))
+    return F.substr(path, F.length(lead.otherwise(F.substring_index(uri, "/", 1))) + 1)
+
+
 class Location:
     """A path on HDFS, an object store or a local disk, as the session resolves it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        given = self._hadoop("fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
         self._text = self._path.toString()
@@ -49,6 +73,18 @@ class Location:
         entries = self._fs.listStatus(self._path)
         return sorted(e.getPath().getName() for e in entries if e.isDirectory() == folders)
 
+    def files_below(self) -> list[str]:
+        """The paths of the files in this folder and all its subfolders."""
+        own = [f"{self}/{name}" for name in self.file_names()]
+        return own + [file for name in self.folder_names() for file in (self / name).files_below()]
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths within this folder that fit a pattern with wildcards, sorted."""
+        wanted = self._hadoop("fs.Path")(f"{without_wildcards(self._text)}/{pattern}")
+        found = (entry.getPath().toString() for entry in self._fs.globStatus(wanted) or ())
+        depth = len(pattern.split("/"))
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -59,6 +95,29 @@ class Location:
         finally:
             stream.close()
 
+    def first_line(self) -> str | None:
+        """The first line of a text file, which may be compressed, as Spark would read it."""
+        text = self._hadoop("io.Text")()
+        try:
+            with closing(self._fs.open(self._path)) as stream:
+                codecs = self._hadoop("io.compress.CompressionCodecFactory")(self._fs.getConf())
+                codec = codecs.getCodec(self._path)
+                plain = codec.createInputStream(stream) if codec else stream
+                with closing(self._hadoop("util.LineReader")(plain)) as reader:
+                    size = reader.readLine(text, _FIRST_LINE_BYTES, _FIRST_LINE_BYTES)
+        except Py4JJavaError as error:
+            raise OSError(error.java_exception.toString()) from error
+        except PySparkException as error:
+            raise OSError(str(error)) from error
+        if size >= _FIRST_LINE_BYTES:
+            raise OSError("the first line does not end")
+        return bytes(text.copyBytes()).decode("utf-8-sig", errors="replace") if size else None
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file. An existing target is never replaced."""
+        copy, settings = self._hadoop("fs.FileUtil").copy, self._fs.getConf()
+        copy(self._fs, self._path, target._fs, target._path, False, False, settings)
+
     @contextmanager
     def create(self) -> Iterator[Callable[[bytes], None]]:
         """Create this file, which must not exist, and give the function that appends to it."""
@@ -81,6 +140,13 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"cannot create {target}")
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return _java_class(self._spark._jvm, f"org.apache.hadoop.{name}")
+
+
+# Looking a class up takes several round trips to the JVM.
+_java_class = cache(getattr)
+
 
 class OwnFolder(Location):
     """A new folder with a name that nobody else has. Only such a folder can be deleted."""

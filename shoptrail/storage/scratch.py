@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.session import writing
 from shoptrail.storage.filesystem import OwnFolder
@@ -58,6 +59,12 @@ class Scratch:
             rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def keep_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like `keep`, with a count taken on the way. Tasks that ran twice may inflate it."""
+        counted = Observation()
+        kept = self.keep(rows.observe(counted, F.count("*").alias("rows")))
+        return kept, counted.get.get("rows", 0)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into a scratch table that lasts as long as the application."""

@@ -9,7 +9,9 @@ running query keeps the state that it started with. A store takes one writer at
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+import re
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
@@ -17,9 +19,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.operators.frames import local_frame
 from shoptrail.schemas import Table
-from shoptrail.storage.filesystem import Location, OwnFolder, without_wildcards
+from shoptrail.session import writing
+from shoptrail.storage.filesystem import (
+    Location,
+    OwnFolder,
+    path_of_row,
+    without_scheme,
+    without_wildcards,
+)
 
-Label = tuple[int, ...]
+Label = tuple[int | None, ...]
+Span = tuple[int, ...]
+
+# A manifest lists only what changed since the last full one, until that is this many parts.
+_CHANGES_PER_FULL_MANIFEST = 200
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -27,11 +40,15 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Part(NamedTuple):
-    """A Parquet folder of a table. Its label says which rows it has, such as one month's."""
+    """A Parquet folder of a table. Its label says which rows it has, such as one month's.
+
+    A stream also notes the `span` of event time that they cover.
+    """
 
     table: str
     path: str
     label: Label = ()
+    span: Span = ()
 
 
 @dataclass(frozen=True)
@@ -51,12 +68,12 @@ class Change:
             {**self.marks, **other.marks},
         )
 
-    def only(self, label: Label) -> Change:
-        """The share of this change that concerns the parts with `label`."""
+    def only(self, first: int) -> Change:
+        """The share of this change that concerns the parts whose label starts with `first`."""
         return replace(
             self,
-            add=tuple(part for part in self.add if part.label == label),
-            drop=tuple(part for part in self.drop if part.label == label),
+            add=tuple(part for part in self.add if part.label[:1] == (first,)),
+            drop=tuple(part for part in self.drop if part.label[:1] == (first,)),
         )
 
 
@@ -72,16 +89,18 @@ class TableStore:
         self._unpublished: list[OwnFolder] = []
         self._written: dict[Part, OwnFolder] = {}
         self._manifests = self.root / "_manifests"
-        names = self._manifests.file_names() if self._manifests.exists() else []
-        stems = (name.removesuffix(".json") for name in names)
-        self.version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        self._full_version, self._full_parts = 0, set()
+        self.version = self._newest_version()
         if self.version:
-            manifest = json.loads(self._manifest(self.version).read_text())
+            manifest = self._read_manifest(self.version)
             self.schemas, self.marks = manifest["schemas"], manifest["marks"]
-            self._parts = [
-                Part(table, self._absolute(path), tuple(label))
-                for table, path, label in manifest["parts"]
-            ]
+            self._full_version = manifest.get("since") or self.version
+            self._parts = self._listed(manifest["parts"])
+            self._full_parts = set(self._parts)
+            if self._full_version < self.version:
+                full = self._listed(self._read_manifest(self._full_version)["parts"])
+                dropped, self._full_parts = set(self._listed(manifest["dropped"])), set(full)
+                self._parts = [part for part in full if part not in dropped] + self._parts
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> Self:
@@ -121,6 +140,20 @@ class TableStore:
             return local_frame(self.spark, [], table.ddl)
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
+    def count_by_part(
+        self,
+        table: Table,
+        parts: Collection[Part],
+        choose: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> dict[Part, int]:
+        """How many rows each of `parts` has, or how many of them `choose` keeps, from one scan."""
+        counts, by_path = dict.fromkeys(parts, 0), {without_scheme(p.path): p for p in parts}
+        if parts:
+            rows = self.read_parts(table, parts).withColumn("_file", path_of_row())
+            for file, count in choose(rows).groupBy("_file").count().collect():
+                counts[by_path.get(file) or by_path[file.rpartition("/")[0]]] += count
+        return counts
+
     def stage(
         self,
         table: Table,
@@ -139,14 +172,14 @@ class TableStore:
         laid_out = table.conform(rows.withColumns(by), keep=by)
         if sort:
             laid_out = laid_out.sortWithinPartitions(*by, *sort)
-        laid_out.write.partitionBy(*by).parquet(str(folder))
+        with writing(self.spark):
+            laid_out.write.partitionBy(*by).parquet(str(folder))
 
         parts = [Part(table.name, str(folder))]
-        for _ in by:
+        if by:
             parts = [
-                Part(table.name, f"{part.path}/{name}", (*part.label, int(name.split("=")[1])))
-                for part in parts
-                for name in Location(self.spark, part.path).folder_names()
+                Part(table.name, f"{folder}/{path}", tuple(map(int, re.findall(r"=(-?\d+)", path))))
+                for path in folder.matches("/".join(f"{name}=*" for name in by))
             ]
         self._written.update(dict.fromkeys(parts, folder))
         return Change(add=tuple(parts), schemas={table.name: table.columns})
@@ -175,15 +208,22 @@ class TableStore:
         dropped = set(change.drop)
         parts = [part for part in self._parts if part not in dropped] + list(change.add)
         schemas, marks = {**self.schemas, **change.schemas}, {**self.marks, **change.marks}
-        entries = [part._replace(path=self._relative(part.path)) for part in parts]
+        added = [part for part in parts if part not in self._full_parts]
+        gone = self._full_parts.difference(parts)
+        is_full = not self.version or len(added) + len(gone) > _CHANGES_PER_FULL_MANIFEST
+        listing = {"parts": self._entries(parts if is_full else added)}
+        if not is_full:
+            listing |= {"since": self._full_version, "dropped": self._entries(gone)}
         try:
             self._manifest(self.version + 1).create_text(
-                json.dumps({"schemas": schemas, "marks": marks, "parts": entries})
+                json.dumps({"schemas": schemas, "marks": marks, **listing})
             )
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.root} was changed by another writer") from error
         self.version += 1
         self.schemas, self.marks, self._parts = schemas, marks, parts
+        if is_full:
+            self._full_version, self._full_parts = self.version, set(parts)
 
     def discard_unpublished(self) -> None:
         """Remove the folders that this object staged and never offered to readers."""
@@ -198,6 +238,26 @@ class TableStore:
     def _manifest(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
 
+    def _read_manifest(self, version: int) -> dict:
+        return json.loads(self._manifest(version).read_text())
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last without listing them all."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        later = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(later, True, key=lambda v: not self._manifest(v).exists())
+
+    def _entries(self, parts: Iterable[Part]) -> list[Part]:
+        return [part._replace(path=self._relative(part.path)) for part in parts]
+
+    def _listed(self, entries: Iterable[list]) -> list[Part]:
+        return [
+            Part(table, self._absolute(path), *map(tuple, label_and_span))
+            for table, path, *label_and_span in entries
+        ]
+
     def _relative(self, path: str) -> str:
         """Paths inside the store are kept relative, so that the store can be copied or moved."""
         inside = f"{self.root}/"

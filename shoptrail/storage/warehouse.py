@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
+from shoptrail.operators.frames import local_frame
 from shoptrail.schemas import FACT_EVENTS, Table
 from shoptrail.storage.filesystem import Location
 from shoptrail.storage.table_store import Change, Part, TableStore
@@ -17,6 +19,9 @@ from shoptrail.storage.table_store import Change, Part, TableStore
 LAST_EVENT_ID = "last_event_id"
 REBUILT_BY_RUN = "rebuilt_by_run"
 
+# Stands for the run in the label of a part into which several runs' facts were merged.
+SEVERAL_RUNS = None
+
 # Most reports filter facts on these columns, so each file is sorted on them.
 _FACT_ORDER = ("event_type", "date_key")
 
@@ -49,26 +54,29 @@ class StarReader(ABC):
 
 
 class Warehouse(TableStore, StarReader):
-    """A table store in which each load run writes its own parts, labelled with its run id."""
+    """A table store in which each load run writes its own parts, labelled with its run id.
+
+    A run's facts are split further, and also labelled with their month as YYYYMM.
+    """
 
     @classmethod
     def adopt(cls, spark: SparkSession, root: str, paths: Mapping[Table, str]) -> Warehouse:
         """Start a new warehouse from unpartitioned Parquet tables, which stay where they are."""
         parts = [Part(table.name, str(Location(spark, path))) for table, path in paths.items()]
-        return cls._starting_with(spark, root, parts)
+        return cls._starting_with(spark, root, Change(add=tuple(parts)))
 
     def clone(self, root: str) -> Warehouse:
         """Start a new warehouse that shares this one's files. Neither sees the other's changes."""
-        parts = [part for table in schemas.WAREHOUSE_TABLES for part in self.parts(table)]
-        return self._starting_with(self.spark, root, parts)
+        contents = Change(add=tuple(self._parts), schemas=self.schemas, marks=self.marks)
+        return self._starting_with(self.spark, root, contents)
 
     @classmethod
-    def _starting_with(cls, spark: SparkSession, root: str, parts: Collection[Part]) -> Warehouse:
+    def _starting_with(cls, spark: SparkSession, root: str, contents: Change) -> Warehouse:
         warehouse = cls(spark, root)
         if warehouse.version:
             raise FileExistsError(f"{root} already holds tables")
         declared = {table.name: table.columns for table in schemas.WAREHOUSE_TABLES}
-        warehouse.publish(Change(add=tuple(parts), schemas=declared))
+        warehouse.publish(Change(schemas=declared) + contents)
         return warehouse
 
     def create_tables(self) -> None:
@@ -79,10 +87,29 @@ class Warehouse(TableStore, StarReader):
         """The warehouse as a reader who opens it now finds it."""
         return Warehouse(self.spark, str(self.root))
 
+    def facts_of_month(self, year: int, month: int) -> DataFrame:
+        """The facts whose `date_key` is in that month. No folder of another month is opened.
+
+        Adopted facts have to be searched until `split_facts_by_month` has laid them out.
+        """
+        number = 100 * year + month
+        parts = (part for part in self.parts(FACT_EVENTS) if part.label[1:] in ((), (number,)))
+        in_month = F.col("date_key").between(10_000 * number, 10_000 * number + 9_999)
+        return self.read_parts(FACT_EVENTS, parts).where(in_month)
+
+    def split_facts_by_month(self) -> None:
+        """Rewrite adopted facts in the layout that loads write. Safe to repeat."""
+        if parts := tuple(part for part in self.parts(FACT_EVENTS) if not part.label[1:]):
+            self.publish(self.stage_rewrite(FACT_EVENTS, parts, lambda facts: facts))
+
+    def last_run_id(self) -> int:
+        """The highest logged run id, or 0."""
+        return _highest(self.load_log, "run_id")
+
     def last_event_id(self) -> int:
-        """The highest stored event id, or 0. Each load notes it, to spare the next a scan."""
+        """The highest event id given out, or 0. Each load notes it, to spare the next a scan."""
         if self.marks.get(LAST_EVENT_ID) is None:
-            self.marks[LAST_EVENT_ID] = self.facts.agg(F.max("event_id")).first()[0] or 0
+            self.marks[LAST_EVENT_ID] = _highest(self.facts, "event_id")
         return self.marks[LAST_EVENT_ID]
 
     def publish(self, change: Change) -> None:
@@ -92,9 +119,12 @@ class Warehouse(TableStore, StarReader):
         super().publish(change)
 
     def stage_by_run(self, table: Table, rows: DataFrame) -> Change:
-        """Stage `rows` in one part for each value of their `run_id` column."""
-        sort = _FACT_ORDER if table is FACT_EVENTS else ()
-        return self.stage(table, rows, by={"run": F.col("run_id")}, sort=sort)
+        """Stage `rows` in one part for each value of their `run_id` column, facts also by month."""
+        by = {"run": F.col("run_id")}
+        if table is not FACT_EVENTS:
+            return self.stage(table, rows, by)
+        by["month"] = F.expr("coalesce(date_key DIV 10000, 0)")
+        return self.stage(table, rows, by, sort=_FACT_ORDER)
 
     def read_by_run(self, table: Table, parts: Collection[Part]) -> DataFrame:
         """The table's rows in `parts`, each with the `run_id` that wrote it, if known."""
@@ -108,34 +138,41 @@ class Warehouse(TableStore, StarReader):
         self, table: Table, run_ids: Collection[int], edit: Callable[[DataFrame], DataFrame]
     ) -> Change:
         """Stage an edited version of just those fact or log parts that hold the given runs."""
-        parts = self._own_parts(table, run_ids) + self._adopted_parts(table, run_ids)
-        return self._stage_rewrite(table, parts, edit)
+        parts = self._own_parts(table, run_ids) + self._shared_parts(table, run_ids)
+        return self.stage_rewrite(table, parts, edit)
 
     def stage_run_removal(self, table: Table, run_ids: Collection[int]) -> Change:
         """Stage the removal of the given runs' fact or log rows.
 
-        A run's own part is simply dropped. An adopted part mixes runs and has to be rewritten,
-        which splits it by run, so that this happens only once.
+        A run's own part is simply dropped. An adopted or merged part mixes runs and has to be
+        rewritten, which splits it by run, so that this happens only once.
         """
-        others = ~F.col("run_id").isin(*run_ids)
-        mixed = self._adopted_parts(table, run_ids)
-        rewrite = self._stage_rewrite(table, mixed, lambda rows: rows.where(others))
+        mixed = self._shared_parts(table, run_ids)
+        rewrite = self.stage_rewrite(table, mixed, partial(self._of_runs, run_ids, "left_anti"))
         return rewrite + Change(drop=self._own_parts(table, run_ids))
 
-    def _stage_rewrite(
+    def stage_rewrite(
         self, table: Table, parts: tuple[Part, ...], edit: Callable[[DataFrame], DataFrame]
     ) -> Change:
+        """Stage an edited version of the given fact or log parts, in place of them."""
         if not parts:
             return Change()
         return self.stage_by_run(table, edit(self.read_parts(table, parts))) + Change(drop=parts)
 
     def _own_parts(self, table: Table, run_ids: Collection[int]) -> tuple[Part, ...]:
-        return self.parts(table, {(run_id,) for run_id in run_ids})
-
-    def _adopted_parts(self, table: Table, run_ids: Collection[int]) -> tuple[Part, ...]:
-        wanted = F.col("run_id").isin(*run_ids)
-        return tuple(
-            part
-            for part in self.parts(table, [()])
-            if run_ids and not self.read_parts(table, [part]).where(wanted).isEmpty()
-        )
+        labels = {(run_id,) for run_id in run_ids}
+        return tuple(part for part in self.parts(table) if part.label[:1] in labels)
+
+    def _shared_parts(self, table: Table, run_ids: Collection[int]) -> tuple[Part, ...]:
+        mixed = [p for p in self.parts(table) if run_ids and p.label[:1] in ((), (SEVERAL_RUNS,))]
+        counts = self.count_by_part(table, mixed, partial(self._of_runs, run_ids, "left_semi"))
+        return tuple(part for part, rows in counts.items() if rows)
+
+    def _of_runs(self, run_ids: Collection[int], how: str, rows: DataFrame) -> DataFrame:
+        if how == "left_semi":
+            rows = rows.where(F.col("run_id").between(min(run_ids), max(run_ids)))
+        return rows.join(local_frame(self.spark, zip(run_ids), "run_id bigint"), "run_id", how)
+
+
+def _highest(rows: DataFrame, column: str) -> int:
+    return next((row[0] for row in rows.select(column).orderBy(F.desc(column)).take(1)), 0)

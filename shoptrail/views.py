@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 
 from shoptrail.analytics import revenue
 from shoptrail.schemas import WAREHOUSE_TABLES
+from shoptrail.sources.csv_inferred import extract_inferred
+from shoptrail.sources.csv_inspection import read_inferred
 from shoptrail.sources.tables import DataFolder
 from shoptrail.star import cleaning
+from shoptrail.storage.scratch import Scratch
 
 VIEWS: dict[str, Callable[[DataFolder], DataFrame]] = {
     **{table.name: partial(DataFolder.read, table=table) for table in WAREHOUSE_TABLES},
     "raw_events": lambda data: data.raw_events,
+    "inferred_events": lambda data: extract_inferred(data.inbox(), Scratch(data.spark)).events,
     "clean_events": lambda data: cleaning.clean_events(data.raw_events),
     "enriched_events": lambda data: cleaning.enrich(data.raw_events),
     "daily_sales": lambda data: revenue.daily_sales(cleaning.drop_exact_repeats(data.raw_events)),
@@ -23,12 +27,14 @@ VIEWS: dict[str, Callable[[DataFolder], DataFrame]] = {
 }
 
 
-def run_statement(data: DataFolder, statement: str) -> DataFrame:
-    """Run a statement on `VIEWS`.
+def run_statement(data: DataFolder, statement: str, csv: str | None = None) -> DataFrame:
+    """Run a statement on `VIEWS`, and on the view `csv`: that path with inferred types, in place.
 
     Only the views that it names are set up, since reading events from CSV files is costly and a
     folder need not have a warehouse.
     """
     for name in VIEWS.keys() & re.findall(r"\w+", statement.lower()):
         VIEWS[name](data).createOrReplaceTempView(name)
+    if csv:
+        read_inferred(data.spark, csv).createOrReplaceTempView("csv")
     return data.spark.sql(statement)

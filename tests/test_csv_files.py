@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import gzip
+import itertools
+import re
+from collections import defaultdict
 
 import pytest
 
-from shoptrail.schemas import EVENT_COLUMNS
+from shoptrail.catalog import all_queries
+from shoptrail.schemas import CSV_LINES, EVENT_COLUMNS
 from shoptrail.sources.csv_events import extract_events
 from shoptrail.sources.csv_files import CsvFiles
 from shoptrail.sources.csv_inspection import malformed_lines, read_inferred
 from shoptrail.storage.scratch import Scratch
-from tests.support import START, rows_of, session_settings, values_of
+from tests import rough_shop
+from tests.support import START, assert_same_rows, rows_of, session_settings, values_of
 
 HEADER = ",".join(EVENT_COLUMNS)
 
@@ -33,8 +38,9 @@ def test_line_order_survives_reading_in_many_splits(spark, tmp_path, max_tasks):
         "spark.sql.files.maxPartitionNum": max_tasks,
     }
     with session_settings(spark, splits):
-        files = CsvFiles.from_paths(spark, [tmp_path])
-    extraction = extract_events(files, Scratch(spark))
+        extraction = extract(spark, tmp_path)
+    splits_read = extraction.events.where("source_file = 'long.csv'").selectExpr("row_seq >> 33")
+    assert splits_read.distinct().count() > 5
     assert extraction.numbered().where("row_no = product_id").count() == 1_703
     in_order = rows_of(extraction.as_one_batch(), "row_seq", "source_file", "product_id")
     assert [row[1:] for row in in_order] == sorted(row[1:] for row in in_order)
@@ -118,3 +124,65 @@ def test_well_formed_files_can_be_queried_with_inferred_types(spark, tmp_path):
     inferred = read_inferred(spark, str(tmp_path), delimiter=";")
     assert inferred.dtypes == [("id", "bigint"), ("price", "double"), ("brand", "string")]
     assert rows_of(inferred) == [(5_000_000_000, 1.5, 'a "b"')]
+
+
+def test_inferred_times_keep_their_clock_value(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("at\n2019-10-01 09:00:00 UTC\n2019-10-06 02:30:00.5\n")
+    inferred = read_inferred(spark, str(tmp_path))
+    assert inferred.dtypes == [("at", "timestamp_ntz")]
+    assert list(map(str, values_of(inferred, "at"))) == [str(START), "2019-10-06 02:30:00.500000"]
+
+
+def test_files_that_spark_takes_for_hidden_are_read(spark, tmp_path):
+    names = [".a.csv", "_b.csv", "c.csv"]
+    for product, name in enumerate(names):
+        (tmp_path / name).write_text(f"{HEADER}\n{line(product)}")
+    found = rows_of(extract(spark, tmp_path).events, "product_id", "source_file")
+    assert found == list(enumerate(names))
+    assert extract(spark, tmp_path / "_b.csv").checks == [("_b.csv", "accepted", "", 1, 0)]
+
+
+def test_a_header_repeated_among_the_rows_is_a_bad_value(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text(f"{HEADER}\n{line()}\n{HEADER}\n{line()}")
+    (tmp_path / "late.csv").write_text(f"\n{HEADER}\nalone")
+    checks = [(check.verdict, *check[3:]) for check in extract(spark, tmp_path).checks]
+    assert checks == [("missing_columns", 1, 1), ("bad_value", 3, 0)]
+
+
+@pytest.fixture(scope="module")
+def both_forms(tmp_path_factory):
+    """Two data folders with the same inbox: one as a table of lines, and one as real files."""
+    tables = rough_shop.tables()
+    hidden = itertools.product(["inbox/_a.csv", "inbox/old/.b.csv"], [HEADER, line()])
+    tables[CSV_LINES] += [(seq, *row) for seq, row in enumerate(hidden, 10**9)]
+    as_table = rough_shop.write(tmp_path_factory.mktemp("table"), tables)
+
+    files = defaultdict(str)
+    for _, path, text in sorted(tables.pop(CSV_LINES)):
+        files[path] += f"{text}\n"
+    as_files = rough_shop.write(tmp_path_factory.mktemp("real files"), tables)
+    for path, text in files.items():
+        (as_files / path).parent.mkdir(parents=True, exist_ok=True)
+        (as_files / path).write_text(text)
+    return as_table, as_files
+
+
+@pytest.mark.parametrize(
+    "name", [name for name in all_queries() if "csv" in name or name == "pending_sources"]
+)
+def test_real_files_give_the_same_rows_as_a_table_of_their_lines(spark, both_forms, name):
+    from_table, from_files = (all_queries()[name](spark, folder) for folder in both_forms)
+    if name == "pending_sources":
+        from_table = from_table.where("file_path LIKE 'inbox/%'")
+    assert_same_rows(from_files.collect(), from_table.collect())
+
+
+@pytest.mark.parametrize(
+    "name, copies",
+    [("csv_folder_profile", 0), ("category_value_csv", 0), ("csv_to_warehouse_load", 2)],
+)
+def test_how_often_the_rows_of_real_files_are_copied(spark, both_forms, monkeypatch, name, copies):
+    keep, written = Scratch.keep, []
+    monkeypatch.setattr(Scratch, "keep", lambda s, rows: written.append(rows) or keep(s, rows))
+    all_queries()[name](spark, both_forms[1])
+    assert sum(bool(re.search("line_text|user_id", str(rows))) for rows in written) == copies

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
+import gzip
 from decimal import Decimal
 
 import pytest
 
 from shoptrail.plans import drills, rebuild, run_log, upkeep
 from shoptrail.plans.incremental import Loader, LoadListener
-from shoptrail.quality.constraints import ConstraintError, violating_rows
+from shoptrail.quality.constraints import violating_rows
 from shoptrail.quality.rules import QualityRules
 from shoptrail.schemas import STAR_TABLES
+from shoptrail.sources.csv_files import CsvFiles
 from shoptrail.storage.warehouse import Warehouse
 from tests.support import at, event, raw_events, rows_of, values_of, visible_star
+from tests.test_csv_files import HEADER, line
 
 FIRST = [event(), *[event(event_type="purchase")] * 2, event(price=0.0, user_id=7)]
 SECOND = [
@@ -131,16 +134,17 @@ def test_the_star_is_the_same_however_many_files_share_a_pass(rough):
 
 def test_rows_that_the_rules_allow_but_the_schema_forbids_fail_the_load(spark, loaded):
     wishes = raw_events(spark, [event(source_file="b.csv", event_type="wish")])
-    with pytest.raises(ConstraintError, match="event_type: 1 rows break allowed_values"):
-        Loader(loaded, QualityRules(event_types=("wish",))).load_events(wishes)
+    [load] = Loader(loaded, QualityRules(event_types=("wish",))).load_events(wishes)
+    assert load.error == "fact_events.event_type: 1 rows break allowed_values"
     assert log_of(loaded)[-1] == (2, "b.csv", "failed", 0, 0, 0)
 
 
-def test_a_rebuilt_star_takes_no_incremental_load(spark, warehouse):
+def test_a_rebuilt_star_takes_no_incremental_load_nor_does_its_clone(spark, warehouse, tmp_path):
     events = raw_events(spark, FIRST)
     rebuild.refresh_lenient(warehouse, events)
-    with pytest.raises(ValueError, match="rebuilt"):
-        Loader(warehouse.reopen()).load_events(events)
+    for target in (warehouse.reopen(), warehouse.clone(tmp_path / "clone")):
+        with pytest.raises(ValueError, match="rebuilt"):
+            Loader(target).load_events(events)
 
 
 def test_the_log_and_the_stored_rows_agree(loaded):
@@ -150,3 +154,40 @@ def test_the_log_and_the_stored_rows_agree(loaded):
 def test_with_force_every_file_is_pending(rough):
     sources = run_log.pending_sources(rough.csv_lines, rough.load_log, force=True)
     assert set(values_of(sources, "pending")) == {True}
+
+
+@pytest.mark.parametrize("files_per_pass", [2, 500])
+def test_a_bad_file_fails_alone(spark, warehouse, tmp_path, files_per_pass):
+    def csv(*lines):
+        return "\n".join([HEADER, *lines]).encode()
+
+    # Both archives are deliberately corrupted for the test: one at its start, one near its end.
+    contents = {
+        "a.csv": csv(line(1), line(2)),
+        "b.csv": csv(line(3), line(4, price="1000000000")),
+        "c [1].csv.gz": gzip.compress(csv(*map(line, range(50_000))))[:-2000],
+        "d.csv.gz": b"not an archive",
+        "e.csv": csv(line(3, price="7")),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    loader = Loader(warehouse, QualityRules(max_price=1e12), files_per_pass=files_per_pass)
+    loads = loader.load_csv(CsvFiles.from_paths(spark, [tmp_path / name for name in contents]))
+
+    statuses = ["success", "failed", "failed", "failed", "success"]
+    assert [load.status for load in loads] == [entry[2] for entry in log_of(warehouse)] == statuses
+    assert loads[1].error == "fact_events.price: 1 rows break not_null"
+    assert all(load.error.startswith("unreadable: java.io") for load in loads[2:4])
+    assert rows_of(warehouse.facts, "event_id", "run_id") == [(1, 1), (2, 1), (3, 5)]
+    assert rows_of(warehouse.products, "product_id", "base_price") == [(1, 9.5), (2, 9.5), (3, 7)]
+
+
+def test_a_month_is_read_from_its_own_folders_alone(spark, loaded):
+    times = at(days=30, hours=14), at(days=30, hours=15)
+    events = [event(source_file="b.csv", event_time=time) for time in times]
+    Loader(loaded).load_events(raw_events(spark, events))
+    reader = loaded.reopen()
+    assert values_of(reader.facts_of_month(2019, 10), "event_id") == [1, 2, 3]
+    november = reader.facts_of_month(2019, 11)
+    assert values_of(november, "event_id") == [4]
+    assert all("/run=2/month=201911/" in file for file in november.inputFiles())

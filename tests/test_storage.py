@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.schemas import WAREHOUSE_TABLES, Table
 from shoptrail.storage.filesystem import OwnFolder
 from shoptrail.storage.scratch import Scratch, shared_folder
-from shoptrail.storage.table_store import ConcurrentWriteError, TableStore
+from shoptrail.storage.table_store import Change, ConcurrentWriteError, Part, TableStore
 from tests.support import rows_of, values_of
 
 NUMBERS = Table("numbers", {"id": "bigint"})
@@ -100,3 +100,16 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(sparkContext=Mock(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_most_manifests_stay_small_however_many_parts_there_are(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    parts = tuple(Part("numbers", f"{store.root}/numbers/{n}", (n,)) for n in range(3000))
+    store.publish(Change(add=parts[:2000]))
+    for step in range(0, 260, 20):
+        store.publish(Change(add=parts[2000 + step :][:20], drop=parts[step:][:5]))
+        reader = TableStore(spark, tmp_path)
+        assert (reader.version, reader.parts(NUMBERS)) == (store.version, store.parts(NUMBERS))
+        store = reader
+    sizes = [file.stat().st_size for file in sorted(tmp_path.glob("_manifests/[0-9]*.json"))]
+    assert sum(size > sizes[0] / 5 for size in sizes) == 2
