@@ -6,44 +6,83 @@ Run these while no load or streaming job is writing to the store.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 
-from shoptrail.schemas import DIMENSIONS, LOAD_LOG
-from shoptrail.storage.table_store import Change, TableStore
+from shoptrail.operators.concurrent import side_by_side
+from shoptrail.schemas import DIMENSIONS, FACT_EVENTS, LOAD_LOG, Table
+from shoptrail.storage.filesystem import Location
+from shoptrail.storage.table_store import Change, Label, Part, TableStore
+from shoptrail.storage.warehouse import SEVERAL_RUNS
+from shoptrail.streaming.journals import FIRST, netted
+
+SMALL_FOLDER_ROWS = 100_000
 
 # Each load adds a small part to these tables, and no job needs those parts kept apart.
 _MERGED_WHOLE = {table.name for table in (*DIMENSIONS, LOAD_LOG)}
 
 
-def compact(store: TableStore) -> int:
-    """Merge the folders that many loads or batches have left, and return how many fewer remain.
+def compact(store: TableStore, small_rows: int = SMALL_FOLDER_ROWS) -> int:
+    """Merge the folders with fewer than `small_rows` rows, and return how many fewer remain.
 
-    Parts with different labels, such as the facts of two runs, stay apart. Readers see the same
-    rows throughout.
+    Facts of different months stay apart, as do the periods of a stream. Readers see the same rows
+    throughout, and nothing changes unless the whole job ends.
     """
-    change = Change()
+    merges = []
     for table in store.tables:
         groups = defaultdict(list)
-        for part in store.parts(table):
-            groups[() if table.name in _MERGED_WHOLE else part.label].append(part)
+        for part, rows in store.count_by_part(table, store.parts(table)).items():
+            if rows < small_rows:
+                groups[_merged_label(part)].append(part)
         for label, parts in groups.items():
             if len(parts) > 1:
-                [merged] = store.stage(table, store.read_parts(table, parts).hint("rebalance")).add
-                change += Change(add=(merged._replace(label=label),), drop=tuple(parts))
-    if change.add:
+                merges.append(partial(_merge, store, table, label, parts))
+    if not merges:
+        return 0
+    try:
+        change = sum(side_by_side(store.spark, merges), Change())
         store.publish(change)
+    finally:
+        store.discard_unpublished()
     return len(change.drop) - len(change.add)
 
 
-def unused_folders(store: TableStore) -> list[str]:
-    """The store's folders that hold no current row.
+def unused_folders(store: TableStore, tables: Collection[Table] = ()) -> list[str]:
+    """The folders of the store's tables, or of the given ones, that hold no current row.
 
     They are not removed here, because a running query or a clone may still read them.
     """
-    unused = []
-    for table in store.tables:
-        home, paths = store.root / table.name, {part.path for part in store.parts(table)}
-        used = {path.removeprefix(f"{home}/").split("/")[0] for path in paths}
-        # A table that was adopted in place uses its whole folder.
-        if home.exists() and str(home) not in paths:
-            unused += [f"{home}/{name}" for name in home.folder_names() if name not in used]
-    return unused
+
+    def unused_within(folder: Location, used: Collection[str]) -> Iterator[str]:
+        if str(folder) in used or not folder.exists():
+            return
+        inside = defaultdict(list)
+        for path in used:
+            inside[path.removeprefix(f"{folder}/").split("/")[0]].append(path)
+        for name in folder.folder_names():
+            if name in inside:
+                yield from unused_within(folder / name, inside[name])
+            else:
+                yield f"{folder}/{name}"
+
+    return [
+        folder
+        for table in tables or store.tables
+        for folder in unused_within(store.root / table.name, [p.path for p in store.parts(table)])
+    ]
+
+
+def _merged_label(part: Part) -> Label:
+    if part.table == FACT_EVENTS.name and part.label:
+        return SEVERAL_RUNS, *part.label[1:]
+    return () if part.table in _MERGED_WHOLE else part.label
+
+
+def _merge(store: TableStore, table: Table, label: Label, parts: Sequence[Part]) -> Change:
+    rows, seconds = store.read_parts(table, parts), [end for part in parts for end in part.span]
+    if seconds:
+        [merged] = store.stage(table, netted(rows).hint("rebalance"), sort=[FIRST]).add
+        merged = merged._replace(span=(min(seconds), max(seconds)))
+    else:
+        [merged] = store.stage(table, rows.hint("rebalance")).add
+    return Change(add=(merged._replace(label=label),), drop=tuple(parts))

@@ -13,14 +13,14 @@ from shoptrail.functions.clock import bucket_number
 from shoptrail.functions.events import is_type
 from shoptrail.operators.concurrent import side_by_side
 from shoptrail.operators.ranking import first_per_group
-from shoptrail.schemas import Table
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import Change
+from shoptrail.streaming.journals import Journal, Reach
 from shoptrail.streaming.store import StreamStore
 
 _PAIR = {"user_id": "bigint", "product_id": "bigint"}
 
-OPEN_CARTS = Table(
+OPEN_CARTS = Journal.of(
     "open_carts",
     {
         **_PAIR,
@@ -29,9 +29,14 @@ OPEN_CARTS = Table(
         "price": "double",
         "row_seq": "bigint",
     },
+    "cart_time",
+    retracts=True,
 )
-_PURCHASE_SPANS = Table(
-    "purchase_spans", {**_PAIR, "first_purchase": "timestamp_ntz", "last_purchase": "timestamp_ntz"}
+_PURCHASE_SPANS = Journal.of(
+    "purchase_spans",
+    {**_PAIR, "first_purchase": "timestamp_ntz", "last_purchase": "timestamp_ntz"},
+    "first_purchase",
+    "last_purchase",
 )
 
 
@@ -55,17 +60,21 @@ def track_open_carts(
             events.where(is_type("purchase"))
             .groupBy(*_PAIR, bucket_number(time, patience))
             .agg(F.min(time).alias("first_purchase"), F.max(time).alias("last_purchase"))
-            .select(*_PURCHASE_SPANS.columns)
+            .select(*_PURCHASE_SPANS.values.columns)
         )
-        periods = store.periods_between(events, time - patience, time + patience)
-        carts = store.read(OPEN_CARTS, periods).union(OPEN_CARTS.conform(new_carts))
-        spans = store.read(_PURCHASE_SPANS, periods).union(new_spans)
+        # A purchase looks back for carts. A cart looks for its copies, and ahead for purchases.
+        pairs, cart_time = events.select(*_PAIR), F.col("cart_time")
+        back = Reach.of(events, F.when(is_type("cart"), time).otherwise(time - patience), time)
+        ahead = Reach.of(new_carts, cart_time, cart_time + patience)
+        nearby = scratch.keep(store.read_near(OPEN_CARTS, back, pairs))
+        carts = nearby.union(OPEN_CARTS.values.conform(new_carts))
+        spans = store.read_near(_PURCHASE_SPANS, ahead, pairs).union(new_spans)
         still_open = _unsettled(
             first_per_group(carts, [*_PAIR, "cart_time"], ["row_seq"]), spans, patience
         )
         writes = [
-            partial(store.stage_periods, OPEN_CARTS, still_open, "cart_time", replacing=periods),
-            partial(store.stage_periods, _PURCHASE_SPANS, new_spans, "first_purchase"),
+            partial(store.stage_entries, OPEN_CARTS, still_open, replacing=nearby),
+            partial(store.stage_entries, _PURCHASE_SPANS, new_spans),
         ]
         return sum(side_by_side(store.spark, writes), Change())
 

@@ -20,9 +20,15 @@ DELIVERIES = 3
 _ROW_GROUP_BYTES = 8 * 2**20
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The feed as a stream. A batch takes all that has landed, so deliveries are never split."""
-    return spark.readStream.schema(RAW_EVENTS.ddl).parquet(folder, recursiveFileLookup=True)
+def read_feed(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The feed as a stream. A batch takes all that has landed, or about `batch_bytes` of it.
+
+    A limit may split a delivery, so it is not for the jobs that need them whole and in order.
+    """
+    reader = spark.readStream.schema(RAW_EVENTS.ddl)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def catch_up(job: DataStreamWriter) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.operators.concurrent import side_by_side
-from shoptrail.operators.frames import any_of, null_safe_join
+from shoptrail.operators.frames import any_of
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.plans.incremental import Loader
 from shoptrail.quality.rules import DEFAULT_RULES, ROW_FLAGS, QualityRules
@@ -17,9 +17,10 @@ from shoptrail.schemas import EVENT_KEY, RAW_EVENTS, Table
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import Change
 from shoptrail.storage.warehouse import Warehouse
+from shoptrail.streaming.journals import Journal, Reach
 from shoptrail.streaming.store import StreamStore, checkpointed
 
-FIRST_COPIES = Table("first_copies", RAW_EVENTS.columns)
+FIRST_COPIES = Journal.of("first_copies", RAW_EVENTS.columns, "event_time")
 ACCEPTED_EVENTS = Table("accepted_events", RAW_EVENTS.columns)
 QUARANTINED_EVENTS = Table(
     "quarantined_events", {**RAW_EVENTS.columns, **dict.fromkeys(ROW_FLAGS, "boolean")}
@@ -50,12 +51,11 @@ def drop_repeats(feed: DataFrame, store: StreamStore) -> DataStreamWriter:
 
     def stage(batch: DataFrame, scratch: Scratch) -> Change:
         times = scratch.keep(batch.select(time).distinct())
-        stored = store.read(FIRST_COPIES, store.periods_between(times, time, time))
-        seen = null_safe_join(stored.select(*EVENT_KEY), times, ["event_time"], "left_semi")
+        seen = store.read_near(FIRST_COPIES, Reach.of(times, time, time), times).select(*EVENT_KEY)
         # A stored key has no `row_seq` here, which puts it ahead of its copies in the batch.
         rivals = seen.unionByName(batch, allowMissingColumns=True)
         new = first_per_group(rivals, EVENT_KEY, ["row_seq"]).dropna(subset="row_seq")
-        return store.stage_periods(FIRST_COPIES, new, "event_time")
+        return store.stage_entries(FIRST_COPIES, new)
 
     return store.writer(feed, stage)
 

@@ -19,6 +19,7 @@ from shoptrail.schemas import UNKNOWN, Table
 from shoptrail.star.cleaning import clean_amounts
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import Change
+from shoptrail.streaming.journals import Journal, Reach
 from shoptrail.streaming.store import StreamStore
 
 CATEGORY_REVENUE = Table(
@@ -34,8 +35,10 @@ TRENDING_PRODUCTS = Table(
     "trending_products",
     {"window_start": "timestamp_ntz", "position": "int", "product_id": "bigint", "views": "bigint"},
 )
-_PANE_VIEWS = Table(
-    "pane_views", {"pane_start": "timestamp_ntz", "product_id": "bigint", "views": "bigint"}
+_PANE_VIEWS = Journal.of(
+    "pane_views",
+    {"pane_start": "timestamp_ntz", "product_id": "bigint", "views": "bigint"},
+    "pane_start",
 )
 
 
@@ -97,7 +100,7 @@ def trending_products(
         new = scratch.keep(counts)
         touched = scratch.keep(new.select(window).distinct())
         views = (
-            store.read(_PANE_VIEWS, store.periods_between(touched, start, start + length - slide))
+            store.read_near(_PANE_VIEWS, Reach.of(touched, start, start + length - slide))
             .union(new)
             .select(window, "product_id", "views")
             .join(touched, "window_start", "left_semi")
@@ -106,7 +109,7 @@ def trending_products(
         )
         ranked = top_k_per_group(views, k, ["window_start"], best_first("views", "product_id"))
         writes = [
-            partial(store.stage_periods, _PANE_VIEWS, new, "pane_start"),
+            partial(store.stage_entries, _PANE_VIEWS, new),
             partial(store.stage_upsert, TRENDING_PRODUCTS, ranked, touched),
         ]
         return sum(side_by_side(store.spark, writes), Change())

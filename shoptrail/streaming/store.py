@@ -1,18 +1,19 @@
 """The tables of one streaming job.
 
 Events can be weeks late and still count, so no job here sets a watermark. State that would grow
-with the traffic is kept in these tables and not in executor memory. They are split into periods of
-event time, so that a batch reads and rewrites only the periods that its rows can affect.
+with the traffic is kept in these tables and not in executor memory. They are journals: a batch
+reads only the stretches of event time that its rows can affect, and appends only what it changes.
 """
 
 from __future__ import annotations
 
 from collections import deque
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from datetime import timedelta
 from time import monotonic
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,15 +21,15 @@ from shoptrail.operators.frames import null_safe_join
 from shoptrail.schemas import Table
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import Change, Label, Part, TableStore
-
-_UNDATED = -(2**31)
+from shoptrail.streaming.journals import FIRST, LAST, WEIGHT, Journal, Reach, netted, second_of
 
 
 class StreamStore(TableStore):
     """A table store that takes each batch of a stream exactly once.
 
-    `period_days` is fixed by the first batch. A busier feed wants shorter periods. When a running
-    job replaces a folder of its own, readers have `retention` to finish before it is removed.
+    A batch writes a folder for each period of event time that it has rows in, so that a few late
+    rows do not widen the span of the rest. `period_days` is fixed by the first batch. When a
+    running job replaces a folder of its own, readers have `retention` to finish before it goes.
     """
 
     def __init__(
@@ -68,23 +69,40 @@ class StreamStore(TableStore):
 
         return checkpointed(stream, self).outputMode("update").foreachBatch(take)
 
-    def period(self, time: Column) -> Column:
-        """The number of the period that holds `time`. Null times have a period of their own."""
-        return F.coalesce(F.floor(F.unix_date(F.to_date(time)) / self.period_days), F.lit(_UNDATED))
-
-    def periods_between(self, rows: DataFrame, start: Column, end: Column) -> set[Label]:
-        """The periods that any row's span touches. The calendar bounds their number."""
-        spans = rows.select(self.period(start), self.period(end)).distinct().collect()
-        return {(period,) for first, last in spans for period in range(first, last + 1)}
-
-    def stage_periods(
-        self, table: Table, rows: DataFrame, time: str, replacing: Collection[Label] = ()
+    def read(self, table: Table, labels: Collection[Label] | None = None) -> DataFrame:
+        """The table's rows. Those of a journal come without the ones that it has retracted."""
+        rows = super().read(table, labels)
+        return table.values.conform(netted(rows)) if isinstance(table, Journal) else rows
+
+    def read_near(self, journal: Journal, reach: Reach, keys: DataFrame | None = None) -> DataFrame:
+        """The journal's current rows that touch `reach` and, if given, have one of `keys`."""
+        if self.schemas.get(journal.name, journal.columns) != journal.columns:
+            raise ValueError(f"{self.root} holds {journal.name} in another layout")
+        parts = (part for part in self.parts(journal) if reach.touches(part.span))
+        rows = self.read_parts(journal, parts).where(reach.touches_row())
+        if keys is not None:
+            rows = null_safe_join(rows, keys.distinct(), keys.columns, "left_semi")
+        return journal.values.conform(netted(rows))
+
+    def stage_entries(
+        self, journal: Journal, rows: DataFrame, replacing: DataFrame | None = None
     ) -> Change:
-        """Stage `rows` by the period of their `time` column, in place of the given periods."""
+        """Stage `rows` for a journal. Of those that they are `replacing`, equal ones just stay."""
+        entries = journal.values.conform(rows).withColumn(WEIGHT, F.lit(1))
+        if replacing is not None:
+            entries = netted(entries.union(replacing.withColumn(WEIGHT, F.lit(-1))))
+        first, last = (F.floor(F.col(end) / (86_400 * self.period_days)) for end in (FIRST, LAST))
+        # A row that outlasts its period, such as a crawler's visit, goes into a folder apart.
+        labels = {"period": first, "overhang": last - first}
+        entries = entries.withColumns(
+            {FIRST: second_of(F.col(journal.start)), LAST: second_of(F.col(journal.end))}
+        ).withColumns(labels)
         # Rebalancing gives each period few files, and splits a large one between tasks.
-        gathered = rows.withColumn("period", self.period(F.col(time))).hint("rebalance", "period")
-        staged = self.stage(table, gathered, by={"period": F.col("period")})
-        return staged + Change(drop=self.parts(table, replacing))
+        staged = self.stage(journal, entries.hint("rebalance", *labels), labels, sort=[FIRST])
+
+        written = self.read_parts(journal, staged.add).groupBy(*labels.values())
+        spans = {row[:2]: row[2:] for row in written.agg(F.min(FIRST), F.max(LAST)).collect()}
+        return replace(staged, add=tuple(p._replace(span=spans[p.label]) for p in staged.add))
 
     def stage_upsert(self, table: Table, changed: DataFrame, keys: DataFrame) -> Change:
         """Stage a summary table anew, with `changed` in place of the rows that match `keys`."""

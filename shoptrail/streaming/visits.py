@@ -11,14 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from shoptrail.functions.clock import bucket_number
 from shoptrail.functions.events import is_type, purchase_revenue
 from shoptrail.functions.money import amount
-from shoptrail.schemas import Table
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import Change
+from shoptrail.streaming.journals import Journal, Reach
 from shoptrail.streaming.store import StreamStore
 
 IDLE_LIMIT = timedelta(minutes=30)
 
-VISITS = Table(
+VISITS = Journal.of(
     "visits",
     {
         "user_id": "bigint",
@@ -28,11 +28,11 @@ VISITS = Table(
         "purchases": "bigint",
         "revenue": "decimal(28,2)",
     },
+    "started_at",
+    "ended_at",
+    retracts=True,
 )
 
-# The most periods by which any visit outlasts the one that it is stored under.
-_OVERHANG = "visit_overhang"
-
 
 def track_visits(
     feed: DataFrame, store: StreamStore, idle_limit: timedelta = IDLE_LIMIT
@@ -42,17 +42,10 @@ def track_visits(
 
     def stage(batch: DataFrame, scratch: Scratch) -> Change:
         pieces = scratch.keep(visit_pieces(batch, idle_limit))
-        overhang = store.marks.get(_OVERHANG, 0)
-        reached = store.periods_between(pieces, start - idle_limit, end + idle_limit)
-        periods = {(period - back,) for (period,) in reached for back in range(overhang + 1)}
-        stored, users = store.read(VISITS, periods), pieces.select("user_id")
-        merged = merge_visits(stored.join(users, "user_id", "left_semi").union(pieces), idle_limit)
-        visits = stored.join(users, "user_id", "left_anti").union(merged)
-        change = store.stage_periods(VISITS, visits, "started_at", replacing=periods)
-
-        longest = F.zeroifnull(F.max(store.period(end) - store.period(start)))
-        new_overhang = store.read_parts(VISITS, change.add).agg(longest).first()[0]
-        return change + Change(marks={_OVERHANG: max(overhang, new_overhang)})
+        reach = Reach.of(pieces, start - idle_limit, end + idle_limit)
+        nearby = scratch.keep(store.read_near(VISITS, reach, pieces.select("user_id")))
+        merged = merge_visits(nearby.union(pieces), idle_limit)
+        return store.stage_entries(VISITS, merged, replacing=nearby)
 
     return store.writer(feed.select("user_id", "event_time", "event_type", "price"), stage)
 
@@ -73,7 +66,7 @@ def visit_pieces(events: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataF
             F.count_if(is_type("purchase")).alias("purchases"),
             purchase_revenue().alias("revenue"),
         )
-        .select(*VISITS.columns)
+        .select(*VISITS.values.columns)
     )
 
 
@@ -91,4 +84,4 @@ def merge_visits(pieces: DataFrame, idle_limit: timedelta = IDLE_LIMIT) -> DataF
             *(F.sum(name).alias(name) for name in ("events", "purchases", "revenue")),
         )
     )
-    return VISITS.conform(merged)
+    return VISITS.values.conform(merged)

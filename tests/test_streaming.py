@@ -10,11 +10,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shoptrail.plans.compaction import compact
 from shoptrail.plans.working_tables import DAILY_ROLLUP
+from shoptrail.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_EVENTS
 from shoptrail.sql_definitions import sql_definition
 from shoptrail.storage.warehouse import Warehouse
 from shoptrail.streaming import carts, ingest, queries, rollups, visits
 from shoptrail.streaming.feed import catch_up, read_feed, replay
+from shoptrail.streaming.journals import Reach
 from shoptrail.streaming.store import StreamStore
 from tests.support import assert_same_rows, at, event, raw_events, rows_of, run_sql, values_of
 
@@ -42,39 +45,51 @@ class Feed:
         self.land(*events)
         self.run()
 
-    def crash(self, after_publishing):
-        """Run the job, but let it die at its first publication, before Spark notes the batch."""
+    def crash(self, table, after_publishing):
+        """Run the job, but let it die as it publishes `table`, before Spark notes the batch."""
         store = self.store
         publish = store.publish
 
         def die(change):
-            if after_publishing:
+            is_fatal = any(part.table == table.name for part in change.add)
+            if after_publishing or not is_fatal:
                 publish(change)
-            raise OSError("the machine went away")
+            if is_fatal:
+                raise OSError("the machine went away")
 
         store.publish = die
         with pytest.raises(StreamingQueryException):
             self.run(store)
 
 
+def revenue_without_dimensions(stream, store):
+    return rollups.category_revenue(stream, store, *map(store.read, (DIM_PRODUCT, DIM_CATEGORY)))
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 @pytest.mark.parametrize(
-    "job, table, column",
+    "job, table, event_type, counted",
     [
-        (rollups.daily_rollup, DAILY_ROLLUP, "total_events"),
-        (ingest.monitor_quality, ingest.FILE_QUALITY, "rows_accepted"),
-        (visits.track_visits, visits.VISITS, "events"),
+        (rollups.daily_rollup, DAILY_ROLLUP, "view", "total_events"),
+        (ingest.monitor_quality, ingest.FILE_QUALITY, "view", "rows_accepted"),
+        (visits.track_visits, visits.VISITS, "view", "events"),
+        (revenue_without_dimensions, rollups.CATEGORY_REVENUE, "purchase", "purchases"),
+        (rollups.trending_products, rollups.TRENDING_PRODUCTS, "view", "avg(views)"),
+        (ingest.drop_repeats, ingest.FIRST_COPIES, "view", "count(*)"),
+        (carts.track_open_carts, carts.OPEN_CARTS, "cart", "count(*)"),
+        (ingest.load_star, FACT_EVENTS, "view", "count(*)"),
     ],
-    ids=["rollup", "quality", "visits"],
+    ids=["rollup", "quality", "visits", "revenue", "trending", "dedup", "carts", "star"],
 )
 def test_a_crash_neither_loses_nor_doubles_a_batch(
-    spark, tmp_path, job, table, column, after_publishing
+    spark, tmp_path, job, table, event_type, counted, after_publishing
 ):
-    feed = Feed(spark, tmp_path, job)
-    feed.land(event(), event())
-    feed.crash(after_publishing)
-    feed.deliver(event())
-    assert values_of(feed.store.read(table), column) == [3]
+    events = [event(event_type=event_type, event_time=at(seconds=n)) for n in range(3)]
+    feed = Feed(spark, tmp_path, job, Warehouse if table is FACT_EVENTS else None)
+    feed.land(*events[:2])
+    feed.crash(table, after_publishing)
+    feed.deliver(events[2] | {"source_file": "b.csv" if table is FACT_EVENTS else "a.csv"})
+    assert rows_of(feed.store.read(table).selectExpr(counted)) == [(3,)]
 
 
 @pytest.mark.parametrize(
@@ -128,21 +143,21 @@ def test_a_late_row_joins_two_visits_and_leaves_other_days_alone(spark, tmp_path
         (100, at(), at(minutes=60), 3, 1, 10),
         (100, at(days=9), at(days=9), 1, 0, 0),
     ]
-    assert len(before & set(feed.store.parts(visits.VISITS))) == 1
+    assert len(before ^ set(feed.store.parts(visits.VISITS))) == 1
 
 
 @pytest.mark.parametrize("retention, folders", [(timedelta(), 2), (timedelta(hours=1), 3)])
 def test_a_job_removes_only_its_own_replaced_folders_and_only_in_time(
     spark, tmp_path, retention, folders
 ):
-    feed = Feed(spark, tmp_path, visits.track_visits)
+    feed = Feed(spark, tmp_path, ingest.monitor_quality)
     feed.deliver(event())
     store = StreamStore(spark, tmp_path / "store", retention=retention)
     for _ in range(2):
         feed.land(event())
         feed.run(store)
-    assert len(list(tmp_path.glob("store/visits/*/period=*"))) == folders
-    assert values_of(feed.store.read(visits.VISITS), "events") == [3]
+    assert len(list(tmp_path.glob("store/file_quality/*"))) == folders
+    assert values_of(feed.store.read(ingest.FILE_QUALITY), "rows_accepted") == [3]
 
 
 def test_a_visit_that_began_days_ago_is_still_extended(spark, tmp_path):
@@ -177,3 +192,50 @@ def test_late_views_lift_a_product_that_was_not_ranked(spark, tmp_path):
     ranked = rows_of(feed.store.read(rollups.TRENDING_PRODUCTS))
     assert ranked[:4] == [(at(hours=hours), 1, 2, 3) for hours in (-21, -15, -9, -3)]
     assert [row[1:] for row in ranked[4:]] == [(1, 1, 1)] * 4
+
+
+@pytest.mark.parametrize(
+    "job, table",
+    [
+        (visits.track_visits, visits.VISITS),
+        (carts.track_open_carts, carts.OPEN_CARTS),
+        (ingest.drop_repeats, ingest.FIRST_COPIES),
+    ],
+    ids=["visits", "carts", "dedup"],
+)
+def test_one_event_costs_one_row_beside_a_crawler_that_never_pauses(spark, tmp_path, job, table):
+    def cart(user, **offset):
+        return event(event_type="cart", user_id=user, event_time=at(**offset))
+
+    feed = Feed(spark, tmp_path, job, StreamStore)
+    crawler = (cart(1, minutes=30 * step) for step in range(48 * 56))
+    feed.deliver(*crawler, *(cart(2, days=day) for day in range(40)))
+    store, read = feed.store, set()
+    before, read_parts = set(store.parts(table)), store.read_parts
+    store.read_parts = lambda t, parts: read.update(parts := set(parts)) or read_parts(t, parts)
+
+    feed.land(cart(2, days=55))
+    feed.run(store)
+    after = set(store.parts(table))
+    assert len(before) > 6 and before < after and len(before & read) == 1
+    assert read_parts(table, after - before).count() == 1
+
+
+def test_compaction_clears_retracted_rows_and_the_job_goes_on(spark, tmp_path):
+    feed = Feed(spark, tmp_path, visits.track_visits)
+    feed.land(event())
+    feed.land(event(event_time=at(minutes=30)))
+    catch_up(visits.track_visits(read_feed(spark, f"{tmp_path}/feed", batch_bytes=1), feed.store))
+    assert compact(feed.store) == 1
+    assert feed.store.read_parts(visits.VISITS, feed.store.parts(visits.VISITS)).count() == 1
+    feed.deliver(event(event_time=at(minutes=60)))
+    assert rows_of(feed.store.read(visits.VISITS), "started_at", "events") == [(at(), 3)]
+
+
+def test_a_reach_has_few_stretches_and_misses_no_row(spark):
+    times = [at(hours=n * n) for n in range(100)]
+    events = raw_events(spark, [event(event_time=time) for time in times])
+    reach = Reach.of(events, F.col("event_time"), F.col("event_time"))
+    seconds = [reach.stretches[0][0] + 3600 * n * n for n in range(100)]
+    assert len(reach.stretches) == 32 and all(reach.touches((s, s)) for s in seconds)
+    assert not reach.touches((seconds[-2] + 1, seconds[-1] - 1))
