@@ -10,6 +10,7 @@ from shoptrail.analytics import (
     charts,
     customers,
     funnels,
+    months,
     prices,
     revenue,
     sales,
@@ -199,6 +200,12 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_revenue(data.facts, data.dates)
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue from month to month, by units, prices and assortment."""
+    data = DataFolder(spark, data_dir)
+    return months.revenue_change(data.facts, data.products)
+
+
 def category_revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and buyers down the category hierarchy, with subtotals and a grand total."""
     data = DataFolder(spark, data_dir)

@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from shoptrail.analytics import months
 from shoptrail.catalog import all_queries
-from shoptrail.plans import compaction, rebuild, upkeep
+from shoptrail.plans import compaction, rebuild, retention, upkeep
+from shoptrail.plans.csv_rebuild import rebuild_from_csv
 from shoptrail.plans.incremental import FileLoad, load_csv_files
 from shoptrail.quality.rules import DEFAULT_RULES, FLAGS, QualityRules
 from shoptrail.schemas import FAILED, SUCCESS
@@ -56,6 +58,29 @@ def refresh(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def restage(spark: SparkSession, args: Namespace) -> int:
+    """Stage CSV files with inferred types, export their daily rollup and rebuild a lenient star."""
+    outcome = rebuild_from_csv(spark, args.paths, args.warehouse, args.export)
+    for name, reason in outcome.rejected.items():
+        print(f"{name}: set aside ({reason})")
+    print(f"the star now holds {outcome.rows_loaded} facts")
+    return int(bool(outcome.rejected))
+
+
+def month(spark: SparkSession, args: Namespace) -> None:
+    """Report one month's daily and running sales, reading no other month's facts."""
+    star = Warehouse.existing(spark, args.warehouse)
+    facts = star.facts_of_month(args.month.year, args.month.month)
+    _deliver(months.month_to_date(facts, star.products, star.categories), args)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove the facts of long-inactive users, and list the folders that are left to delete."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    stale = retention.erase_inactive_users(warehouse, timedelta(days=args.idle_days))
+    print("readers see no inactive user; delete these folders to finish:", *stale, sep="\n")
+
+
 def recover(spark: SparkSession, args: Namespace) -> None:
     """Close the runs that a crash left running, and remove their facts."""
     for run in upkeep.recover_unfinished_runs(Warehouse.existing(spark, args.warehouse)):
@@ -71,7 +96,7 @@ def dedup(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small folders of a warehouse or a streaming job, and list those no longer used."""
     store = TableStore.existing(spark, args.store)
-    print(f"{compaction.compact(store)} folders fewer are in use; these are not:")
+    print(f"{compaction.compact(store, args.small_rows)} folders fewer are in use; these are not:")
     print(*compaction.unused_folders(store), sep="\n")
 
 
@@ -82,12 +107,12 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL statement on the warehouse tables and event views of a data folder."""
-    _deliver(run_statement(DataFolder(spark, args.data_dir), args.statement), args)
+    _deliver(run_statement(DataFolder(spark, args.data_dir), args.statement, args.csv), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from a feed folder. A stopped job resumes where it left off."""
-    job = _stream_job(feed.read_feed(spark, args.feed), args)
+    job = _stream_job(feed.read_feed(spark, args.feed, args.batch_bytes), args)
     if args.once:
         feed.catch_up(job)
     else:
@@ -104,6 +129,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "stream" and args.job == "category-revenue" and not args.warehouse:
         parser.error("category-revenue needs --warehouse")
+    if args.command == "stream" and args.job in ("star", "dedup") and args.batch_bytes:
+        parser.error(f"{args.job} needs whole deliveries, which --batch-bytes may split")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     return args.run(get_session(args.master), args) or 0
@@ -123,18 +150,25 @@ def _parser() -> ArgumentParser:
         return command
 
     loading, refreshing = add(load, "warehouse"), add(refresh, "warehouse")
-    for command in (loading, refreshing):
+    for command in (loading, refreshing, add(restage, "warehouse", "export")):
         command.add_argument("paths", nargs="+", help="CSV files, or folders of them")
     loading.add_argument("--force", action="store_true", help="reload files that are loaded")
     refreshing.add_argument("--lenient", action="store_true", help="skip the quality gate")
     add(recover, "warehouse")
     add(dedup, "warehouse")
-    add(compact, "store")
+    add(compact, "store").add_argument(
+        "--small-rows", type=int, default=compaction.SMALL_FOLDER_ROWS, help="[%(default)s]"
+    )
+    add(erase, "warehouse").add_argument("--idle-days", type=int, default=30, help="[%(default)s]")
+    closing = add(month, "warehouse")
+    closing.add_argument("month", type=_first_of_month, help="YYYY-MM")
+    asking = add(sql, "data_dir", "statement")
+    asking.add_argument("--csv", help="files to query in place as `csv`, with inferred types")
 
     querying = add(query)
     querying.add_argument("name", choices=all_queries(), metavar="name")
     querying.add_argument("data_dir")
-    for command in (querying, add(sql, "data_dir", "statement")):
+    for command in (querying, asking, closing):
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
         command.add_argument("--output", help="write all rows to this new Parquet folder instead")
 
@@ -144,6 +178,8 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("target", help="the folder for the job's tables and checkpoint")
     streaming.add_argument("--warehouse", help="where category-revenue finds its dimensions")
     streaming.add_argument("--once", action="store_true", help="stop after what has landed so far")
+    streaming.add_argument("--period-days", type=int, default=7, help="event time for each folder")
+    streaming.add_argument("--batch-bytes", type=int, help="work off a backlog in such batches")
 
     for command in (loading, refreshing, streaming):
         _add_rule_options(command)
@@ -157,6 +193,10 @@ def _add_rule_options(command: ArgumentParser) -> None:
     add("--max-price", type=float, default=DEFAULT_RULES.max_price)
 
 
+def _first_of_month(text: str) -> datetime:
+    return datetime.strptime(text, "%Y-%m")
+
+
 def _rules(args: Namespace) -> QualityRules:
     return QualityRules(max_price=args.max_price, earliest=args.earliest, latest=args.latest)
 
@@ -165,7 +205,7 @@ def _stream_job(events: DataFrame, args: Namespace) -> DataStreamWriter:
     spark = events.sparkSession
     if args.job == "star":
         return ingest.load_star(events, Warehouse(spark, args.target), _rules(args))
-    store = StreamStore(spark, args.target)
+    store = StreamStore(spark, args.target, args.period_days)
     if args.job == "quality":
         return ingest.monitor_quality(events, store, _rules(args))
     if args.job == "category-revenue":

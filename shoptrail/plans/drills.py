@@ -1,18 +1,22 @@
-"""Rehearsals of reloads and crashes. Run on a copy, they show what readers would see."""
+"""Rehearsals of reloads, crashes and upkeep. Run on a copy, they show what readers would see."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import purchase_revenue
 from shoptrail.operators.concurrent import side_by_side
-from shoptrail.operators.frames import local_frame
+from shoptrail.operators.frames import local_frame, union_all
+from shoptrail.plans.compaction import SMALL_FOLDER_ROWS, compact
 from shoptrail.plans.incremental import FileLoad, Loader, LoadListener, files_by_arrival
-from shoptrail.plans.run_log import pending_files
+from shoptrail.plans.run_log import History
 from shoptrail.plans.upkeep import recover_unfinished_runs
-from shoptrail.schemas import SUCCESS
-from shoptrail.storage.warehouse import Warehouse
+from shoptrail.schemas import SUCCESS, WAREHOUSE_TABLES, Table
+from shoptrail.storage.table_store import Change
+from shoptrail.storage.warehouse import StarReader, Warehouse
 
 
 class RehearsedFailure(RuntimeError):
@@ -47,7 +51,7 @@ def restart_drill(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     Returns the log entries of both starts, each with the facts and products visible right after it.
     """
     files = files_by_arrival(events)
-    pending = pending_files(warehouse.load_log, files)
+    pending = History.of(warehouse.load_log, files).pending
     witness = _Witness(warehouse, pending[-1] if pending else None)
     try:
         Loader(warehouse, listener=witness).load_events(events, files)
@@ -72,7 +76,7 @@ def restart_drill(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 def reload_drill(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     """Reload the files that were sent again, and compare each file's facts before and after."""
     files = files_by_arrival(events)
-    new_files = set(pending_files(warehouse.load_log, files))
+    new_files = set(History.of(warehouse.load_log, files).pending)
     resent = [name for name in files if name not in new_files]
     old_facts, old_log, last_old_id = warehouse.facts, warehouse.load_log, warehouse.last_event_id()
     loads = Loader(warehouse, force=True).load_events(events, resent)
@@ -123,3 +127,51 @@ def recovery_drill(warehouse: Warehouse) -> DataFrame:
             (successes == 0).alias("needs_load"),
         )
     )
+
+
+def store_load_by_load(source: StarReader, warehouse: Warehouse, shares: int = 4) -> None:
+    """Copy a star in the folders that separate loads leave, with each dimension in `shares`."""
+
+    def stage(table: Table) -> Change:
+        rows = source.read(table)
+        if "run_id" in table.columns:
+            return warehouse.stage_by_run(table, rows)
+        return warehouse.stage(table, rows, {"share": F.pmod(F.xxhash64(table.key), F.lit(shares))})
+
+    writes = [partial(stage, table) for table in WAREHOUSE_TABLES]
+    warehouse.publish(sum(side_by_side(warehouse.spark, writes), Change()))
+
+
+def compaction_drill(warehouse: Warehouse, small_rows: int = SMALL_FOLDER_ROWS) -> DataFrame:
+    """Compact a warehouse, and compare what readers see of each table before and after."""
+    before = warehouse.reopen()
+    compact(warehouse, small_rows)
+    after = warehouse.reopen()
+
+    def compare(table: Table) -> DataFrame:
+        old, new = before.read(table), after.read(table)
+        sizes = after.count_by_part(table, after.parts(table)).values()
+        layout = {
+            "folders_before": len(before.parts(table)),
+            "folders_after": len(sizes),
+            "files_before": len(old.inputFiles()),
+            "files_after": len(new.inputFiles()),
+            "small_folders_after": sum(rows < small_rows for rows in sizes),
+        }
+        both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        copies = both.groupBy(*table.columns).agg(
+            F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new")
+        )
+        totals = {
+            "rows_before": F.col("old"),
+            "rows_after": F.col("new"),
+            "key_sum": F.col(table.key).cast("decimal(38,0)") * F.col("new"),
+            "changed_rows": F.abs(F.col("old") - F.col("new")),
+        }
+        return copies.select(
+            F.lit(f"wh_{table.name}").alias("table_name"),
+            *(F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items()),
+            *(F.lit(count).cast("bigint").alias(name) for name, count in layout.items()),
+        )
+
+    return union_all(map(compare, WAREHOUSE_TABLES))

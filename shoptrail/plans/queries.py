@@ -9,17 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.analytics import months
 from shoptrail.operators.frames import local_frame
-from shoptrail.plans import drills, rebuild, run_log, upkeep, working_tables
+from shoptrail.operators.lookups import look_up
+from shoptrail.plans import drills, rebuild, retention, run_log, upkeep, working_tables
 from shoptrail.plans.incremental import Loader
 from shoptrail.quality.gate import QualityGate
-from shoptrail.schemas import DIM_PRODUCT, FACT_EVENTS
+from shoptrail.schemas import DIM_CATEGORY, DIM_PRODUCT, FACT_EVENTS
 from shoptrail.sources.tables import DataFolder
 from shoptrail.star import strict
-from shoptrail.storage.scratch import scratch_path
+from shoptrail.storage.scratch import Scratch, scratch_path
 from shoptrail.storage.table_store import TableStore
 from shoptrail.storage.warehouse import Warehouse
 
+CLOSING_MONTH = (2019, 11)
+
 _FACT_VALUES = [name for name in FACT_EVENTS.columns if name not in ("event_id", "run_id")]
 
 _LOAD_COUNTS = (
@@ -49,11 +53,12 @@ def incremental_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw event files that are not loaded yet, and list the facts that they added."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse_copy()
-    loads = Loader(warehouse).load_events(data.raw_events)
+    stored = set(warehouse.parts(FACT_EVENTS))
+    Loader(warehouse).load_events(data.raw_events)
+    added = warehouse.read_parts(FACT_EVENTS, set(warehouse.parts(FACT_EVENTS)) - stored)
     return (
-        warehouse.read(FACT_EVENTS, {(load.run_id,) for load in loads})
+        look_up(added, warehouse.products, "product_id", spread="event_id")
         .join(warehouse.load_log, "run_id")
-        .join(warehouse.products, "product_id")
         .select(
             "event_id", "run_id", "source_file", *_FACT_VALUES, "category_id", "brand", "base_price"
         )
@@ -94,7 +99,7 @@ def build_star_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, scratch_path(spark))
     rebuild.build_strict(warehouse, DataFolder(spark, data_dir).raw_events)
     return (
-        warehouse.facts.join(warehouse.products, "product_id")
+        look_up(warehouse.facts, warehouse.products, "product_id", spread="event_id")
         .join(warehouse.categories, "category_id")
         .join(warehouse.dates, "date_key")
         .select("event_id", *_FACT_VALUES, "category_id", "brand", "main_category", "is_weekend")
@@ -107,7 +112,7 @@ def lenient_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh = rebuild.refresh_lenient(warehouse, DataFolder(spark, data_dir).raw_events)
     row_seq = (F.col("event_id") - refresh.id_offset).alias("row_seq")
     return (
-        warehouse.facts.join(warehouse.products, "product_id")
+        look_up(warehouse.facts, warehouse.products, "product_id", spread="event_id")
         .join(warehouse.categories, "category_id")
         .select(row_seq, "event_id", *_FACT_VALUES, "category_id", "category_code")
     )
@@ -120,13 +125,16 @@ def draft_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the feed's unknown products to the stored dimension, leaving known ones as they are."""
+    """Add the feed's unknown products and categories to the stored ones, which stay as they are."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse_copy()
-    incoming = strict.dim_product(QualityGate(data.raw_events).passed())
-    upkeep.insert_absent(warehouse, DIM_PRODUCT, incoming)
+    with Scratch(spark) as scratch:
+        star = strict.StrictStar(data.raw_events, scratch)
+        upkeep.insert_absent(warehouse, {t: star.rows(t) for t in (DIM_CATEGORY, DIM_PRODUCT)})
     changes = upkeep.product_changes(data.products, warehouse.products)
-    return changes.withColumn("inserted", F.col("action") == "inserted").drop("action")
+    return look_up(changes, warehouse.categories, "category_id", "product_id", "left").selectExpr(
+        *DIM_PRODUCT.columns, "action = 'inserted' AS inserted", "main_category"
+    )
 
 
 def latest_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +156,30 @@ def monthly_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.monthly_totals(upkeep.store_by_month(store, DataFolder(spark, data_dir).facts))
 
 
+def month_end_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pending files, then report one month's sales from that month's folders alone."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse_copy()
+    warehouse.split_facts_by_month()
+    Loader(warehouse).load_events(data.raw_events)
+    facts = warehouse.facts_of_month(*CLOSING_MONTH)
+    return months.month_to_date(facts, warehouse.products, warehouse.categories)
+
+
+def warehouse_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small folders that separate loads leave, and show that no row changes."""
+    warehouse = Warehouse(spark, scratch_path(spark))
+    drills.store_load_by_load(DataFolder(spark, data_dir), warehouse)
+    return drills.compaction_drill(warehouse)
+
+
+def inactive_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the facts of users idle for over 30 days, and total what is kept and what is erased."""
+    warehouse = DataFolder(spark, data_dir).warehouse_copy()
+    retention.erase_inactive_users(warehouse)
+    return retention.sales_history(warehouse.reopen())
+
+
 def enriched_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events without exact repeats, with gaps filled and calendar features added."""
     store = TableStore(spark, scratch_path(spark))
@@ -164,5 +196,6 @@ def daily_rollup_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and clean the raw events, roll them up by day and type, and export that as Parquet."""
     store, rollup = TableStore(spark, scratch_path(spark)), working_tables.DAILY_ROLLUP
     working_tables.build_daily_rollup(store, DataFolder(spark, data_dir).raw_events)
-    folder = working_tables.export_parquet(store, rollup, scratch_path(spark))
+    folder = scratch_path(spark)
+    working_tables.export_parquet(store, rollup, folder)
     return spark.read.schema(rollup.ddl).parquet(folder)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.quality import audits, constraints
+from shoptrail.quality import audits, constraints, volumes
 from shoptrail.quality.gate import QualityGate
 from shoptrail.quality.rules import FLAGS
 from shoptrail.schemas import (
@@ -116,3 +118,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawler_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with twenty or more events within a minute."""
     return audits.crawler_accounts(DataFolder(spark, data_dir).facts)
+
+
+def feed_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's stored and validated events against the same hour of the three weeks before."""
+    data, columns = DataFolder(spark, data_dir), ("event_time", "event_type")
+    passed = QualityGate(data.raw_events).passed()
+    events = data.facts.select(*columns).union(passed.select(*columns))
+    return volumes.volume_alerts(events, datetime(2019, 9, 22), datetime(2019, 12, 30, 23))

@@ -27,6 +27,10 @@ def _sql_file(package: str, name: str) -> Traversable:
     return files(f"shoptrail.{package}") / "sql" / f"{name}.sql"
 
 
+def with_shared_steps(statement: str) -> str:
+    """The statement with the text of each shared step that it names."""
+    return _SHARED_STEP.sub(lambda step: _expanded(_sql_file(*step.groups())), statement.strip())
+
+
 def _expanded(file: Traversable) -> str:
-    text = file.read_text(encoding="utf-8").strip()
-    return _SHARED_STEP.sub(lambda step: _expanded(_sql_file(*step.groups())), text)
+    return with_shared_steps(file.read_text(encoding="utf-8"))

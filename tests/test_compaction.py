@@ -2,10 +2,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shoptrail.plans import upkeep
+from shoptrail.plans import queries, upkeep
 from shoptrail.plans.compaction import compact, unused_folders
 from shoptrail.plans.incremental import Loader
-from shoptrail.schemas import DIM_PRODUCT, FACT_EVENTS, LOAD_LOG, Table
+from shoptrail.schemas import DIM_PRODUCT, FACT_EVENTS, LOAD_LOG, WAREHOUSE_TABLES, Table
 from shoptrail.storage.table_store import TableStore
 from tests.support import rows_of, values_of, visible_star
 
@@ -29,12 +29,35 @@ def test_parts_with_one_label_are_merged_and_their_old_folders_listed(spark, tmp
 def test_a_compacted_warehouse_has_the_same_rows_and_goes_on_working(rough):
     warehouse = rough.warehouse_copy()
     Loader(warehouse).load_events(rough.raw_events)
-    before = visible_star(warehouse), rows_of(warehouse.load_log), warehouse.parts(FACT_EVENTS)
+    warehouse.split_facts_by_month()
+    before = visible_star(warehouse), rows_of(warehouse.load_log), rows_of(warehouse.facts)
 
     compact(warehouse)
-    after = visible_star(warehouse), rows_of(warehouse.load_log), warehouse.parts(FACT_EVENTS)
+    after = visible_star(warehouse), rows_of(warehouse.load_log), rows_of(warehouse.facts)
     assert after == before
+    months = [part.label[1] for part in warehouse.parts(FACT_EVENTS)]
+    assert len(months) == len(set(months))
+    october = rows_of(warehouse.facts.where("date_key DIV 10000 = 201910"))
+    assert october and rows_of(warehouse.reopen().facts_of_month(2019, 10)) == october
     assert len(warehouse.parts(DIM_PRODUCT)) == len(warehouse.parts(LOAD_LOG)) == 1
     assert {load.status for load in Loader(warehouse).load_events(rough.raw_events)} == {"skipped"}
     assert len(upkeep.recover_unfinished_runs(warehouse)) == 1
     assert warehouse.load_log.count() == len(before[1])
+
+
+def test_a_forced_reload_finds_its_facts_in_merged_folders(rough, warehouse):
+    Loader(warehouse, force=True).load_events(rough.raw_events)
+    before = rows_of(warehouse.facts.drop("event_id", "run_id"))
+    assert compact(warehouse, small_rows=1) == 0 < compact(warehouse)
+    Loader(warehouse, force=True).load_events(rough.raw_events)
+    assert rows_of(warehouse.facts.drop("event_id", "run_id")) == before
+
+
+def test_the_report_shows_fewer_files_and_no_changed_row(rough):
+    rows = queries.warehouse_compaction(rough.spark, rough.path).collect()
+    report = {row.table_name: row for row in rows}
+    for table in WAREHOUSE_TABLES:
+        row, keys = report[f"wh_{table.name}"], values_of(rough.read(table), table.key)
+        assert row[1:5] == (len(keys), len(keys), sum(keys), 0)
+        assert row.small_folders_after == row.folders_after < row.folders_before
+        assert row.files_after < row.files_before

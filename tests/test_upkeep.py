@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
+
+import duckdb
 import pytest
 
 from shoptrail.operators.frames import local_frame
-from shoptrail.plans import rebuild, upkeep, working_tables
+from shoptrail.plans import rebuild, retention, upkeep, working_tables
+from shoptrail.plans.incremental import Loader
 from shoptrail.quality.constraints import ConstraintError, require_valid
 from shoptrail.quality.gate import QualityGate
 from shoptrail.schemas import DIM_CATEGORY, DIM_DATE, DIM_PRODUCT, EVENT_KEY
 from shoptrail.star import strict
 from shoptrail.storage.table_store import TableStore
-from tests.support import event, raw_events, rows_of, values_of, visible_star
+from tests.support import at, event, raw_events, rows_of, values_of, visible_star
 
 
 def test_recovery_closes_running_runs_and_removes_only_their_facts(rough):
@@ -49,10 +53,10 @@ def test_merging_prices_again_changes_nothing(rough):
 def test_inserting_known_products_or_none_changes_nothing(rough):
     warehouse = rough.warehouse_copy()
     incoming = strict.dim_product(QualityGate(rough.raw_events).passed())
-    upkeep.insert_absent(warehouse, DIM_PRODUCT, incoming)
+    upkeep.insert_absent(warehouse, {DIM_PRODUCT: incoming})
     once = rows_of(warehouse.products)
     for rows in (incoming, incoming.limit(0)):
-        upkeep.insert_absent(warehouse, DIM_PRODUCT, rows)
+        upkeep.insert_absent(warehouse, {DIM_PRODUCT: rows})
     assert rows_of(warehouse.products) == once != rows_of(rough.products)
 
 
@@ -71,9 +75,9 @@ def test_a_second_export_replaces_the_first_with_an_equal_one(rough, tmp_path):
     store, exports = TableStore(spark, tmp_path / "tables"), []
     for _ in range(2):
         working_tables.build_daily_rollup(store, rough.raw_events)
-        folder = working_tables.export_parquet(store, rollup, tmp_path / "export")
-        exports.append(rows_of(spark.read.parquet(folder)))
-    assert exports[0] == exports[1] == rows_of(TableStore(spark, tmp_path / "export").read(rollup))
+        working_tables.export_parquet(store, rollup, tmp_path / "export")
+        exports.append(rows_of(spark.read.parquet(f"{tmp_path}/export")))
+    assert exports[0] == exports[1] == rows_of(store.read(rollup))
     assert sum(row[2] for row in exports[1]) == store.read(working_tables.CLEAN_EVENTS).count()
 
 
@@ -119,3 +123,19 @@ def test_new_rows_are_checked_against_each_other_and_the_stored_ones(spark, prod
     require_valid({DIM_PRODUCT: product_rows([(5, 10)])}, stored)
     with pytest.raises(ConstraintError, match=f"^dim_product.{complaint}$"):
         require_valid({DIM_PRODUCT: product_rows(products)}, stored)
+
+
+def test_erasure_counts_once_and_names_every_folder_with_an_erased_row(spark, warehouse, tmp_path):
+    events = [event(user_id=1), event(user_id=2), event(user_id=2, event_time=at(days=40))]
+    Loader(warehouse).load_events(raw_events(spark, events))
+    november = warehouse.facts_of_month(2019, 11).inputFiles()
+    stale = retention.erase_inactive_users(warehouse.reopen())
+    assert retention.erase_inactive_users(warehouse.reopen()) == stale
+
+    for folder in stale:
+        shutil.rmtree(folder.removeprefix("file:"))
+    on_disk = duckdb.sql(f"SELECT user_id FROM '{tmp_path}/warehouse/fact_events/**/*.parquet'")
+    reader = warehouse.reopen()
+    assert on_disk.fetchall() == rows_of(reader.facts, "user_id") == [(2,), (2,)]
+    assert rows_of(reader.read(retention.ERASED_TOTALS)) == [(at().date(), 1, "view", 1, 10)]
+    assert reader.facts_of_month(2019, 11).inputFiles() == november
