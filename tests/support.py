@@ -87,13 +87,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a statement over the folder's tables, from DuckDB."""
+def run_sql(statement: str, data_dir: str | Path) -> tuple[dict[str, str], list[tuple]]:
+    """DuckDB's column types by name, and its rows, for a statement over the folder's tables."""
     with duckdb.connect() as connection:
         for file in Path(data_dir).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         result = connection.execute(statement)
-        return [column[0] for column in result.description], result.fetchall()
+        return {column[0]: str(column[1]) for column in result.description}, result.fetchall()
 
 
 def assert_same_rows(
