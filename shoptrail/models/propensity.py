@@ -1,27 +1,39 @@
 """The chance that a cart is bought, and that a user comes back.
 
-Both models learn only from facts before a `cut`, and are judged on what happened after it.
+Both models learn only from facts before a `cut`, and are judged on what happened after it. They
+choose their features before the cut too, on training examples that they set aside.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import combinations
+from operator import itemgetter
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import moment, seconds_between
 from shoptrail.functions.events import STAGE_COLUMNS, is_type, stage_counts
 from shoptrail.models.features import damped
 from shoptrail.models.outcome import Predictions, report
+from shoptrail.operators.concurrent import side_by_side
 from shoptrail.operators.lookups import look_up
 from shoptrail.schemas import SESSION_KEY
 from shoptrail.storage.scratch import materialize
 
+# The carts of this span before the cut are set aside while features are chosen.
+VALIDATION_SPAN = timedelta(days=14)
+
+_CART_FEATURES = ("of_price", "of_hour", "of_user", "of_product")
+_USER_FEATURES = ("recency", "tenure", "active_days", "volume")
+
 
 def cart_purchases(facts: DataFrame, products: DataFrame, cut: datetime) -> Predictions:
     """Score each cart from `cut` on with the chance that its session goes on to buy the product.
@@ -37,9 +49,7 @@ def cart_purchases(facts: DataFrame, products: DataFrame, cut: datetime) -> Pred
     )
     known_purchase = F.when(is_early, F.col("bought_early_at")).otherwise(F.col("bought_at"))
     price, day_angle = damped(F.col("price")), F.hour(time) * (2 * math.pi / 24)
-    own_features = F.array(
-        price, price - damped(F.coalesce("base_price", "price")), F.sin(day_angle), F.cos(day_angle)
-    )
+    markup = price - damped(F.coalesce("base_price", "price"))
     carts = facts.where(is_type("cart")).withColumn("day", F.to_date(time))
     for table, keys in (
         (purchases, journey),
@@ -53,11 +63,16 @@ def cart_purchases(facts: DataFrame, products: DataFrame, cut: datetime) -> Pred
             "event_id",
             is_early.alias("is_early"),
             F.coalesce(known_purchase >= time, F.lit(False)).alias("purchased"),
-            F.concat(own_features, "of_user", "of_product").alias("features"),
+            (time >= moment(cut - VALIDATION_SPAN)).alias("is_set_aside"),
+            F.array(price, markup).alias("of_price"),
+            F.array(F.sin(day_angle), F.cos(day_angle)).alias("of_hour"),
+            "of_user",
+            "of_product",
         )
     )
     training, later = carts.where("is_early"), carts.where("NOT is_early")
-    return _fit_and_score("cart purchases", training, later, "event_id", "purchased")
+    chance = _fit(training, choose_features(training, _CART_FEATURES, "purchased"), "purchased")
+    return _judged("cart purchases", later.select("event_id", "purchased", chance), "purchased")
 
 
 def user_returns(
@@ -68,7 +83,21 @@ def user_returns(
     The model learns from the same question asked one `horizon` earlier, which `cut` has answered.
     """
     training, scoring = (_users_as_of(facts, when, horizon) for when in (cut - horizon, cut))
-    return _fit_and_score("user returns", training, scoring, "user_id", "returned")
+    training = training.withColumn("is_set_aside", F.pmod(F.xxhash64("user_id"), F.lit(4)) == 0)
+    chance = _fit(training, choose_features(training, _USER_FEATURES, "returned"), "returned")
+    return _judged("user returns", scoring.select("user_id", "returned", chance), "returned")
+
+
+def choose_features(training: DataFrame, groups: Sequence[str], outcome: str) -> Sequence[str]:
+    """All groups of features or all but one: whichever best predicts the rows set aside."""
+    choices = [groups, *combinations(groups, len(groups) - 1)]
+    fits = [partial(_fit, training.where("NOT is_set_aside"), each, outcome) for each in choices]
+    errors = (
+        F.avg(F.pow(chance - F.col(outcome).cast("double"), 2))
+        for chance in side_by_side(training.sparkSession, fits)
+    )
+    found = training.where("is_set_aside").agg(*(F.round(F.zeroifnull(e), 6) for e in errors))
+    return min(zip(found.first(), choices), key=itemgetter(0))[1]
 
 
 def _history_on_cart_days(facts: DataFrame, key: str, name: str) -> DataFrame:
@@ -89,42 +118,40 @@ def _users_as_of(facts: DataFrame, cut: datetime, horizon: timedelta) -> DataFra
     )
     age = F.when(is_past, seconds_between(F.col("last_seen"), now) / 86_400)
     measures = (
-        F.min(age),
-        F.max(age),
-        F.count(age),
-        F.count_if(age <= 14),
-        F.count_if(age <= 28),
-        F.sum(F.when(is_past, F.col("events"))),
+        [F.min(age)],
+        [F.max(age)],
+        [F.count(age), F.count_if(age <= 14), F.count_if(age <= 28)],
+        [F.sum(F.when(is_past, F.col("events")))],
     )
     users = days.groupBy("user_id").agg(
         F.bool_or(is_past).alias("was_seen"),
         F.bool_or(~is_past).alias("returned"),
-        F.array(*map(damped, measures)).alias("features"),
+        *(F.array(*map(damped, each)).alias(name) for name, each in zip(_USER_FEATURES, measures)),
     )
     return materialize(users.where("was_seen"))
 
 
-def _fit_and_score(
-    name: str, training: DataFrame, scoring: DataFrame, key: str, outcome: str
-) -> Predictions:
-    """Fit a logistic regression of the boolean `outcome` on the array `features`.
+def _fit(training: DataFrame, features: Sequence[str], outcome: str) -> Column:
+    """The `score` of a logistic regression of the boolean `outcome` on the arrays `features`.
 
     Without examples of both outcomes, every row gets the smoothed share of positive ones.
     """
-    prepared = {"features": array_to_vector("features"), "label": F.col(outcome).cast("double")}
     examples, positives = _tally(training, outcome)
-    if 0 < positives < examples:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.withColumns(prepared))
-        terms = (F.col("features")[at] * float(w) for at, w in enumerate(model.coefficients))
-        chance = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    else:
-        chance = F.lit((positives + 1) / (examples + 2))
-    scored = materialize(scoring.select(key, outcome, chance.alias("score")))
+    if not 0 < positives < examples:
+        return F.lit((positives + 1) / (examples + 2)).alias("score")
+    values = F.concat(*features)
+    prepared = {"features": array_to_vector(values), "label": F.col(outcome).cast("double")}
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training.withColumns(prepared))
+    terms = (values[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    return (1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))).alias("score")
+
 
+def _judged(name: str, scored: DataFrame, outcome: str) -> Predictions:
+    scored = materialize(scored)
     rows, positives = _tally(scored, outcome)
     area = None
     if 0 < positives < rows:
-        labelled = scored.withColumn("label", prepared["label"])
+        labelled = scored.withColumn("label", F.col(outcome).cast("double"))
         area = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(labelled)
     return report(name, scored, {"scored_rows": rows, "area_under_roc": area})
 

@@ -92,6 +92,16 @@ def test_facts_after_the_cut_change_only_whether_a_user_returned(rough):
     assert_same_rows(rows_of(scored, "user_id", "score"), rows_of(blind, "user_id", "score"))
 
 
+def test_a_feature_that_fails_on_the_rows_set_aside_is_not_chosen(spark):
+    training = spark.range(400).selectExpr(
+        "id % 2 = 0 AS outcome",
+        "id >= 300 AS is_set_aside",
+        "array(double(id % 2 + id % 3)) AS weak",
+        "array(double(id % 2 = int(id >= 300))) AS fickle",
+    )
+    assert propensity.choose_features(training, ("weak", "fickle"), "outcome") == ("weak",)
+
+
 def test_without_history_the_score_is_even(rough):
     unknown_product = event(event_type="cart", event_time=TRAINING_CUT, product_id=777)
     facts = fact_table(rough.spark, [unknown_product])
