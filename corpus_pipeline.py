@@ -2,10 +2,14 @@
 
 Each stage takes the documents that the one before it kept. All but the last return them with the
 same columns. `sf_dir` is a data folder as `shoptrail.llm.queries` describes it.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from shoptrail.llm.near_duplicates import drop_near_duplicates
 from shoptrail.llm.personal_data import mask_personal_data
 from shoptrail.llm.queries import TOKENIZER_FILE, fit_quality_classifier, read_table
 from shoptrail.llm.tokens import Vocabulary
+from shoptrail.session import get_session
 from shoptrail.storage.scratch import Scratch
 
 
@@ -58,9 +63,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each result is written as Parquet to the shared folder and read back, so that a lost executor
     never repeats an earlier stage. It is removed once the next stage is written.
     """
-    docs, previous = read_table(spark, sf_dir, "documents"), Scratch(spark)
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        with previous:
-            previous = Scratch(spark)
-            docs = previous.keep(stage(spark, docs, sf_dir))
+        scratch = Scratch(spark)
+        docs = scratch.keep(stage(spark, docs, sf_dir))
+        if previous:
+            previous.close()
+        previous = scratch
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a folder's documents into training sequences.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a new Parquet folder, for one row per sequence")
+    args = parser.parse_args()
+    packing.assemble(run(get_session(), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
