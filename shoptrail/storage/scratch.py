@@ -6,7 +6,8 @@ disk, so Spark broadcasts it when it is small enough and shuffles it when it is
 
 from __future__ import annotations
 
-import tempfile
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,12 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+    return f"file:{_local_folder().name}"
+
+
+@cache
+def _local_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="shoptrail-", ignore_cleanup_errors=True)
 
 
 class Scratch:

@@ -94,3 +94,23 @@ def test_queries_are_listed_with_their_purpose(run):
 def test_a_folder_without_a_warehouse_is_refused(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="fact_events"):
         run("query", "top_users", tmp_path)
+
+
+def test_restage_close_a_month_and_erase(spark, run, shop):
+    inbox, warehouse = shop / "inbox", shop / "warehouse"
+    (inbox / "_b.csv").write_text("not,events\n")
+    printed = run("restage", warehouse, shop / "daily", inbox, status=1)
+    assert "_b.csv: set aside (missing_columns" in printed and "holds 11 facts" in printed
+    assert spark.read.parquet(f"{shop}/daily").groupBy().sum("total_events").first()[0] == 15
+
+    run("month", warehouse, "2019-10", "--output", shop / "october")
+    reported = spark.read.parquet(f"{shop}/october").selectExpr("sum(views + carts + purchases)")
+    facts = TableStore(spark, warehouse).read(FACT_EVENTS)
+    assert reported.first()[0] == facts.where("month(event_time) = 10").count() > 0
+    assert "/fact_events/" in run("erase", warehouse, "--idle-days", 0)
+
+
+def test_sql_on_files_with_inferred_types(run, shop):
+    for view in ("csv", "inferred_events"):
+        statement = f"SELECT DISTINCT typeof(event_time) FROM {view}"
+        assert "timestamp_ntz" in run("sql", shop, statement, "--csv", shop / "inbox")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.schemas import WAREHOUSE_TABLES, Table
+from shoptrail.session import writing
 from shoptrail.storage.filesystem import OwnFolder
 from shoptrail.storage.scratch import Scratch, shared_folder
 from shoptrail.storage.table_store import Change, ConcurrentWriteError, Part, TableStore
@@ -113,3 +114,13 @@ def test_most_manifests_stay_small_however_many_parts_there_are(spark, tmp_path)
         store = reader
     sizes = [file.stat().st_size for file in sorted(tmp_path.glob("_manifests/[0-9]*.json"))]
     assert sum(size > sizes[0] / 5 for size in sizes) == 2
+
+
+def test_a_write_lends_its_settings_only_where_the_owner_has_set_none(spark):
+    session, cleanup = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    with writing(session):
+        with writing(session):
+            assert session.conf.get("spark.sql.adaptive.enabled") == "false"
+        assert session.conf.get(cleanup) == "true"
+    assert session.conf.get(cleanup, None) is None
