@@ -85,7 +85,7 @@ def recover_unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed CSV files, and which of them the log does not yet show as loaded."""
     data = DataFolder(spark, data_dir)
-    return run_log.pending_sources(data.csv_lines, data.load_log)
+    return run_log.pending_sources(data.landed_files(), data.load_log)
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import purchase_revenue
 from shoptrail.operators.frames import local_frame
 from shoptrail.schemas import DIM_PRODUCT, FAILED, LOAD_LOG, RUNNING, SUCCESS
-from shoptrail.sources.csv_files import SUFFIX, base_name
+from shoptrail.sources.csv_files import base_name
 from shoptrail.storage.table_store import Change
 from shoptrail.storage.warehouse import Warehouse
 
@@ -93,17 +93,12 @@ def stage_entries(warehouse: Warehouse, runs: Sequence[Run]) -> Change:
     return warehouse.stage_by_run(LOAD_LOG, rows) + Change(drop=earlier)
 
 
-def pending_sources(csv_lines: DataFrame, load_log: DataFrame, force: bool = False) -> DataFrame:
+def pending_sources(landed: DataFrame, load_log: DataFrame, force: bool = False) -> DataFrame:
     """Each landed CSV file with its load history, and whether a load would take it.
 
     History goes by exact base name. One success is enough, whatever came after it.
     """
-    files = (
-        csv_lines.where(F.col("file_path").endswith(SUFFIX))
-        .groupBy("file_path")
-        .agg(F.count("*").alias("line_count"))
-        .withColumn("source_file", base_name(F.col("file_path")))
-    )
+    files = landed.withColumn("source_file", base_name(F.col("file_path")))
     history = load_log.groupBy("source_file").agg(
         F.count("*").alias("attempts"),
         F.max_by("status", "run_id").alias("last_status"),

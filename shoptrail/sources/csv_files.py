@@ -83,12 +83,13 @@ class CsvFiles:
         landed = csv_lines.where(path.startswith(f"{folder}/") & path.endswith(SUFFIX))
 
         # Finding each file's lowest line number first spares reading the text of the rest.
-        lowest = [row[1] for row in landed.groupBy(path).agg(F.min("line_seq")).collect()]
-        first_lines = landed.where(F.col("line_seq").isin(lowest)).select(path, "line_text")
+        lowest = dict(landed.groupBy(path).agg(F.min("line_seq")).collect())
+        first_lines = landed.where(F.col("line_seq").isin(*set(lowest.values())))
         headers = {
-            name: Header.of(name, text)
-            for file_path, text in first_lines.collect()
-            if "/" not in (name := file_path.removeprefix(f"{folder}/"))
+            name: Header.of(name, line.line_text)
+            for line in first_lines.collect()
+            if line.line_seq == lowest[line.file_path]
+            and "/" not in (name := line.file_path.removeprefix(f"{folder}/"))
         }
 
         def chosen_lines(names: list[str]) -> DataFrame:

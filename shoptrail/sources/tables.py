@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators.frames import local_frame
 from shoptrail.schemas import CSV_LINES, FACT_EVENTS, RAW_EVENTS, WAREHOUSE_TABLES, Table
 from shoptrail.sources.csv_events import extract_events
 from shoptrail.sources.csv_files import SUFFIX, CsvFiles, read_lines
@@ -70,13 +71,27 @@ class DataFolder(StarReader):
         paths = {table: self._export_path(table) for table in WAREHOUSE_TABLES}
         return Warehouse.adopt(self.spark, root, paths)
 
+    def landed_files(self) -> DataFrame:
+        """`file_path` and `line_count` of the CSV files in any folder, empty ones included."""
+        lines = self.csv_lines.where(F.col("file_path").endswith(SUFFIX))
+        counted = lines.select("file_path", F.lit(1).alias("lines"))
+        if not self._is_exported(CSV_LINES):
+            listed = [(path, 0) for path in self._landed_paths.values()]
+            counted = counted.union(local_frame(self.spark, listed, "file_path string, lines int"))
+        return counted.groupBy("file_path").agg(F.sum("lines").alias("line_count"))
+
+    @cached_property
+    def _landed_paths(self) -> dict[str, str]:
+        """The CSV files in the inbox and its subfolders, each with its path within this folder."""
+        root = Location(self.spark, self.path)
+        if not (root / INBOX).exists():
+            raise FileNotFoundError(f"{root / INBOX} does not exist")
+        files = (file for file in (root / INBOX).files_below() if file.endswith(SUFFIX))
+        return {file: file.removeprefix(f"{root}/") for file in files}
+
     def _landed_lines(self) -> DataFrame:
-        """The lines of the CSV files in the inbox and all its subfolders."""
-        inbox = Location(self.spark, f"{self.path}/{INBOX}")
-        if not inbox.exists():
-            raise FileNotFoundError(f"{inbox} does not exist")
-        lines = read_lines(self.spark, (f for f in inbox.files_below() if f.endswith(SUFFIX)))
-        start = len(without_scheme(str(inbox)).removesuffix(INBOX)) + 1
+        start = len(without_scheme(f"{Location(self.spark, self.path)}/")) + 1
+        lines = read_lines(self.spark, self._landed_paths)
         return lines.withColumn("file_path", F.substr("file_path", F.lit(start)))
 
     def _export_path(self, table: Table) -> str:

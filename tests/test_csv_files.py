@@ -14,6 +14,7 @@ from shoptrail.schemas import CSV_LINES, EVENT_COLUMNS
 from shoptrail.sources.csv_events import extract_events
 from shoptrail.sources.csv_files import CsvFiles
 from shoptrail.sources.csv_inspection import malformed_lines, read_inferred
+from shoptrail.sources.tables import DataFolder
 from shoptrail.storage.scratch import Scratch
 from tests import rough_shop
 from tests.support import START, assert_same_rows, rows_of, session_settings, values_of
@@ -142,6 +143,14 @@ def test_files_that_spark_takes_for_hidden_are_read(spark, tmp_path):
     assert extract(spark, tmp_path / "_b.csv").checks == [("_b.csv", "accepted", "", 1, 0)]
 
 
+def test_no_landed_file_is_missing_from_the_listing(spark, tmp_path):
+    (tmp_path / "inbox" / "_old").mkdir(parents=True)
+    (tmp_path / "inbox" / "void.csv").touch()
+    (tmp_path / "inbox" / "_old" / "c.csv").write_text(f"{HEADER}\n{line()}")
+    listing = DataFolder(spark, tmp_path).landed_files()
+    assert rows_of(listing) == [("inbox/_old/c.csv", 2), ("inbox/void.csv", 0)]
+
+
 def test_a_header_repeated_among_the_rows_is_a_bad_value(spark, tmp_path):
     (tmp_path / "twice.csv").write_text(f"{HEADER}\n{line()}\n{HEADER}\n{line()}")
     (tmp_path / "late.csv").write_text(f"\n{HEADER}\nalone")

@@ -152,7 +152,7 @@ def test_the_log_and_the_stored_rows_agree(loaded):
 
 
 def test_with_force_every_file_is_pending(rough):
-    sources = run_log.pending_sources(rough.csv_lines, rough.load_log, force=True)
+    sources = run_log.pending_sources(rough.landed_files(), rough.load_log, force=True)
     assert set(values_of(sources, "pending")) == {True}
 
 
