@@ -15,18 +15,15 @@ from xxhash import xxh3_128_digest
 
 from shoptrail.llm import arrays
 from shoptrail.llm.chosen_path import ChosenPaths
-from shoptrail.llm.groups import in_tiles, with_group_totals
-from shoptrail.llm.shingles import shingle_sets, similar_pairs
+from shoptrail.llm.confirmation import confirmed_links
+from shoptrail.llm.groups import with_group_totals
+from shoptrail.llm.shingles import shingle_sets
 from shoptrail.llm.tasks import map_each_group, text_function
 from shoptrail.operators.components import connected_components
 from shoptrail.storage.scratch import Scratch, materialize
 
 SHINGLE_WORDS = 5
 
-# A block, whose sets are compared in memory, is full with either of these.
-BLOCK_DOCUMENTS = 256
-BLOCK_SHINGLES = 500_000
-
 LINKS_PER_TASK = 500_000
 
 
@@ -55,7 +52,8 @@ def near_duplicate_groups(
         distinct = scratch.keep(filled.groupBy("digest").agg(lowest).select("lowest.*"))
         members = scratch.keep(paths.candidate_groups(distinct, scratch))
         sets = scratch.keep(_full_sets(texts.join(members, "doc_id", "left_semi"), shingle_words))
-        links = _confirmed_links(members, sets, paths.threshold, scratch)
+        threshold = Fraction(paths.threshold).limit_denominator(10**6)
+        links = confirmed_links(members, sets, threshold, scratch)
 
         components = _components(links).withColumnRenamed("node", "doc_id")
         grouped = with_group_totals(
@@ -115,51 +113,6 @@ def _one_per_id(texts: DataFrame, value: Column) -> DataFrame:
     return values.groupBy("doc_id").agg(F.min_by("value", "draw").alias("value"))
 
 
-def _confirmed_links(
-    members: DataFrame, sets: DataFrame, threshold: float, scratch: Scratch
-) -> DataFrame:
-    """Links that connect all similar pairs of the candidate groups, without listing the pairs.
-
-    A group is cut into blocks that all get its anchor. Near copies end up connected to the
-    anchor there, and need no comparing with each other. Only the members left over are held
-    against the other blocks.
-    """
-    share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    blocks = F.ceil("blocks").cast("bigint")
-    tiles = F.when(F.col("doc_id") == F.col("anchor"), F.sequence(F.lit(0), blocks - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("doc_id"), blocks))
-    )
-    members = members.withColumn("share", share.cast("decimal(18, 8)"))
-    members = with_group_totals(members, "anchor", "doc_id", {"blocks": (F.sum, "share")})
-    members = scratch.keep(members)
-    links = scratch.keep(_link_tiles(members.withColumn("tile", F.explode(tiles)), sets, threshold))
-
-    divided = members.where(blocks > 1)
-    if not divided.isEmpty():
-        divided = divided.join(links, ["anchor", "doc_id"], "left")
-        is_settled = F.coalesce("root", "doc_id") == F.col("anchor")
-        left_over = F.when(~is_settled, F.col("share"))
-        partner = F.when(is_settled | F.col("is_core"), F.col("share"))
-        tiled = in_tiles(divided, "anchor", "doc_id", left_over, partner)
-        links = links.union(scratch.keep(_link_tiles(tiled, sets, threshold)))
-    return links.select("doc_id", "root")
-
-
-def _link_tiles(tiled: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Link each member to a `root` that it is connected to in its tile: the anchor if possible."""
-    least = Fraction(threshold).limit_denominator(10**6)
-
-    def link(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, anchors = tile["doc_id"].to_numpy(), tile["anchor"].to_numpy()
-        root = ids[arrays.lowest_connected(len(ids), *similar_pairs(tile["shingles"], least))]
-        root = np.where(np.isin(root, root[ids == anchors]), anchors, root)
-        yield pa.record_batch({"anchor": anchors, "doc_id": ids, "root": root}).filter(ids != root)
-
-    rows = tiled.select("anchor", "tile", "doc_id").join(sets, "doc_id")
-    schema = "anchor bigint, doc_id bigint, root bigint"
-    return map_each_group(rows, ["anchor", "tile"], "doc_id", link, schema)
-
-
 def _components(links: DataFrame) -> DataFrame:
     """Contract bounded shares of the links into stars first, which spares most iterations."""
 
@@ -169,6 +122,6 @@ def _components(links: DataFrame) -> DataFrame:
         yield pa.record_batch({"doc_id": ids, "root": root})
 
     shares = max(1, math.ceil(links.count() / LINKS_PER_TASK))
-    links = links.distinct().withColumn("share", F.pmod(F.xxhash64("root"), F.lit(shares)))
+    links = links.distinct().withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(shares)))
     stars = map_each_group(links, ["share"], "root", contract, "doc_id bigint, root bigint")
     return connected_components(stars)

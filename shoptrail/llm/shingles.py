@@ -35,6 +35,14 @@ def similar_pairs(sets: pa.Array, threshold: Fraction) -> tuple[np.ndarray, np.n
     return np.nonzero(np.triu(threshold.denominator * common >= threshold.numerator * union, 1))
 
 
+def without_those_of(sets: pa.Array, place: int) -> pa.Array:
+    """For each set in binary form, a list of the elements that the one at `place` lacks."""
+    data, offsets = arrays.flat_bytes(sets)
+    elements, offsets = data.view(np.int64), offsets // 8
+    kept = np.flatnonzero(~np.isin(elements, elements[offsets[place] : offsets[place + 1]]))
+    return arrays.list_array(elements[kept], np.searchsorted(kept, offsets))
+
+
 def _intersection_sizes(elements: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Off the diagonal: the product of the shared elements' incidence matrix with itself."""
     size = len(offsets) - 1

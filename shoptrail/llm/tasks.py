@@ -103,7 +103,7 @@ def map_each_group(
 
     def each_group(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         offsets = arrays.run_offsets(*(batch[key].to_numpy() for key in keys))
-        for start, end in pairwise(offsets):
-            yield from function(batch[start:end])
+        if results := [part for a, b in pairwise(offsets) for part in function(batch[a:b])]:
+            yield pa.concat_batches(results)
 
     return map_whole_groups(rows, keys, order, each_group, schema)

@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.llm import near_duplicates, queries
+from shoptrail.llm import confirmation, near_duplicates, queries
 from shoptrail.llm.chosen_path import ChosenPaths
 from shoptrail.llm.groups import in_tiles
 from shoptrail.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -57,17 +57,33 @@ def test_the_threshold_chains_and_odd_texts(spark):
 
 
 def test_a_crowd_of_near_copies_loses_no_link_when_it_is_divided(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 40)
+    monkeypatch.setattr(confirmation, "BLOCK_DOCUMENTS", 40)
     monkeypatch.setattr(near_duplicates, "LINKS_PER_TASK", 100)
     base, footer = prose(0, 150), prose(1, 60)
     variants = [edited(base, seed, 1 + seed % 7) for seed in range(200)]
     cousins = [edited(variant, 1000 + seed, 2) for seed, variant in enumerate(variants[::3])]
+    cousins += [base[cut:] for cut in range(5, 75, 5)]
+    cousins += [variant[:-20] for variant in variants[::9]]
     templated = [prose(100 + seed // 2, 25 + seed % 2) + footer for seed in range(200)]
     rows = list(enumerate(map(" ".join, [*cousins, *variants, *templated, *[base] * 100])))
     groups = near_duplicate_groups(corpus(spark, rows), paths=ChosenPaths(leaf_size=25))
     assert sorted(groups.collect()) == brute_force(rows, 5)
 
 
+def test_a_crowd_just_below_the_threshold_is_not_compared_in_pairs(spark, monkeypatch):
+    link_in_tiles, shipped = confirmation._link_in_tiles, []
+
+    def counting(tiled, *rest):
+        shipped.append(tiled.count())
+        return link_in_tiles(tiled, *rest)
+
+    monkeypatch.setattr(confirmation, "_link_in_tiles", counting)
+    monkeypatch.setattr(confirmation, "FEW_BLOCKS", 1)
+    rows = [(i, " ".join(prose(0, 130) + prose(i + 1, 20))) for i in range(3000)]
+    assert near_duplicate_groups(corpus(spark, rows)).where("kept").count() == 3000
+    assert shipped == [0]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(prose(0, 100))
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (7, None), (8, None)]
