@@ -17,7 +17,7 @@ from shoptrail.llm.words import SPANS, UNPUNCTUATED, Words
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# The broadcast index takes about six times the size of the benchmark.
+# The broadcast index takes about ten times the size of the benchmark.
 MAX_BENCHMARK_BYTES = 32 << 20
 
 _OVERLAP = {
@@ -96,7 +96,7 @@ def _overlap(benchmark: DataFrame, window: int, max_bytes: int) -> Column:
 
 
 class NgramIndex:
-    """A hash set of the benchmark's windows, with their words to verify a hit against.
+    """A hash set of the benchmark's distinct windows, with their words to verify a hit against.
 
     The windows are sorted by hash. The leading bits of a hash select a bucket of about one.
     """
@@ -106,18 +106,26 @@ class NgramIndex:
         starts, widths = words.shingles(window)
         hashes = words.hashes(starts, widths)
         order = np.argsort(hashes)
-        self._hashes, self._starts, self._widths = hashes[order], starts[order], widths[order]
-        self._distinct_widths = np.unique(widths).tolist()
+        starts, widths, hashes = starts[order], widths[order], hashes[order]
         self._vocabulary, self._codes = words.vocabulary, words.codes
 
-        bits = max(1, len(hashes).bit_length())
+        places = (self._codes[starts + np.minimum(step, widths - 1)] for step in range(window))
+        copies = arrays.run_offsets(hashes, widths, *places)
+        first = copies[:-1]
+        self._hashes, self._starts, self._widths = hashes[first], starts[first], widths[first]
+        self._distinct_widths = np.unique(widths).tolist()
+
+        bits = max(1, len(first).bit_length())
         self._shift = np.uint64(64 - bits)
         sizes = np.bincount(self._bucket(self._hashes), minlength=1 << bits)
         self._buckets = arrays.offsets_of(sizes)
 
         self._item_ids = items["item_id"].unique().drop_null().sort()
         numbers = pc.index_in(items["item_id"], self._item_ids).fill_null(-1).to_numpy()
-        self._items = numbers[words.text_of(self._starts)]
+        item = numbers[words.text_of(starts)]
+        self._items, self._item_offsets = _distinct_by_row(
+            arrays.row_numbers(copies)[item >= 0], item[item >= 0], len(first)
+        )
 
     def overlap(self, texts: pa.Array) -> pa.StructArray:
         words = Words(texts, UNPUNCTUATED)
@@ -127,9 +135,13 @@ class NgramIndex:
         is_hit = arrays.covered(len(words), starts, starts + self._widths[windows])
         n_hit, spans, clean_text = words.cut(is_hit)
 
-        pairs = np.stack([words.text_of(starts), self._items[windows]])
-        text, item = np.unique(pairs[:, pairs[1] >= 0], axis=1)
-        item_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
+        windows, by_text = _distinct_by_row(words.text_of(starts), windows, len(texts))
+        counts = self._item_offsets[windows + 1] - self._item_offsets[windows]
+        item, item_offsets = _distinct_by_row(
+            arrays.row_numbers(by_text).repeat(counts),
+            self._items[arrays.ranges(self._item_offsets[windows], counts)],
+            len(texts),
+        )
         return arrays.struct_array(
             n_words=words.counts,
             n_hit=n_hit,
@@ -158,3 +170,9 @@ class NgramIndex:
             agrees = codes[starts + step] == self._codes[self._starts[windows] + step]
             starts, windows = starts[agrees], windows[agrees]
         return np.stack([starts, windows])
+
+
+def _distinct_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The sorted, distinct values of each of `size` rows, and the offsets of the rows."""
+    rows, values = np.divmod(np.unique((rows << 32) + values), 1 << 32)
+    return values, np.searchsorted(rows, np.arange(size + 1))

@@ -56,6 +56,11 @@ def test_equal_hashes_are_no_hit_unless_the_words_are_equal(monkeypatch):
     assert overlaps(["c b a", "b a b c"], items, 3) == [(3, 0, []), (4, 3, ["1"])]
 
 
+def test_a_window_that_repeats_on_both_sides_is_not_matched_in_pairs():
+    items = [(str(number), "la " * 5000) for number in range(10)]
+    assert overlaps(["la " * 300_000], items, 13) == [(300_000, 300_000, list("0123456789"))]
+
+
 def test_a_twentieth_of_the_words_contaminates(spark):
     def padded(words):
         return " ".join(prose(2, words - 13) + ITEM[4:17])
