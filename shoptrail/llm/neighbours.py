@@ -16,6 +16,7 @@ from shoptrail.llm.cross_polytope import CrossPolytopeHash
 from shoptrail.llm.groups import in_tiles
 from shoptrail.llm.tasks import map_batches, map_each_group, ship_package
 from shoptrail.operators.frames import union_all
+from shoptrail.operators.ranking import top_k_per_group
 from shoptrail.storage.scratch import Scratch, materialize
 
 # Stored vectors, and queries, that meet in one matrix product. Fuller buckets are tiled.
@@ -70,9 +71,11 @@ class NeighbourIndex:
         with Scratch(queries.sparkSession) as scratch:
             pending = scratch.keep(_usable(queries))
             probes = min(probes or self._probes_for(pending, k, recall), self.hash.buckets)
-            settled = []
+            # Ties go to the lower id, so only the first k + 1 copies of a vector can be found.
+            stored = top_k_per_group(self.rows, k + 1, ["vector"], ["vec_id"]).drop("position")
+            stored, settled = scratch.keep(stored), []
             while True:
-                found = scratch.keep(_nearest(self._candidates(pending, probes, k), k))
+                found = scratch.keep(_nearest(self._candidates(stored, pending, probes, k), k))
                 is_last = F.col("rank") == min(k, self.size)
                 answered = found.where(is_last).select(F.col("query_id").alias("vec_id"))
                 pending = scratch.keep(pending.join(answered, "vec_id", "left_anti"))
@@ -88,17 +91,17 @@ class NeighbourIndex:
         compared = truth.join(pairs, ["query_id", "vec_id"], "left")
         return compared.agg(F.coalesce(F.avg(F.zeroifnull("is_found")), F.lit(1.0))).first()[0]
 
-    def _candidates(self, queries: DataFrame, probes: int, k: int) -> DataFrame:
+    def _candidates(self, stored: DataFrame, queries: DataFrame, probes: int, k: int) -> DataFrame:
         """The `k` best scores of each query in each tile of the buckets that it probes."""
         dimensions = self.dimensions
 
         def rerank(tile: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            stored = tile["is_query"].false_count
-            return _best_scores(tile[stored:], tile[:stored], dimensions, k)
+            first_query = tile["is_query"].false_count
+            return _best_scores(tile[first_query:], tile[:first_query], dimensions, k)
 
         probing = queries.withColumn("buckets", _buckets(self.hash, dimensions, probes))
         both = union_all(
-            side.withColumn("is_query", F.lit(side is probing)) for side in (self.rows, probing)
+            side.withColumn("is_query", F.lit(side is probing)) for side in (stored, probing)
         )
         # Tiles are laid out on ids alone, so that each copy of a vector is shuffled only once.
         entries = both.select("vec_id", "is_query", F.explode("buckets").alias("bucket"))

@@ -77,6 +77,13 @@ def test_too_few_probes_still_fill_every_list(spark):
     assert len(lists) == 60 and recall_of(lists, vectors, 8) > 0
 
 
+def test_copies_of_one_vector_are_found_in_the_order_of_their_ids(spark):
+    table = embeddings(spark, [(vec_id, [1, 2]) for vec_id in range(3000)])
+    lists = by_query(NeighbourIndex.build(table).search(table.where("vec_id % 1000 = 1"), k=3))
+    found = {query: [vec_id for vec_id, _ in pairs] for query, pairs in lists.items()}
+    assert found == {1: [0, 2, 3], 1001: [0, 1, 2], 2001: [0, 1, 2]}
+
+
 def test_odd_vectors_ties_and_tiny_tables(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]
     rows = [(1, [1, 2]), (1, [1, 2]), (4, [2]), (3, [0, 1]), (2, [-1, 0]), (None, [9, 9])]
