@@ -32,6 +32,9 @@ CROWDED_ANCHOR = 64
 # What tells one text from another. `offset` is the number of its document's words before it.
 TEXT_KEY = ("doc_id", "text_hash", "offset")
 
+# An anchor's length as a share of a window's. Shorter ones are fewer, but more often shared.
+_ANCHOR_SHARE = 0.4
+
 _KEY_SCHEMA = "doc_id bigint, text_hash bigint, offset bigint"
 
 
@@ -44,34 +47,47 @@ def sharded_passages(
     copy lies in one of the same shard that is marked `is_reference`. The references of a shard
     have about `shard_words` words.
     """
-    is_later = F.col("doc_id") > F.col("first.doc_id")
-    home = F.xxhash64("first.doc_id", F.floor(F.col("first.place") / PASSAGE_WINDOWS))
-
-    runs = _shared_runs(texts, window, math.ceil(0.4 * window), scratch).withColumns(
+    runs = _shared_runs(texts, window, math.ceil(_ANCHOR_SHARE * window), scratch).withColumns(
         {
-            "home": F.when(F.col("places") <= CROWDED_ANCHOR, home),
+            "home": F.when(F.col("places") <= CROWDED_ANCHOR, F.col("home")),
             "is_reference": F.col("doc_id") < F.col("last_doc"),
-            "is_probe": is_later,
         }
     )
     passages = scratch.keep(_passages(texts, runs, window, scratch))
-
-    crowded = passages.where(F.isnull("home")).select(*TEXT_KEY, "text")
-    if not crowded.isEmpty():
-        # Places with the same anchor now hold the same window, so the first stands for all.
-        runs = _shared_runs(crowded, window, window, scratch).withColumns(
-            {"home": home, "is_reference": ~is_later, "is_probe": is_later}
-        )
-        refiled = scratch.keep(_passages(crowded, runs, window, scratch))
-        passages = passages.where(F.isnotnull("home")).union(refiled)
+    if not (crowded := passages.where(F.isnull("home"))).isEmpty():
+        refiled = _refiled(crowded, window, scratch)
+        passages = passages.where(F.isnotnull("home")).unionByName(refiled)
 
     words = passages.where("is_reference").agg(F.sum("n_words")).first()[0] or 1
     shard = F.pmod("home", F.lit(math.ceil(words / shard_words)))
     return passages.withColumn("shard", shard).drop("home")
 
 
+def _refiled(crowded: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """File crowded passages under their whole text, and its first copy under each of its windows.
+
+    Either way the text at one home is the same, so the first document's stands for all.
+    """
+    digested = crowded.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    ends = {"first_doc": (F.min, "doc_id"), "last_doc": (F.max, "doc_id")}
+    copies = scratch.keep(with_group_totals(digested, "digest", "doc_id", ends))
+    is_first = F.col("doc_id") == F.col("first_doc")
+    by_text = copies.where(F.col("first_doc") < F.col("last_doc")).withColumns(
+        {"home": F.xxhash64("digest"), "is_reference": is_first, "is_probe": ~is_first}
+    )
+
+    firsts = copies.where(is_first).select(*TEXT_KEY, "text")
+    runs = _shared_runs(firsts, window, window, scratch)
+    runs = runs.withColumn("is_reference", ~F.col("is_probe"))
+    by_window = scratch.keep(_passages(firsts, runs, window, scratch))
+    return by_text.select(*crowded.columns).unionByName(by_window)
+
+
 def _shared_runs(texts: DataFrame, window: int, anchor_words: int, scratch: Scratch) -> DataFrame:
-    """The runs of windows with one anchor, for the anchors that several documents have."""
+    """The runs of windows with one anchor, for the anchors that several documents have.
+
+    A run's `home` names the stretch of text in which its anchor first appears.
+    """
 
     def anchored_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batch["text"]):
@@ -97,7 +113,12 @@ def _shared_runs(texts: DataFrame, window: int, anchor_words: int, scratch: Scra
         "places": (F.sum, F.lit(1)),
     }
     is_shared = F.col("first.doc_id") < F.col("last_doc")
-    return with_group_totals(runs, "anchor", "doc_id", totals, having=is_shared)
+    return with_group_totals(runs, "anchor", "doc_id", totals, having=is_shared).withColumns(
+        {
+            "home": F.xxhash64("first.doc_id", F.floor(F.col("first.place") / PASSAGE_WINDOWS)),
+            "is_probe": F.col("doc_id") > F.col("first.doc_id"),
+        }
+    )
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
