@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type
 from shoptrail.functions.money import percent
+from shoptrail.operators.lookups import look_up
 from shoptrail.operators.ordered import OrderedGroups, running_count, running_sum
 from shoptrail.operators.ranking import best_first, top_k, top_k_per_group
 from shoptrail.storage.scratch import materialize
@@ -65,10 +66,9 @@ def category_subtotals(facts: DataFrame, products: DataFrame, categories: DataFr
         .when(F.grouping("sub_category") == 1, "main")
         .otherwise("sub")
     )
+    sold = look_up(facts.where(is_type("purchase")), products, "product_id", spread="user_id")
     per_buyer = (
-        facts.where(is_type("purchase"))
-        .join(products, "product_id")
-        .join(categories, "category_id")
+        look_up(sold, categories, "category_id", spread="user_id")
         .groupingSets(
             [[*hierarchy[:depth], "user_id"] for depth in (2, 1, 0)], *hierarchy, "user_id"
         )
