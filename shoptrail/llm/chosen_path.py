@@ -23,6 +23,7 @@ from shoptrail.llm import arrays
 from shoptrail.llm.groups import with_group_totals
 from shoptrail.llm.tasks import map_each_group, map_whole_groups
 from shoptrail.operators.frames import union_all
+from shoptrail.operators.lookups import look_up
 from shoptrail.storage.scratch import Scratch
 
 SKETCH_TOKENS = 256
@@ -108,7 +109,7 @@ class ChosenPaths:
             large = level.where(F.col("size") > self.leaf_size)
             if large.isEmpty():
                 break
-            large = scratch.keep(self._with_closeness(large))
+            large = scratch.keep(self._with_closeness(large, scratch))
             groups.append(self._around_cores(large))
             level = _shared_nodes(self._children(large.where(~F.col("is_core"))))
 
@@ -148,14 +149,14 @@ class ChosenPaths:
         }
         yield pa.record_batch(members).filter(np.bincount(group)[group] > 1)
 
-    def _with_closeness(self, large: DataFrame) -> DataFrame:
+    def _with_closeness(self, large: DataFrame, scratch: Scratch) -> DataFrame:
         """Tell in how many tokens each member agrees with its node's most common ones."""
         votes = F.pmod(F.xxhash64("doc_id", "node"), "size") < _VOTERS
         voters = large.where(votes).select("node", "doc_id", "sketch")
         centres = map_each_group(voters, ["node"], "doc_id", _centre, "node bigint, centre binary")
         closeness = F.arrow_udf(_agreement, "bigint")("sketch", "centre")
         return (
-            large.join(centres, "node")
+            look_up(large, scratch.keep(centres), "node", spread="doc_id")
             .withColumn("closeness", closeness)
             .withColumn("is_core", F.col("closeness") >= self._core_closeness)
             .drop("centre")
