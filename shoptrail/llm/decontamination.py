@@ -7,17 +7,23 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
+from shoptrail.llm.groups import Use, using_value_of
 from shoptrail.llm.tasks import text_function
 from shoptrail.llm.words import SPANS, UNPUNCTUATED, Words
+from shoptrail.operators.frames import union_all
+from shoptrail.operators.ordered import OrderedGroups, running_sum
+from shoptrail.operators.ranking import first_per_group
+from shoptrail.storage.scratch import Scratch, materialize
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# The broadcast index takes about ten times the size of the benchmark.
+# The most that is broadcast at a time. Its index takes about ten times the size.
 MAX_BENCHMARK_BYTES = 32 << 20
 
 _OVERLAP = {
@@ -27,6 +33,7 @@ _OVERLAP = {
     "hit_spans": SPANS,
     "clean_text": "string",
 }
+_OVERLAP_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _OVERLAP.items())}>"
 
 
 def find_contamination(
@@ -45,15 +52,19 @@ def find_contamination(
     sorted strings), `hit_spans` (in words, end exclusive), `clean_text` (without those spans) and
     `contaminated` (some words are hit, and at least `percent` of them).
 
-    Each row is judged alone and over its whole text, without a shuffle; a null text has no
-    words. Items without words are ignored, those that share an id count as one, and one without
-    an id causes hits but is not listed. A benchmark over `max_benchmark_bytes` is refused.
+    Each row is judged alone and over its whole text; a null text has no words. Items without
+    words are ignored, those that share an id count as one, and one without an id causes hits but
+    is not listed.
+
+    A benchmark of up to `max_benchmark_bytes` takes one scan and no shuffle. A larger one gives
+    the same result from one more scan for each shard of that size; an item is never cut.
     """
-    overlap = _overlap(benchmark, window, max_benchmark_bytes)
-    return documents.withColumns(
-        {name: overlap[name] for name in _OVERLAP}
-        | {"contaminated": _is_contaminated(overlap, percent)}
-    )
+
+    def described(rows: DataFrame, overlap: Column) -> DataFrame:
+        columns = {name: overlap[name] for name in _OVERLAP}
+        return rows.withColumns(columns | {"contaminated": _is_contaminated(overlap, percent)})
+
+    return _using_overlap(documents, benchmark, window, max_benchmark_bytes, described)
 
 
 def decontaminate(
@@ -70,29 +81,87 @@ def decontaminate(
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"cannot remove {remove!r}")
-    overlap = _overlap(benchmark, window, max_benchmark_bytes)
-    if remove == "documents":
-        return documents.where(~_is_contaminated(overlap, percent))
-    return documents.withColumn("text", F.when(F.isnotnull("text"), overlap["clean_text"]))
+
+    def cleaned(rows: DataFrame, overlap: Column) -> DataFrame:
+        if remove == "documents":
+            return rows.where(~_is_contaminated(overlap, percent))
+        return rows.withColumn("text", F.when(F.isnotnull("text"), overlap["clean_text"]))
+
+    return _using_overlap(documents, benchmark, window, max_benchmark_bytes, cleaned)
 
 
 def _is_contaminated(overlap: Column, percent: int) -> Column:
     return (overlap["n_hit"] > 0) & (100 * overlap["n_hit"] >= percent * overlap["n_words"])
 
 
-def _overlap(benchmark: DataFrame, window: int, max_bytes: int) -> Column:
-    spark = benchmark.sparkSession
+def _using_overlap(
+    documents: DataFrame, benchmark: DataFrame, window: int, max_bytes: int, use: Use
+) -> DataFrame:
+    spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0)
-    size = items.agg(F.sum(F.octet_length(F.concat_ws("", "item_id", "text")))).first()[0] or 0
-    if size > max_bytes:
-        raise ValueError(f"the benchmark has {size} bytes; at most {max_bytes} are broadcast")
-    index = spark.sparkContext.broadcast(NgramIndex(items.toArrow(), window))
+    items = items.withColumn("size", F.octet_length(F.concat_ws("", "item_id", "text")))
+    if (items.agg(F.sum("size")).first()[0] or 0) <= max_bytes:
+        return use(documents, _overlap(spark, _broadcast_index(items, window)))
+
+    def use_merged(rows: DataFrame, hits: Column) -> DataFrame:
+        spans, item_ids = (F.ifnull(hits[name], F.array()) for name in ("hit_spans", "item_ids"))
+        return use(rows, text_function(spark, _merged, _OVERLAP_TYPE)("text", spans, item_ids))
+
+    digest = F.unhex(F.sha2("text", 256))
+    hits = _hits_of_all_shards(documents, digest, items, window, max_bytes)
+    return using_value_of(documents, digest, hits, use_merged)
 
-    def overlap(texts: pa.Array) -> pa.Array:
-        return index.value.overlap(texts)
 
-    fields = ", ".join(f"{name}: {kind}" for name, kind in _OVERLAP.items())
-    return text_function(spark, overlap, f"struct<{fields}>")("text")
+def _broadcast_index(items: DataFrame, window: int) -> Broadcast[NgramIndex]:
+    return items.sparkSession.sparkContext.broadcast(NgramIndex(items.toArrow(), window))
+
+
+def _overlap(spark: SparkSession, index: Broadcast[NgramIndex]) -> Column:
+    return text_function(spark, lambda texts: index.value.overlap(texts), _OVERLAP_TYPE)("text")
+
+
+def _hits_of_all_shards(
+    documents: DataFrame, digest: Column, items: DataFrame, window: int, max_bytes: int
+) -> DataFrame:
+    """For each `key`, the digest of a text that is hit: a `value` with its spans and item ids.
+
+    Only one shard's index is on the executors at a time, and only its hits are written.
+    """
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch:
+        items = scratch.keep(items.distinct().withColumn("draw", F.xxhash64("item_id", "text")))
+        laid_out = OrderedGroups.split(items, [], ["draw"]).with_columns(upto=running_sum("size"))
+        shard_of_item = F.floor((F.col("upto") - F.col("size")) / max_bytes)
+        items, found = scratch.keep(laid_out.rows.withColumn("shard", shard_of_item)), []
+
+        for (shard,) in items.select("shard").distinct().collect():
+            index = _broadcast_index(items.where(F.col("shard") == shard), window)
+            hits = documents.select(digest.alias("key"), F.inline(F.array(_overlap(spark, index))))
+            hits = hits.where(F.col("n_hit") > 0).select("key", "hit_spans", "item_ids")
+            found.append(scratch.keep(first_per_group(hits, ["key"], ["key"])))
+            index.destroy()
+
+        spans, item_ids = (F.flatten(F.collect_list(name)) for name in ("hit_spans", "item_ids"))
+        item_ids = F.sort_array(F.array_distinct(item_ids))
+        value = F.struct(spans.alias("hit_spans"), item_ids.alias("item_ids"))
+        return materialize(union_all(found).groupBy("key").agg(value.alias("value")))
+
+
+def _merged(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.StructArray:
+    """The overlap of texts whose spans, which may overlap each other, are known already."""
+    words = Words(texts, UNPUNCTUATED)
+    first_words = words.offsets[:-1].repeat(spans.value_lengths())
+    starts, ends = (first_words + edge.to_numpy() for edge in spans.flatten().flatten())
+    return _described(words, starts, ends, item_ids)
+
+
+def _described(
+    words: Words, starts: np.ndarray, ends: np.ndarray, item_ids: pa.Array
+) -> pa.StructArray:
+    n_hit, spans, clean_text = words.cut(arrays.covered(len(words), starts, ends))
+    return arrays.struct_array(
+        n_words=words.counts, n_hit=n_hit, item_ids=item_ids, hit_spans=spans, clean_text=clean_text
+    )
 
 
 class NgramIndex:
@@ -132,8 +201,7 @@ class NgramIndex:
         codes = words.codes_in(self._vocabulary)
         found = [self._occurrences(words, codes, width) for width in self._distinct_widths]
         starts, windows = np.hstack([np.empty((2, 0), np.int64), *found])
-        is_hit = arrays.covered(len(words), starts, starts + self._widths[windows])
-        n_hit, spans, clean_text = words.cut(is_hit)
+        ends = starts + self._widths[windows]
 
         windows, by_text = _distinct_by_row(words.text_of(starts), windows, len(texts))
         counts = self._item_offsets[windows + 1] - self._item_offsets[windows]
@@ -142,13 +210,8 @@ class NgramIndex:
             self._items[arrays.ranges(self._item_offsets[windows], counts)],
             len(texts),
         )
-        return arrays.struct_array(
-            n_words=words.counts,
-            n_hit=n_hit,
-            item_ids=arrays.list_array(self._item_ids.take(item), item_offsets),
-            hit_spans=spans,
-            clean_text=clean_text,
-        )
+        item_ids = arrays.list_array(self._item_ids.take(item), item_offsets)
+        return _described(words, starts, ends, item_ids)
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
         return (hashes >> self._shift).astype(np.int64)

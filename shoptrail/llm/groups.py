@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.lookups import look_up
+
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+# Gives some rows, filtered or extended according to a value that each of them has.
+Use = Callable[[DataFrame, Column], DataFrame]
+
 
 def lane_of(rows: DataFrame, *spread: Column | str) -> Column:
     """A salt with one value for each shuffle partition. A retried task gets the same."""
@@ -40,6 +46,17 @@ def with_group_totals(
     return salted.join(whole, [key, "_lane"]).drop("_lane")
 
 
+def using_value_of(rows: DataFrame, key: Column, values: DataFrame, use: Use) -> DataFrame:
+    """Apply `use` to the rows with the `value` that the table has for their `key`, or null.
+
+    Hot keys are salted, and the rows' own columns may have any names.
+    """
+    task, name = F.spark_partition_id().alias("task"), f"value_{uuid4().hex}"
+    keyed = rows.select(key.alias("key"), task, F.struct("*").alias("row"))
+    joined = look_up(keyed, values, "key", spread="task", how="left")
+    return use(joined.select("row.*", F.col("value").alias(name)), F.col(name)).drop(name)
+
+
 def in_tiles(
     rows: DataFrame, key: str, spread: Column | str, left: Column, right: Column
 ) -> DataFrame:

@@ -49,13 +49,14 @@ def text_chunks(texts: pa.Array) -> Iterator[slice]:
 
 
 def text_function(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
-) -> Callable[[Column | str], Column]:
-    """A column function from one that maps a chunk of texts to one value each."""
+    spark: SparkSession, function: Callable[..., pa.Array], returns: str
+) -> Callable[..., Column]:
+    """A column function from one that maps a chunk of texts, and any further columns, to values."""
     ship_package(spark)
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[chunk]) for chunk in text_chunks(texts)])
+    def in_chunks(*columns: pa.Array) -> pa.Array:
+        chunks = ([column[chunk] for column in columns] for chunk in text_chunks(columns[0]))
+        return pa.concat_arrays([function(*chunk) for chunk in chunks])
 
     return F.arrow_udf(in_chunks, returns)
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoptrail.llm.decontamination import NgramIndex, decontaminate, find_contamination
+from shoptrail.llm.decontamination import (
+    MAX_BENCHMARK_BYTES,
+    NgramIndex,
+    decontaminate,
+    find_contamination,
+)
 from shoptrail.llm.words import Words
 from shoptrail.operators.frames import local_frame
 from tests.llm.support import ODD_TEXTS, corpus, lower_ascii, prose, with_clashes
+from tests.support import session_settings
 
 ITEM = prose(1, 20)
 
@@ -87,9 +94,31 @@ def test_removing_spans_keeps_everything_else(spark):
     assert find_contamination(documents, items).first().hit_spans == [(1, 3), (4, 6)]
 
 
-def test_empty_tables_and_the_size_bound(spark):
+@pytest.mark.parametrize("limit", [MAX_BENCHMARK_BYTES, 5])
+def test_empty_tables(spark, limit):
     documents, items = corpus(spark, [(1, "some words")]), benchmark(spark, (1, "some words"))
-    assert find_contamination(corpus(spark, []), items).collect() == []
-    assert decontaminate(documents, benchmark(spark)).count() == 1
-    with pytest.raises(ValueError, match="broadcast"):
-        find_contamination(documents, items, max_benchmark_bytes=5)
+    assert find_contamination(corpus(spark, []), items, max_benchmark_bytes=limit).collect() == []
+    assert decontaminate(documents, benchmark(spark), max_benchmark_bytes=limit).count() == 1
+
+
+def test_a_benchmark_in_shards_gives_the_same_rows_and_bounds_each_broadcast(spark, monkeypatch):
+    words = prose(3, 80)
+    overlapping = [(n, " ".join(words[10 * n : 10 * n + 20])) for n in range(6)]
+    items = benchmark(spark, *overlapping, overlapping[0], (None, "x"), (0, "é" * 5), (9, None))
+    rows = [(1, " ".join(words)), (None, " ".join(words[5:41])), *enumerate(ODD_TEXTS)] * 2
+    documents = with_clashes(corpus(spark, rows), "key", "value", "task", "_lane", "n_hit")
+    jobs = find_contamination, decontaminate, partial(decontaminate, remove="spans")
+    expected = [sorted(map(repr, job(documents, items).collect())) for job in jobs]
+
+    sizes, build_index = [], NgramIndex.__init__
+
+    def measure_and_build(index, shard, window):
+        sizes.append(sum(shard["size"].to_pylist()))
+        build_index(index, shard, window)
+
+    monkeypatch.setattr(NgramIndex, "__init__", measure_and_build)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = [job(documents, items, max_benchmark_bytes=400).collect() for job in jobs]
+    assert [sorted(map(repr, result)) for result in found] == expected
+    assert len(sizes) >= 2 * len(jobs)
+    assert max(sizes) <= 400 + max(len(text) for _, text in overlapping)
