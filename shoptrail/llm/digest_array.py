@@ -29,6 +29,10 @@ _FILES = {"digests": np.int64, "flags": np.bool_, "strings": np.uint8, "offsets"
 _BYTES_PER_KEY = 17
 
 
+class TooLargeError(ValueError):
+    """There are more entries than may be sent to every executor."""
+
+
 @dataclass(frozen=True)
 class DigestArray:
     """A handle on four files: sorted 64-bit xxHash digests, their flags, and their full keys."""
@@ -49,7 +53,7 @@ class DigestArray:
             entries = scratch.keep(entries.select(F.xxhash64("key").alias("digest"), "flag", "key"))
             size = entries.agg(F.sum(F.octet_length("key") + _BYTES_PER_KEY)).first()[0] or 0
             if size > max_bytes:
-                raise ValueError(f"the entries take {size} bytes; at most {max_bytes} are sent out")
+                raise TooLargeError(f"the entries take {size} bytes; the limit is {max_bytes}")
 
             write = {kind: open_files.enter_context(file.create()) for kind, file in files.items()}
             end = np.int64(0)

@@ -1,4 +1,4 @@
-"""Allow and block lists of hosts and path prefixes, applied without a shuffle."""
+"""Allow and block lists of hosts and path prefixes."""
 
 from __future__ import annotations
 
@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm import arrays
-from shoptrail.llm.digest_array import MAX_BYTES, DigestArray
+from shoptrail.llm.digest_array import MAX_BYTES, DigestArray, TooLargeError
+from shoptrail.llm.groups import using_value_of
 from shoptrail.llm.tasks import ship_package
+from shoptrail.operators.lookups import look_up
+from shoptrail.storage.scratch import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -27,10 +30,11 @@ class UrlFilter:
     """Rules in a digest array, keyed by host and path, such as `example.com/de/`.
 
     `shapes` has, for each number of host labels among the rules, the lengths of their paths. A
-    URL is probed once for each shape that it is long enough for.
+    URL is probed once for each shape that it is long enough for, without a shuffle. Rules that
+    are too many to give to every executor stay in a table, and the same probes are joined to it.
     """
 
-    rules: DigestArray
+    rules: DigestArray | DataFrame
     shapes: Mapping[int, Sequence[int]]
 
     @classmethod
@@ -53,13 +57,16 @@ class UrlFilter:
         entries = usable.groupBy(F.concat("host", "path").alias("key")).agg(
             F.max(F.col("verdict") == BLOCK).alias("flag")
         )
-        digests = DigestArray.build(entries, max_bytes)
+        try:
+            stored = DigestArray.build(entries, max_bytes)
+        except TooLargeError:
+            stored = materialize(entries)
 
         shapes = defaultdict(list)
         shape = F.size(F.split("host", r"\.")), F.length("path")
         for labels, path_length in sorted(usable.select(*shape).distinct().collect()):
             shapes[labels].append(path_length)
-        return cls(digests, dict(shapes))
+        return cls(stored, dict(shapes))
 
     def judge(self, pages: DataFrame, default: str = ALLOW) -> DataFrame:
         """Add `host`, `path`, `rule` and `verdict` for each `url`, replacing such columns.
@@ -70,20 +77,44 @@ class UrlFilter:
         and of equally long ones that with the longer host. Without any, `rule` is null and the
         verdict is `default`. Each row is judged alone, so repeated rows stay.
         """
-        ship_package(pages.sparkSession)
+        url = F.coalesce("url", F.lit(""))
+        host = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1))
+        path = F.regexp_extract(url, _HOST_AND_PATH, 2)
+
+        def judged(rows: DataFrame, found: Column) -> DataFrame:
+            rule = found["rule"]
+            verdict = F.when(rule.isNull(), default).when(found["blocks"], BLOCK).otherwise(ALLOW)
+            return rows.withColumns({"host": host, "path": path, "rule": rule, "verdict": verdict})
+
+        if isinstance(self.rules, DataFrame):
+            place = F.struct(host.alias("host"), path.alias("path"))
+            return using_value_of(pages, place, self._joined_rules(pages.select(place)), judged)
 
         @F.arrow_udf("struct<rule: string, blocks: boolean>")
         def longest_rule(hosts: pa.Array, paths: pa.Array) -> pa.Array:
             return self._longest_rule(hosts, paths)
 
-        url = F.coalesce("url", F.lit(""))
-        host = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1))
-        path = F.regexp_extract(url, _HOST_AND_PATH, 2)
-        found = longest_rule(host, path)
-        verdict = F.when(found["rule"].isNull(), default).when(found["blocks"], BLOCK)
-        return pages.withColumns(
-            {"host": host, "path": path, "rule": found["rule"], "verdict": verdict.otherwise(ALLOW)}
-        )
+        ship_package(pages.sparkSession)
+        return judged(pages, longest_rule(host, path))
+
+    def _joined_rules(self, places: DataFrame) -> DataFrame:
+        """For each `key`, a struct of host and path that some rule fits: the longest as `value`."""
+        host, path = F.col("place.host"), F.col("place.path")
+
+        def probe(labels: Column, length: Column) -> Column:
+            fits = (F.size(F.split(host, r"\.")) >= labels) & (F.length(path) >= length)
+            domain = F.call_function("substring_index", host, F.lit("."), -labels)
+            return F.when(fits, F.concat(domain, F.left(path, length)))
+
+        shapes = [(labels, n) for labels, lengths in sorted(self.shapes.items()) for n in lengths]
+        sides = (F.lit([shape[side] for shape in shapes]).cast("array<int>") for side in (0, 1))
+        keys = F.posexplode(F.array_compact(F.zip_with(*sides, probe))).alias("depth", "key")
+        rule = F.struct(F.col("key").alias("rule"), F.col("flag").alias("blocks"))
+        longest = F.max_by(rule, F.struct(F.length("key"), "depth")).alias("value")
+        with Scratch(places.sparkSession) as scratch:
+            probes = scratch.keep(places.toDF("place").distinct()).select("place", keys)
+            fitting = look_up(probes, self.rules, "key", spread="place")
+            return materialize(fitting.groupBy("place").agg(longest).toDF("key", "value"))
 
     def _longest_rule(self, hosts: pa.Array, paths: pa.Array) -> pa.StructArray:
         hosts, paths = hosts.cast(pa.string()), paths.cast(pa.string())

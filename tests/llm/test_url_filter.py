@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm.digest_array import find_keys
+from shoptrail.llm.digest_array import MAX_BYTES, DigestArray, TooLargeError, find_keys
 from shoptrail.llm.queries import URL_RULES
 from shoptrail.llm.url_filter import UrlFilter
 from shoptrail.operators.frames import local_frame
@@ -18,13 +18,18 @@ def url_filter(spark, rules, **options):
     return UrlFilter.build(table, **options)
 
 
-def judged(spark, rules, urls, **options):
-    pages = with_clashes(local_frame(spark, [(url,) for url in urls], "url string"), "host", "rule")
-    verdicts = url_filter(spark, rules).judge(pages, **options)
-    return verdicts.select("host", "path", "rule", "verdict").collect()
+@pytest.fixture(params=[MAX_BYTES, 10], ids=["mapped", "joined"])
+def judged(spark, request):
+    def judge(rules, urls, **options):
+        pages = local_frame(spark, enumerate(urls), "page_id bigint, url string")
+        pages = with_clashes(pages, "host", "rule", "key", "place")
+        verdicts = url_filter(spark, rules, max_bytes=request.param).judge(pages, **options)
+        return verdicts.orderBy("page_id").select("host", "path", "rule", "verdict").collect()
 
+    return judge
 
-def test_hosts_paths_and_longest_rules(spark):
+
+def test_hosts_paths_and_longest_rules(judged):
     long_path = "/en/" + "é" * 100_000
     cases = {
         "https://A.Example.NET/en/x?q#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
@@ -39,10 +44,10 @@ def test_hosts_paths_and_longest_rules(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    assert judged(spark, URL_RULES, [*cases, *cases]) == 2 * list(cases.values())
+    assert judged(URL_RULES, [*cases, *cases]) == 2 * list(cases.values())
 
 
-def test_many_rules_agree_with_brute_force(spark):
+def test_many_rules_agree_with_brute_force(judged):
     draw = random.Random(0)
 
     def place():
@@ -60,20 +65,25 @@ def test_many_rules_agree_with_brute_force(spark):
 
     table = [(*rule, verdict) for rule, verdict in rules.items()]
     urls = [f"https://{host}{path}" for host, path in places]
-    assert judged(spark, table, urls) == [expected(*place) for place in places]
+    assert judged(table, urls) == [expected(*place) for place in places]
 
 
-def test_odd_rules_and_empty_tables(spark):
+def test_odd_rules_and_empty_tables(judged):
     rules = [("A.org", None, "allow"), ("a.org", "", "block")]
     rules += [(None, "/", "block"), ("b", "/", None)]
-    assert judged(spark, rules, ["x://a.org", "x://b/"]) == [
+    assert judged(rules, ["x://a.org", "x://b/"]) == [
         ("a.org", "", "a.org", "block"),
         ("b", "/", None, "allow"),
     ]
-    assert judged(spark, [], ["x://b/"], default="block") == [("b", "/", None, "block")]
-    assert judged(spark, rules, []) == []
-    with pytest.raises(ValueError, match="bytes"):
-        url_filter(spark, URL_RULES, max_bytes=10)
+    assert judged([], ["x://b/"], default="block") == [("b", "/", None, "block")]
+    assert judged(rules, []) == []
+
+
+def test_only_rules_within_the_bound_are_sent_to_every_executor(spark):
+    assert isinstance(url_filter(spark, URL_RULES).rules, DigestArray)
+    entries = url_filter(spark, URL_RULES, max_bytes=10).rules
+    with pytest.raises(TooLargeError, match="bytes"):
+        DigestArray.build(entries, max_bytes=10)
 
 
 def test_colliding_digests_are_told_apart_by_their_strings():
