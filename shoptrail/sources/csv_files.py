@@ -29,6 +29,9 @@ _LAST_SPLIT = 2 ** (63 - _ROW_BITS) - 1
 
 _HEADERS_AT_ONCE = 16
 
+# Lines are dealt out in runs of two to the power of this many, so that neighbours compress together.
+_DEALT_BITS = 8
+
 
 class Header(NamedTuple):
     """The names in a file's first line, or why the file cannot be read. An empty file has none."""
@@ -133,7 +136,8 @@ class CsvFiles:
         `from_header` gives further columns, worked out once per file from the header's `names`.
         """
         layouts = self.header_table().drop("is_blank", "error").withColumn("width", F.size("names"))
-        described = self.lines.join(layouts.withColumns(from_header).drop("names"), "source_file")
+        layouts = layouts.withColumns(from_header).drop("names")
+        described = _over_all_cores(self.lines).join(layouts, "source_file")
         return described.withColumn("fields", split_fields(F.col("line_text")))
 
 
@@ -173,6 +177,17 @@ def read_lines(spark: SparkSession, files: Iterable[str]) -> DataFrame:
     return union_all(scans) if scans else local_frame(spark, [], CSV_LINES.ddl)
 
 
+def _over_all_cores(lines: DataFrame) -> DataFrame:
+    """Deal the lines out if they come in so few splits that most cores would idle, as archives do.
+
+    Parsing a line costs many times as much as shuffling it.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "source_file", F.shiftright("line_seq", _DEALT_BITS))
+
+
 def _list_files(location: Location) -> list[str]:
     if not location.exists():
         raise FileNotFoundError(f"{location} does not exist")

@@ -7,7 +7,10 @@ import re
 import pytest
 
 from shoptrail.catalog import all_queries
+from shoptrail.schemas import EVENT_COLUMNS
 from shoptrail.sources.csv_events import parse_events
+from shoptrail.sources.csv_files import CsvFiles
+from shoptrail.sources.tables import DataFolder
 from shoptrail.storage.scratch import Scratch
 from shoptrail.storage.table_store import TableStore
 from tests.support import session_settings
@@ -76,11 +79,32 @@ def test_the_gate_shuffles_once_and_drops_copies_before_it(plan_of):
     assert "row_number(), 1, Partial" in plan
 
 
-def test_the_code_generated_for_parsing_is_small_enough_for_the_jvm_to_compile(rough, capsys):
-    with session_settings(rough.spark, {"spark.sql.adaptive.enabled": "false"}):
-        parse_events(rough.inbox()).explain("codegen")
-    method_bytes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert max(map(int, method_bytes)) < 8_000
+def landed(spark, folder, count):
+    """CSV files that hold only a header, each of which Spark reads as a split of its own."""
+    folder.mkdir()
+    for number in range(count):
+        (folder / f"{number}.csv").write_text(",".join(EVENT_COLUMNS))
+    return CsvFiles.from_paths(spark, [str(folder)])
+
+
+def test_the_code_generated_for_parsing_is_small_enough_for_the_jvm_to_compile(
+    spark, rough, large_sample, tmp_path, capsys
+):
+    cores = spark.sparkContext.defaultParallelism
+    real_files = landed(spark, tmp_path / "one", 1), landed(spark, tmp_path / "many", cores)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for files in (rough.inbox(), large_sample.inbox(), *real_files):
+            parse_events(files).explain("codegen")
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+            parse_events(DataFolder(spark, large_sample.path).inbox()).explain("codegen")
+    method_bytes = list(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+    assert max(method_bytes) < 8_000, method_bytes
+
+
+def test_lines_are_not_shuffled_when_their_splits_keep_the_cores_busy(spark, tmp_path, capsys):
+    files = landed(spark, tmp_path / "inbox", spark.sparkContext.defaultParallelism)
+    parse_events(files).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
 
 
 @pytest.mark.parametrize(
