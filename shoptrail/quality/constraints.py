@@ -180,42 +180,47 @@ def _complaint(finding: Row | tuple) -> str:
 def _key_violations(new: TableRows, stored: TableRows) -> DataFrame:
     """Breaches of all unique and foreign keys, from a single shuffle.
 
-    It counts how often each key value is added, is already stored, and is referred to.
+    One scan of each table tells which key values it adds, holds already, and refers to.
     """
     keys = [(table, name) for table in {**stored, **new} for name in table.unique]
     children = {(parent, name): table for table in new for name, parent in table.parents.items()}
-    added, held, referring = map(F.col, _ROLES)
-    surplus = F.when(held > 0, added).otherwise(F.greatest(added - 1, F.lit(0)))
-    orphans = F.when(added + held == 0, referring)
-
-    mentions, findings = [], []
-    for number, (table, name) in enumerate(keys):
-        child, is_this_key = children.get((table, name)), F.col("key") == number
-        for role, rows in zip(_ROLES, (new.get(table), stored.get(table), new.get(child))):
-            if rows is not None:
-                is_time = table.columns[name] == "timestamp_ntz"
-                value = epoch_micros(F.col(name)) if is_time else F.col(name)
-                mentions.append(rows.select(value, F.lit(number), F.lit(role)))
-        findings.append(_finding(table, name, "unique", sum_where(surplus, is_this_key)))
-        if child:
-            findings.append(_finding(child, name, "foreign_key", sum_where(orphans, is_this_key)))
 
+    def mention(table: Table, name: str, role: str) -> Column:
+        is_time = table.columns[name] == "timestamp_ntz"
+        value = epoch_micros(F.col(name)) if is_time else F.col(name)
+        label = f"named_struct('key', {keys.index((table, name))}, 'role', {_ROLES.index(role)})"
+        return F.expr(label).withField("value", value)
+
+    def mentions(table: Table, rows: DataFrame, role: str) -> DataFrame:
+        listed = [mention(table, name, role) for name in table.unique]
+        if role == "added":
+            listed += [mention(*key, "referring") for key in keys if children.get(key) is table]
+        return rows.select(F.inline(F.array(*listed)))
+
+    sides = ((new, "added"), (stored, "held"))
     per_value = (
-        union_all(rows.toDF("value", "key", "role") for rows in mentions)
-        .dropna()
+        union_all(mentions(*item, role) for tables, role in sides for item in tables.items())
+        .where("value IS NOT NULL")
         .groupBy("value", "key")
-        .agg(*(F.count_if(F.col("role") == role).alias(role) for role in _ROLES))
+        .agg(*(F.expr(f"count_if(role = {n}) AS {role}") for n, role in enumerate(_ROLES)))
     )
+
+    def total(rows: str, key: tuple[Table, str]) -> Column:
+        return F.expr(f"zeroifnull(sum({rows}) FILTER (WHERE key = {keys.index(key)}))")
+
+    findings = []
+    for key in keys:
+        surplus = total("IF(held > 0, added, greatest(added - 1, 0))", key)
+        findings.append(_finding(*key, "unique", surplus))
+        if key in children:
+            orphans = total("IF(added + held = 0, referring, 0)", key)
+            findings.append(_finding(children[key], key[1], "foreign_key", orphans))
     return _as_rows(per_value, findings)
 
 
 def _finding(table: Table, name: str, rule: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(table.name).alias("table_name"),
-        F.lit(name).alias("column_name"),
-        F.lit(rule).alias("rule"),
-        violations.alias("violations"),
-    )
+    label = f"named_struct('table_name', '{table.name}', 'column_name', '{name}', 'rule', '{rule}')"
+    return F.expr(label).withField("violations", violations)
 
 
 def _as_rows(rows: DataFrame, findings: list[Column]) -> DataFrame:
