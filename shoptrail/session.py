@@ -22,6 +22,9 @@ _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# For folders that readers only learn of once they are complete, and that need no `_SUCCESS` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     **_SKEW_SETTINGS,

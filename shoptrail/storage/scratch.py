@@ -12,7 +12,7 @@ from tempfile import TemporaryDirectory
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.session import writing
+from shoptrail.session import UNMARKED, writing
 from shoptrail.storage.filesystem import OwnFolder
 
 
@@ -61,7 +61,7 @@ class Scratch:
         """Compute `rows` now, and return them as read back from disk."""
         path = self.new_path()
         with writing(self.spark):
-            rows.write.parquet(path)
+            rows.write.options(**UNMARKED).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shoptrail.operators.frames import local_frame
 from shoptrail.schemas import Table
-from shoptrail.session import writing
+from shoptrail.session import UNMARKED, writing
 from shoptrail.storage.filesystem import (
     Location,
     OwnFolder,
@@ -173,7 +173,7 @@ class TableStore:
         if sort:
             laid_out = laid_out.sortWithinPartitions(*by, *sort)
         with writing(self.spark):
-            laid_out.write.partitionBy(*by).parquet(str(folder))
+            laid_out.write.options(**UNMARKED).partitionBy(*by).parquet(str(folder))
 
         parts = [Part(table.name, str(folder))]
         if by:
