@@ -29,8 +29,12 @@ POPULARITY_WEIGHT = 2.0
 # Added to a user's product count, so that thin evidence counts less.
 HISTORY_PRIOR = 2
 
+# A user with a longer history is dealt into lanes. At most one for each such number is broadcast.
+HISTORY_PER_LANE = 20_000
+
 _PAIR = ["user_id", "product_id"]
-_RANKS_PER_ROW = 10_000
+_CANDIDATE = ["product_id", "share", "share_of_group"]
+_RANKS_PER_ROW = 64
 
 
 def recommend(facts: DataFrame, cut: datetime, k: int = 10) -> Predictions:
@@ -43,25 +47,23 @@ def recommend(facts: DataFrame, cut: datetime, k: int = 10) -> Predictions:
     with Scratch(facts.sparkSession) as scratch:
         pairs = scratch.keep(history.select(*_PAIR).distinct())
         catalogue = product_groups(history, pairs, scratch)
-        groups = catalogue.select("product_id", "group")
-        seen = scratch.keep(look_up(pairs, groups, "product_id", spread="user_id"))
-
-        popular = scratch.keep(_most_popular_unseen(seen, catalogue, [], k, scratch))
-        related = _most_popular_unseen(seen, catalogue, ["group"], k, scratch)
+        ranked = _by_popularity(catalogue, scratch)
+        ranks = ranked.select("product_id", "group", "rank", "rank_in_group")
+        seen = look_up(pairs, ranks, "product_id", spread="user_id")
+        seen = scratch.keep(seen.drop("product_id"))
         users = scratch.keep(seen.groupBy("user_id").agg(F.count("*").alias("history")))
-        affinity = F.col("seen") / (F.col("history") + HISTORY_PRIOR)
-        overall = POPULARITY_WEIGHT * F.col("share")
-        scored = (
-            related.join(users, "user_id")
-            .select(*_PAIR, (affinity * F.col("share_of_group") + overall).alias("score"))
-            .union(popular.select(*_PAIR, overall))
-            .groupBy(*_PAIR)
-            .agg(F.max("score").alias("score"))
-        )
-        best = top_k_per_group(scored, k, ["user_id"], best_first("score", "product_id"))
-        rows = materialize(best.select("user_id", "position", "product_id", "score"))
 
-        discoveries = look_up(later.select(*_PAIR), groups, "product_id", "user_id", "left_semi")
+        overall = scratch.keep(_most_popular_unseen(seen, ranked, [], "rank", k, scratch))
+        identified = seen.where(F.col("user_id").isNotNull())
+        related = _most_popular_unseen(identified, ranked, ["group"], "rank_in_group", k, scratch)
+        lists = related.union(overall.withColumn("seen", F.lit(0)))
+        rows = materialize(_best_of(lists, users, k))
+
+        popular = _candidates(overall.repartition("user_id"))
+        popular = top_k_per_group(popular, k, ["user_id"], best_first("share", "product_id"))
+        popular = scratch.keep(popular.select(*_PAIR))
+        products = catalogue.select("product_id")
+        discoveries = look_up(later.select(*_PAIR), products, "product_id", "user_id", "left_semi")
         discoveries = (
             discoveries.distinct()
             .join(pairs, _PAIR, "left_anti")
@@ -95,25 +97,87 @@ def product_groups(history: DataFrame, pairs: DataFrame, scratch: Scratch) -> Da
     )
 
 
+def _by_popularity(catalogue: DataFrame, scratch: Scratch) -> DataFrame:
+    """The catalogue with each product's `rank` overall and its `rank_in_group`."""
+    order = ["descending", "product_id"]
+    descending = catalogue.withColumn("descending", -F.col("share"))
+    ranked = scratch.keep(number_rows(descending, "rank", order))
+    return scratch.keep(number_rows(ranked, "rank_in_group", order, ["group"]).drop("descending"))
+
+
 def _most_popular_unseen(
-    seen: DataFrame, catalogue: DataFrame, per: Sequence[str], k: int, scratch: Scratch
+    seen: DataFrame, ranked: DataFrame, per: Sequence[str], rank: str, k: int, scratch: Scratch
 ) -> DataFrame:
     """A user who has `seen` n products of a list has `k` unseen ones among its first n + `k`.
 
-    The ranks are listed in stretches, so that no row grows with a crawler's history.
+    Lists are cut into stretches, so that no row grows with a crawler's history. Each stretch that
+    begins within that depth gives the user one row, with its first `k` unseen products as arrays.
     """
-    descending = catalogue.withColumn("descending", -F.col("share"))
-    ranked = scratch.keep(number_rows(descending, "rank", ["descending", "product_id"], per))
-    depth, first = F.col("seen") + k, F.col("first")
-    last = F.least(first + _RANKS_PER_ROW - 1, depth)
-    wanted = (
-        seen.groupBy("user_id", *per)
-        .agg(F.count("*").alias("seen"))
-        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_ROW))))
-        .withColumn("rank", F.explode(F.sequence(first, last)))
+    owner = ["user_id", *per]
+    stretch = F.floor((F.col(rank) - 1) / _RANKS_PER_ROW)
+    stretches = scratch.keep(
+        ranked.groupBy(*per, stretch.alias("stretch")).agg(
+            F.sort_array(F.collect_list(F.struct(rank, *_CANDIDATE))).alias("products")
+        )
+    )
+
+    # Facts without a user are nobody's history, so they rule out no product.
+    place = F.when(F.col("user_id").isNotNull(), (F.col(rank) - 1) % _RANKS_PER_ROW).cast("int")
+    first = scratch.keep(
+        seen.groupBy(*owner).agg(
+            F.count("*").alias("seen"), F.collect_list(F.when(stretch == 0, place)).alias("taken")
+        )
+    )
+    taken_further = (
+        seen.where(stretch > 0)
+        .groupBy(*owner, stretch.alias("stretch"))
+        .agg(F.collect_list(place).alias("taken"))
+    )
+    last = F.floor((F.col("seen") + k - 1) / _RANKS_PER_ROW)
+    further = (
+        first.where(last > 0)
+        .select(*owner, "seen", F.explode(F.sequence(F.lit(1), last)).alias("stretch"))
+        .join(taken_further, [*owner, "stretch"], "left")
+    )
+    wanted = first.withColumn("stretch", F.lit(0)).unionByName(scratch.keep(further))
+
+    taken = F.ifnull("taken", F.array())
+    places = F.sequence(F.lit(0), F.least(F.size("products"), F.size(taken) + k) - 1)
+    free = F.slice(F.array_except(places, taken), 1, k)
+    return (
+        look_up(wanted, stretches, [*per, "stretch"], spread="user_id")
+        .withColumn("unseen", F.transform(free, lambda at: F.get("products", at)))
+        .select("user_id", "seen", *(f"unseen.{name}" for name in _CANDIDATE))
+    )
+
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """One row for each product of the `lists`."""
+    others = (name for name in lists.columns if name not in _CANDIDATE)
+    return lists.select(*others, F.inline(F.arrays_zip(*_CANDIDATE)))
+
+
+def _best_of(lists: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    """Each user's `k` best products. The `lists` are unpacked only in the task that ranks them."""
+    users = users.withColumn("lanes", F.ceil(F.col("history") / HISTORY_PER_LANE))
+    crawlers = F.broadcast(users.where("lanes > 1").drop("history"))
+    histories = users.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    dealt = (
+        lists.join(crawlers, "user_id", "left")
+        .withColumn("lane", F.pmod(F.xxhash64("product_id"), F.ifnull("lanes", F.lit(1))))
+        .drop("lanes")
+        .repartition("user_id", "lane")
+        .join(histories, ["user_id", "lane"], "left")
     )
-    heads = look_up(wanted, ranked, [*per, "rank"], spread="user_id")
-    return top_k_per_group(heads.join(seen, _PAIR, "left_anti"), k, ["user_id", *per], ["rank"])
+    affinity = F.col("seen") / (F.zeroifnull("history") + HISTORY_PRIOR)
+    score = affinity * F.col("share_of_group") + POPULARITY_WEIGHT * F.col("share")
+    best, order = _candidates(dealt).withColumn("score", score), best_first("score", "product_id")
+    for owner in (["user_id", "lane"], ["user_id"]):
+        # A product comes twice at most: from its group's list and from the whole catalogue's.
+        leading = top_k_per_group(best, 2 * k, owner, order)
+        scored = leading.groupBy(*owner, "product_id").agg(F.max("score").alias("score"))
+        best = top_k_per_group(scored, k, owner, order)
+    return best.select("user_id", "position", "product_id", "score")
 
 
 def _hit_rates(discoveries: DataFrame, **suggestions: DataFrame) -> dict[str, float | None]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +10,9 @@ from shoptrail.operators.lookups import look_up
 from shoptrail.operators.ranking import first_per_group
 from shoptrail.storage.scratch import Scratch
 
+# A node with more links is dealt into lanes. At most one node for each such number is broadcast.
+LINKS_PER_LANE = 50_000
+
 
 def find_communities(
     links: DataFrame, scratch: Scratch, sweeps: int = 5, resolution: float = 3.0
@@ -19,27 +23,72 @@ def find_communities(
     times what chance would give it (Barber and Clark, "Detecting Network Communities by
     Propagating Labels under Constraints", 2009). That keeps a hub from drawing everything into
     one. Half of the nodes move at a time, so that two neighbours do not just trade places.
+
+    The links are laid out once and stay in place; the labels travel to them. `links` is read
+    twice, so write it to scratch first if it is costly to compute.
     """
-    links = scratch.keep(links.select("node", "other", "weight"))
-    strengths = links.groupBy("node").agg(F.sum("weight").alias("strength"))
+    strengths = links.groupBy("node").agg(
+        F.sum("weight").alias("strength"), F.ceil(F.count("*") / LINKS_PER_LANE).alias("lanes")
+    )
     nodes = scratch.keep(strengths.withColumn("community", F.col("node")))
     total = nodes.agg(F.sum("strength")).first()[0]
     if not total:
-        return nodes.drop("strength")
+        return nodes.select("node", "community")
 
     own_share = F.when(F.col("choice") == F.col("community"), F.col("strength")).otherwise(0)
     by_chance = F.col("strength") * (F.col("volume") - own_share) / total
-    best_first = [F.desc(F.col("weight") - resolution * by_chance), "choice"]
-    for step in range(2 * sweeps):
-        moves = F.pmod(F.xxhash64("node", F.lit(step // 2)), F.lit(2)) == step % 2
-        labels = nodes.selectExpr("node AS other", "community AS choice", "strength")
-        offers = (
-            look_up(links.where(moves), labels.drop("strength"), "other", spread="node")
-            .groupBy("node", "choice")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        volumes = labels.groupBy("choice").agg(F.sum("strength").alias("volume"))
-        offers = look_up(look_up(offers, volumes, "choice", "node"), nodes, "node", "choice")
-        moved = first_per_group(offers, ["node"], best_first).select("node", "strength", "choice")
-        nodes = scratch.keep(nodes.where(~moves).union(moved).hint("rebalance"))
-    return nodes.drop("strength")
+    gain = F.col("weight") - resolution * by_chance
+    best_first = [F.desc("gain"), "choice"]
+
+    links = _laid_out(links, nodes).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on the layout of a cache only once that is filled.
+        links.count()
+        for step in range(2 * sweeps):
+            moves = F.pmod(F.xxhash64("node", F.lit(step // 2)), F.lit(2)) == step % 2
+            offers = (
+                _offers(links.where(moves), nodes)
+                .join(_for_each_lane(nodes.where(moves)), ["node", "lane"])
+                .select("node", "lane", "strength", "lanes", "choice", gain.alias("gain"))
+            )
+            of_lanes = first_per_group(offers, ["node", "lane"], best_first)
+            moved = first_per_group(of_lanes, ["node"], best_first).drop("lane", "gain")
+            nodes = scratch.keep(nodes.where(~moves).union(moved).hint("rebalance"))
+    finally:
+        links.unpersist()
+    return nodes.select("node", "community")
+
+
+def _laid_out(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links, partitioned by `other` and a `lane` of it, with how many `lanes` `node` has."""
+    hubs = F.broadcast(nodes.where("lanes > 1").select("node", "lanes"))
+    lanes = F.ifnull("lanes", F.lit(1))
+    return (
+        links.join(hubs.withColumnRenamed("node", "other"), "other", "left")
+        .select("node", "other", "weight", F.pmod(F.xxhash64("node"), lanes).alias("lane"))
+        .join(hubs, "node", "left")
+        .withColumn("lanes", lanes)
+        .repartition("other", "lane")
+        .sortWithinPartitions("other", "lane")
+    )
+
+
+def _offers(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's `weight` with each neighbouring community (`choice`), and that one's `volume`.
+
+    The rows are partitioned by `node` and `lane`, so choosing among them needs no further shuffle.
+    """
+    volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
+    labels = _for_each_lane(look_up(nodes, volumes, "community", spread="node"))
+    labels = labels.selectExpr("node AS other", "lane", "community AS choice", "volume")
+    return (
+        links.join(labels, ["other", "lane"])
+        .selectExpr("node", "pmod(xxhash64(choice), lanes) AS lane", "choice", "volume", "weight")
+        .repartition("node", "lane")
+        .groupBy("node", "lane", "choice", "volume")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
+def _for_each_lane(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("*", "explode(sequence(0, lanes - 1)) AS lane")
